@@ -1,0 +1,130 @@
+"""The two small matrix products that tasks run in NumPy, on blocks that Spark has cut to size."""
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# The functions travel with their tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+PAIR_SUMS = ("n_common", "x", "y", "xx", "yy", "xy")
+# How many products a task holds in memory at once.
+STEP_PRODUCTS = 500_000
+MASK_BITS = 62
+
+
+class _Side:
+    """One block's ratings in a tile, by user, and those of the ``busiest`` users as matrices."""
+
+    def __init__(self, lists: pa.ChunkedArray, busiest: np.ndarray):
+        entries = pc.list_flatten(lists)
+        self.sizes = pc.list_value_length(lists).to_numpy().astype(np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.user = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.rating = pc.struct_field(entries, "rating").to_numpy()
+        item_ids = pc.struct_field(entries, "item_id").to_numpy()
+        self.ids, self.item = np.unique(item_ids, return_inverse=True)
+
+        self.is_busy = np.isin(self.user, busiest)
+        cells = self.item[self.is_busy], np.searchsorted(busiest, self.user[self.is_busy])
+        self.busy_rated = np.zeros((len(self.ids), len(busiest)))
+        self.busy_rating = np.zeros_like(self.busy_rated)
+        self.busy_rated[cells], self.busy_rating[cells] = 1, self.rating[self.is_busy]
+        self.busy_mask = self.busy_rated.astype(np.int64) @ (1 << np.arange(len(busiest)))
+
+
+def pair_sums(tile: pa.Table, min_common: int) -> pa.Table:
+    """The Pearson sums of every left and right item of a tile with enough users in common."""
+    tile = tile.sort_by("user_id")
+    is_diagonal = tile["left_block"][0] == tile["right_block"][0]
+    lists = [
+        tile.filter(pc.equal(tile["block"], tile[side]))["ratings"]
+        for side in ("left_block", "right_block")
+    ]
+    load = np.prod([pc.list_value_length(each).to_numpy() for each in lists], 0, np.int64)
+    busiest = np.sort(np.argsort(-load)[: min(min_common - 1, MASK_BITS)])
+    left, right = (_Side(each, busiest) for each in lists)
+
+    # Steps end between items, so that each pair is complete within one step.
+    entries = np.flatnonzero(~left.is_busy)
+    entries = entries[np.argsort(left.item[entries], kind="stable")]
+    products = np.bincount(left.item[entries], right.sizes[left.user[entries]], len(left.ids))
+    step = ((np.cumsum(products) - products) // STEP_PRODUCTS)[left.item[entries]]
+    found = [
+        _step_sums(left, right, some, min_common, is_diagonal)
+        for some in np.split(entries, np.flatnonzero(np.diff(step)) + 1)
+    ]
+    return pa.table(list(map(np.concatenate, zip(*found))), ["item_id", "other_id", *PAIR_SUMS])
+
+
+def _step_sums(
+    left: _Side, right: _Side, entries: np.ndarray, min_common: int, is_diagonal: bool
+) -> list[np.ndarray]:
+    """Multiply some left ratings with all right ratings of the same users."""
+    users = left.user[entries]
+    repeats = right.sizes[users]
+    shift = right.starts[users] - (np.cumsum(repeats) - repeats)
+    partners = np.arange(repeats.sum()) + np.repeat(shift, repeats)
+    lowest, width = left.item[entries].min(initial=len(left.ids)), len(right.ids)
+    cell = np.repeat((left.item[entries] - lowest) * width, repeats) + right.item[partners]
+
+    if cell.max(initial=0) > 8 * len(cell):
+        occupied, cell, counts = np.unique(cell, return_inverse=True, return_counts=True)
+        slots = np.arange(len(occupied))
+    else:
+        counts = np.bincount(cell)
+        occupied = slots = np.flatnonzero(counts)
+    i, j = occupied // width + lowest, occupied % width
+    n_common = counts[slots] + np.bitwise_count(left.busy_mask[i] & right.busy_mask[j])
+    wanted = (n_common >= min_common) & ((i < j) | (not is_diagonal))
+    i, j, slots = i[wanted], j[wanted], slots[wanted]
+
+    pair = np.full(len(counts), -1, np.int32)
+    pair[slots] = np.arange(len(slots))
+    pair = pair[cell]
+    used = np.flatnonzero(pair >= 0)
+    pair, x, y = pair[used], np.repeat(left.rating[entries], repeats)[used], right.rating[partners[used]]
+    busy_x, busy_y = left.busy_rating[i] * right.busy_rated[j], right.busy_rating[j] * left.busy_rated[i]
+    sums = [
+        np.bincount(pair, term, len(slots)) + busy_term.sum(axis=1)
+        for term, busy_term in zip(_terms(x, y), _terms(busy_x, busy_y))
+    ]
+    return [left.ids[i], right.ids[j], n_common[wanted].astype(float), *sums]
+
+
+def _terms(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
+    return [x, y, x * x, y * y, x * y]
+
+
+def best_matches(users: pa.Table, items: pa.Table, k: int) -> pa.Table:
+    """Each user's ``k`` largest inner products with a block of items, ties included.
+
+    Items at the positions a user has ``seen`` and products below the user's ``floor`` are skipped.
+    """
+    if not len(users) or not len(items):
+        return pa.table({"user_id": users["user_id"][:0], "item_id": items["item_id"][:0], "score": np.empty(0)})
+    items = items.sort_by("position")
+    item_vectors = _matrix(items["vector"])
+    step = max(1, STEP_PRODUCTS // len(items))
+    found = []
+    for start in range(0, len(users), step):
+        some = users.slice(start, step)
+        scores = np.einsum("ud,id->ui", _matrix(some["vector"]), item_vectors, optimize=True)
+        seen = some["seen"].combine_chunks()
+        scores[pc.list_parent_indices(seen).to_numpy(), seen.flatten().to_numpy()] = -np.inf
+
+        floor = np.maximum(some["floor"].to_numpy(), np.finfo(float).min)
+        too_many = np.flatnonzero((scores >= floor[:, None]).sum(axis=1) > k)
+        if len(too_many):
+            floor[too_many] = np.partition(scores[too_many], -k, axis=1)[:, -k]
+        row, column = np.nonzero(scores >= floor[:, None])
+        columns = [some["user_id"].take(row), items["item_id"].take(column), scores[row, column]]
+        found.append(pa.table(columns, ["user_id", "item_id", "score"]))
+    return pa.concat_tables(found).combine_chunks()
+
+
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
