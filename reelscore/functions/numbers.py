@@ -21,19 +21,14 @@ def double(value: float | None) -> Column:
     return F.lit(value).cast("double")
 
 
-def double_sql(value: float | None) -> str:
-    """SQL text for exactly this double, infinite and missing values included."""
-    return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"
-
-
 def comparable(score: Column | str) -> Column:
     """A score cut to nine decimals, so that the order of summation cannot decide a tie."""
     return F.round(score, COMPARED_DECIMALS)
 
 
-def censor(value: Column, limits: tuple[float, float]) -> Column:
-    """The value where it lies within the closed range, else null."""
-    return F.when(value.between(*limits), value)
+def censor(name: str, limits: tuple[float, float]) -> Column:
+    """A column's value where it lies within the closed range, else null."""
+    return F.when(F.col(name).between(*limits), F.col(name))
 
 
 def clip(value: Column, limits: tuple[float, float]) -> Column:

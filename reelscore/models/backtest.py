@@ -6,19 +6,20 @@ training rows. If ``E`` sums it over the user's ``m`` test rows, the squared tes
 
     sum(e ** 2) - 2 * sum(E * T / (n + user_lam)) + sum(m * T ** 2 / (n + user_lam) ** 2)
 
-The last two sums run over users, and users with the same ``n`` can be added up before
-``user_lam`` is known. Unseen items and users have effect 0.
+The first sum follows from totals per item. The other two run over users, and users with the same
+``n`` can be added up before ``user_lam`` is known. Unseen items and users have effect 0.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelscore.functions.numbers import double_sql, is_present
+from reelscore.functions.numbers import is_present
+from reelscore.functions.sql_text import array_sql, double_sql, doubles_sql
 from reelscore.operators.skew import HotKeys, aggregate_after_shuffle, lookup
 from reelscore.sources.scratch import materialize
 from reelscore.sources.tables import literal_table
@@ -55,18 +56,11 @@ def backtest(
     user, and ``naive_rmse`` is the error of the training mean alone.
     """
     rows = rows.where(is_present("rating")).select("user_id", "item_id", "rating", "part")
-    item_parts = materialize(
-        rows.groupBy("item_id", "part").agg(
-            F.count("*").alias("n"),
-            F.sum("rating").alias("total"),
-            F.expr("sum(rating * rating) AS squares"),
-        )
-    )
-    folds = _plan_folds(item_parts, trains_on)
+    folds = _plan_folds(rows, trains_on)
     if not folds:
         return literal_table(rows.sparkSession, [], ERROR_SCHEMA)
 
-    items = materialize(_item_totals(item_parts, folds))
+    items = materialize(_item_totals(rows, folds))
     terms = _item_terms(items, item_lams).unionByName(
         _user_terms(rows, items, folds, item_lams), allowMissingColumns=True
     )
@@ -101,8 +95,8 @@ def best_shrinkage(train: DataFrame, test: DataFrame, low: float, high: float) -
     return float(np.clip(np.expm1(candidates[np.argmin(curve(candidates))]), low, high))
 
 
-def _plan_folds(item_parts: DataFrame, trains_on: Callable[[int, int], bool]) -> list[_Fold]:
-    totals = item_parts.groupBy("part").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+def _plan_folds(rows: DataFrame, trains_on: Callable[[int, int], bool]) -> list[_Fold]:
+    totals = rows.groupBy("part").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
     parts = {row.part: row for row in totals.orderBy("part").limit(MOST_PARTS + 1).collect()}
     if len(parts) > MOST_PARTS or None in parts:
         raise ValueError(f"every row must lie in one of at most {MOST_PARTS} parts")
@@ -115,32 +109,33 @@ def _plan_folds(item_parts: DataFrame, trains_on: Callable[[int, int], bool]) ->
     return folds
 
 
-def _array(elements) -> str:
-    return f"array({', '.join(map(str, elements))})"
-
+def _item_totals(rows: DataFrame, folds: Sequence[_Fold]) -> DataFrame:
+    """Per item, arrays over the folds of its training and test totals around the fold's mean."""
 
-def _item_totals(item_parts: DataFrame, folds: Sequence[_Fold]) -> DataFrame:
-    """Per item, arrays over the folds of its training and test totals, centred on the fold's mean."""
+    def over_folds(total: str, *, test: bool) -> Column:
+        sums = []
+        for fold in folds:
+            parts = array_sql([fold.part] if test else fold.training_parts)
+            term = total.format(mu=double_sql(fold.mu))
+            sums.append(f"sum(IF(array_contains({parts}, part), {term}, 0))")
+        return F.expr(array_sql(sums))
 
-    def over_folds(total: Callable[[str], str], *, test: bool) -> str:
-        return _array(
-            f"sum(IF(array_contains({_array([fold.part] if test else fold.training_parts)}, part), "
-            f"{total(double_sql(fold.mu))}, 0))"
-            for fold in folds
+    return (
+        rows.groupBy("item_id", "part")
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("sum(rating) AS total"),
+            F.expr("sum(rating * rating) AS squares"),
         )
-
-    totals = {
-        "n_train": over_folds(lambda mu: "n", test=False),
-        "train_sum": over_folds(lambda mu: f"total - n * {mu}", test=False),
-        "n_test": over_folds(lambda mu: "n", test=True),
-        "test_sum": over_folds(lambda mu: f"total - n * {mu}", test=True),
-        "test_squares": over_folds(lambda mu: f"squares - {mu} * (2 * total - n * {mu})", test=True),
-    }
-    return item_parts.groupBy("item_id").agg(*_named(totals))
-
-
-def _named(expressions: Mapping[str, str]):
-    return [F.expr(sql).alias(name) for name, sql in expressions.items()]
+        .groupBy("item_id")
+        .agg(
+            over_folds("n", test=False).alias("n_train"),
+            over_folds("total - n * {mu}", test=False).alias("train_sum"),
+            over_folds("n", test=True).alias("n_test"),
+            over_folds("total - n * {mu}", test=True).alias("test_sum"),
+            over_folds("squares - {mu} * (2 * total - n * {mu})", test=True).alias("test_squares"),
+        )
+    )
 
 
 def _item_terms(items: DataFrame, item_lams: Sequence[float]) -> DataFrame:
@@ -150,7 +145,7 @@ def _item_terms(items: DataFrame, item_lams: Sequence[float]) -> DataFrame:
         items.select(F.posexplode(F.arrays_zip(*arrays)).alias("fold", "totals"))
         .select("fold", "totals.*")
         .where("n_test > 0")
-        .selectExpr("*", f"posexplode({_array(map(double_sql, item_lams))}) AS (slot, lam)")
+        .selectExpr("*", f"posexplode({doubles_sql(item_lams)}) AS (slot, lam)")
         .selectExpr("*", "train_sum / (greatest(n_train, 1) + lam) AS effect")
         .groupBy("fold", "slot")
         .agg(
@@ -164,17 +159,15 @@ def _item_terms(items: DataFrame, item_lams: Sequence[float]) -> DataFrame:
 def _user_terms(
     rows: DataFrame, items: DataFrame, folds: Sequence[_Fold], item_lams: Sequence[float]
 ) -> DataFrame:
-    """Per fold, slot and users' number of training rows, the sums of ``E * T`` and ``m * T ** 2``."""
-    hot_keys = HotKeys(rows)
-    parts = {part for fold in folds for part in (fold.part, *fold.training_parts)}
+    """Per fold, slot and ``n``, the sums over users of ``E * T`` and of ``m * T ** 2``."""
+    uses = [{fold.part, *fold.training_parts} for fold in folds]
     folds_using = " ".join(
-        f"WHEN {part} THEN "
-        + _array(i for i, fold in enumerate(folds) if part in (fold.part, *fold.training_parts))
-        for part in sorted(parts)
+        f"WHEN {part} THEN {array_sql(i for i, used in enumerate(uses) if part in used)}"
+        for part in sorted(set().union(*uses))
     )
 
     def error_sums(condition: str) -> str:
-        return _array(
+        return array_sql(
             f"sum(IF({condition}, centred - item_sum / (item_rows + {double_sql(lam)}), 0))"
             for lam in item_lams
         )
@@ -185,8 +178,8 @@ def _user_terms(
             .selectExpr(
                 "user_id",
                 "fold",
-                f"part = {_array(fold.part for fold in folds)}[fold] AS is_test",
-                f"rating - {_array(double_sql(fold.mu) for fold in folds)}[fold] AS centred",
+                f"part = {array_sql(fold.part for fold in folds)}[fold] AS is_test",
+                f"rating - {doubles_sql(fold.mu for fold in folds)}[fold] AS centred",
                 "train_sum[fold] AS item_sum",
                 "greatest(n_train[fold], 1) AS item_rows",
                 "n_train[fold] = 0 AS is_new_item",
@@ -201,7 +194,8 @@ def _user_terms(
             )
         )
 
-    joined = lookup(rows, items.select("item_id", "n_train", "train_sum"), "item_id", hot_keys=hot_keys)
+    hot_keys, trained = HotKeys(rows), items.select("item_id", "n_train", "train_sum")
+    joined = lookup(rows, trained, "item_id", hot_keys=hot_keys)
     return (
         aggregate_after_shuffle(joined, ["user_id"], per_user, hot_keys)
         .where("m > 0")
@@ -221,9 +215,10 @@ def _errors(
     item_lams: Sequence[float],
     user_lams: Sequence[float] | None,
 ) -> DataFrame:
-    user_lam = f"explode({_array(map(double_sql, user_lams))})" if user_lams else "item_lam"
+    user_lam = f"explode({doubles_sql(user_lams)})" if user_lams else "item_lam"
+    sizes = array_sql(f"{fold.n_train}L" for fold in folds)
     return (
-        terms.selectExpr("*", f"{_array(map(double_sql, item_lams))}[slot] AS item_lam")
+        terms.selectExpr("*", f"{doubles_sql(item_lams)}[slot] AS item_lam")
         .selectExpr("*", f"{user_lam} AS user_lam")
         .selectExpr("*", "1 / (greatest(n, 1) + user_lam) AS scale")
         .groupBy("fold", "item_lam", "user_lam")
@@ -234,10 +229,10 @@ def _errors(
             F.expr("sum(squares) + sum(scale * (scale * quadratic - 2 * linear)) AS squares"),
         )
         .selectExpr(
-            f"{_array(fold.part for fold in folds)}[fold] AS part",
+            f"{array_sql(fold.part for fold in folds)}[fold] AS part",
             "item_lam",
             "user_lam",
-            f"{_array(f'{fold.n_train}L' for fold in folds)}[fold] AS n_train",
+            f"{sizes}[fold] AS n_train",
             "n_test",
             "n_cold",
             "sqrt(greatest(squares, 0) / n_test) AS rmse",

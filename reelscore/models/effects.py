@@ -5,7 +5,7 @@
 :mod:`reelscore.models.fitting` estimates the effects. This module applies and stores them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from typing import Any
@@ -37,7 +37,9 @@ class Factor:
     def join(self, rows: DataFrame, table: DataFrame, hot_keys: HotKeys) -> DataFrame:
         """Look up each row's level in a table. Null is a level like any other, except in ids."""
         has_null_level = any(key not in ID_COLUMNS for key in self.keys)
-        return lookup(rows, table, self.keys, match_nulls=has_null_level, hot_keys=hot_keys)
+        return lookup(
+            rows, table, self.keys, match_nulls=has_null_level, hot_keys=hot_keys, tiny=self.coarse
+        )
 
 
 ITEM = Factor("item", ("item_id",))
@@ -47,6 +49,11 @@ RELEASE_YEAR = Factor("release_year", ("release_year",), coarse=True)
 STANDARD_FACTORS = (ITEM, USER, GENRE, RELEASE_YEAR)
 
 
+def keys_of(factors: Iterable[Factor]) -> list[str]:
+    """The columns that the factors read, each once."""
+    return list(dict.fromkeys(key for factor in factors for key in factor.keys))
+
+
 @dataclass(frozen=True)
 class EffectModel:
     """A fitted model. Each table holds a factor's keys, ``n_rows`` and ``effect``."""
@@ -80,11 +87,13 @@ class EffectModel:
         return self.with_effects(rows, hot_keys).select(*rows.columns, prediction)
 
     def answer(self, requests: DataFrame, movies: DataFrame) -> DataFrame:
-        """One prediction per ``request_id``: the mean over its movie's genres, with fallback."""
-        expanded = expand_by_genre(requests.select("request_id", *ID_COLUMNS), movies)
+        """Add ``prediction``, ``user_known`` and ``item_known`` to distinct requests.
+
+        The prediction falls back to the known effects, and is the mean over the movie's genres.
+        """
         return (
-            self.with_effects(expanded, HotKeys(requests))
-            .groupBy("request_id")
+            self.with_effects(expand_by_genre(requests, movies), HotKeys(requests))
+            .groupBy(requests.columns)
             .agg(
                 F.avg(self.prediction(fall_back=True)).alias("prediction"),
                 (F.count("user_effect") > 0).alias("user_known"),

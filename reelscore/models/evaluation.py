@@ -8,18 +8,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelscore.functions.numbers import (
-    comparable,
-    double_sql,
-    is_present,
-    nan_to_null,
-    rmse,
-    strict_rmse,
-)
+from reelscore.functions.numbers import comparable, is_present, nan_to_null, rmse, strict_rmse
+from reelscore.functions.sql_text import array_sql, double_sql, doubles_sql
+from reelscore.models.effects import keys_of
 from reelscore.models.fitting import EffectGrid
 from reelscore.operators.ranking import top_per_group
-from reelscore.operators.skew import HotKeys
-from reelscore.sources.tables import literal_table
+from reelscore.operators.skew import HotKeys, spread
 
 # A Poisson(1) count above this has a probability below 1e-10.
 LARGEST_BOOTSTRAP_WEIGHT = 12
@@ -46,58 +40,45 @@ def grid_errors(
     rows, ``n_scored`` have a prediction and make up ``rmse``; ``strict_rmse`` is null unless all
     do. With ``fall_back`` an unseen level adds nothing instead of leaving the row unscored.
     """
-    keys = list(dict.fromkeys(key for each in grid.fitted for key in each.factor.keys))
-    rows = reduce(
-        DataFrame.union,
-        (
-            test.where(is_present("rating")).select(F.lit(number).alias("set_no"), *keys, "rating")
-            for number, test in enumerate(test_sets.values())
-        ),
+    keys = keys_of(each.factor for each in grid.fitted)
+    numbered = (
+        test.where(is_present("rating")).selectExpr(f"{number}L AS set_no", *keys, "rating")
+        for number, test in enumerate(test_sets.values())
     )
+    rows = reduce(DataFrame.union, numbered)
     hot_keys = HotKeys(rows)
     for each in grid.fitted:
         rows = each.join(rows, hot_keys)
+    # A row without a rating adds to no figure, but keeps an empty set in the result.
+    blanks = rows.sparkSession.range(0, len(test_sets), numPartitions=1).toDF("set_no")
+    rows = rows.unionByName(blanks, allowMissingColumns=True)
 
-    # Rows are repeated per slot only between the last join and the partial sums of the same task.
-    slots, depths = range(len(grid.shrinkages)), range(len(grid.fitted) + 1)
-    rows = rows.selectExpr(
-        "*",
-        f"explode(sequence(0, {slots[-1]})) AS slot",
-        f"rating - {double_sql(grid.mu)} AS error_0",
-    )
-    for depth, each in enumerate(grid.fitted, start=1):
+    errors = [f"rating - {double_sql(grid.mu)}"]
+    for each in grid.fitted:
         effect = each.effect_sql("slot")
-        effect = f"coalesce({effect}, 0)" if fall_back else effect
-        rows = rows.selectExpr("*", f"error_{depth - 1} - {effect} AS error_{depth}")
-    per_depth = ", ".join(
-        f"struct({d} AS depth, count(error_{d}) AS n_scored, sum(error_{d} * error_{d}) AS squares)"
-        for d in depths
-    )
-    sums = (
-        rows.groupBy("set_no", "slot")
-        .agg(F.count("*").alias("n_rows"), F.expr(f"array({per_depth}) AS per_depth"))
-        .select("set_no", "slot", "n_rows", F.inline("per_depth"))
-    )
-
-    wanted = literal_table(
-        rows.sparkSession,
-        (
-            (number, name, slot, None if isinstance(lam, Mapping) else float(lam), depth)
-            for number, name in enumerate(test_sets)
-            for slot, lam in enumerate(grid.shrinkages)
-            for depth in depths
-        ),
-        "set_no int, test_set string, slot int, lam double, depth int",
+        errors.append(f"{errors[-1]} - " + (f"coalesce({effect}, 0)" if fall_back else effect))
+    per_depth = array_sql(
+        f"struct({d} AS depth, count(error_{d}) AS n_scored, avg(error_{d} * error_{d}) AS mse)"
+        for d in range(len(errors))
     )
-    return wanted.join(F.broadcast(sums), ["set_no", "slot", "depth"], "left").selectExpr(
-        "test_set",
-        "slot",
-        "lam",
-        "depth",
-        "coalesce(n_rows, 0) AS n_rows",
-        "coalesce(n_scored, 0) AS n_scored",
-        "sqrt(try_divide(squares, n_scored)) AS rmse",
-        "IF(n_scored = n_rows, sqrt(try_divide(squares, n_scored)), NULL) AS strict_rmse",
+    lams = doubles_sql(None if isinstance(lam, Mapping) else lam for lam in grid.shrinkages)
+    # Rows are repeated per slot only between the last join and the partial sums of the same task.
+    return (
+        rows.selectExpr("*", f"explode(sequence(0, {len(grid.shrinkages) - 1})) AS slot")
+        .selectExpr("*", *(f"{error} AS error_{depth}" for depth, error in enumerate(errors)))
+        .groupBy("set_no", "slot")
+        .agg(F.expr("count(rating) AS n_rows"), F.expr(f"{per_depth} AS per_depth"))
+        .select("*", F.inline("per_depth"), F.get(F.lit(list(test_sets)), "set_no").alias("name"))
+        .selectExpr(
+            "name AS test_set",
+            "slot",
+            f"{lams}[slot] AS lam",
+            "depth",
+            "n_rows",
+            "n_scored",
+            "sqrt(mse) AS rmse",
+            "IF(n_scored = n_rows, sqrt(mse), NULL) AS strict_rmse",
+        )
     )
 
 
@@ -107,7 +88,9 @@ def mark_best(errors: DataFrame, tie_break: Sequence[str], within: Sequence[str]
     return errors.withColumn("is_best", (F.row_number().over(order) == 1) & F.isnotnull("rmse"))
 
 
-def bootstrap_rmse(rows: DataFrame, error: Column, unit: str, resamples: int, seed: int) -> DataFrame:
+def bootstrap_rmse(
+    rows: DataFrame, error: Column, unit: str, resamples: int, seed: int
+) -> DataFrame:
     """One row: ``n_rows``, the ``rmse``, and its ``std_error`` when whole units are resampled.
 
     In each resample a unit counts a Poisson(1) number of times, drawn from a hash of its id. That
@@ -120,13 +103,14 @@ def bootstrap_rmse(rows: DataFrame, error: Column, unit: str, resamples: int, se
     )
     chances = (math.exp(-1) / math.factorial(k) for k in range(LARGEST_BOOTSTRAP_WEIGHT))
     poisson = " ".join(
-        f"WHEN uniform < {double_sql(up_to)} THEN {k}" for k, up_to in enumerate(accumulate(chances))
+        f"WHEN draw < {double_sql(up_to)} THEN {k}" for k, up_to in enumerate(accumulate(chances))
     )
     # Resample 0 is the data as it is.
     weight = f"CASE WHEN resample = 0 THEN 1 {poisson} ELSE {LARGEST_BOOTSTRAP_WEIGHT} END"
     return (
-        units.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("uniform", F.xxhash64(F.lit(seed), "resample", unit) / 2.0**64 + 0.5)
+        spread(units, unit)
+        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+        .withColumn("draw", F.xxhash64(F.lit(seed), "resample", unit) / 2.0**64 + 0.5)
         .withColumn("weight", F.expr(weight))
         .groupBy("resample")
         .agg(

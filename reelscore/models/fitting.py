@@ -10,15 +10,16 @@ and the training rows are never repeated per value. Consecutive coarse factors s
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscore.functions.catalog import piece_count
-from reelscore.functions.numbers import double_sql, is_present
-from reelscore.models.effects import ID_COLUMNS, ITEM, EffectModel, Factor
+from reelscore.functions.numbers import is_present
+from reelscore.functions.sql_text import array_sql, double_sql, doubles_sql
+from reelscore.models.effects import ITEM, EffectModel, Factor, keys_of
 from reelscore.operators.enrich import movie_attributes
 from reelscore.operators.skew import HotKeys, aggregate_after_shuffle
 from reelscore.sources.scratch import materialize, materialize_with_totals
@@ -52,7 +53,7 @@ class FittedFactor:
         if isinstance(slot, int):
             shrinkage = double_sql(self.shrinkages[slot])
         else:
-            shrinkage = f"array({', '.join(map(double_sql, self.shrinkages))})[{slot}]"
+            shrinkage = f"{doubles_sql(self.shrinkages)}[{slot}]"
         return f"{name}_residual[{0 if self.is_first else slot}] / ({name}_rows + {shrinkage})"
 
     def effects(self, **slots: int) -> DataFrame:
@@ -105,28 +106,24 @@ def fit_grid(
     are weighted by their number of genres instead of being repeated, and the catalogue is joined
     to the movie totals instead of to the ratings. The first factor must then be the item.
     """
-    if movies is not None and factors[0] != ITEM:
+    first, *later = factors
+    if movies is not None and first != ITEM:
         raise ValueError("expand the rows by genre first if the item is not the first factor")
     values = {factor: [_value_for(factor, each) for each in shrinkages] for factor in factors}
 
-    needed = {"rating", *(key for factor in factors for key in factor.keys)}
-    rows = rows.where(is_present("rating")).select([c for c in rows.columns if c in needed])
-    levels, mu, n_rows = _first_levels(rows, factors[0], movies)
-
-    first = FittedFactor(factors[0], levels, values[factors[0]], is_first=True)
-    source = _Ratings(rows, HotKeys(rows), mu, len(shrinkages))
-    fitted = [first]
-    for coarse, run in groupby(factors[1:], key=lambda factor: factor.coarse):
-        run, stage, n_subtracted = list(run), source, 0
-        if coarse and len(run) > 1:
-            keys = list(dict.fromkeys(key for factor in run for key in factor.keys))
-            stage, n_subtracted = _Cells(source.totals(keys, fitted), len(shrinkages)), len(fitted)
-        for factor in run:
-            totals = stage.totals(factor.keys, fitted[n_subtracted:])
-            fitted.append(FittedFactor(factor, totals, values[factor]))
-
-    own_columns = levels.select(*first.factor.keys, "n_rows", "residual")
-    fitted[0] = FittedFactor(first.factor, own_columns, first.shrinkages, is_first=True)
+    needed = [name for name in rows.columns if name in ("rating", *keys_of(factors))]
+    rows = rows.where(is_present("rating")).select(needed)
+    levels, mu, n_rows = _first_levels(rows, first, movies)
+
+    training = _Training(rows, HotKeys(rows), mu, len(shrinkages))
+    fitted = [FittedFactor(first, levels, values[first], is_first=True)]
+    for _, together in groupby(later, key=lambda factor: factor.coarse or factor):
+        together = {factor: values[factor] for factor in together}
+        cells = training.totals(list(together), fitted)
+        tables = _fit_on_cells(cells, together) if len(together) > 1 else [materialize(cells)]
+        fitted += map(FittedFactor, together, tables, together.values())
+
+    fitted[0] = replace(fitted[0], levels=levels.select(*first.keys, "n_rows", "residual"))
     return EffectGrid(mu, n_rows, list(shrinkages), fitted)
 
 
@@ -154,44 +151,35 @@ def _first_levels(
     return levels.withColumn("residual", residual).drop("total"), mu, overall["n"] or 0
 
 
-def _effects_sql(fitted: Sequence[FittedFactor], slot: int) -> str:
-    return " + ".join(each.effect_sql(slot) for each in fitted) or "0"
-
-
-def _sum_by(rows: DataFrame, keys: Sequence[str], n_rows: str, residuals: list[str]) -> DataFrame:
-    sums = ", ".join(f"sum({residual})" for residual in residuals)
-    return rows.groupBy(*keys).agg(
-        F.sum(n_rows).alias("n_rows"), F.expr(f"array({sums})").alias("residual")
-    )
-
-
 @dataclass(frozen=True)
-class _Ratings:
-    """The training rows themselves."""
+class _Training:
+    """The training rows, and what every pass over them needs."""
 
     rows: DataFrame
     hot_keys: HotKeys
     mu: float | None
     n_slots: int
 
-    def totals(self, keys: Sequence[str], fitted: Sequence[FittedFactor]) -> DataFrame:
-        """Per value of ``keys``, the rows and what the mean and ``fitted`` leave of the ratings."""
-        rows = self.rows
+    def totals(self, factors: Sequence[Factor], fitted: Sequence[FittedFactor]) -> DataFrame:
+        """Per combination of the factors' levels, its rows and the residuals left by ``fitted``."""
+        rows, keys = self.rows, keys_of(factors)
         for each in fitted:
             rows = each.join(_expanded_for(each.factor.keys, rows), self.hot_keys)
         rows = _expanded_for(keys, rows)
-        rows = rows.withColumn("weight", piece_count() if "genre_pieces" in rows.columns else F.lit(1))
-        residuals = [
-            f"weight * (rating - {double_sql(self.mu)} - ({_effects_sql(fitted, slot)}))"
-            for slot in range(self.n_slots)
-        ]
+        weight = piece_count() if "genre_pieces" in rows.columns else F.lit(1)
+        rows = rows.withColumn("weight", weight)
+
+        def residual_sum(slot: int) -> str:
+            terms = ["rating", double_sql(self.mu), *(each.effect_sql(slot) for each in fitted)]
+            return f"sum(weight * ({' - '.join(terms)}))"
 
         def aggregate(part: DataFrame) -> DataFrame:
-            return _sum_by(part, keys, "weight", residuals)
+            residual = F.expr(array_sql(map(residual_sum, range(self.n_slots)))).alias("residual")
+            return part.groupBy(keys).agg(F.sum("weight").alias("n_rows"), residual)
 
-        if self.n_slots >= WIDE_GRID and set(keys) & set(ID_COLUMNS) and self.hot_keys.knows(keys):
-            return materialize(aggregate_after_shuffle(rows, keys, aggregate, self.hot_keys))
-        return materialize(aggregate(rows))
+        if self.n_slots >= WIDE_GRID and not factors[0].coarse:
+            return aggregate_after_shuffle(rows, keys, aggregate, self.hot_keys)
+        return aggregate(rows)
 
 
 def _expanded_for(keys: Sequence[str], rows: DataFrame) -> DataFrame:
@@ -201,20 +189,33 @@ def _expanded_for(keys: Sequence[str], rows: DataFrame) -> DataFrame:
     return rows
 
 
-@dataclass(frozen=True)
-class _Cells:
-    """Totals per combination of coarse levels: a small stand-in for the training rows."""
-
-    cells: DataFrame
-    n_slots: int
-
-    def totals(self, keys: Sequence[str], fitted: Sequence[FittedFactor]) -> DataFrame:
-        """Per value of ``keys``, the rows and what ``fitted`` leave of the cells' residuals."""
-        cells = self.cells
-        for each in fitted:
-            cells = each.join(cells, HotKeys(self.cells))
-        residuals = [
-            f"residual[{slot}] - n_rows * ({_effects_sql(fitted, slot)})"
-            for slot in range(self.n_slots)
-        ]
-        return materialize(_sum_by(cells, keys, "n_rows", residuals))
+def _fit_on_cells(
+    cells: DataFrame, shrinkages: Mapping[Factor, Sequence[float]]
+) -> list[DataFrame]:
+    """Fit coarse factors in turn to the totals of their combinations; return each one's levels."""
+    keys = keys_of(shrinkages)
+    types = dict(cells.dtypes)
+    cells = cells.selectExpr(*keys, "n_rows", "posexplode(residual) AS (slot, rest_0)")
+    cells = cells.repartition("slot")
+
+    shares = []
+    for number, (factor, values) in enumerate(shrinkages.items()):
+        level, rest = Window.partitionBy("slot", *factor.keys), F.col(f"rest_{number}")
+        divisor = F.sum("n_rows").over(level) + F.expr(f"{doubles_sql(values)}[slot]")
+        explained = F.col("n_rows") * F.sum(rest).over(level) / divisor
+        cells = cells.withColumn(f"rest_{number + 1}", rest - explained)
+        own = (key if key in factor.keys else f"CAST(NULL AS {types[key]})" for key in keys)
+        shares.append(f"{number}, {', '.join(own)}, rest_{number}")
+
+    stacked = f"stack({len(shares)}, {', '.join(shares)}) AS (factor, {', '.join(keys)}, rest)"
+    levels = materialize(
+        cells.selectExpr("slot", "n_rows", stacked)
+        .groupBy("factor", *keys, "slot")
+        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sum(rest) AS rest"))
+        .groupBy("factor", *keys, "n_rows")
+        .agg(F.expr("sort_array(collect_list(struct(slot, rest))).rest AS residual"))
+    )
+    return [
+        levels.where(f"factor = {number}").select(*factor.keys, "n_rows", "residual")
+        for number, factor in enumerate(shrinkages)
+    ]

@@ -1,63 +1,52 @@
-"""Each user's best unrated movies, found exactly without scoring every user against every movie.
+"""Each user's best unrated movies under the additive model.
 
-Both recommenders return ``user_id``, ``place``, ``item_id`` and ``prediction``.
+An additive model ranks movies the same way for everybody, so nearly all users are served from a
+short head of that ranking. Those who have seen almost all of the head read further down, exactly as
+far as they have to. No user is scored against every movie.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.functions.numbers import comparable, double
 from reelscore.models.effects import USER, EffectModel
-from reelscore.models.latent import LatentModel
-from reelscore.operators import kernels
 from reelscore.operators.enrich import movie_attributes
 from reelscore.operators.ranking import count_up, number_rows, top_per_group
-from reelscore.operators.skew import lookup, shuffle_partitions
+from reelscore.operators.skew import lookup
 from reelscore.sources.scratch import materialize, materialize_with_totals
 from reelscore.sources.tables import literal_table
 
 HEAD_ITEMS = 256
-BLOCK_ITEMS = 1024
-SHARD_USERS = 100_000
-# Vector lengths are compared on a logarithmic scale with this many steps per halving, down to the
-# last step, which takes all shorter ones.
-STEPS_PER_HALVING = 32
-LAST_STEP = 1023
 
 
 def recommend_by_effects(
     model: EffectModel, movies: DataFrame, seen: DataFrame, k: int, head_items: int = HEAD_ITEMS
 ) -> DataFrame:
-    """The ``k`` listed movies that an additive model scores highest, for each of its users.
+    """For each of the model's users, the ``k`` best listed movies that are not in ``seen``.
 
-    An additive model ranks movies the same way for everybody, so nearly all users are served from a
-    short head of that ranking. Those who have seen almost all of the head read further down.
+    Returns ``user_id``, ``place``, ``item_id`` and the unclipped ``prediction``.
     """
-    merits = materialize(_merits(model, movies))
+    merits, seen = _merits(model, movies), seen.select("user_id", "item_id")
     order = [comparable("merit").desc(), "item_id"]
     best = merits.orderBy(*order).limit(head_items).collect()
-    ranked = ((rank, *row) for rank, row in enumerate(best, start=1))
-    head = F.broadcast(literal_table(seen.sparkSession, ranked, "rank int, item_id bigint, merit double"))
+    head = literal_table(
+        seen.sparkSession,
+        ((rank, *row) for rank, row in enumerate(best, start=1)),
+        "rank int, item_id bigint, merit double",
+    )
 
-    seen_ranks = seen.join(head, "item_id").groupBy("user_id").agg(F.collect_set("rank").alias("seen"))
-    first_unseen = F.expr(f"slice(array_except(sequence(1, size(seen) + {k}), seen), 1, {k})")
     runs_out = (F.array_max("ranks") > head_items) & F.lit(len(best) == head_items)
     users, totals = materialize_with_totals(
-        model.tables[USER]
-        .join(seen_ranks, "user_id", "left")
-        .withColumn("seen", F.coalesce("seen", F.array()))
-        .select("user_id", "effect", first_unseen.alias("ranks")),
+        _first_unseen_ranks(model.tables[USER], head, seen, k),
         n_run_out=F.count(F.when(runs_out, 1)),
     )
-
-    columns = ["user_id", "place", "item_id", (double(model.mu) + F.expr("effect + merit")).alias("prediction")]
+    prediction = double(model.mu) + F.col("effect") + F.col("merit")
+    columns = ["user_id", "place", "item_id", prediction.alias("prediction")]
     picks = (
         users.where(~runs_out)
         .select("user_id", "effect", F.posexplode("ranks").alias("position", "rank"))
         .withColumn("place", F.col("position") + 1)
-        .join(head, "rank")
+        .join(F.broadcast(head), "rank")
         .select(columns)
     )
     if totals["n_run_out"]:
@@ -75,130 +64,25 @@ def _merits(model: EffectModel, movies: DataFrame) -> DataFrame:
     return movie_side.with_effects(pieces).groupBy("item_id").agg(F.avg(merit).alias("merit"))
 
 
+def _first_unseen_ranks(users: DataFrame, head: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    """Per user, the first ``k`` ``ranks`` that they are not known from the head to have seen."""
+    seen_ranks = (
+        seen.join(F.broadcast(head), "item_id")
+        .groupBy("user_id")
+        .agg(F.collect_set("rank").alias("seen"))
+    )
+    ranks = F.expr(f"slice(array_except(sequence(1, size(seen) + {k}), seen), 1, {k})")
+    return (
+        users.join(seen_ranks, "user_id", "left")
+        .withColumn("seen", F.coalesce("seen", F.array()))
+        .select("user_id", "effect", ranks.alias("ranks"))
+    )
+
+
 def _read_further(users: DataFrame, ranking: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     """Someone who has seen ``n`` movies finds ``k`` new ones within the first ``n + k`` ranks."""
-    seen = materialize(lookup(seen.select("user_id", "item_id"), users, "user_id", "left_semi").distinct())
+    seen = materialize(lookup(seen, users, "user_id", "left_semi").distinct())
     depths = users.join(seen.groupBy("user_id").count(), "user_id", "left")
     ranks = count_up(depths, F.zeroifnull("count") + k, "rank")
     unseen = lookup(ranks, ranking, "rank", "inner").join(seen, ["user_id", "item_id"], "left_anti")
     return top_per_group(unseen, ["user_id"], ["rank"], k)
-
-
-def recommend_by_taste(
-    model: LatentModel, movies: DataFrame, seen: DataFrame, k: int, block_items: int = BLOCK_ITEMS
-) -> DataFrame:
-    """The ``k`` listed movies that a latent model scores highest, unclipped, for each of its users.
-
-    With the item effect as one more coordinate, a score is an inner product, and so at most the
-    product of two lengths. Movies are sorted by length and cut into blocks. The first block gives
-    each user a score to beat, and the user then visits only the blocks that are long enough to beat
-    it (Teflioudi, Gemulla and Mykytiuk, 2015).
-    """
-    users, items = _as_inner_products(model, movies)
-    numbered = number_rows(items, F.desc("length"), "item_id").rows
-    items = numbered.selectExpr(
-        *items.columns,
-        f"(place - 1) div {block_items} AS block",
-        f"int((place - 1) % {block_items}) AS position",
-    )
-    seen_by_block = materialize(
-        lookup(seen.select("user_id", "item_id"), items.select("item_id", "block", "position"), "item_id", "inner")
-        .groupBy("user_id", "block")
-        .agg(F.collect_set("position").alias("seen"))
-    )
-    parallelism = seen.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(parallelism, math.ceil(users.count() / SHARD_USERS))
-
-    first_visits = users.withColumns({"block": F.lit(0).cast("bigint"), "floor": double(-math.inf)})
-    first = materialize(_score_visits(first_visits, items.where("block = 0"), seen_by_block, n_shards, k))
-    to_beat = first.groupBy("user_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("floor"))
-    # The margin lets movies through that tie with the floor once scores are cut to nine decimals.
-    floor = F.coalesce(F.col("floor") - 2e-9, double(-math.inf))
-    hopeful, totals = materialize_with_totals(
-        _with_last_block(users.join(to_beat, "user_id", "left").withColumn("floor", floor), items),
-        last_block=F.max("last_block"),
-    )
-    further = _score_visits(
-        count_up(hopeful, F.col("last_block"), "block"),
-        items.where(F.col("block").between(1, totals["last_block"] or 0)),
-        seen_by_block,
-        n_shards,
-        k,
-    )
-
-    order = [comparable("score").desc(), "item_id"]
-    prediction = double(model.mu) + F.col("effect") + F.col("score")
-    return (
-        top_per_group(first.union(further), ["user_id"], order, k)
-        .join(model.users, "user_id")
-        .select("user_id", "place", "item_id", prediction.alias("prediction"))
-    )
-
-
-def _as_inner_products(model: LatentModel, movies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Users and listed movies with a ``vector`` that includes the item effect, and its ``length``."""
-    squares = F.aggregate("vector", F.lit(0.0), lambda so_far, each: so_far + each * each)
-    # The bound is tightest when the new coordinate is about as large as a user's other ones.
-    scale = math.sqrt(model.users.agg(F.avg(squares)).first()[0] or 1.0)
-    users = model.users.select(
-        "user_id",
-        F.sqrt(squares + scale**2).alias("length"),
-        F.array_append("vector", scale).alias("vector"),
-    )
-    listed = movies.join(model.items, "item_id", "left").select(
-        "item_id",
-        (F.zeroifnull("effect") / scale).alias("effect"),
-        F.coalesce("vector", F.array_repeat(F.lit(0.0), model.rank)).alias("vector"),
-    )
-    # A negative effect can only lower a score, so it need not count towards the length.
-    items = listed.select(
-        "item_id",
-        F.sqrt(squares + F.greatest("effect", F.lit(0.0)) ** 2).alias("length"),
-        F.array_append("vector", F.col("effect")).alias("vector"),
-    )
-    return users, items
-
-
-def _with_last_block(users: DataFrame, items: DataFrame) -> DataFrame:
-    """The users whose ``floor`` a movie beyond the first block may reach, and the ``last_block``."""
-    longest = items.agg(F.max("length")).first()[0] or 1.0
-
-    def step(length: Column) -> Column:
-        steps = F.floor(-STEPS_PER_HALVING * F.log2(length / longest))
-        return F.least(F.coalesce(steps, F.lit(LAST_STEP)), F.lit(LAST_STEP)).alias("step")
-
-    every_step = users.sparkSession.range(0, LAST_STEP + 1, numPartitions=1).select("id", F.lit(0))
-    reach = (
-        items.select(step(F.col("length")), "block")
-        .union(every_step)
-        .groupBy("step")
-        .agg(F.max("block").alias("block"))
-        .select("step", F.max("block").over(Window.orderBy("step")).alias("last_block"))
-    )
-    needed = users.select("*", step(F.col("floor") / F.col("length")))
-    return needed.join(F.broadcast(reach), "step").where("last_block > 0").drop("step", "length")
-
-
-def _score_visits(
-    visits: DataFrame, items: DataFrame, seen_by_block: DataFrame, n_shards: int, k: int
-) -> DataFrame:
-    """The best unseen movies of each visit of a user to a block."""
-    visits = visits.join(seen_by_block, ["user_id", "block"], "left").select(
-        "block",
-        F.pmod(F.hash("user_id"), F.lit(n_shards)).alias("shard"),
-        "user_id",
-        "vector",
-        "floor",
-        F.coalesce("seen", F.array()).alias("seen"),
-    )
-    shard = F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))).alias("shard")
-    items = items.select("block", shard, "position", "item_id", "vector")
-    # Scoring is far more work than the size of its input suggests, so nothing may be coalesced.
-    visits, items = (
-        side.repartition(shuffle_partitions(side), "block", "shard").groupBy("block", "shard")
-        for side in (visits, items)
-    )
-    return visits.cogroup(items).applyInArrow(
-        lambda some_users, block: kernels.best_matches(some_users, block, k),
-        "user_id bigint, item_id bigint, score double",
-    )

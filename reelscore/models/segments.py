@@ -9,8 +9,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelscore.functions.catalog import genre_labels
-from reelscore.functions.numbers import double_sql, is_present
+from reelscore.functions.catalog import genre_positions
+from reelscore.functions.numbers import is_present
+from reelscore.functions.sql_text import double_sql, doubles_sql
 from reelscore.operators.skew import lookup
 from reelscore.sources.scratch import materialize_with_totals
 
@@ -33,23 +34,22 @@ class Segments(NamedTuple):
 def taste_vectors(
     ratings: DataFrame, movies: DataFrame, genres: Sequence[str], shrinkage: float, min_ratings: int
 ) -> DataFrame:
-    """Per user with enough ratings, a ``vector`` of how far above their mean they rate each genre."""
-    listed = F.lit(list(genres)).cast("array<string>")
-    positions = F.transform(genre_labels(), lambda label: F.array_position(listed, label))
+    """Per user with enough ratings, a ``vector`` of how far above their mean each genre lies."""
     rated = ratings.where(is_present("rating")).select("user_id", "item_id", "rating")
-    # Position 0 stands for all of a user's ratings, so one pass also yields the user's mean.
+    listed = movies.select("item_id", genre_positions(genres).alias("positions"))
+    # Position -1 stands for all of a user's ratings, so one pass also yields the user's mean.
     totals = (
-        lookup(rated, movies.select("item_id", positions.alias("positions")), "item_id")
-        .withColumn("position", F.expr("explode(array_append(coalesce(positions, array()), 0L))"))
+        lookup(rated, listed, "item_id")
+        .withColumn("position", F.expr("explode(array_append(coalesce(positions, array()), -1))"))
         .groupBy("user_id", "position")
-        .agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+        .agg(F.count("*").alias("n"), F.avg("rating").alias("mean"))
         .groupBy("user_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(position, struct(n, total)))) AS at"))
-        .where(F.expr("at[0].n") >= min_ratings)
+        .agg(F.expr("map_from_entries(collect_list(struct(position, struct(n, mean)))) AS at"))
+        .where(F.expr("at[-1].n") >= min_ratings)
     )
-    liking = f"(at[i + 1].total - at[i + 1].n * at[0].total / at[0].n) / (at[i + 1].n + {double_sql(shrinkage)})"
+    liking = f"at[i].n * (at[i].mean - at[-1].mean) / (at[i].n + {double_sql(shrinkage)})"
     # Without any genre there is still one entry, always 0, because a vector cannot be empty.
-    vector = f"transform(array_repeat(0, {max(len(genres), 1)}), (_, i) -> coalesce({liking}, 0))"
+    vector = f"transform(sequence(0, {max(len(genres) - 1, 0)}), i -> coalesce({liking}, 0))"
     return totals.selectExpr("user_id", f"{vector} AS vector")
 
 
@@ -63,27 +63,38 @@ def find_segments(vectors: DataFrame, k: int, seed: int) -> Segments:
     if not totals["n"]:
         return Segments(vectors.selectExpr("user_id", "0 AS segment", "0D AS distance"), [])
     vectors = vectors.withColumn("features", array_to_vector("vector"))
-    centres = [each.tolist() for each in KMeans(k=k, seed=seed, maxIter=30, tol=0.002).fit(vectors).clusterCenters()]
+    search = KMeans(k=k, seed=seed, maxIter=30, tol=0.002).fit(vectors)
+    centres = [centre.tolist() for centre in search.clusterCenters()]
 
     for _ in range(MOST_PASSES):
-        members = vectors.withColumn("nearest", _nearest(centres)).select("*", "nearest.*")
-        means = members.groupBy("segment").agg(Summarizer.mean(F.col("features"))).collect()
-        n_offered, centres = len(centres), [mean.toArray().tolist() for _, mean in sorted(means)]
-        if len(centres) < k:
-            outlier = vectors.select(_nearest(centres).squared, "vector").toDF("squared", "vector")
-            squared, vector = outlier.orderBy(F.desc("squared"), "vector").first()
-            if squared > SAME_VECTOR:
-                centres.append(vector)
-                continue
-        is_unsettled = (_nearest(centres).segment != F.col("segment")).cast("int")
-        if len(centres) == n_offered and members.agg(F.avg(is_unsettled)).first()[0] <= UNSETTLED_SHARE:
+        members = vectors.withColumn("segment", _nearest(centres).segment)
+        n_offered, centres = len(centres), _means(members)
+        if len(centres) < k and (outlier := _worst_served(vectors, centres)):
+            centres.append(outlier)
+        elif len(centres) == n_offered and _unsettled_share(members, centres) <= UNSETTLED_SHARE:
             distance = F.sqrt(F.array(*map(_squared_distance, centres))[F.col("segment")])
-            return Segments(members.select("user_id", "segment", distance.alias("distance")), centres)
+            members = members.select("user_id", "segment", distance.alias("distance"))
+            return Segments(members, centres)
     raise RuntimeError(f"the segments did not settle within {MOST_PASSES} passes")
 
 
+def _means(members: DataFrame) -> Centres:
+    means = dict(members.groupBy("segment").agg(Summarizer.mean(F.col("features"))).collect())
+    return [means[segment].toArray().tolist() for segment in sorted(means)]
+
+
+def _worst_served(vectors: DataFrame, centres: Centres) -> list[float] | None:
+    squared, vector = vectors.agg(F.max(F.struct(_nearest(centres).squared, "vector"))).first()[0]
+    return vector if squared > SAME_VECTOR else None
+
+
+def _unsettled_share(members: DataFrame, centres: Centres) -> float:
+    would_move = _nearest(centres).segment != F.col("segment")
+    return members.agg(F.avg(would_move.cast("int"))).first()[0]
+
+
 def _squared_distance(centre: Sequence[float]) -> Column:
-    gaps = f"zip_with(vector, array({', '.join(map(double_sql, centre))}), (a, b) -> a - b)"
+    gaps = f"zip_with(vector, {doubles_sql(centre)}, (a, b) -> a - b)"
     return F.expr(f"aggregate({gaps}, 0D, (so_far, gap) -> so_far + gap * gap)")
 
 

@@ -5,8 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscore.functions.numbers import double
-from reelscore.models.effects import EffectModel
+from reelscore.models.effects import EffectModel, keys_of
 from reelscore.operators.skew import HotKeys
 from reelscore.sources.scratch import materialize, materialize_with_totals
 
@@ -14,31 +13,30 @@ from reelscore.sources.scratch import materialize, materialize_with_totals
 def update(model: EffectModel, added: DataFrame, removed: DataFrame) -> EffectModel:
     """Fold training rows into a model and take others out of it.
 
-    An effect is a sum of residuals over a count, so both can be adjusted, factor by factor. The mean
-    and the residuals of untouched rows stay as they were, which makes the result drift slowly away
-    from a full fit; refit when much has changed.
+    An effect is a sum of residuals over a count, so both can be adjusted, factor by factor. The
+    mean and the residuals of untouched rows stay as they were, which makes the result drift slowly
+    away from a full fit; refit when much has changed.
     """
-    columns = [*dict.fromkeys(key for factor in model.tables for key in factor.keys), "rating"]
-    signed = added.select(*columns, F.lit(1).alias("weight")).union(removed.select(*columns, F.lit(-1)))
+    columns = [*keys_of(model.tables), "rating"]
     changes, totals = materialize_with_totals(
-        signed.groupBy(columns).agg(F.sum("weight").alias("weight")).where("weight != 0"),
+        added.selectExpr(*columns, "1 AS weight")
+        .union(removed.selectExpr(*columns, "-1"))
+        .groupBy(columns)
+        .agg(F.sum("weight").alias("weight"))
+        .where("weight != 0"),
         n_rows=F.sum("weight"),
     )
-    hot_keys = HotKeys(changes)
-    changes = changes.withColumn("residual", F.col("rating") - double(model.mu))
+    hot_keys, divisor = HotKeys(changes), F.col("n_rows") + model.shrinkage
 
     tables = {}
     for factor, table in model.tables.items():
-        total = (F.col("effect") * (F.col("n_rows") + model.shrinkage)).alias("total")
+        so_far = replace(model, tables=tables).predict(changes, fall_back=True, hot_keys=hot_keys)
         tables[factor] = materialize(
-            table.select(*factor.keys, "n_rows", total)
-            .union(changes.selectExpr(*factor.keys, "weight", "weight * residual"))
+            table.select(*factor.keys, "n_rows", (F.col("effect") * divisor).alias("total"))
+            .union(so_far.selectExpr(*factor.keys, "weight", "weight * (rating - prediction)"))
             .groupBy(*factor.keys)
             .agg(F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total"))
             .where("n_rows > 0")
-            .withColumn("effect", F.col("total") / (F.col("n_rows") + model.shrinkage))
-            .drop("total")
+            .select(*factor.keys, "n_rows", (F.col("total") / divisor).alias("effect"))
         )
-        changes = factor.join(changes, tables[factor].drop("n_rows"), hot_keys)
-        changes = changes.withColumn("residual", F.expr("residual - coalesce(effect, 0)")).drop("effect")
     return replace(model, n_rows=model.n_rows + (totals["n_rows"] or 0), tables=tables)

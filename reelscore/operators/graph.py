@@ -28,9 +28,9 @@ def dense_core(ratings: DataFrame, k: int) -> DataFrame:
     is_weak = F.col("n_partners") < k
 
     def losses(members: DataFrame, leaving: str, staying: str) -> DataFrame:
-        weak = members.where(is_weak & (F.col("factor") == leaving))
-        key = f"{leaving}_id"
-        cut = lookup(links, weak.selectExpr(f"entity_id AS {key}"), key, "left_semi", hot_keys=hot_keys)
+        key, leaves = f"{leaving}_id", is_weak & (F.col("factor") == leaving)
+        weak = members.where(leaves).selectExpr(f"entity_id AS {key}")
+        cut = lookup(links, weak, key, "left_semi", hot_keys=hot_keys)
         return cut.select(F.lit(staying), f"{staying}_id", F.lit(-1))
 
     while True:
@@ -54,7 +54,9 @@ def connected_components(ratings: DataFrame, last_links: int = LAST_LINKS) -> Da
     graph is then contracted until no link is left, and merged nodes add up their counts.
     """
     users = materialize(
-        ratings.groupBy("user_id").agg(F.min("item_id").alias("node"), F.count("*").alias("n_rated"))
+        ratings.groupBy("user_id").agg(
+            F.min("item_id").alias("node"), F.count("*").alias("n_rated")
+        )
     )
     anchored = lookup(ratings.select("user_id", "item_id"), users.drop("n_rated"), "user_id")
     links, totals = materialize_with_totals(

@@ -50,11 +50,11 @@ def histogram(
     empty_bins = rows.sparkSession.range(1, last_bin + 1, numPartitions=1).select("id", F.lit(0))
 
     edges = [origin + (F.col("bin_no") - 1) * width, origin + F.col("bin_no") * width]
-    lower_edge, upper_edge = (F.pow(F.lit(10.0), edge) if log_scale else edge for edge in edges)
+    lower, upper = (F.pow(F.lit(10.0), edge) if log_scale else edge for edge in edges)
     return (
         tallies.select(bin_no.alias("bin_no"), "n")
         .union(empty_bins)
         .groupBy(F.col("bin_no").cast("int").alias("bin_no"))
         .agg(F.sum("n").alias(count_name))
-        .select("bin_no", lower_edge.alias("lower_edge"), upper_edge.alias("upper_edge"), count_name)
+        .select("bin_no", lower.alias("lower_edge"), upper.alias("upper_edge"), count_name)
     )

@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAIR_SUMS = ("n_common", "x", "y", "xx", "yy", "xy")
+MATCHES = pa.schema({"user_id": pa.int64(), "item_id": pa.int64(), "score": pa.float64()})
 # How many products a task holds in memory at once.
 STEP_PRODUCTS = 500_000
 MASK_BITS = 62
@@ -86,8 +87,10 @@ def _step_sums(
     pair[slots] = np.arange(len(slots))
     pair = pair[cell]
     used = np.flatnonzero(pair >= 0)
-    pair, x, y = pair[used], np.repeat(left.rating[entries], repeats)[used], right.rating[partners[used]]
-    busy_x, busy_y = left.busy_rating[i] * right.busy_rated[j], right.busy_rating[j] * left.busy_rated[i]
+    pair = pair[used]
+    x, y = np.repeat(left.rating[entries], repeats)[used], right.rating[partners[used]]
+    busy_x = left.busy_rating[i] * right.busy_rated[j]
+    busy_y = right.busy_rating[j] * left.busy_rated[i]
     sums = [
         np.bincount(pair, term, len(slots)) + busy_term.sum(axis=1)
         for term, busy_term in zip(_terms(x, y), _terms(busy_x, busy_y))
@@ -105,7 +108,7 @@ def best_matches(users: pa.Table, items: pa.Table, k: int) -> pa.Table:
     Items at the positions a user has ``seen`` and products below the user's ``floor`` are skipped.
     """
     if not len(users) or not len(items):
-        return pa.table({"user_id": users["user_id"][:0], "item_id": items["item_id"][:0], "score": np.empty(0)})
+        return MATCHES.empty_table()
     items = items.sort_by("position")
     item_vectors = _matrix(items["vector"])
     step = max(1, STEP_PRODUCTS // len(items))
@@ -122,7 +125,7 @@ def best_matches(users: pa.Table, items: pa.Table, k: int) -> pa.Table:
             floor[too_many] = np.partition(scores[too_many], -k, axis=1)[:, -k]
         row, column = np.nonzero(scores >= floor[:, None])
         columns = [some["user_id"].take(row), items["item_id"].take(column), scores[row, column]]
-        found.append(pa.table(columns, ["user_id", "item_id", "score"]))
+        found.append(pa.table(columns, schema=MATCHES))
     return pa.concat_tables(found).combine_chunks()
 
 

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscore.functions.numbers import double_sql
+from reelscore.functions.sql_text import double_sql
 
 BINS = 20_000
 # A range with few rows fills few bins however many there are, so it can be cut far more finely.

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelscore.operators.skew import shuffle_partitions
+from reelscore.operators.skew import spread
 from reelscore.sources.scratch import materialize
 
 # monotonically_increasing_id keeps a row's position within its partition in this many low bits.
@@ -40,7 +40,7 @@ def number_rows(rows: DataFrame, *order: Column | str) -> Numbered:
 
 
 def number_labels(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Add an int ``place`` to a table that does not grow with the data, such as a list of genres."""
+    """Add an int ``place`` to a table that does not grow with the data, such as one of genres."""
     return rows.withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
@@ -51,11 +51,8 @@ def count_up(rows: DataFrame, last: Column, name: str) -> DataFrame:
     """
     starts = F.sequence(F.lit(1), last.cast("bigint"), F.lit(LONGEST_SEQUENCE))
     stretch = F.sequence("_start", F.least(F.col("_start") + (LONGEST_SEQUENCE - 1), last))
-    return (
-        rows.withColumn("_start", F.explode(starts))
-        .repartition(shuffle_partitions(rows), *rows.columns, "_start")
-        .select(*rows.columns, F.explode(stretch).alias(name))
-    )
+    stretches = spread(rows.withColumn("_start", F.explode(starts)), *rows.columns, "_start")
+    return stretches.select(*rows.columns, F.explode(stretch).alias(name))
 
 
 def top_per_group(

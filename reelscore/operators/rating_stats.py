@@ -19,8 +19,8 @@ class RatingStats:
     """Statistics of ratings joined to their movies.
 
     The ratings are first reduced to totals per movie and per user: ``n_ratings`` rows, of which
-    ``n_rated`` have a rating, and their ``total``. The catalogue is joined to those totals and never
-    to the ratings, so a hugely popular movie costs no more than any other.
+    ``n_rated`` have a rating, and their ``total``. The catalogue is joined to those totals and
+    never to the ratings, so a hugely popular movie costs no more than any other.
     """
 
     ratings: DataFrame
@@ -156,7 +156,7 @@ class RatingStats:
 
     def genre_means(self, chart_range: tuple[float, float]) -> DataFrame:
         """The genres by mean rating; ``shown_mean`` is null outside the chart's range."""
-        genres = self._per_genre().withColumn("shown_mean", censor(F.col("mean_rating"), chart_range))
+        genres = self._per_genre().withColumn("shown_mean", censor("mean_rating", chart_range))
         return number_labels(genres, F.desc_nulls_last("mean_rating"), F.asc_nulls_last("genre"))
 
     def year_means(self, chart_range: tuple[float, float]) -> DataFrame:
@@ -167,7 +167,7 @@ class RatingStats:
             .withColumns({n: F.col(n) * F.col("copies") for n in ("n_ratings", "n_rated", "total")})
             .groupBy(release_year().alias("release_year"))
             .agg(F.sum("n_ratings").alias("n_ratings"), _mean_rating())
-            .withColumn("shown_mean", censor(F.col("mean_rating"), chart_range))
+            .withColumn("shown_mean", censor("mean_rating", chart_range))
         )
 
     def year_trend(self, chart_range: tuple[float, float]) -> DataFrame:

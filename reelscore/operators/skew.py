@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 SAMPLE_SHARE = 0.01
 # A key must be seen this often in the sample before its count means anything.
 LEAST_SIGHTINGS = 20
+TINY_TABLE_BYTES = 2**20
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -20,10 +21,19 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows to all tasks, ahead of a step that is far more work than their size suggests.
+
+    Left to itself, Spark would gather so few bytes into a few tasks.
+    """
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
+def fits_broadcast(table: DataFrame, at_least: int = -1) -> bool:
+    """Whether the table's bytes are within the session's broadcast threshold, or ``at_least``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= max(limit, at_least)
 
 
 class HotKeys:
@@ -40,9 +50,9 @@ class HotKeys:
             self._hashes[keys] = self._find(keys)
         return F.xxhash64(*keys).isin(self._hashes[keys]) if self._hashes[keys] else None
 
-    def knows(self, keys: Sequence[str]) -> bool:
-        """Whether the table has these columns."""
-        return set(keys) <= set(self._rows.columns)
+    def for_keys(self, keys: Sequence[str], descendant: DataFrame) -> "HotKeys":
+        """This finder if its table has the keys, else one for a descendant that has gained them."""
+        return self if set(keys) <= set(self._rows.columns) else HotKeys(descendant)
 
     def _find(self, keys: tuple[str, ...]) -> list[int]:
         # Hot means more than a quarter of a task's fair share, which bounds how many there are.
@@ -62,6 +72,7 @@ def lookup(
     *,
     match_nulls: bool = False,
     hot_keys: HotKeys | None = None,
+    tiny: bool = False,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has few rows per key, keeping the column order.
 
@@ -69,7 +80,8 @@ def lookup(
     hot key are then salted over all tasks, and only those keys' table rows are repeated.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The keys must have the same
-    types on both sides. Pass ``hot_keys`` to sample a cheaper ancestor of ``rows`` instead.
+    types on both sides. Pass ``hot_keys`` to sample a cheaper ancestor of ``rows`` instead. A
+    ``tiny`` table, such as one of genres, is broadcast up to a megabyte whatever the threshold.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
@@ -78,10 +90,10 @@ def lookup(
     equal = F.equal_null if match_nulls else operator.eq
     conditions = [equal(F.col(key), F.col(renamed[key])) for key in keys]
 
-    if fits_broadcast(table):
+    if fits_broadcast(table, TINY_TABLE_BYTES if tiny else -1):
         table = F.broadcast(table)
     else:
-        is_hot = (hot_keys if hot_keys and hot_keys.knows(keys) else HotKeys(rows)).test(keys)
+        is_hot = (hot_keys or HotKeys(rows)).for_keys(keys, rows).test(keys)
         if is_hot is not None:
             rows, table = _salted(rows, table, is_hot)
             conditions.append(F.col("_salt") == F.col("_table_salt"))
@@ -102,7 +114,7 @@ def aggregate_after_shuffle(
     its rows are shuffled first. Hot keys take the usual way and are summed before the shuffle.
     ``aggregate`` must group by at least ``keys``.
     """
-    is_hot = hot_keys.test(keys)
+    is_hot = hot_keys.for_keys(keys, rows).test(keys)
     if is_hot is None:
         return aggregate(rows.repartition(*keys))
     ordinary = aggregate(rows.where(~is_hot).repartition(*keys))

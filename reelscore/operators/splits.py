@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reelscore.functions.numbers import is_present
 from reelscore.operators.quantiles import Range, exact_quantiles, order_statistics
 from reelscore.operators.ranking import count_up
-from reelscore.operators.skew import HotKeys, lookup
+from reelscore.operators.skew import HotKeys, fits_broadcast, lookup
 from reelscore.sources.scratch import materialize, materialize_with_totals
 
 STRATUM_QUANTILES = (0, 0.25, 0.5, 0.75, 1)
@@ -78,40 +78,40 @@ def stratified_sample(
     return flagged.drop("_draw")
 
 
-def hold_out(
-    rows: DataFrame,
-    share: Fraction,
-    digest: Column,
-    *,
-    return_unseen: bool,
-    keys: Sequence[str] = ("user_id", "item_id"),
-    label: str = "rating",
+def separate(
+    sample: DataFrame, *, return_unseen: bool, keys: Sequence[str] = ("user_id", "item_id")
 ) -> Split:
-    """A stratified split in which each of a held row's ``keys`` also occurs among the kept rows.
+    """The two sides of a sample, such that each key of a held row also occurs on the kept side.
 
     Sampled rows with an unseen key go back to the kept side if ``return_unseen``, and are dropped
-    otherwise. Only the sampled rows are ever joined.
+    otherwise. Rows that were not sampled are never shuffled.
     """
-    flagged = stratified_sample(rows, share, digest, label)
     # A key is unseen when all of its rows were sampled. Those keys are far fewer than the seen.
+    marks = {key: f"_unseen_{key}" for key in keys}
+    which_key = ((F.grouping(key) == 0).alias(mark) for key, mark in marks.items())
     unseen = materialize(
-        flagged.groupingSets([[key] for key in keys], *keys)
-        .agg(
-            F.bool_and("held").alias("_unseen"),
-            *((F.grouping(key) == 0).alias(f"_unseen_{key}") for key in keys),
-        )
-        .where("_unseen")
+        sample.groupingSets([[key] for key in keys], *keys)
+        .agg(F.bool_and("held").alias("held"), *which_key)
+        .where("held")
     )
-    kept, sampled = flagged.where(~F.col("held")).select(rows.columns), flagged.where("held")
-    hot_keys = HotKeys(sampled)
-    for key in keys:
-        marks = unseen.where(F.col(f"_unseen_{key}")).select(key, f"_unseen_{key}")
-        sampled = lookup(sampled, marks, key, match_nulls=True, hot_keys=hot_keys)
-    is_seen = reduce(operator.and_, (F.col(f"_unseen_{key}").isNull() for key in keys))
 
-    if return_unseen:
-        kept = kept.unionByName(sampled.where(~is_seen).select(rows.columns))
-    return Split(kept, sampled.where(is_seen).select(rows.columns))
+    def marked(rows: DataFrame) -> DataFrame:
+        hot_keys = HotKeys(rows)
+        for key, mark in marks.items():
+            table = unseen.where(mark).select(key, mark)
+            rows = lookup(rows, table, key, match_nulls=True, hot_keys=hot_keys)
+        return rows
+
+    stays_held = reduce(operator.and_, map(F.isnull, marks.values()), F.col("held"))
+    if return_unseen and fits_broadcast(unseen):
+        candidates = marked(sample)
+        kept = candidates.where(~stays_held)
+    else:
+        candidates, kept = marked(sample.where("held")), sample.where("NOT held")
+        if return_unseen:
+            kept = kept.union(candidates.where(~stays_held).select(sample.columns))
+    sides = kept, candidates.where(stays_held)
+    return Split(*(side.drop("stratum", "held", *marks.values()) for side in sides))
 
 
 def _strata(
@@ -161,5 +161,6 @@ def _divide_ties(tied: DataFrame, cuts: Mapping[int, _Cut], digest: Column) -> D
     n_earlier = F.sum("_copies").over(earlier) - F.col("_copies")
     n_wanted = _by_stratum({number: cut.n_tied_held for number, cut in cuts.items()})
     counted = tied.groupBy(tied.columns).agg(F.count("*").alias("_copies"))
-    copies = count_up(counted.withColumn("_n_held", n_wanted - n_earlier), F.col("_copies"), "_copy")
+    counted = counted.withColumn("_n_held", n_wanted - n_earlier)
+    copies = count_up(counted, F.col("_copies"), "_copy")
     return copies.select(*tied.columns, (F.col("_copy") <= F.col("_n_held")).alias("held"))

@@ -1,19 +1,24 @@
-"""Jobs over a delivered text archive, up to the whole analysis in one resumable run."""
+"""Jobs over a delivered text archive, up to the whole analysis in one resumable run.
+
+An archive is a folder with rating files under ``ratings/`` and catalogue files under ``movies/``.
+"""
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelscore.models.effects import STANDARD_FACTORS, EffectModel
-from reelscore.models.evaluation import error_summary
-from reelscore.models.fitting import fit
+from reelscore.models.evaluation import error_summary, grid_errors
+from reelscore.models.fitting import EffectGrid, fit_grid
 from reelscore.operators.enrich import expand_by_genre, with_movies
 from reelscore.operators.skew import lookup
 from reelscore.operators.splits import Split
 from reelscore.plans import study
 from reelscore.plans.exploration import report_tables
-from reelscore.settings import FINAL_SHRINKAGE
+from reelscore.session import run_concurrently
+from reelscore.settings import FINAL_SHRINKAGE, SHRINKAGE_GRID
 from reelscore.sources import text
 from reelscore.sources.folders import Folder
 from reelscore.sources.scratch import materialize
@@ -22,6 +27,18 @@ from reelscore.sources.tables import read_tables
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "rated_at"]
 
+Tables = dict[str, DataFrame]
+
+
+def scan_ratings(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Read the rating files into four typed columns; unreadable fields become null."""
+    return text.parse_ratings(text.read_lines(spark, f"{archive_dir}/ratings"))
+
+
+def scan_items(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Read the catalogue files into id, title and genres; surplus text stays in the last field."""
+    return text.parse_movies(text.read_lines(spark, f"{archive_dir}/movies"))
+
 
 def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the good and the faulty lines of each delivered rating file, by kind of fault."""
@@ -30,7 +47,7 @@ def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grade_deliveries(rating_lines: DataFrame, movie_lines: DataFrame) -> DataFrame:
     """Per ``file_name`` and ``outcome`` the number of lines and their share of the file."""
-    listed = text.parse_movies(movie_lines).select("item_id", F.lit("ok").alias("listed")).distinct()
+    listed = text.parse_movies(movie_lines).selectExpr("item_id", "'ok' AS listed").distinct()
     outcome = F.coalesce("fault", "listed", F.lit("unknown_movie")).alias("outcome")
     file_lines = F.sum("n_lines").over(Window.partitionBy("file_name"))
     return (
@@ -41,13 +58,15 @@ def grade_deliveries(rating_lines: DataFrame, movie_lines: DataFrame) -> DataFra
     )
 
 
-def ingest_archive(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the text files under ``ratings/`` and ``movies/`` into one validated, typed table.
+def ingest_archive(
+    spark: SparkSession, archive_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load an archive into one validated, typed table of ratings with titles and genres.
 
     The accepted catalogue and the rejected lines, with their reasons, are published beside it.
     """
     folder = output_folder(spark, output_dir) / "ingest"
-    return publish(folder, _ingested_tables(spark, archive_dir))["ratings"]
+    return publish(folder, _ingest(Folder(spark, archive_dir)))["ratings"]
 
 
 def archive_to_leaderboard(
@@ -58,46 +77,12 @@ def archive_to_leaderboard(
     Every stage publishes its tables, and later stages read only those. Run again with the same
     ``output_dir``, it reuses the stages that were finished, unless the archive has changed since.
     """
-    output = output_folder(spark, output_dir)
-    source = [(Folder(spark, archive_dir) / part).fingerprint() for part in ("ratings", "movies")]
-
-    def finished(name: str) -> Snapshot | None:
-        snapshot = find_latest(output / name)
-        return snapshot if snapshot and snapshot.notes.get("source") == source else None
-
-    def stage(name: str, tables: Callable[[], dict[str, DataFrame]]) -> Snapshot:
-        return finished(name) or publish(output / name, tables(), source=source)
-
-    ingested = stage("ingest", lambda: _ingested_tables(spark, archive_dir))
-    movies = ingested["movies"]
-    stored = stage(
-        "holdout",
-        lambda: dict(zip(("dev", "validation"), study.split_for_validation(ingested["ratings"]))),
-    )
-    holdout = Split(stored["dev"].select(RATING_COLUMNS), stored["validation"].select(RATING_COLUMNS))
-    stage("exploration", lambda: report_tables(holdout, movies))
-
-    tuning = stage(
-        "tuning",
-        lambda: dict(zip(("train", "test"), study.split_for_tuning(holdout.kept, movies, titles=True))),
-    )
-    sweeps = stage("sweeps", lambda: _sweep_tables(Split(tuning["train"], tuning["test"])))
-    if not finished("final_model"):
-        fit(tuning["train"], STANDARD_FACTORS, FINAL_SHRINKAGE).save(output / "final_model", source=source)
-    model = EffectModel.load(finished("final_model"))
-
-    def results() -> dict[str, DataFrame]:
-        error = error_summary(model.predict(expand_by_genre(holdout.held, movies))).withColumns(
-            {"test_set": F.lit("validation"), "depth": F.lit(len(model.tables)), "lam": F.lit(model.shrinkage)}
-        )
-        return {"results": study.results_table(sweeps["errors"].drop("slot").unionByName(error))}
-
-    return stage("leaderboard", results)["results"]
+    return _Analysis(Folder(spark, archive_dir), output_folder(spark, output_dir)).run()
 
 
-def _ingested_tables(spark: SparkSession, archive_dir: str) -> dict[str, DataFrame]:
-    ratings = text.validate_ratings(text.read_lines(spark, f"{archive_dir}/ratings"))
-    movies = text.validate_movies(text.read_lines(spark, f"{archive_dir}/movies"))
+def _ingest(archive: Folder) -> Tables:
+    ratings = text.validate_ratings(text.read_lines(archive.spark, f"{archive.path}/ratings"))
+    movies = text.validate_movies(text.read_lines(archive.spark, f"{archive.path}/movies"))
     return {
         "ratings": with_movies(ratings.accepted.select(RATING_COLUMNS), movies.accepted),
         "movies": movies.accepted,
@@ -106,6 +91,73 @@ def _ingested_tables(spark: SparkSession, archive_dir: str) -> dict[str, DataFra
     }
 
 
-def _sweep_tables(tuning: Split) -> dict[str, DataFrame]:
-    errors = materialize(study.sweep(tuning).coalesce(1))
-    return {"errors": errors, "curves": study.error_curves(errors)}
+class _Analysis:
+    """One run over an archive. A stage is finished once it has a snapshot of that same archive."""
+
+    def __init__(self, archive: Folder, output: Folder):
+        self._archive, self._output = archive, output
+        self._source = [(archive / part).fingerprint() for part in ("ratings", "movies")]
+
+    def run(self) -> DataFrame:
+        """Bring every stage to its end, and return the results table."""
+        self._stage("ingest", lambda: _ingest(self._archive))
+        self._stage("holdout", self._hold_out)
+        run_concurrently(self._output.spark, {"explore": self._explore, "model": self._model})
+        return self._finished("leaderboard")["results"]
+
+    def _explore(self) -> None:
+        self._stage("exploration", lambda: report_tables(self._holdout, self._movies))
+
+    def _model(self) -> None:
+        self._stage("tuning", self._split_for_tuning)
+        self._stage("sweeps", self._sweep)
+        if not self._finished("final_model"):
+            model = self._grid.model(FINAL_SHRINKAGE)
+            model.save(self._output / "final_model", source=self._source)
+        self._stage("leaderboard", self._results)
+
+    def _hold_out(self) -> Tables:
+        dev, validation = study.split_for_validation(self._finished("ingest")["ratings"])
+        return {"dev": dev, "validation": validation}
+
+    def _split_for_tuning(self) -> Tables:
+        expanded = expand_by_genre(self._holdout.kept, self._movies, titles=True)
+        train, test = study.split_for_tuning(expanded)
+        return {"train": train, "test": test}
+
+    def _sweep(self) -> Tables:
+        errors = materialize(grid_errors(self._grid, {"test": self._finished("tuning")["test"]}))
+        return {"errors": errors, "curves": study.error_curves(errors)}
+
+    def _results(self) -> Tables:
+        model = EffectModel.load(self._finished("final_model"))
+        predicted = model.predict(expand_by_genre(self._holdout.held, self._movies))
+        validation = error_summary(predicted).select(
+            "*",
+            F.lit("validation").alias("test_set"),
+            F.lit(len(model.tables)).alias("depth"),
+            F.lit(model.shrinkage).alias("lam"),
+        )
+        errors = self._finished("sweeps")["errors"].drop("slot").unionByName(validation)
+        return {"results": study.results_table(errors)}
+
+    @cached_property
+    def _grid(self) -> EffectGrid:
+        return fit_grid(self._finished("tuning")["train"], STANDARD_FACTORS, SHRINKAGE_GRID)
+
+    @cached_property
+    def _movies(self) -> DataFrame:
+        return self._finished("ingest")["movies"]
+
+    @cached_property
+    def _holdout(self) -> Split:
+        stored = self._finished("holdout")
+        return Split(*(stored[side].select(RATING_COLUMNS) for side in ("dev", "validation")))
+
+    def _stage(self, name: str, tables: Callable[[], Tables]) -> None:
+        if not self._finished(name):
+            publish(self._output / name, tables(), source=self._source)
+
+    def _finished(self, name: str) -> Snapshot | None:
+        snapshot = find_latest(self._output / name)
+        return snapshot if snapshot and snapshot.notes.get("source") == self._source else None

@@ -122,4 +122,5 @@ def _probe_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probe ratings with the movie and user model's ``error``, effects and row counts."""
     model = fit(read_table(spark, data_dir, "ratings"), [ITEM, USER], settings.USER_SHRINKAGE)
     error = model.prediction(fall_back=True) - F.col("rating")
-    return model.with_effects(read_rated(spark, data_dir, "probe_ratings")).withColumn("error", error)
+    probe = read_rated(spark, data_dir, "probe_ratings")
+    return model.with_effects(probe).withColumn("error", error)

@@ -10,8 +10,7 @@ from reelscore.operators.profile import side_by_side
 from reelscore.operators.ranking import number_rows
 from reelscore.operators.rating_stats import RatingStats
 from reelscore.operators.splits import Split
-from reelscore.plans.profiling import load_stats
-from reelscore.plans.study import Study
+from reelscore.plans.study import Study, load_stats
 from reelscore.session import run_concurrently
 from reelscore.sources.snapshots import output_folder, publish
 from reelscore.sources.tables import read_rated, read_table
@@ -99,7 +98,7 @@ def hist_user_count_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_age_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the ratings by how many years old the movie was when it was rated."""
-    years = read_table(spark, data_dir, "movies").select("item_id", release_year().alias("released"))
+    years = read_table(spark, data_dir, "movies").withColumn("released", release_year())
     return (
         read_rated(spark, data_dir)
         .groupBy("item_id", F.year(rating_date()).alias("rated_in"))
@@ -120,6 +119,7 @@ def popularity_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked, n_items = number_rows(items.where("n_rated > 0"), F.desc("n_rated"), "item_id")
     so_far = Window.orderBy("decile")
     overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    share = F.sum("n_rated").over(so_far) / F.sum("n_rated").over(overall)
     return (
         ranked.groupBy(F.expr(f"int(10 * (place - 1) div {max(n_items, 1)}) + 1 AS decile"))
         .agg(
@@ -127,14 +127,14 @@ def popularity_bias(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("n_rated").alias("n_rated"),
             F.expr("sum(total) / sum(n_rated) AS mean_rating"),
         )
-        .withColumn("cumulative_share", F.sum("n_rated").over(so_far) / F.sum("n_rated").over(overall))
+        .withColumn("cumulative_share", share)
     )
 
 
 def exploration_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish every table of the exploration report on the development rows; return its headline."""
+    """Publish all tables of the exploration report on the development rows; return the headline."""
     study = Study.load(spark, data_dir)
     tables = report_tables(study.holdout, study.movies)
     return publish(output_folder(spark, output_dir) / "exploration", tables)["headline"]

@@ -23,7 +23,8 @@ def _with_ties(direction: str) -> str:
         FROM items QUALIFY place <= 5
         UNION ALL SELECT 'titled_items', item_id, title, n_ratings, {place}
         FROM items LEFT JOIN movies USING (item_id) QUALIFY place <= 3
-        UNION ALL SELECT 'users', user_id, NULL, n_ratings, {place} FROM users QUALIFY place <= 3""",
+        UNION ALL SELECT 'users', user_id, NULL, n_ratings, {place}
+        FROM users QUALIFY place <= 3""",
     )
 
 

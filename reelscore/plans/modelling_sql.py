@@ -34,7 +34,8 @@ YEAR_EFFECTS = _plain_and_shrunk(4, 3.75)
 
 REVIEW_TIME_EFFECTS = sql.query(
     sql.HISTORY,
-    f"dated AS (SELECT *, date_trunc('month', {sql.RATING_DATE})::DATE AS rated_month FROM history)",
+    f"""dated AS (
+    SELECT *, date_trunc('month', {sql.RATING_DATE})::DATE AS rated_month FROM history)""",
     sql.effects("dated", sql.FINAL, [*sql.FACTOR_KEYS, "rated_month"]),
     "SELECT rated_month, n_rows, effect FROM b5",
 )

@@ -5,20 +5,15 @@ from pyspark.sql import functions as F
 
 from reelscore.functions.catalog import genre_labels, genre_pieces, release_year
 from reelscore.operators.enrich import expand_by_genre
-from reelscore.operators.rating_stats import RatingStats
 from reelscore.operators.sketches import approximate_quartiles, distinct_estimate, frequent_values
 from reelscore.operators.skew import lookup
+from reelscore.plans.study import load_stats
 from reelscore.sources.tables import read_table, read_tables
 
 # A movie or user that holds more than this share of all ratings is frequent.
 FREQUENT_SHARE = 0.002
 
 
-def load_stats(spark: SparkSession, data_dir: str, table: str = "ratings") -> RatingStats:
-    """The statistics of a rating table joined to the catalogue."""
-    return RatingStats.of(*read_tables(spark, data_dir, table, "movies"))
-
-
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first six ratings by user, movie, rating and time, with titles and genres."""
     return load_stats(spark, data_dir).preview()
@@ -51,7 +46,7 @@ def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the catalogue faults that distort the genre and year effects, and the ratings they touch.
+    """List the catalogue faults that distort genre and year effects, and the ratings they touch.
 
     A movie can be ``unlisted`` or ``unrated``, have ``no_year`` or ``no_genre``, have an empty or
     repeated genre beside real ones (``extra_piece``), or have a ``shared_title``.

@@ -1,4 +1,4 @@
-"""The design of the standard analysis, which the splitting, tuning and evaluation jobs share.
+"""The design of the standard analysis, which the splitting, tuning and assessment jobs share.
 
 ::
 
@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscore import settings
-from reelscore.models.effects import STANDARD_FACTORS, EffectModel
+from reelscore.models.effects import STANDARD_FACTORS, EffectModel, Factor
 from reelscore.models.evaluation import grid_errors, mark_best
 from reelscore.models.fitting import fit, fit_grid
 from reelscore.operators.enrich import expand_by_genre
-from reelscore.operators.splits import Split, hold_out, rating_digest
+from reelscore.operators.rating_stats import RatingStats
+from reelscore.operators.splits import Split, rating_digest, separate, stratified_sample
 from reelscore.sources.tables import literal_table, read_tables
 
 # The rows of the results table after the target: method, rows scored, depth and shrinkage.
@@ -55,7 +56,7 @@ class Study:
     @cached_property
     def tuning(self) -> Split:
         """The train and test rows, expanded by genre."""
-        return split_for_tuning(self.holdout.kept, self.movies)
+        return separate(self._tuning_sample, return_unseen=False)
 
     @cached_property
     def validation(self) -> DataFrame:
@@ -65,40 +66,56 @@ class Study:
     @cached_property
     def final_model(self) -> EffectModel:
         """The four-effect model of the train rows, at the standard shrinkage."""
-        return fit(self.tuning.kept, STANDARD_FACTORS, settings.FINAL_SHRINKAGE)
+        train = self._tuning_sample.where("NOT held")
+        return fit(train, STANDARD_FACTORS, settings.FINAL_SHRINKAGE)
+
+    @cached_property
+    def _tuning_sample(self) -> DataFrame:
+        return _sample_test_rows(expand_by_genre(self.holdout.kept, self.movies), "genre")
+
+
+def load_stats(spark: SparkSession, data_dir: str, table: str = "ratings") -> RatingStats:
+    """The statistics of a rating table joined to the catalogue."""
+    return RatingStats.of(*read_tables(spark, data_dir, table, "movies"))
+
+
+def fit_history(ratings: DataFrame, movies: DataFrame, *further: Factor) -> EffectModel:
+    """The four-effect model of all ratings at the standard shrinkage, plus any further factors."""
+    return fit(ratings, (*STANDARD_FACTORS, *further), settings.FINAL_SHRINKAGE, movies)
 
 
 def split_for_validation(ratings: DataFrame) -> Split:
     """Hold out a tenth of the ratings; those with an unseen user or movie go back."""
     digest = rating_digest("holdout", settings.SEED)
-    return hold_out(ratings, settings.VALIDATION_SHARE, digest, return_unseen=True)
+    sample = stratified_sample(ratings, settings.VALIDATION_SHARE, digest)
+    return separate(sample, return_unseen=True)
 
 
-def split_for_tuning(dev: DataFrame, movies: DataFrame, *, titles: bool = False) -> Split:
-    """Expand by genre, then hold out a fifth; rows with an unseen user or movie are dropped.
+def split_for_tuning(expanded_dev: DataFrame) -> Split:
+    """Hold out a fifth of the genre-expanded rows; those with an unseen user or movie are dropped.
 
     Genre copies of one rating can land on both sides, which flatters the test error.
     """
-    rows = expand_by_genre(dev, movies, titles=titles)
-    digest = rating_digest("tune", settings.SEED, "genre")
-    return hold_out(rows, settings.TEST_SHARE, digest, return_unseen=False)
+    return separate(_sample_test_rows(expanded_dev, "genre"), return_unseen=False)
+
 
+def split_before_expanding(dev: DataFrame) -> Split:
+    """Like :func:`split_for_tuning` for whole ratings, whose genre copies then stay on one side."""
+    return separate(_sample_test_rows(dev), return_unseen=False)
 
-def split_before_expanding(dev: DataFrame, movies: DataFrame) -> Split:
-    """Like :func:`split_for_tuning`, but all genre copies of a rating stay on one side."""
-    digest = rating_digest("tune", settings.SEED)
-    sides = hold_out(dev, settings.TEST_SHARE, digest, return_unseen=False)
-    return Split(*(expand_by_genre(side, movies) for side in sides))
 
+def sweep(split: Split, movies: DataFrame | None = None) -> DataFrame:
+    """The error curves of the models of depth 1 to 4 over the whole shrinkage grid.
 
-def sweep(split: Split) -> DataFrame:
-    """The test errors of the models of every depth over the whole shrinkage grid."""
-    grid = fit_grid(split.kept, STANDARD_FACTORS, settings.SHRINKAGE_GRID)
-    return grid_errors(grid, {"test": split.held})
+    Pass ``movies`` if the two sides have not been expanded by genre yet.
+    """
+    grid = fit_grid(split.kept, STANDARD_FACTORS, settings.SHRINKAGE_GRID, movies)
+    test = split.held if movies is None else expand_by_genre(split.held, movies)
+    return error_curves(grid_errors(grid, {"test": test}))
 
 
 def error_curves(errors: DataFrame) -> DataFrame:
-    """A sweep's errors for depths 1 to 4, with the best shrinkage of each depth marked."""
+    """A grid's errors for depths 1 to 4, with the best shrinkage of each depth marked."""
     curves = errors.where("depth > 0").select("depth", "lam", "n_scored", "rmse", "strict_rmse")
     return mark_best(curves, ["lam"], within=["depth"])
 
@@ -116,3 +133,8 @@ def results_table(errors: DataFrame) -> DataFrame:
     )
     found = steps.join(F.broadcast(errors), ["test_set", "depth", "lam"], "left")
     return found.select("step", "method", *figures).coalesce(1).sortWithinPartitions("step")
+
+
+def _sample_test_rows(dev: DataFrame, *distinguishing: str) -> DataFrame:
+    digest = rating_digest("tune", settings.SEED, *distinguishing)
+    return stratified_sample(dev, settings.TEST_SHARE, digest)

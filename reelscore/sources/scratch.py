@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from reelscore.sources.folders import Folder
 
+# Small enough that Parquet gives up early on a dictionary for ids and sums, which speeds up writes.
+DICTIONARY_BYTES = 2**16
+
 _application_folders: dict[str, str] = {}
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
@@ -65,7 +68,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute ``rows`` now and return a scan of the stored result, in their or another session."""
     spark = spark or rows.sparkSession
     path = f"{_scoped_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.option("parquet.dictionary.page.size", DICTIONARY_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

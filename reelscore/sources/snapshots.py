@@ -62,7 +62,8 @@ def publish(folder: Folder, parts: Mapping[str, DataFrame | MLWritable], **notes
             part.save(path)
 
     run_concurrently(folder.spark, {name: partial(write, name) for name in parts})
-    schemas = {n: part.schema.jsonValue() for n, part in parts.items() if isinstance(part, DataFrame)}
+    tables = {name: part for name, part in parts.items() if isinstance(part, DataFrame)}
+    schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
     manifest = json.dumps({"schemas": schemas, "notes": notes}, indent=2)
     target.write_text(MANIFEST, manifest)
     return Snapshot(target, **json.loads(manifest))

@@ -22,7 +22,8 @@ def stream_request_outcomes(
     """
     requests = stream_table(spark, data_dir, "score_requests")
     ratings = stream_table(spark, data_dir, "rating_feed").where(is_rating() & ~is_late())
-    rows = _answers(requests, ratings).unionByName(requests.select("request_id"), allowMissingColumns=True)
+    opened = requests.select("request_id")
+    rows = _answers(requests, ratings).unionByName(opened, allowMissingColumns=True)
     log = AppendedRows(rows, output_folder(spark, output_dir) / "request_outcomes")
     catch_up(log.writer)
 

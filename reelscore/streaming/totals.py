@@ -31,10 +31,9 @@ def stream_item_effects(
     def summarize(ratings: DataFrame) -> DataFrame:
         return ratings.selectExpr("item_id", "1L AS n_rated", "rating AS total")
 
-    folder = output_folder(spark, output_dir) / "live_item_totals"
-    table = MergedTable(folder, summing(["item_id"]))
+    table = MergedTable(output_folder(spark, output_dir) / "live_item_totals", summing(["item_id"]))
     table.create(summarize(read_rated(spark, data_dir)))
-    catch_up(RunningTotals(live_ratings(spark, data_dir), folder, table, summarize).writer)
+    catch_up(RunningTotals(live_ratings(spark, data_dir), table, summarize).writer)
 
     items = table.read()
     mu = double(items.selectExpr("sum(total) / sum(n_rated)").first()[0])
@@ -58,9 +57,8 @@ def stream_genre_daily(
         return expand_by_genre(per_movie, movies).select("rated_on", "genre", "n_rated", "total")
 
     output, ratings = output_folder(spark, output_dir), live_ratings(spark, data_dir)
-    folder = output / "live_genre_totals"
-    table = MergedTable(folder, summing(["rated_on", "genre"]))
-    days = RunningTotals(ratings.where(~is_late()), folder, table, summarize)
+    table = MergedTable(output / "live_genre_totals", summing(["rated_on", "genre"]))
+    days = RunningTotals(ratings.where(~is_late()), table, summarize)
     catch_up(days.writer, AppendedRows(ratings.where(is_late()), output / "late_ratings").writer)
     return days.read().selectExpr("rated_on", "genre", "n_rated", "total / n_rated AS mean_rating")
 
@@ -86,9 +84,8 @@ def stream_error_monitor(
             F.expr("pow(rating - prediction, 2) AS squares"),
         )
 
-    folder = output / "live_error_totals"
-    table = MergedTable(folder, summing(["received_on"]))
-    days = RunningTotals(live_ratings(spark, data_dir), folder, table, summarize)
+    table = MergedTable(output / "live_error_totals", summing(["received_on"]))
+    days = RunningTotals(live_ratings(spark, data_dir), table, summarize)
     catch_up(days.writer)
     return (
         days.read()
@@ -117,9 +114,9 @@ def stream_rating_sessions(
             "rating AS total",
         )
 
-    folder = output_folder(spark, output_dir) / "live_session_totals"
-    table = MergedTable(folder, _join_stretches)
-    half_hours = RunningTotals(live_ratings(spark, data_dir), folder, table, summarize)
+    rule = summing(["user_id", "stretch"], first_at=F.min, last_at=F.max)
+    table = MergedTable(output_folder(spark, output_dir) / "live_session_totals", rule)
+    half_hours = RunningTotals(live_ratings(spark, data_dir), table, summarize)
     catch_up(half_hours.writer)
 
     in_time = Window.partitionBy("user_id").orderBy("first_at")
@@ -129,15 +126,6 @@ def stream_rating_sessions(
         .withColumn("starts_session", pause > SESSION_GAP_SECONDS)
         .withColumn("stretch", F.count_if("starts_session").over(in_time))
     )
-    return _join_stretches(sessions).selectExpr(
+    return rule.combine(sessions).selectExpr(
         "user_id", "first_at", "last_at", "n_rated", "total / n_rated AS mean_rating"
     )
-
-
-def _join_stretches(stretches: DataFrame) -> DataFrame:
-    return stretches.groupBy("user_id", "stretch").agg(
-        F.min("first_at").alias("first_at"),
-        F.max("last_at").alias("last_at"),
-        F.sum("n_rated").alias("n_rated"),
-        F.sum("total").alias("total"),
-    )
