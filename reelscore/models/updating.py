@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelscore.functions.numbers import double
 from reelscore.models.effects import EffectModel, keys_of
 from reelscore.operators.skew import HotKeys
 from reelscore.sources.scratch import materialize, materialize_with_totals
@@ -13,30 +14,34 @@ from reelscore.sources.scratch import materialize, materialize_with_totals
 def update(model: EffectModel, added: DataFrame, removed: DataFrame) -> EffectModel:
     """Fold training rows into a model and take others out of it.
 
-    An effect is a sum of residuals over a count, so both can be adjusted, factor by factor. The
-    mean and the residuals of untouched rows stay as they were, which makes the result drift slowly
-    away from a full fit; refit when much has changed.
+    An effect is a sum of residuals over a count, so both can be adjusted, factor by factor. A row
+    leaves with its residual under the old effects and enters with that under the new ones. The mean
+    and the residuals of untouched rows stay as they were, which makes the result drift slowly away
+    from a full fit; refit when much has changed.
     """
     columns = [*keys_of(model.tables), "rating"]
-    changes, totals = materialize_with_totals(
+    net = (
         added.selectExpr(*columns, "1 AS weight")
         .union(removed.selectExpr(*columns, "-1"))
         .groupBy(columns)
         .agg(F.sum("weight").alias("weight"))
-        .where("weight != 0"),
-        n_rows=F.sum("weight"),
+        .where("weight != 0")
     )
+    changes, totals = materialize_with_totals(model.with_effects(net), n_rows=F.sum("weight"))
     hot_keys, divisor = HotKeys(changes), F.col("n_rows") + model.shrinkage
 
-    tables = {}
+    tables, residual = {}, F.col("rating") - double(model.mu)
     for factor, table in model.tables.items():
-        so_far = replace(model, tables=tables).predict(changes, fall_back=True, hot_keys=hot_keys)
         tables[factor] = materialize(
             table.select(*factor.keys, "n_rows", (F.col("effect") * divisor).alias("total"))
-            .union(so_far.selectExpr(*factor.keys, "weight", "weight * (rating - prediction)"))
+            .union(changes.select(*factor.keys, "weight", F.col("weight") * residual))
             .groupBy(*factor.keys)
             .agg(F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total"))
             .where("n_rows > 0")
             .select(*factor.keys, "n_rows", (F.col("total") / divisor).alias("effect"))
         )
+        old, new = f"{factor.name}_effect", f"new_{factor.name}_effect"
+        renamed = tables[factor].selectExpr(*factor.keys, f"effect AS {new}")
+        changes = factor.join(changes, renamed, hot_keys)
+        residual -= F.expr(f"coalesce(IF(weight > 0, {new}, {old}), 0)")
     return replace(model, n_rows=model.n_rows + (totals["n_rows"] or 0), tables=tables)

@@ -125,6 +125,7 @@ def stream_rating_sessions(
         half_hours.read()
         .withColumn("starts_session", pause > SESSION_GAP_SECONDS)
         .withColumn("stretch", F.count_if("starts_session").over(in_time))
+        .drop("starts_session")
     )
     return rule.combine(sessions).selectExpr(
         "user_id", "first_at", "last_at", "n_rated", "total / n_rated AS mean_rating"

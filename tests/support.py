@@ -6,10 +6,10 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from reelscore.sources.tables import SCHEMAS
 
@@ -65,7 +65,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     for name in exact:
         assert actual[name] == expected[name], name
     for name in doubles:
-        assert actual[name] == pytest.approx(expected[name], 1e-12, 1e-10, nan_ok=True), name
+        assert [x is None for x in actual[name]] == [x is None for x in expected[name]], name
+        numbers = (np.array(each[name], float) for each in (actual, expected))
+        np.testing.assert_allclose(*numbers, rtol=1e-12, atol=1e-10, err_msg=name)
 
 
 def multiset(rows) -> Counter:
@@ -105,3 +107,13 @@ def item_and_user_errors(train: pd.DataFrame, test: pd.DataFrame, lam: float) ->
 
 def root_mean_square(errors: pd.Series) -> float:
     return math.sqrt((errors**2).mean())
+
+
+def lose_last_commit(output_dir: str) -> None:
+    """Leave the streams as if they had been stopped after writing a batch but before noting it."""
+    logs = list(Path(output_dir).glob("*/progress/commits"))
+    assert logs
+    for commits in logs:
+        last = max(int(file.name) for file in commits.iterdir() if file.name.isdecimal())
+        for name in (f"{last}", f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
