@@ -15,11 +15,14 @@ def update(model: EffectModel, added: DataFrame, removed: DataFrame) -> EffectMo
     """Fold training rows into a model and take others out of it.
 
     An effect is a sum of residuals over a count, so both can be adjusted, factor by factor. A row
-    leaves with its residual under the old effects and enters with that under the new ones. The mean
-    and the residuals of untouched rows stay as they were, which makes the result drift slowly away
-    from a full fit; refit when much has changed.
+    leaves with its residual under the old effects and enters with that under the new ones.
+
+    The mean and the coarse factors stay as they are. In a full fit, a movie's new effect would
+    shift the residuals of all its other rows and cancel the change for its genres and year, so
+    adjusting those would count it twice. The result drifts slowly; refit when much has changed.
     """
-    columns = [*keys_of(model.tables), "rating"]
+    fine = model.only(*(factor for factor in model.tables if not factor.coarse))
+    columns = [*keys_of(fine.tables), "rating"]
     net = (
         added.selectExpr(*columns, "1 AS weight")
         .union(removed.selectExpr(*columns, "-1"))
@@ -27,11 +30,11 @@ def update(model: EffectModel, added: DataFrame, removed: DataFrame) -> EffectMo
         .agg(F.sum("weight").alias("weight"))
         .where("weight != 0")
     )
-    changes, totals = materialize_with_totals(model.with_effects(net), n_rows=F.sum("weight"))
+    changes, totals = materialize_with_totals(fine.with_effects(net), n_rows=F.sum("weight"))
     hot_keys, divisor = HotKeys(changes), F.col("n_rows") + model.shrinkage
 
-    tables, residual = {}, F.col("rating") - double(model.mu)
-    for factor, table in model.tables.items():
+    tables, residual = dict(model.tables), F.col("rating") - double(model.mu)
+    for factor, table in fine.tables.items():
         tables[factor] = materialize(
             table.select(*factor.keys, "n_rows", (F.col("effect") * divisor).alias("total"))
             .union(changes.select(*factor.keys, "weight", F.col("weight") * residual))

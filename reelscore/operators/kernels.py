@@ -1,6 +1,7 @@
 """The two small matrix products that tasks run in NumPy, on blocks that Spark has cut to size."""
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ MATCHES = pa.schema({"user_id": pa.int64(), "item_id": pa.int64(), "score": pa.f
 # How many products a task holds in memory at once.
 STEP_PRODUCTS = 500_000
 MASK_BITS = 62
+# Scores this close together can tie once they are cut to nine decimals.
+TIE_MARGIN = 2e-9
 
 
 class _Side:
@@ -103,31 +106,54 @@ def _terms(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
 
 
 def best_matches(users: pa.Table, items: pa.Table, k: int) -> pa.Table:
-    """Each user's ``k`` largest inner products with a block of items, ties included.
+    """Each user's ``k`` best scores in a block of items, ties included.
 
-    Items at the positions a user has ``seen`` and products below the user's ``floor`` are skipped.
+    A score is the item's ``effect`` plus the product of the two vectors. Items at the positions a
+    user has ``seen`` and scores below the user's ``floor`` are skipped.
     """
     if not len(users) or not len(items):
         return MATCHES.empty_table()
-    items = items.sort_by("position")
-    item_vectors = _matrix(items["vector"])
-    step = max(1, STEP_PRODUCTS // len(items))
-    found = []
-    for start in range(0, len(users), step):
-        some = users.slice(start, step)
-        scores = np.einsum("ud,id->ui", _matrix(some["vector"]), item_vectors, optimize=True)
-        seen = some["seen"].combine_chunks()
-        scores[pc.list_parent_indices(seen).to_numpy(), seen.flatten().to_numpy()] = -np.inf
-
-        floor = np.maximum(some["floor"].to_numpy(), np.finfo(float).min)
-        too_many = np.flatnonzero((scores >= floor[:, None]).sum(axis=1) > k)
-        if len(too_many):
-            floor[too_many] = np.partition(scores[too_many], -k, axis=1)[:, -k]
+    users, items = users.combine_chunks(), items.sort_by("position")
+    tastes, traits = _matrix(users["vector"]), _matrix(items["vector"])
+    effects = items["effect"].to_numpy()
+    floors = np.maximum(users["floor"].to_numpy(), np.finfo(float).min)
+
+    found = [MATCHES.empty_table()]
+    for rows, columns in _promising_cells(tastes, floors, traits, effects):
+        scores = tastes[rows] @ traits[columns].T + effects[columns]
+        seen = users["seen"].take(rows)
+        row, position = pc.list_parent_indices(seen).to_numpy(), pc.list_flatten(seen).to_numpy()
+        in_cell = np.isin(position, columns)
+        scores[row[in_cell], np.searchsorted(columns, position[in_cell])] = -np.inf
+
+        floor = floors[rows]
+        if len(columns) > k:
+            floor = np.maximum(floor, np.partition(scores, -k, axis=1)[:, -k] - TIE_MARGIN)
         row, column = np.nonzero(scores >= floor[:, None])
-        columns = [some["user_id"].take(row), items["item_id"].take(column), scores[row, column]]
-        found.append(pa.table(columns, schema=MATCHES))
+        ids = users["user_id"].take(rows[row]), items["item_id"].take(columns[column])
+        found.append(pa.table([*ids, scores[row, column]], schema=MATCHES))
     return pa.concat_tables(found).combine_chunks()
 
 
+def _promising_cells(
+    tastes: np.ndarray, floors: np.ndarray, traits: np.ndarray, effects: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Groups of like-minded users, each with the items that could reach one of their floors."""
+    lengths = np.linalg.norm(traits, axis=1)
+    pending = [(np.arange(len(tastes)), np.arange(len(traits)))]
+    while pending:
+        rows, columns = pending.pop()
+        group = tastes[rows]
+        centre = group.mean(axis=0)
+        radius = np.linalg.norm(group - centre, axis=1).max()
+        ceilings = effects[columns] + traits[columns] @ centre + radius * lengths[columns]
+        columns = columns[ceilings >= floors[rows].min()]
+        if len(rows) > 1 and len(rows) * len(columns) > STEP_PRODUCTS:
+            by_widest = rows[np.argsort(group[:, group.var(axis=0).argmax()])]
+            pending += [(half, columns) for half in np.array_split(by_widest, 2)]
+        elif len(columns):
+            yield rows, columns
+
+
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)

@@ -29,11 +29,21 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
+def widen(scan: DataFrame) -> DataFrame:
+    """Deal a scan's rows out to all cores if its files are too small for Spark to do so.
+
+    A few megabytes can hold a million ratings, which is too much hashing for one or two tasks.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    size, task_bytes = _estimated_bytes(scan), _settings(scan).filesOpenCostInBytes()
+    if TINY_TABLE_BYTES < size < task_bytes * cores / 2 and len(scan.inputFiles()) < cores / 2:
+        return scan.repartition(cores)
+    return scan
+
+
 def fits_broadcast(table: DataFrame, at_least: int = -1) -> bool:
     """Whether the table's bytes are within the session's broadcast threshold, or ``at_least``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= max(limit, at_least)
+    return _estimated_bytes(table) <= max(_settings(table).autoBroadcastJoinThreshold(), at_least)
 
 
 class HotKeys:
@@ -132,3 +142,12 @@ def _salted(rows: DataFrame, table: DataFrame, is_hot: Column) -> tuple[DataFram
         rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0)),
         table.withColumn("_table_salt", F.explode(F.sequence(F.lit(0), last_salt))),
     )
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate, which for a stored table rests on the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reelscore.functions.numbers import is_present
 from reelscore.operators.quantiles import Range, exact_quantiles, order_statistics
 from reelscore.operators.ranking import count_up
-from reelscore.operators.skew import HotKeys, fits_broadcast, lookup
+from reelscore.operators.skew import HotKeys, fits_broadcast, lookup, widen
 from reelscore.sources.scratch import materialize, materialize_with_totals
 
 STRATUM_QUANTILES = (0, 0.25, 0.5, 0.75, 1)
@@ -62,9 +62,8 @@ def stratified_sample(
     if not 0 < share <= 1:
         raise ValueError(f"the share to hold must be above 0 and at most 1, not {share}")
     draw = F.conv(F.substring(digest, 1, DRAW_DIGITS), 16, 10).cast("bigint") / 16**DRAW_DIGITS
-    drawn, labels = materialize_with_totals(
-        rows.where(is_present(label)).withColumn("_draw", draw), low=F.min(label), high=F.max(label)
-    )
+    drawn = widen(rows).where(is_present(label)).withColumn("_draw", draw)
+    drawn, labels = materialize_with_totals(drawn, low=F.min(label), high=F.max(label))
     stratum, sizes = _strata(drawn, label, **labels)
     drawn = drawn.withColumn("stratum", stratum)
     cuts = _find_cuts(drawn, sizes, share)

@@ -20,7 +20,8 @@ def test_users_who_exhaust_the_head_read_further(spark, awkward_dir):
     assert_same_table(found.toArrow(), run_sql(TOP_RECOMMENDATIONS, awkward_dir))
 
 
-def test_pruned_search_finds_what_scoring_everything_finds(table):
+def test_pruned_search_finds_what_scoring_everything_finds(table, monkeypatch):
+    monkeypatch.setattr(kernels, "STEP_PRODUCTS", 30)
     dice = np.random.default_rng(5)
     users, items = dice.normal(size=(60, 4)), dice.normal(size=(300, 4))
     users *= dice.random((60, 1))
@@ -37,7 +38,7 @@ def test_pruned_search_finds_what_scoring_everything_finds(table):
     model = LatentModel(3.0, 3, factors("user_id", users), factors("item_id", items[:280]))
     movies = table([(n,) for n in range(1, 300)], "item_id bigint")
     pairs = table(np.argwhere(seen).tolist() * 2, "user_id bigint, item_id bigint")
-    found = recommend_by_taste(model, movies, pairs, 5, block_items=16).collect()
+    found = recommend_by_taste(model, movies, pairs, 5, block_sizes=(16, 40)).collect()
 
     scores = 3 + users[:, :1] + items[:, 0] + users[:, 1:] @ items[:, 1:].T
     expected = []
