@@ -58,7 +58,7 @@ def grid_errors(
         effect = each.effect_sql("slot")
         errors.append(f"{errors[-1]} - " + (f"coalesce({effect}, 0)" if fall_back else effect))
     per_depth = array_sql(
-        f"struct({d} AS depth, count(error_{d}) AS n_scored, avg(error_{d} * error_{d}) AS mse)"
+        f"struct({d} AS depth, count(error_{d}) AS n_scored, sum(error_{d} * error_{d}) AS sse)"
         for d in range(len(errors))
     )
     lams = doubles_sql(None if isinstance(lam, Mapping) else lam for lam in grid.shrinkages)
@@ -76,8 +76,8 @@ def grid_errors(
             "depth",
             "n_rows",
             "n_scored",
-            "sqrt(mse) AS rmse",
-            "IF(n_scored = n_rows, sqrt(mse), NULL) AS strict_rmse",
+            "sqrt(try_divide(sse, n_scored)) AS rmse",
+            "IF(n_scored = n_rows, sqrt(try_divide(sse, n_scored)), NULL) AS strict_rmse",
         )
     )
 

@@ -49,6 +49,13 @@ def rating_digest(purpose: str, seed: int, *extra: str) -> Column:
     return F.md5(F.concat_ws(":", *fields))
 
 
+def number_copies(rows: DataFrame, name: str) -> DataFrame:
+    """Number the exact copies of each row from 0, so that a digest can tell them apart."""
+    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    further = count_up(counted.where("_copies > 1"), F.col("_copies") - 1, name)
+    return counted.withColumn(name, F.lit(0)).union(further).drop("_copies")
+
+
 def stratified_sample(
     rows: DataFrame, share: Fraction, digest: Column, label: str = "rating"
 ) -> DataFrame:

@@ -5,15 +5,20 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 6
 
-RECOMMENDED_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These give way to any value set for the cluster, on the command line or by the caller.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Ratings compress to about five bytes a row, so even a small file is worth several tasks.
@@ -23,8 +28,6 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every column triples the time it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -32,11 +35,13 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session on ``master``, or on whatever ``spark-submit`` was pointed at."""
-    conf = SparkConf().setAppName("reelscore")
-    conf.setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("reelscore")
+    builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def run_concurrently(

@@ -1,5 +1,6 @@
 import hashlib
 import math
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -17,8 +18,8 @@ RATINGS = awkward.tables()["ratings"]
 
 def sample_by_sorting(rows, share, purpose, seed):
     def digest(row):
-        user, item, rating, time = row
-        fields = (purpose, seed, user, item, int(rating * 2), time)
+        user, item, rating, *rest = row
+        fields = (purpose, seed, user, item, int(rating * 2), *rest)
         return hashlib.md5(":".join(str(f) for f in fields if f is not None).encode()).hexdigest()
 
     rows = [row for row in rows if row[2] is not None and not math.isnan(row[2])]
@@ -32,8 +33,14 @@ def sample_by_sorting(rows, share, purpose, seed):
 
 
 def test_stratified_split_holds_the_first_fifth_by_digest(spark, awkward_dir):
-    expected = sample_by_sorting(RATINGS, Fraction(1, 5), "sample", 1)
-    assert multiset(stratified_split(spark, awkward_dir)) == multiset(expected)
+    numbered = [(*row, copy) for row, n in Counter(RATINGS).items() for copy in range(n)]
+    expected = sample_by_sorting(numbered, Fraction(1, 5), "sample", 1)
+    found = multiset(stratified_split(spark, awkward_dir))
+    assert found == multiset(row[:4] + row[5:] for row in expected)
+
+    commonest, n_copies = Counter(RATINGS).most_common(1)[0]
+    n_held = sum(n for row, n in found.items() if row[:4] == commonest and row[-1])
+    assert n_held == pytest.approx(n_copies / 5, rel=0.5)
 
 
 @pytest.mark.parametrize(
