@@ -1,8 +1,10 @@
-"""The command line: ``python -m reelscore JOB INPUT_DIR [--output-dir DIR]``."""
+"""The command line: ``python -m reelscore JOB INPUT_DIR [--output-dir DIR] [options]``."""
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,7 +52,7 @@ def jobs() -> dict[str, Job]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job, described by the job's docstring."""
+    """A parser with one subcommand per job, made from the job's docstring and parameters."""
     parser = argparse.ArgumentParser("reelscore", description="Movie-rating analytics on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in jobs().items():
@@ -61,16 +63,20 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output-dir", help="folder for the job's tables and its result")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--rows", type=int, default=20, help="rows of the result to print")
+        for option, default in _options_of(job).items():
+            flag = f"--{option.replace('_', '-')}"
+            command.add_argument(flag, type=type(default), default=default, help=f"({default})")
         command.set_defaults(job=job)
     return parser
 
 
-def run(spark: SparkSession, job: Job, input_dir: str, output_dir: str | None) -> DataFrame:
+def run(
+    spark: SparkSession, job: Job, input_dir: str, output_dir: str | None, **options: Any
+) -> DataFrame:
     """Run a job. With an ``output_dir``, its result is also published under ``results/<job>``."""
     if "output_dir" in inspect.signature(job).parameters:
-        result = job(spark, input_dir, output_dir)
-    else:
-        result = job(spark, input_dir)
+        options["output_dir"] = output_dir
+    result = job(spark, input_dir, **options)
     if output_dir is None:
         return result
     return publish(Folder(spark, output_dir) / "results" / job.__name__, {"rows": result})["rows"]
@@ -79,11 +85,20 @@ def run(spark: SparkSession, job: Job, input_dir: str, output_dir: str | None) -
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job named on the command line, and print the first rows of its result."""
     arguments = build_parser().parse_args(argv)
+    options = {option: getattr(arguments, option) for option in _options_of(arguments.job)}
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("reelscore").setLevel(logging.INFO)
+
     spark = build_session(arguments.master)
-    result = run(spark, arguments.job, arguments.input_dir, arguments.output_dir)
+    result = run(spark, arguments.job, arguments.input_dir, arguments.output_dir, **options)
     result.show(arguments.rows, truncate=60)
 
 
+def _options_of(job: Job) -> dict[str, Any]:
+    """A job's keyword-only parameters and their defaults."""
+    return job.__kwdefaults__ or {}
+
+
 def _input_of(function: Callable) -> str | None:
     parameters = inspect.signature(function).parameters
     return next((name for name in INPUT_HELP if name in parameters), None)

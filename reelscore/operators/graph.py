@@ -1,5 +1,6 @@
 """The ratings as a graph in which each one links a user to a movie."""
 
+import logging
 from collections.abc import Iterable, Iterator
 from itertools import count
 
@@ -10,6 +11,8 @@ from reelscore.operators.skew import HotKeys, lookup
 from reelscore.sources.scratch import materialize, materialize_with_totals
 from reelscore.sources.tables import literal_table
 
+logger = logging.getLogger(__name__)
+
 # Once contraction has left no more links than this, another Spark job costs more than it saves.
 LAST_LINKS = 10_000
 
@@ -37,6 +40,7 @@ def dense_core(ratings: DataFrame, k: int) -> DataFrame:
         members, totals = materialize_with_totals(members, n_weak=F.count(F.when(is_weak, 1)))
         if not totals["n_weak"]:
             return members
+        logger.info("peeling off %d members", totals["n_weak"])
         members = (
             members.where(~is_weak)
             .union(losses(members, "user", "item"))
@@ -92,6 +96,7 @@ def _contract(links: DataFrame, n_links: int, last_links: int) -> Iterator[DataF
     for seed in count():
         if n_links <= last_links:
             break
+        logger.info("contracting %d links", n_links)
         # Node ids are not hashed at first: users were folded into small ids, which makes them hubs.
         priority = F.xxhash64("other", F.lit(seed)) if seed else F.col("other")
         ends = "stack(4, low, high, high, low, low, low, high, high) AS (node, other)"

@@ -13,21 +13,28 @@ EDGE_TOLERANCE = 1e-8
 
 
 def histogram(
-    rows: DataFrame, column: str, bins: int, *, log_scale: bool = False, count_name: str = "n_rows"
+    rows: DataFrame,
+    column: str,
+    bins: int,
+    *,
+    log_scale: bool = False,
+    weight: str | None = None,
+    count_name: str = "n_rows",
 ) -> DataFrame:
     """Count a column into right-closed bins: ``bin_no``, ``lower_edge``, ``upper_edge``, count.
 
     Bins are ``(max - min) / (bins - 1)`` wide and centred on multiples of that width. Empty bins
     are kept. A constant column, or ``bins=1``, gives a single bin from minimum to maximum. With
     ``log_scale`` the bins are equally wide in base-10 logarithms, and the edges are given in the
-    column's own units. Values that have no finite position on the scale are skipped.
+    column's own units. Values that have no finite position on the scale are skipped. Rows that are
+    counts already name their ``weight``.
     """
     if bins < 1:
         raise ValueError(f"a histogram needs at least one bin, not {bins}")
     value = F.col("value")
     tallies, extent = materialize_with_totals(
         rows.groupBy(F.col(column).cast("double").alias("value"))
-        .agg(F.count("*").alias("n"))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("n"))
         .withColumn("x", F.log10(value) if log_scale else value)
         .where(F.abs("x") < math.inf),
         low=F.min("x"),

@@ -101,8 +101,9 @@ def _step_sums(
     return [left.ids[i], right.ids[j], n_common[wanted].astype(float), *sums]
 
 
-def _terms(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
-    return [x, y, x * x, y * y, x * y]
+def _terms(x: np.ndarray, y: np.ndarray) -> Iterator[np.ndarray]:
+    """What is summed per pair, in the order of ``PAIR_SUMS``, one array at a time."""
+    return (a * b for a, b in ((x, 1), (y, 1), (x, x), (y, y), (x, y)))
 
 
 def best_matches(users: pa.Table, items: pa.Table, k: int) -> pa.Table:

@@ -1,6 +1,7 @@
 """Descriptive statistics of a rating table."""
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from reelscore.operators import profile
 from reelscore.operators.histogram import histogram
 from reelscore.operators.ranking import extreme_counts, number_labels, number_rows
 from reelscore.operators.smoothing import loess
+from reelscore.session import run_concurrently
 from reelscore.sources.scratch import materialize
 
 
@@ -19,14 +21,16 @@ class RatingStats:
     """Statistics of ratings joined to their movies.
 
     The ratings are first reduced to totals per movie and per user: ``n_ratings`` rows, of which
-    ``n_rated`` have a rating, and their ``total``. The catalogue is joined to those totals and
-    never to the ratings, so a hugely popular movie costs no more than any other.
+    ``n_rated`` have a rating, and their ``total``; and to a count per rating value. The catalogue
+    is joined to the totals and never to the ratings, so a hugely popular movie costs no more than
+    any other.
     """
 
     ratings: DataFrame
     movies: DataFrame
     items: DataFrame
     users: DataFrame
+    values: DataFrame
 
     @classmethod
     def of(cls, ratings: DataFrame, movies: DataFrame) -> "RatingStats":
@@ -39,11 +43,15 @@ class RatingStats:
         ]
         n_incomplete = F.count_if(profile.is_incomplete(ratings)).alias("n_incomplete")
         items = ratings.groupBy("item_id").agg(*totals, n_incomplete)
-        return cls(ratings, movies, items, ratings.groupBy("user_id").agg(*totals))
+        users = ratings.groupBy("user_id").agg(*totals)
+        values = ratings.groupBy(rating.alias("rating")).agg(F.count("*").alias("n_ratings"))
+        return cls(ratings, movies, items, users, values)
 
     def materialized(self) -> "RatingStats":
         """Compute the totals once, for a caller who wants many of the statistics."""
-        return replace(self, items=materialize(self.items), users=materialize(self.users))
+        totals = {"items": self.items, "users": self.users, "values": self.values}
+        writes = {name: partial(materialize, table) for name, table in totals.items()}
+        return replace(self, **run_concurrently(self.ratings.sparkSession, writes))
 
     def shape(self) -> DataFrame:
         """The size, column names and column types of the joined table."""
@@ -128,14 +136,11 @@ class RatingStats:
 
     def rating_distribution(self) -> DataFrame:
         """How often each rating is given, commonest first; missing ratings share one row."""
-        counts = self.ratings.groupBy(nan_to_null("rating").alias("rating")).agg(
-            F.count("*").alias("n_ratings")
-        )
-        return number_labels(counts, F.desc("n_ratings"), F.asc_nulls_last("rating"))
+        return number_labels(self.values, F.desc("n_ratings"), F.asc_nulls_last("rating"))
 
     def rating_histogram(self, bins: int = 10) -> DataFrame:
         """A histogram of the ratings."""
-        return histogram(self.ratings, "rating", bins, count_name="n_ratings")
+        return histogram(self.values, "rating", bins, weight="n_ratings", count_name="n_ratings")
 
     def user_mean_histogram(self, bins: int = 10) -> DataFrame:
         """A histogram of the users' mean ratings."""

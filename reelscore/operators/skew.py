@@ -4,12 +4,15 @@ One movie or one shared account can own a third of all ratings. A sample tells w
 It only decides how rows are routed: results are complete and the same whatever it finds.
 """
 
+import logging
 import operator
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
 SAMPLE_SHARE = 0.01
 # A key must be seen this often in the sample before its count means anything.
 LEAST_SIGHTINGS = 20
@@ -71,7 +74,9 @@ class HotKeys:
         counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
         sightings = dict(counts.orderBy(F.desc("count")).limit(most + 1).collect())
         least = max(sightings.pop(None, 0) / most, LEAST_SIGHTINGS)
-        return [key for key, count in sightings.items() if count > least]
+        hot = [key for key, count in sightings.items() if count > least]
+        logger.info("%d hot values of %s", len(hot), ", ".join(keys))
+        return hot
 
 
 def lookup(

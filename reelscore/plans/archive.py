@@ -3,6 +3,7 @@
 An archive is a folder with rating files under ``ratings/`` and catalogue files under ``movies/``.
 """
 
+import logging
 from collections.abc import Callable
 from functools import cached_property
 
@@ -18,13 +19,15 @@ from reelscore.operators.splits import Split
 from reelscore.plans import study
 from reelscore.plans.exploration import report_tables
 from reelscore.session import run_concurrently
-from reelscore.settings import FINAL_SHRINKAGE, SHRINKAGE_GRID
+from reelscore.settings import FINAL_SHRINKAGE, SEED, SHRINKAGE_GRID
 from reelscore.sources import text
 from reelscore.sources.folders import Folder
 from reelscore.sources.scratch import materialize
 from reelscore.sources.snapshots import Snapshot, find_latest, output_folder, publish
 from reelscore.sources.tables import read_tables
 
+logger = logging.getLogger(__name__)
+
 RATING_COLUMNS = ["user_id", "item_id", "rating", "rated_at"]
 
 Tables = dict[str, DataFrame]
@@ -117,12 +120,12 @@ class _Analysis:
         self._stage("leaderboard", self._results)
 
     def _hold_out(self) -> Tables:
-        dev, validation = study.split_for_validation(self._finished("ingest")["ratings"])
+        dev, validation = study.split_for_validation(self._finished("ingest")["ratings"], SEED)
         return {"dev": dev, "validation": validation}
 
     def _split_for_tuning(self) -> Tables:
         expanded = expand_by_genre(self._holdout.kept, self._movies, titles=True)
-        train, test = study.split_for_tuning(expanded)
+        train, test = study.split_for_tuning(expanded, SEED)
         return {"train": train, "test": test}
 
     def _sweep(self) -> Tables:
@@ -155,7 +158,9 @@ class _Analysis:
         return Split(*(stored[side].select(RATING_COLUMNS) for side in ("dev", "validation")))
 
     def _stage(self, name: str, tables: Callable[[], Tables]) -> None:
-        if not self._finished(name):
+        if self._finished(name):
+            logger.info("reusing the finished stage %s", name)
+        else:
             publish(self._output / name, tables(), source=self._source)
 
     def _finished(self, name: str) -> Snapshot | None:

@@ -18,13 +18,12 @@ from reelscore.plans.study import METHODS, Study, results_table
 from reelscore.sources.snapshots import output_folder, publish
 from reelscore.sources.tables import read_rated, read_table, read_tables
 
-BOOTSTRAP_RESAMPLES = 200
-RANKED_PLACES = 10
 
-
-def leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def leaderboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = settings.SEED
+) -> DataFrame:
     """Publish the test errors of nine models beside the target and the final validation error."""
-    study = Study.load(spark, data_dir)
+    study = Study.load(spark, data_dir, seed)
     shrinkages = sorted({shrinkage for *_, shrinkage in METHODS})
     grid = fit_grid(study.tuning.kept, STANDARD_FACTORS, shrinkages)
     errors = grid_errors(grid, {"test": study.tuning.held, "validation": study.validation})
@@ -32,39 +31,55 @@ def leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return publish(folder, {"results": results_table(errors)})["results"]
 
 
-def validation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_rmse(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    shrinkage: float = settings.FINAL_SHRINKAGE,
+    seed: int = settings.SEED,
+) -> DataFrame:
     """Score the final model on the untouched validation rows, and compare it with the target."""
-    study = Study.load(spark, data_dir)
-    error = error_summary(study.final_model.predict(study.validation)).drop("strict_rmse")
+    study = Study.load(spark, data_dir, seed)
+    error = error_summary(study.fit_final(shrinkage).predict(study.validation)).drop("strict_rmse")
     return error.withColumn("target_met", F.col("rmse") < settings.TARGET_RMSE)
 
 
-def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_leakage_audit(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    shrinkage: float = settings.FINAL_SHRINKAGE,
+    seed: int = settings.SEED,
+) -> DataFrame:
     """Compare the error on test rows that have a genre copy in train with that on the others."""
-    study = Study.load(spark, data_dir)
+    study = Study.load(spark, data_dir, seed)
     train, test = study.tuning
     rating = study.ratings.columns
     trained_on = train.select(rating).distinct().withColumn("leaked", F.lit(True))
-    predicted = study.final_model.predict(test)
+    predicted = study.fit_final(shrinkage).predict(test)
     marked = lookup(predicted, trained_on, rating, match_nulls=True, hot_keys=HotKeys(test))
     return error_summary(marked.fillna({"leaked": False}), "leaked").drop("strict_rmse")
 
 
-def probe_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def probe_rmse(
+    spark: SparkSession, data_dir: str, *, shrinkage: float = settings.FINAL_SHRINKAGE
+) -> DataFrame:
     """Score the models of depth 0 to 4, fitted on the whole history, on the probe ratings."""
     ratings, movies, probe = read_tables(spark, data_dir, "ratings", "movies", "probe_ratings")
-    grid = fit_grid(ratings, STANDARD_FACTORS, [settings.FINAL_SHRINKAGE], movies)
+    grid = fit_grid(ratings, STANDARD_FACTORS, [shrinkage], movies)
     errors = grid_errors(grid, {"probe": expand_by_genre(probe, movies)})
     return errors.select("depth", "n_rows", "n_scored", "rmse", "strict_rmse")
 
 
-def factor_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def factor_ablation(
+    spark: SparkSession, data_dir: str, *, shrinkage: float = settings.FINAL_SHRINKAGE
+) -> DataFrame:
     """Show what each factor is worth by refitting the final model without it.
 
     Leaving a factor out equals shrinking it infinitely, so the five fits are a single grid.
     """
     ratings, movies, probe = read_tables(spark, data_dir, "ratings", "movies", "probe_ratings")
-    full = dict.fromkeys(STANDARD_FACTORS, settings.FINAL_SHRINKAGE)
+    full = dict.fromkeys(STANDARD_FACTORS, shrinkage)
     variants = {"none": full, **{factor.name: {**full, factor: math.inf} for factor in full}}
     grid = fit_grid(ratings, STANDARD_FACTORS, list(variants.values()), movies)
     errors = grid_errors(grid, {"probe": expand_by_genre(probe, movies)}, fall_back=True)
@@ -72,16 +87,18 @@ def factor_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.where(F.col("depth") == len(full)).select(left_out, "rmse")
 
 
-def temporal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def temporal_backtest(
+    spark: SparkSession, data_dir: str, *, shrinkage: float = settings.USER_SHRINKAGE
+) -> DataFrame:
     """Score the movie and user model on each year after training it on all earlier years."""
     rows = read_table(spark, data_dir, "ratings").withColumn("part", F.year(rating_date()))
-    errors = backtest(
-        rows.where("part IS NOT NULL"), lambda year, other: other < year, [settings.USER_SHRINKAGE]
-    )
+    errors = backtest(rows.where("part IS NOT NULL"), lambda year, other: other < year, [shrinkage])
     return errors.withColumnRenamed("part", "test_year").drop("item_lam", "user_lam")
 
 
-def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_support(
+    spark: SparkSession, data_dir: str, *, shrinkage: float = settings.USER_SHRINKAGE
+) -> DataFrame:
     """Break the probe error down by how much history the user and the movie have.
 
     A band is the number of digits of the count of training rows, and 0 without any.
@@ -91,7 +108,7 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
         for side in ("user", "item")
     ]
     return (
-        _probe_errors(spark, data_dir)
+        _scored_probe(spark, data_dir, shrinkage)
         .groupBy(*bands)
         .agg(
             F.count("*").alias("n_rows"),
@@ -101,26 +118,39 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rmse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+def rmse_bootstrap(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    shrinkage: float = settings.USER_SHRINKAGE,
+    resamples: int = 200,
+    seed: int = settings.SEED,
+) -> DataFrame:
     """Estimate the uncertainty of the probe error by resampling users, to tell gains from noise."""
-    errors = _probe_errors(spark, data_dir)
-    return bootstrap_rmse(errors, F.col("error"), "user_id", BOOTSTRAP_RESAMPLES, settings.SEED)
+    errors = _scored_probe(spark, data_dir, shrinkage)
+    return bootstrap_rmse(errors, F.col("error"), "user_id", resamples, seed)
 
 
-def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranking_quality(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    shrinkage: float = settings.ITEM_SHRINKAGE,
+    places: int = 10,
+) -> DataFrame:
     """Measure per user how well the shrunken movie effects order the movies of the probe."""
-    model = fit(read_table(spark, data_dir, "ratings"), [ITEM], settings.ITEM_SHRINKAGE)
+    model = fit(read_table(spark, data_dir, "ratings"), [ITEM], shrinkage)
     judged = (
         model.with_effects(read_rated(spark, data_dir, "probe_ratings"))
         .groupBy("user_id", "item_id")
         .agg(F.avg("rating").alias("gain"), F.zeroifnull(F.max("item_effect")).alias("score"))
     )
-    return ndcg(judged, RANKED_PLACES)
+    return ndcg(judged, places)
 
 
-def _probe_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def _scored_probe(spark: SparkSession, data_dir: str, shrinkage: float) -> DataFrame:
     """The probe ratings with the movie and user model's ``error``, effects and row counts."""
-    model = fit(read_table(spark, data_dir, "ratings"), [ITEM, USER], settings.USER_SHRINKAGE)
+    model = fit(read_table(spark, data_dir, "ratings"), [ITEM, USER], shrinkage)
     error = model.prediction(fall_back=True) - F.col("rating")
     probe = read_rated(spark, data_dir, "probe_ratings")
     return model.with_effects(probe).withColumn("error", error)

@@ -36,14 +36,18 @@ def user_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_stats(spark, data_dir).user_means()
 
 
-def heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the users with more than 1,000 ratings."""
-    return load_stats(spark, data_dir).users_above(settings.HEAVY_USER_RATINGS)
+def heavy_users(
+    spark: SparkSession, data_dir: str, *, threshold: int = settings.HEAVY_USER_RATINGS
+) -> DataFrame:
+    """List the users with more ratings than a threshold."""
+    return load_stats(spark, data_dir).users_above(threshold)
 
 
-def light_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the users with fewer than 15 ratings."""
-    return load_stats(spark, data_dir).users_below(settings.LIGHT_USER_RATINGS)
+def light_users(
+    spark: SparkSession, data_dir: str, *, threshold: int = settings.LIGHT_USER_RATINGS
+) -> DataFrame:
+    """List the users with fewer ratings than a threshold."""
+    return load_stats(spark, data_dir).users_below(threshold)
 
 
 def top_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,24 +80,24 @@ def year_trend_loess(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_stats(spark, data_dir).year_trend(settings.YEAR_CHART_RANGE)
 
 
-def hist_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bin all ratings into ten equally wide bins."""
-    return load_stats(spark, data_dir).rating_histogram()
+def hist_rating(spark: SparkSession, data_dir: str, *, bins: int = 10) -> DataFrame:
+    """Bin all ratings into equally wide bins."""
+    return load_stats(spark, data_dir).rating_histogram(bins)
 
 
-def hist_user_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bin the users' mean ratings into ten equally wide bins."""
-    return load_stats(spark, data_dir).user_mean_histogram()
+def hist_user_mean(spark: SparkSession, data_dir: str, *, bins: int = 10) -> DataFrame:
+    """Bin the users' mean ratings into equally wide bins."""
+    return load_stats(spark, data_dir).user_mean_histogram(bins)
 
 
-def hist_item_count_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bin the movies by number of ratings into thirty bins on a logarithmic scale."""
-    return load_stats(spark, data_dir).item_count_histogram()
+def hist_item_count_log(spark: SparkSession, data_dir: str, *, bins: int = 30) -> DataFrame:
+    """Bin the movies by number of ratings into bins on a logarithmic scale."""
+    return load_stats(spark, data_dir).item_count_histogram(bins)
 
 
-def hist_user_count_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bin the users by number of ratings into ten bins on a logarithmic scale."""
-    return load_stats(spark, data_dir).user_count_histogram()
+def hist_user_count_log(spark: SparkSession, data_dir: str, *, bins: int = 10) -> DataFrame:
+    """Bin the users by number of ratings into bins on a logarithmic scale."""
+    return load_stats(spark, data_dir).user_count_histogram(bins)
 
 
 def movie_age_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,16 +136,16 @@ def popularity_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exploration_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = settings.SEED
 ) -> DataFrame:
     """Publish all tables of the exploration report on the development rows; return the headline."""
-    study = Study.load(spark, data_dir)
+    study = Study.load(spark, data_dir, seed)
     tables = report_tables(study.holdout, study.movies)
     return publish(output_folder(spark, output_dir) / "exploration", tables)["headline"]
 
 
 def report_tables(holdout: Split, movies: DataFrame) -> dict[str, DataFrame]:
-    """The tables of the exploration report, by name. All of them share two sets of totals."""
+    """The tables of the exploration report, by name. They share one set of totals."""
     dev = RatingStats.of(holdout.kept, movies).materialized()
     tables = run_concurrently(
         movies.sparkSession,

@@ -5,12 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reelscore.operators.graph import connected_components, dense_core
 from reelscore.sources.tables import read_rated
 
-CORE_PARTNERS = 15
 
-
-def rating_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the users and movies left when those with under 15 partners are pruned repeatedly."""
-    return dense_core(read_rated(spark, data_dir), CORE_PARTNERS)
+def rating_core(spark: SparkSession, data_dir: str, *, min_partners: int = 15) -> DataFrame:
+    """Find the users and movies left when those with too few partners are pruned repeatedly."""
+    return dense_core(read_rated(spark, data_dir), min_partners)
 
 
 def rating_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,6 @@ from reelscore.operators.skew import lookup
 from reelscore.plans.study import load_stats
 from reelscore.sources.tables import read_table, read_tables
 
-# A movie or user that holds more than this share of all ratings is frequent.
-FREQUENT_SHARE = 0.002
-
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first six ratings by user, movie, rating and time, with titles and genres."""
@@ -95,8 +92,8 @@ def approx_column_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate_quartiles(read_table(spark, data_dir, "ratings"))
 
 
-def approx_frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the movies and users that hold over 0.2% of all ratings, with approximate counts."""
+def approx_frequent_items(spark: SparkSession, data_dir: str, *, share: float = 0.002) -> DataFrame:
+    """Find the movies and users that hold over a share of all ratings, with approximate counts."""
     ratings = read_table(spark, data_dir, "ratings")
-    frequent = frequent_values(ratings, {"item": "item_id", "user": "user_id"}, FREQUENT_SHARE)
+    frequent = frequent_values(ratings, {"item": "item_id", "user": "user_id"}, share)
     return frequent.toDF("factor", "entity_id", "approx_ratings", "n_total")

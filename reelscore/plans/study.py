@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscore import settings
-from reelscore.models.effects import STANDARD_FACTORS, EffectModel, Factor
+from reelscore.models.effects import STANDARD_FACTORS, EffectModel
 from reelscore.models.evaluation import grid_errors, mark_best
 from reelscore.models.fitting import fit, fit_grid
 from reelscore.operators.enrich import expand_by_genre
@@ -39,19 +39,20 @@ METHODS = (
 class Study:
     """The splits of one rating table. Each is drawn when it is first asked for."""
 
-    def __init__(self, ratings: DataFrame, movies: DataFrame):
+    def __init__(self, ratings: DataFrame, movies: DataFrame, seed: int = settings.SEED):
         self.ratings = ratings
         self.movies = movies
+        self.seed = seed
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> "Study":
+    def load(cls, spark: SparkSession, data_dir: str, seed: int = settings.SEED) -> "Study":
         """The study of the ``ratings`` and ``movies`` tables."""
-        return cls(*read_tables(spark, data_dir, "ratings", "movies"))
+        return cls(*read_tables(spark, data_dir, "ratings", "movies"), seed)
 
     @cached_property
     def holdout(self) -> Split:
         """The development and validation ratings."""
-        return split_for_validation(self.ratings)
+        return split_for_validation(self.ratings, self.seed)
 
     @cached_property
     def tuning(self) -> Split:
@@ -63,15 +64,14 @@ class Study:
         """The validation rows, expanded by genre."""
         return expand_by_genre(self.holdout.held, self.movies)
 
-    @cached_property
-    def final_model(self) -> EffectModel:
-        """The four-effect model of the train rows, at the standard shrinkage."""
-        train = self._tuning_sample.where("NOT held")
-        return fit(train, STANDARD_FACTORS, settings.FINAL_SHRINKAGE)
+    def fit_final(self, shrinkage: float = settings.FINAL_SHRINKAGE) -> EffectModel:
+        """The four-effect model of the train rows."""
+        return fit(self._tuning_sample.where("NOT held"), STANDARD_FACTORS, shrinkage)
 
     @cached_property
     def _tuning_sample(self) -> DataFrame:
-        return _sample_test_rows(expand_by_genre(self.holdout.kept, self.movies), "genre")
+        expanded_dev = expand_by_genre(self.holdout.kept, self.movies)
+        return _sample_test_rows(expanded_dev, self.seed, "genre")
 
 
 def load_stats(spark: SparkSession, data_dir: str, table: str = "ratings") -> RatingStats:
@@ -79,29 +79,30 @@ def load_stats(spark: SparkSession, data_dir: str, table: str = "ratings") -> Ra
     return RatingStats.of(*read_tables(spark, data_dir, table, "movies"))
 
 
-def fit_history(ratings: DataFrame, movies: DataFrame, *further: Factor) -> EffectModel:
-    """The four-effect model of all ratings at the standard shrinkage, plus any further factors."""
-    return fit(ratings, (*STANDARD_FACTORS, *further), settings.FINAL_SHRINKAGE, movies)
+def fit_history(
+    ratings: DataFrame, movies: DataFrame, shrinkage: float = settings.FINAL_SHRINKAGE
+) -> EffectModel:
+    """The four-effect model of all ratings, expanded by genre."""
+    return fit(ratings, STANDARD_FACTORS, shrinkage, movies)
 
 
-def split_for_validation(ratings: DataFrame) -> Split:
+def split_for_validation(ratings: DataFrame, seed: int) -> Split:
     """Hold out a tenth of the ratings; those with an unseen user or movie go back."""
-    digest = rating_digest("holdout", settings.SEED)
-    sample = stratified_sample(ratings, settings.VALIDATION_SHARE, digest)
+    sample = stratified_sample(ratings, settings.VALIDATION_SHARE, rating_digest("holdout", seed))
     return separate(sample, return_unseen=True)
 
 
-def split_for_tuning(expanded_dev: DataFrame) -> Split:
+def split_for_tuning(expanded_dev: DataFrame, seed: int) -> Split:
     """Hold out a fifth of the genre-expanded rows; those with an unseen user or movie are dropped.
 
     Genre copies of one rating can land on both sides, which flatters the test error.
     """
-    return separate(_sample_test_rows(expanded_dev, "genre"), return_unseen=False)
+    return separate(_sample_test_rows(expanded_dev, seed, "genre"), return_unseen=False)
 
 
-def split_before_expanding(dev: DataFrame) -> Split:
+def split_before_expanding(dev: DataFrame, seed: int) -> Split:
     """Like :func:`split_for_tuning` for whole ratings, whose genre copies then stay on one side."""
-    return separate(_sample_test_rows(dev), return_unseen=False)
+    return separate(_sample_test_rows(dev, seed), return_unseen=False)
 
 
 def sweep(split: Split, movies: DataFrame | None = None) -> DataFrame:
@@ -135,6 +136,5 @@ def results_table(errors: DataFrame) -> DataFrame:
     return found.select("step", "method", *figures).coalesce(1).sortWithinPartitions("step")
 
 
-def _sample_test_rows(dev: DataFrame, *distinguishing: str) -> DataFrame:
-    digest = rating_digest("tune", settings.SEED, *distinguishing)
-    return stratified_sample(dev, settings.TEST_SHARE, digest)
+def _sample_test_rows(dev: DataFrame, seed: int, *distinguishing: str) -> DataFrame:
+    return stratified_sample(dev, settings.TEST_SHARE, rating_digest("tune", seed, *distinguishing))

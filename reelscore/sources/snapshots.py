@@ -12,6 +12,7 @@ is ever deleted. One job at a time may write to a folder.
 """
 
 import json
+import logging
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -25,6 +26,8 @@ from reelscore.session import run_concurrently
 from reelscore.sources.folders import Folder
 from reelscore.sources.scratch import new_shared_folder
 
+logger = logging.getLogger(__name__)
+
 MANIFEST = "_manifest.json"
 
 
@@ -66,6 +69,7 @@ def publish(folder: Folder, parts: Mapping[str, DataFrame | MLWritable], **notes
     schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
     manifest = json.dumps({"schemas": schemas, "notes": notes}, indent=2)
     target.write_text(MANIFEST, manifest)
+    logger.info("published %s in %s", ", ".join(parts), target.path)
     return Snapshot(target, **json.loads(manifest))
 
 

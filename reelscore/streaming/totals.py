@@ -24,7 +24,11 @@ SESSION_GAP_SECONDS = 1800
 
 
 def stream_item_effects(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    shrinkage: float = settings.ITEM_SHRINKAGE,
 ) -> DataFrame:
     """Keep every movie's count, mean and shrunken effect current without rereading the history."""
 
@@ -38,7 +42,7 @@ def stream_item_effects(
     items = table.read()
     mu = double(items.selectExpr("sum(total) / sum(n_rated)").first()[0])
     total, n_rated = F.col("total"), F.col("n_rated")
-    effect = (total - n_rated * mu) / (n_rated + settings.ITEM_SHRINKAGE)
+    effect = (total - n_rated * mu) / (n_rated + shrinkage)
     return items.select(
         "item_id", "n_rated", (total / n_rated).alias("mean_rating"), effect.alias("effect")
     )
@@ -64,7 +68,11 @@ def stream_genre_daily(
 
 
 def stream_error_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    target: float = settings.TARGET_RMSE,
 ) -> DataFrame:
     """Score live ratings with a stored model, and flag the days on which it misses the target.
 
@@ -90,7 +98,7 @@ def stream_error_monitor(
     return (
         days.read()
         .withColumn("rmse", F.sqrt(F.try_divide("squares", "n_scored")))
-        .withColumn("target_met", F.col("rmse") < settings.TARGET_RMSE)
+        .withColumn("target_met", F.col("rmse") < target)
         .drop("squares")
     )
 
