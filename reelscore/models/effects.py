@@ -34,11 +34,15 @@ class Factor:
     keys: tuple[str, ...]
     coarse: bool = False
 
+    @property
+    def is_id(self) -> bool:
+        """Whether the levels are users or movies, which every rating row names itself."""
+        return all(key in ID_COLUMNS for key in self.keys)
+
     def join(self, rows: DataFrame, table: DataFrame, hot_keys: HotKeys) -> DataFrame:
         """Look up each row's level in a table. Null is a level like any other, except in ids."""
-        has_null_level = any(key not in ID_COLUMNS for key in self.keys)
         return lookup(
-            rows, table, self.keys, match_nulls=has_null_level, hot_keys=hot_keys, tiny=self.coarse
+            rows, table, self.keys, match_nulls=not self.is_id, hot_keys=hot_keys, tiny=self.coarse
         )
 
 

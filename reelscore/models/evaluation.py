@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelscore.functions.numbers import comparable, is_present, nan_to_null, rmse, strict_rmse
 from reelscore.functions.sql_text import array_sql, double_sql, doubles_sql
 from reelscore.models.effects import keys_of
-from reelscore.models.fitting import EffectGrid
+from reelscore.models.fitting import EffectGrid, in_join_order
 from reelscore.operators.ranking import top_per_group
 from reelscore.operators.skew import HotKeys, spread
 
@@ -31,7 +31,11 @@ def error_summary(predicted: DataFrame, *by: str) -> DataFrame:
 
 
 def grid_errors(
-    grid: EffectGrid, test_sets: Mapping[str, DataFrame], *, fall_back: bool = False
+    grid: EffectGrid,
+    test_sets: Mapping[str, DataFrame],
+    *,
+    fall_back: bool = False,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Score the models of every depth and shrinkage on the named test sets, all in one pass.
 
@@ -46,8 +50,8 @@ def grid_errors(
         for number, test in enumerate(test_sets.values())
     )
     rows = reduce(DataFrame.union, numbered)
-    hot_keys = HotKeys(rows)
-    for each in grid.fitted:
+    hot_keys = hot_keys or HotKeys(rows)
+    for each in in_join_order(grid.fitted):
         rows = each.join(rows, hot_keys)
     # A row without a rating adds to no figure, but keeps an empty set in the result.
     blanks = rows.sparkSession.range(0, len(test_sets), numPartitions=1).toDF("set_no")
@@ -125,6 +129,37 @@ def bootstrap_rmse(
     )
 
 
+def paired_gains(rows: DataFrame, errors: Mapping[str, Column], unit: str) -> DataFrame:
+    """Compare each of several models with the one before it, on the same rows.
+
+    One row per ``model`` after the first: its ``rmse``, the ``gain`` by which that is lower, and
+    the gain's ``std_error`` by the delta method, with the rows of one unit taken as dependent.
+    """
+    names = list(errors)
+    squares = [F.sum(error * error) for error in errors.values()]
+    pairs = (
+        F.struct(F.lit(name).alias("model"), before.alias("a"), after.alias("b"))
+        for name, before, after in zip(names[1:], squares, squares[1:])
+    )
+    units = rows.groupBy(unit).agg(F.count("*").alias("n"), F.array(*pairs).alias("pairs"))
+    # Sums of the difference d keep their precision when two models are nearly equal.
+    terms = ("n", "a", "b", "d", "d * d", "d * n", "double(n) * n")
+    return (
+        units.select("n", F.inline("pairs"))
+        .withColumn("d", F.expr("a - b"))
+        .groupBy("model")
+        .agg(*(F.sum(F.expr(term)) for term in terms))
+        .toDF("model", "n", "a", "b", "d", "dd", "dn", "nn")
+        .selectExpr("*", "sqrt(a / n) + sqrt(b / n) AS both", "d / n AS mean")
+        .selectExpr(
+            "model",
+            "sqrt(b / n) AS rmse",
+            "try_divide(mean, both) AS gain",
+            "try_divide(sqrt(abs(dd - 2 * mean * dn + mean * mean * nn)), n * both) AS std_error",
+        )
+    )
+
+
 def ndcg(judged: DataFrame, k: int) -> DataFrame:
     """Per user with two or more items: ``n_items``, and the ``ndcg`` of the first ``k`` places.
 

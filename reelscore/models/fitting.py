@@ -21,7 +21,7 @@ from reelscore.functions.numbers import is_present
 from reelscore.functions.sql_text import array_sql, double_sql, doubles_sql
 from reelscore.models.effects import ITEM, EffectModel, Factor, keys_of
 from reelscore.operators.enrich import movie_attributes
-from reelscore.operators.skew import HotKeys, aggregate_after_shuffle
+from reelscore.operators.skew import HotKeys, aggregate_after_shuffle, fits_broadcast
 from reelscore.sources.scratch import materialize, materialize_with_totals
 
 # From this many shrinkage values on, partial sums outweigh the rows they summarise.
@@ -35,7 +35,7 @@ Shrinkage = float | Mapping[Factor, float]
 class FittedFactor:
     """A factor's levels: its keys, ``n_rows`` and an array ``residual`` with a slot per shrinkage.
 
-    The residuals of the first factor do not depend on the shrinkage, so it has a single slot.
+    The first factor's ``residual`` does not depend on the shrinkage, and is a plain number.
     """
 
     factor: Factor
@@ -54,7 +54,8 @@ class FittedFactor:
             shrinkage = double_sql(self.shrinkages[slot])
         else:
             shrinkage = f"{doubles_sql(self.shrinkages)}[{slot}]"
-        return f"{name}_residual[{0 if self.is_first else slot}] / ({name}_rows + {shrinkage})"
+        residual = f"{name}_residual" if self.is_first else f"{name}_residual[{slot}]"
+        return f"{residual} / ({name}_rows + {shrinkage})"
 
     def effects(self, **slots: int) -> DataFrame:
         """Per level its ``n_rows``, and its effect in each slot under the given name."""
@@ -64,6 +65,12 @@ class FittedFactor:
             *(f"{self.effect_sql(slot)} AS {name}" for name, slot in slots.items()),
         )
 
+    def width(self) -> int:
+        """Roughly how many numbers a join adds to each row."""
+        if "genre_pieces" in self.levels.columns:
+            return WIDE_GRID
+        return 1 if self.is_first else len(self.shrinkages)
+
     def _renamed(self) -> DataFrame:
         name = self.factor.name
         return self.levels.withColumnsRenamed(
@@ -87,6 +94,17 @@ class EffectGrid:
         return EffectModel(self.mu, self.n_rows, shrinkage, tables)
 
 
+def in_join_order(fitted: Sequence[FittedFactor]) -> list[FittedFactor]:
+    """The factors in the order that carries the fewest bytes through shuffles.
+
+    Tables of ids come first: those that need a shuffle from narrow to wide, then those that do not.
+    The other factors follow, since the item table may be what supplies their keys.
+    """
+    of_ids = [each for each in fitted if each.factor.is_id]
+    of_ids.sort(key=lambda each: (fits_broadcast(each.levels), each.width()))
+    return of_ids + [each for each in fitted if not each.factor.is_id]
+
+
 def fit(
     rows: DataFrame, factors: Sequence[Factor], shrinkage: float, movies: DataFrame | None = None
 ) -> EffectModel:
@@ -147,7 +165,7 @@ def _first_levels(
         )
     levels, overall = materialize_with_totals(levels, n=F.sum("n_rows"), total=F.sum("total"))
     mu = overall["total"] / overall["n"] if overall["n"] else None
-    residual = F.expr(f"array(total - n_rows * {double_sql(mu)})")
+    residual = F.expr(f"total - n_rows * {double_sql(mu)}")
     return levels.withColumn("residual", residual).drop("total"), mu, overall["n"] or 0
 
 
@@ -163,7 +181,7 @@ class _Training:
     def totals(self, factors: Sequence[Factor], fitted: Sequence[FittedFactor]) -> DataFrame:
         """Per combination of the factors' levels, its rows and the residuals left by ``fitted``."""
         rows, keys = self.rows, keys_of(factors)
-        for each in fitted:
+        for each in in_join_order(fitted):
             rows = each.join(_expanded_for(each.factor.keys, rows), self.hot_keys)
         rows = _expanded_for(keys, rows)
         weight = piece_count() if "genre_pieces" in rows.columns else F.lit(1)

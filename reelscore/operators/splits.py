@@ -50,10 +50,11 @@ def rating_digest(purpose: str, seed: int, *extra: str) -> Column:
 
 
 def number_copies(rows: DataFrame, name: str) -> DataFrame:
-    """Number the exact copies of each row from 0, so that a digest can tell them apart."""
+    """Number the exact copies of each row from 1, so that a digest can tell them apart."""
     counted = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
-    further = count_up(counted.where("_copies > 1"), F.col("_copies") - 1, name)
-    return counted.withColumn(name, F.lit(0)).union(further).drop("_copies")
+    # The counted row is the last copy, so rows that occur once are shuffled only once.
+    earlier = count_up(counted.where("_copies > 1"), F.col("_copies") - 1, name)
+    return counted.withColumnRenamed("_copies", name).union(earlier.drop("_copies"))
 
 
 def stratified_sample(

@@ -10,11 +10,17 @@ from reelscore.functions.numbers import rmse
 from reelscore.functions.times import rating_date
 from reelscore.models.backtest import backtest
 from reelscore.models.effects import ITEM, STANDARD_FACTORS, USER
-from reelscore.models.evaluation import bootstrap_rmse, error_summary, grid_errors, ndcg
+from reelscore.models.evaluation import (
+    bootstrap_rmse,
+    error_summary,
+    grid_errors,
+    ndcg,
+    paired_gains,
+)
 from reelscore.models.fitting import fit, fit_grid
 from reelscore.operators.enrich import expand_by_genre
 from reelscore.operators.skew import HotKeys, lookup
-from reelscore.plans.study import METHODS, Study, results_table
+from reelscore.plans.study import METHODS, Study, fit_history, results_table
 from reelscore.sources.snapshots import output_folder, publish
 from reelscore.sources.tables import read_rated, read_table, read_tables
 
@@ -26,7 +32,8 @@ def leaderboard(
     study = Study.load(spark, data_dir, seed)
     shrinkages = sorted({shrinkage for *_, shrinkage in METHODS})
     grid = fit_grid(study.tuning.kept, STANDARD_FACTORS, shrinkages)
-    errors = grid_errors(grid, {"test": study.tuning.held, "validation": study.validation})
+    test_sets = {"test": study.tuning.held, "validation": study.validation}
+    errors = grid_errors(grid, test_sets, hot_keys=HotKeys(study.ratings))
     folder = output_folder(spark, output_dir) / "leaderboard"
     return publish(folder, {"results": results_table(errors)})["results"]
 
@@ -40,7 +47,7 @@ def validation_rmse(
 ) -> DataFrame:
     """Score the final model on the untouched validation rows, and compare it with the target."""
     study = Study.load(spark, data_dir, seed)
-    error = error_summary(study.fit_final(shrinkage).predict(study.validation)).drop("strict_rmse")
+    error = study.validate(study.fit_final(shrinkage))
     return error.withColumn("target_met", F.col("rmse") < settings.TARGET_RMSE)
 
 
@@ -67,7 +74,7 @@ def probe_rmse(
     """Score the models of depth 0 to 4, fitted on the whole history, on the probe ratings."""
     ratings, movies, probe = read_tables(spark, data_dir, "ratings", "movies", "probe_ratings")
     grid = fit_grid(ratings, STANDARD_FACTORS, [shrinkage], movies)
-    errors = grid_errors(grid, {"probe": expand_by_genre(probe, movies)})
+    errors = grid_errors(grid, {"probe": expand_by_genre(probe, movies)}, hot_keys=HotKeys(probe))
     return errors.select("depth", "n_rows", "n_scored", "rmse", "strict_rmse")
 
 
@@ -82,11 +89,30 @@ def factor_ablation(
     full = dict.fromkeys(STANDARD_FACTORS, shrinkage)
     variants = {"none": full, **{factor.name: {**full, factor: math.inf} for factor in full}}
     grid = fit_grid(ratings, STANDARD_FACTORS, list(variants.values()), movies)
-    errors = grid_errors(grid, {"probe": expand_by_genre(probe, movies)}, fall_back=True)
+    test_sets = {"probe": expand_by_genre(probe, movies)}
+    errors = grid_errors(grid, test_sets, fall_back=True, hot_keys=HotKeys(probe))
     left_out = F.lit(list(variants))[F.col("slot")].alias("left_out")
     return errors.where(F.col("depth") == len(full)).select(left_out, "rmse")
 
 
+def factor_gains(
+    spark: SparkSession, data_dir: str, *, shrinkage: float = settings.FINAL_SHRINKAGE
+) -> DataFrame:
+    """Show by how much each further factor lowers the probe error, and whether that beats noise.
+
+    Two models share most of their errors, so a gain is known far more exactly than either error.
+    """
+    ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
+    model = fit_history(ratings, movies, shrinkage)
+    errors = {
+        name: model.only(*STANDARD_FACTORS[:depth]).prediction(fall_back=True) - F.col("rating")
+        for depth, name in enumerate(["mu", *(factor.name for factor in STANDARD_FACTORS)])
+    }
+    probe = read_rated(spark, data_dir, "probe_ratings")
+    rows = model.with_effects(expand_by_genre(probe, movies), HotKeys(probe))
+    return paired_gains(rows, errors, "user_id").withColumnRenamed("model", "added_factor")
+
+
 def temporal_backtest(
     spark: SparkSession, data_dir: str, *, shrinkage: float = settings.USER_SHRINKAGE
 ) -> DataFrame:
@@ -118,6 +144,22 @@ def error_by_support(
     )
 
 
+def prediction_calibration(
+    spark: SparkSession, data_dir: str, *, shrinkage: float = settings.USER_SHRINKAGE
+) -> DataFrame:
+    """Check whether movies predicted at so many stars get them, per half star of prediction."""
+    return (
+        _scored_probe(spark, data_dir, shrinkage)
+        .groupBy(F.expr("floor(2 * prediction + 0.5) / 2 AS stars"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg("prediction").alias("mean_prediction"),
+            F.avg("rating").alias("mean_rating"),
+            rmse(F.col("error")).alias("rmse"),
+        )
+    )
+
+
 def rmse_bootstrap(
     spark: SparkSession,
     data_dir: str,
@@ -149,8 +191,10 @@ def ranking_quality(
 
 
 def _scored_probe(spark: SparkSession, data_dir: str, shrinkage: float) -> DataFrame:
-    """The probe ratings with the movie and user model's ``error``, effects and row counts."""
+    """The probe ratings with the movie and user model's effects, ``prediction`` and ``error``."""
     model = fit(read_table(spark, data_dir, "ratings"), [ITEM, USER], shrinkage)
-    error = model.prediction(fall_back=True) - F.col("rating")
-    probe = read_rated(spark, data_dir, "probe_ratings")
-    return model.with_effects(probe).withColumn("error", error)
+    return (
+        model.with_effects(read_rated(spark, data_dir, "probe_ratings"))
+        .withColumn("prediction", model.prediction(fall_back=True))
+        .withColumn("error", F.expr("prediction - rating"))
+    )

@@ -76,6 +76,27 @@ FACTOR_ABLATION = sql.query(
     ),
 )
 
+FACTOR_GAINS = sql.query(
+    sql.HISTORY,
+    _PROBE_ROWS,
+    sql.effects("history", sql.FINAL),
+    sql.predict("scored", "probe_x", sql.FINAL, fall_back=True),
+    """steps AS (
+    SELECT user_id, unnest(['item', 'user', 'genre', 'release_year']) AS added_factor,
+           pow(rating - unnest([p0, p1, p2, p3]), 2) AS before,
+           pow(rating - unnest([p1, p2, p3, p4]), 2) AS after
+    FROM scored)""",
+    """overall AS (
+    SELECT added_factor, count(*) AS n, avg(before) AS a, avg(after) AS b FROM steps GROUP BY 1)""",
+    """users AS (
+    SELECT added_factor, sum(before - after - (a - b)) AS influence
+    FROM steps JOIN overall USING (added_factor) GROUP BY added_factor, user_id)""",
+    """
+    SELECT added_factor, sqrt(b) AS rmse, sqrt(a) - sqrt(b) AS gain,
+           sqrt(sum(influence * influence)) / n / (sqrt(a) + sqrt(b)) AS std_error
+    FROM users JOIN overall USING (added_factor) GROUP BY added_factor, n, a, b""",
+)
+
 TEMPORAL_BACKTEST = sql.query(
     sql.RATED,
     f"""dated AS (
@@ -100,11 +121,23 @@ TEMPORAL_BACKTEST = sql.query(
     GROUP BY test_year, n_train""",
 )
 
-ERROR_BY_SUPPORT = sql.query(
+_SCORED_PROBE = (
     sql.RATED,
     sql.PROBE,
     sql.effects("rated", sql.lams(4.25), sql.FACTOR_KEYS[:2]),
     sql.predict("scored", "probe", sql.lams(4.25), sql.FACTOR_KEYS[:2], fall_back=True),
+)
+
+PREDICTION_CALIBRATION = sql.query(
+    *_SCORED_PROBE,
+    f"""
+    SELECT floor(2 * prediction + 0.5) / 2 AS stars, count(*) AS n_rows,
+           avg(prediction) AS mean_prediction, avg(rating) AS mean_rating, {sql.RMSE} AS rmse
+    FROM scored GROUP BY stars""",
+)
+
+ERROR_BY_SUPPORT = sql.query(
+    *_SCORED_PROBE,
     f"""
     SELECT coalesce(length(n2::VARCHAR), 0)::INTEGER AS user_band,
            coalesce(length(n1::VARCHAR), 0)::INTEGER AS item_band,

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from reelscore import settings
 from reelscore.models.effects import STANDARD_FACTORS, EffectModel
-from reelscore.models.evaluation import grid_errors, mark_best
+from reelscore.models.evaluation import error_summary, grid_errors, mark_best
 from reelscore.models.fitting import fit, fit_grid
 from reelscore.operators.enrich import expand_by_genre
 from reelscore.operators.rating_stats import RatingStats
+from reelscore.operators.skew import HotKeys
 from reelscore.operators.splits import Split, rating_digest, separate, stratified_sample
 from reelscore.sources.tables import literal_table, read_tables
 
@@ -68,6 +69,11 @@ class Study:
         """The four-effect model of the train rows."""
         return fit(self._tuning_sample.where("NOT held"), STANDARD_FACTORS, shrinkage)
 
+    def validate(self, model: EffectModel) -> DataFrame:
+        """One row: a model's ``n_rows``, ``n_scored`` and ``rmse`` on the validation rows."""
+        predicted = model.predict(self.validation, hot_keys=HotKeys(self.ratings))
+        return error_summary(predicted).drop("strict_rmse")
+
     @cached_property
     def _tuning_sample(self) -> DataFrame:
         expanded_dev = expand_by_genre(self.holdout.kept, self.movies)

@@ -16,6 +16,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has a few hundred stages; keeping their compiled code saves compiling it again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 # These give way to any value set for the cluster, on the command line or by the caller.
 DEFAULT_SETTINGS = {

@@ -33,7 +33,7 @@ def sample_by_sorting(rows, share, purpose, seed):
 
 
 def test_stratified_split_holds_the_first_fifth_by_digest(spark, awkward_dir):
-    numbered = [(*row, copy) for row, n in Counter(RATINGS).items() for copy in range(n)]
+    numbered = [(*row, copy) for row, n in Counter(RATINGS).items() for copy in range(1, n + 1)]
     expected = sample_by_sorting(numbered, Fraction(1, 5), "sample", 1)
     found = multiset(stratified_split(spark, awkward_dir))
     assert found == multiset(row[:4] + row[5:] for row in expected)
