@@ -2,11 +2,11 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.functions.numbers import double
-from reelscore.models.effects import EffectModel, keys_of
+from reelscore.models.effects import EffectModel, Factor, keys_of
 from reelscore.operators.skew import HotKeys
 from reelscore.sources.scratch import materialize, materialize_with_totals
 
@@ -17,34 +17,53 @@ def update(model: EffectModel, added: DataFrame, removed: DataFrame) -> EffectMo
     An effect is a sum of residuals over a count, so both can be adjusted, factor by factor. A row
     leaves with its residual under the old effects and enters with that under the new ones.
 
-    The mean and the coarse factors stay as they are. In a full fit, a movie's new effect would
-    shift the residuals of all its other rows and cancel the change for its genres and year, so
-    adjusting those would count it twice. The result drifts slowly; refit when much has changed.
+    The mean and the known levels of coarse factors stay as they are. In a full fit, a movie's new
+    effect would shift the residuals of all its other rows and cancel the change for its genres and
+    year, so adjusting those would count it twice. The result drifts slowly; refit now and then.
     """
-    fine = model.only(*(factor for factor in model.tables if not factor.coarse))
-    columns = [*keys_of(fine.tables), "rating"]
-    net = (
+    changes, totals = materialize_with_totals(
+        model.with_effects(_net_changes(added, removed, [*keys_of(model.tables), "rating"])),
+        n_rows=F.sum("weight"),
+        **{f"moves_{factor.name}": F.max(_moves(factor)) for factor in model.tables},
+    )
+    hot_keys = HotKeys(changes)
+
+    tables, residual = dict(model.tables), F.col("rating") - double(model.mu)
+    for factor in model.tables:
+        effect = f"{factor.name}_effect"
+        if totals[f"moves_{factor.name}"]:
+            moving = changes.where(_moves(factor)).withColumn("residual", residual)
+            tables[factor] = materialize(_adjusted(tables[factor], factor, moving, model.shrinkage))
+            renamed = tables[factor].selectExpr(*factor.keys, f"effect AS new_{effect}")
+            changes = factor.join(changes, renamed, hot_keys)
+            effect = f"IF(weight > 0, new_{effect}, {effect})"
+        residual -= F.expr(f"coalesce({effect}, 0)")
+    return replace(model, n_rows=model.n_rows + (totals["n_rows"] or 0), tables=tables)
+
+
+def _net_changes(added: DataFrame, removed: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct rows with a ``weight``: how many more of them there are than before."""
+    return (
         added.selectExpr(*columns, "1 AS weight")
         .union(removed.selectExpr(*columns, "-1"))
         .groupBy(columns)
         .agg(F.sum("weight").alias("weight"))
         .where("weight != 0")
     )
-    changes, totals = materialize_with_totals(fine.with_effects(net), n_rows=F.sum("weight"))
-    hot_keys, divisor = HotKeys(changes), F.col("n_rows") + model.shrinkage
 
-    tables, residual = dict(model.tables), F.col("rating") - double(model.mu)
-    for factor, table in fine.tables.items():
-        tables[factor] = materialize(
-            table.select(*factor.keys, "n_rows", (F.col("effect") * divisor).alias("total"))
-            .union(changes.select(*factor.keys, "weight", F.col("weight") * residual))
-            .groupBy(*factor.keys)
-            .agg(F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total"))
-            .where("n_rows > 0")
-            .select(*factor.keys, "n_rows", (F.col("total") / divisor).alias("effect"))
-        )
-        old, new = f"{factor.name}_effect", f"new_{factor.name}_effect"
-        renamed = tables[factor].selectExpr(*factor.keys, f"effect AS {new}")
-        changes = factor.join(changes, renamed, hot_keys)
-        residual -= F.expr(f"coalesce(IF(weight > 0, {new}, {old}), 0)")
-    return replace(model, n_rows=model.n_rows + (totals["n_rows"] or 0), tables=tables)
+
+def _moves(factor: Factor) -> Column:
+    """Whether a changed row bears on the factor's effects."""
+    return F.isnull(f"{factor.name}_effect") if factor.coarse else F.lit(True)
+
+
+def _adjusted(table: DataFrame, factor: Factor, changes: DataFrame, shrinkage: float) -> DataFrame:
+    divisor = F.col("n_rows") + shrinkage
+    return (
+        table.select(*factor.keys, "n_rows", (F.col("effect") * divisor).alias("total"))
+        .union(changes.selectExpr(*factor.keys, "weight", "weight * residual"))
+        .groupBy(*factor.keys)
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total"))
+        .where("n_rows > 0")
+        .select(*factor.keys, "n_rows", (F.col("total") / divisor).alias("effect"))
+    )

@@ -43,6 +43,13 @@ def new_shared_folder(spark: SparkSession, purpose: str) -> Folder:
     return folder
 
 
+def new_temporary_folder(spark: SparkSession, purpose: str) -> Folder:
+    """Like :func:`new_shared_folder`, but the folder is removed when the application ends."""
+    folder = new_shared_folder(spark, purpose)
+    folder.file_system.deleteOnExit(folder.hadoop_path)
+    return folder
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Drop the tables materialised inside the block when it ends, not when the application does."""
@@ -58,9 +65,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
-        folder = new_shared_folder(spark, "scratch")
-        folder.file_system.deleteOnExit(folder.hadoop_path)
-        _application_folders[application] = folder.path
+        _application_folders[application] = new_temporary_folder(spark, "scratch").path
     return _application_folders[application]
 
 
