@@ -96,7 +96,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _options_of(job: Job) -> dict[str, Any]:
     """A job's keyword-only parameters and their defaults."""
-    return job.__kwdefaults__ or {}
+    return inspect.unwrap(job).__kwdefaults__ or {}
 
 
 def _input_of(function: Callable) -> str | None:

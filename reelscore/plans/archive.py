@@ -22,7 +22,7 @@ from reelscore.session import run_concurrently
 from reelscore.settings import FINAL_SHRINKAGE, SEED, SHRINKAGE_GRID
 from reelscore.sources import text
 from reelscore.sources.folders import Folder
-from reelscore.sources.scratch import materialize
+from reelscore.sources.scratch import materialize, releases_scratch
 from reelscore.sources.snapshots import Snapshot, find_latest, output_folder, publish
 from reelscore.sources.tables import read_tables
 
@@ -61,6 +61,7 @@ def grade_deliveries(rating_lines: DataFrame, movie_lines: DataFrame) -> DataFra
     )
 
 
+@releases_scratch
 def ingest_archive(
     spark: SparkSession, archive_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -72,6 +73,7 @@ def ingest_archive(
     return publish(folder, _ingest(Folder(spark, archive_dir)))["ratings"]
 
 
+@releases_scratch
 def archive_to_leaderboard(
     spark: SparkSession, archive_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -21,10 +21,12 @@ from reelscore.models.fitting import fit, fit_grid
 from reelscore.operators.enrich import expand_by_genre
 from reelscore.operators.skew import HotKeys, lookup
 from reelscore.plans.study import METHODS, Study, fit_history, results_table
+from reelscore.sources.scratch import releases_scratch
 from reelscore.sources.snapshots import output_folder, publish
 from reelscore.sources.tables import read_rated, read_table, read_tables
 
 
+@releases_scratch
 def leaderboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = settings.SEED
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from reelscore.operators.rating_stats import RatingStats
 from reelscore.operators.splits import Split
 from reelscore.plans.study import Study, load_stats
 from reelscore.session import run_concurrently
+from reelscore.sources.scratch import releases_scratch
 from reelscore.sources.snapshots import output_folder, publish
 from reelscore.sources.tables import read_rated, read_table
 
@@ -135,6 +136,7 @@ def popularity_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def exploration_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = settings.SEED
 ) -> DataFrame:

@@ -19,3 +19,10 @@ def test_every_job_is_documented():
     usage = cli.build_parser().format_help()
     for name, job in cli.jobs().items():
         assert inspect.getdoc(job) and name in usage and f"`{name}`" in readme
+
+
+def test_options_reach_the_job(spark, awkward_dir, folder, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    cli.main(["top_recommendations", awkward_dir, "--places", "2", "--output-dir", folder.path])
+    places = latest(folder / "recommendations")["rows"].select("place").distinct()
+    assert sorted(places.collect()) == [(1,), (2,)]
