@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelscore.functions.numbers import double
 from reelscore.operators.enrich import expand_by_genre
-from reelscore.operators.skew import HotKeys, lookup
+from reelscore.operators.skew import HotKeys, lookup, narrow
 from reelscore.sources.folders import Folder
 from reelscore.sources.snapshots import Snapshot, publish
 from reelscore.sources.tables import literal_table
@@ -95,8 +95,10 @@ class EffectModel:
 
         The prediction falls back to the known effects, and is the mean over the movie's genres.
         """
+        expanded = expand_by_genre(requests, narrow(movies, requests, ITEM.keys))
         return (
-            self.with_effects(expand_by_genre(requests, movies), HotKeys(requests))
+            self.narrowed_to(requests)
+            .with_effects(expanded, HotKeys(requests))
             .groupBy(requests.columns)
             .agg(
                 F.avg(self.prediction(fall_back=True)).alias("prediction"),
@@ -105,6 +107,11 @@ class EffectModel:
             )
         )
 
+    def narrowed_to(self, batch: DataFrame) -> "EffectModel":
+        """A model that predicts the same for a small batch, and is cheaper to join it to."""
+        of_ids = {f: narrow(table, batch, f.keys) for f, table in self.tables.items() if f.is_id}
+        return replace(self, tables={**self.tables, **of_ids})
+
     def only(self, *factors: Factor) -> "EffectModel":
         """The same model without the effects of all other factors. Nothing is refitted."""
         return replace(self, tables={factor: self.tables[factor] for factor in factors})

@@ -8,18 +8,28 @@ from pyspark.sql import functions as F
 
 from reelscore.functions.numbers import nan_to_null
 from reelscore.operators.profile import QUARTILES, numeric_columns
+from reelscore.operators.skew import shuffle_partitions
 
 # The sketches of all tasks are merged in two steps, through this many intermediate ones.
 MERGE_FAN_IN = 64
 
 
-def distinct_estimate(column: str, log2_entries: int = 14) -> Column:
-    """Aggregate: the number of distinct values, exact up to ``2 ** log2_entries``.
+def distinct_estimates(rows: DataFrame, by: str, log2_entries: int = 14) -> DataFrame:
+    """Per group its ``n_rows`` and, for every other column, the number of distinct values.
 
-    Beyond that the relative standard error is ``2 ** (-log2_entries / 2)``. The sketch keeps the
-    smallest hashes, so the estimate depends on the set of values and not on order or repeats.
+    Counts up to ``2 ** log2_entries`` are exact, and beyond that the relative standard error is
+    ``2 ** (-log2_entries / 2)``. The sketch keeps the smallest hashes, so an estimate depends on
+    the set of values and not on their order or repeats.
     """
-    return F.theta_sketch_estimate(F.theta_sketch_agg(column, log2_entries))
+    columns = [column for column in rows.columns if column != by]
+    partial = rows.groupBy(by, _merge_step()).agg(
+        F.count("*").alias("n_rows"),
+        *(F.theta_sketch_agg(column, log2_entries).alias(column) for column in columns),
+    )
+    return partial.groupBy(by).agg(
+        F.sum("n_rows").alias("n_rows"),
+        *(F.theta_sketch_estimate(F.theta_union_agg(c, log2_entries)).alias(c) for c in columns),
+    )
 
 
 def approximate_quartiles(rows: DataFrame, rank_error: float = 0.0005) -> DataFrame:
@@ -35,8 +45,10 @@ def approximate_quartiles(rows: DataFrame, rank_error: float = 0.0005) -> DataFr
             F.max(value).alias("max_value"),
         )
 
+    # These sketches can only be merged in one step, so there is just one per shuffle task.
     return (
-        rows.agg(F.array(*map(figures, numeric_columns(rows))).alias("figures"))
+        rows.coalesce(shuffle_partitions(rows))
+        .agg(F.array(*map(figures, numeric_columns(rows))).alias("figures"))
         .select(F.inline("figures"))
         .selectExpr(
             "column_name",
@@ -60,7 +72,7 @@ def frequent_values(rows: DataFrame, columns: Mapping[str, str], share: float) -
     reported = math.ceil(2 / share)
     # The sketch's error is at most 3.5 divided by the number of values it tracks.
     tracked = math.ceil(3.5 * 4 / share)
-    partial = rows.groupBy((F.spark_partition_id() % MERGE_FAN_IN).alias("_part")).agg(
+    partial = rows.groupBy(_merge_step()).agg(
         F.count("*").alias("_n"),
         *(F.expr(f"approx_top_k_accumulate(`{c}`, {tracked}) AS `{c}`") for c in columns.values()),
     )
@@ -80,3 +92,7 @@ def frequent_values(rows: DataFrame, columns: Mapping[str, str], share: float) -
         .select("label", F.inline("top").alias("value", "estimate"), "n_total")
         .where(F.col("estimate") > 0.75 * share * F.col("n_total"))
     )
+
+
+def _merge_step() -> Column:
+    return (F.spark_partition_id() % MERGE_FAN_IN).alias("_merge_step")

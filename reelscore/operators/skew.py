@@ -17,6 +17,8 @@ SAMPLE_SHARE = 0.01
 # A key must be seen this often in the sample before its count means anything.
 LEAST_SIGHTINGS = 20
 TINY_TABLE_BYTES = 2**20
+# Filtering a table by the keys that are wanted pays off when it is this many times larger.
+NARROWING_RATIO = 16
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -49,6 +51,17 @@ def fits_broadcast(table: DataFrame, at_least: int = -1) -> bool:
     return _estimated_bytes(table) <= max(_settings(table).autoBroadcastJoinThreshold(), at_least)
 
 
+def narrow(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A table to look ``rows`` up in, cut down to their keys if it is large and they are few.
+
+    A small batch then costs a scan of the table instead of a shuffle. Null keys are not kept.
+    """
+    is_far_larger = _estimated_bytes(table) > NARROWING_RATIO * _estimated_bytes(rows)
+    if is_far_larger and fits_broadcast(rows) and not fits_broadcast(table):
+        return table.join(F.broadcast(rows.select(*on)), list(on), "left_semi")
+    return table
+
+
 class HotKeys:
     """Finds, on demand and once each, the keys of a table that would overload a shuffle task."""
 
@@ -68,13 +81,12 @@ class HotKeys:
         return self if set(keys) <= set(self._rows.columns) else HotKeys(descendant)
 
     def _find(self, keys: tuple[str, ...]) -> list[int]:
-        # Hot means more than a quarter of a task's fair share, which bounds how many there are.
-        most = 4 * shuffle_partitions(self._rows)
         sample = self._rows.select(*keys).sample(SAMPLE_SHARE, seed=0)
-        counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-        sightings = dict(counts.orderBy(F.desc("count")).limit(most + 1).collect())
-        least = max(sightings.pop(None, 0) / most, LEAST_SIGHTINGS)
-        hot = [key for key, count in sightings.items() if count > least]
+        counts = sample.groupBy(F.xxhash64(*keys).alias("key")).count()
+        # Hot means more than a quarter of a task's fair share, which bounds how many there are.
+        fair_share = F.sum("count") / shuffle_partitions(sample)
+        least = counts.agg(F.greatest(fair_share / 4, F.lit(LEAST_SIGHTINGS))).scalar()
+        hot = [row.key for row in counts.where(F.col("count") > least).collect()]
         logger.info("%d hot values of %s", len(hot), ", ".join(keys))
         return hot
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelscore.functions.catalog import genre_labels, genre_pieces, release_year
 from reelscore.operators.enrich import expand_by_genre
-from reelscore.operators.sketches import approximate_quartiles, distinct_estimate, frequent_values
+from reelscore.operators.sketches import approximate_quartiles, distinct_estimates, frequent_values
 from reelscore.operators.skew import lookup
 from reelscore.plans.study import load_stats
 from reelscore.sources.tables import read_table, read_tables
@@ -76,15 +76,9 @@ def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct users and movies of each genre, to about one percent."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    return (
-        expand_by_genre(ratings.select("user_id", "item_id"), movies)
-        .groupBy("genre")
-        .agg(
-            F.count("*").alias("n_ratings"),
-            distinct_estimate("user_id").alias("approx_users"),
-            distinct_estimate("item_id").alias("approx_items"),
-        )
-    )
+    rows = expand_by_genre(ratings.select("user_id", "item_id"), movies).drop("release_year")
+    audiences = distinct_estimates(rows, "genre")
+    return audiences.toDF("genre", "n_ratings", "approx_users", "approx_items")
 
 
 def approx_column_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

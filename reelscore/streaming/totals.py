@@ -14,6 +14,7 @@ from reelscore.models.effects import ITEM, USER, EffectModel
 from reelscore.models.fitting import fit
 from reelscore.operators.enrich import expand_by_genre
 from reelscore.operators.merge import MergedTable, summing
+from reelscore.operators.skew import narrow
 from reelscore.sources.snapshots import find_latest, latest, output_folder
 from reelscore.sources.tables import read_rated, read_table
 from reelscore.streaming.feed import is_late, live_ratings
@@ -58,7 +59,8 @@ def stream_genre_daily(
         per_movie = ratings.groupBy(utc_date(F.col("rated_at")).alias("rated_on"), "item_id").agg(
             F.count("*").alias("n_rated"), F.sum("rating").alias("total")
         )
-        return expand_by_genre(per_movie, movies).select("rated_on", "genre", "n_rated", "total")
+        per_genre = expand_by_genre(per_movie, narrow(movies, ratings, ITEM.keys))
+        return per_genre.select("rated_on", "genre", "n_rated", "total")
 
     output, ratings = output_folder(spark, output_dir), live_ratings(spark, data_dir)
     table = MergedTable(output / "live_genre_totals", summing(["rated_on", "genre"]))
@@ -85,7 +87,8 @@ def stream_error_monitor(
     model = EffectModel.load(latest(output / "monitored_model"))
 
     def summarize(ratings: DataFrame) -> DataFrame:
-        return model.predict(ratings).select(
+        predicted = model.narrowed_to(ratings).predict(ratings)
+        return predicted.select(
             utc_date(epoch_seconds("received_at")).alias("received_on"),
             F.expr("1L AS n_events"),
             F.isnotnull("prediction").cast("bigint").alias("n_scored"),

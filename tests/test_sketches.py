@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from reelscore.operators.sketches import approximate_quartiles, distinct_estimate, frequent_values
+from reelscore.operators.sketches import approximate_quartiles, distinct_estimates, frequent_values
 from reelscore.plans import profiling
 from tests.support import multiset, read_pandas
 
@@ -34,9 +34,9 @@ def test_small_audiences_are_counted_exactly(spark, awkward_dir):
 
 
 def test_large_distinct_estimates_are_close_and_ignore_repeats(spark):
-    once = spark.range(0, 200_000, 1, 1)
-    repeated = spark.range(0, 500_000, 1, 7).selectExpr("199999 - id % 200000 AS id")
-    first, second = (rows.agg(distinct_estimate("id")).first()[0] for rows in (once, repeated))
+    once = spark.range(0, 200_000, 1, 1).selectExpr("id", "'a' AS kind")
+    repeated = spark.range(0, 500_000, 1, 7).selectExpr("199999 - id % 200000 AS id", "'a' AS kind")
+    first, second = (distinct_estimates(rows, "kind").first().id for rows in (once, repeated))
     assert first == second == pytest.approx(200_000, rel=0.03)
 
 

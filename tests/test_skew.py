@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelscore.operators.skew import HotKeys, aggregate_after_shuffle, lookup
+from reelscore.operators.skew import HotKeys, aggregate_after_shuffle, lookup, narrow
 from reelscore.sources.scratch import materialize
 from tests.support import multiset, physical_plan, session_settings
 
@@ -43,6 +43,13 @@ def test_only_a_table_of_checked_size_is_broadcast(spark, rows, labels):
         assert "Broadcast" in physical_plan(lookup(rows, labels, "key", tiny=True))
 
 
+def test_a_large_table_is_narrowed_to_a_small_batch(spark):
+    large, batch = (materialize(spark.range(0, n, 1, 1)) for n in (N_ROWS, 3))
+    assert narrow(large, batch, ["id"]) is large
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        assert multiset(narrow(large, batch, ["id"])) == multiset(batch)
+
+
 def test_even_keys_are_not_hot(spark):
     assert HotKeys(spark.range(N_ROWS)).test(["id"]) is None
 

@@ -50,6 +50,14 @@ def test_batching_order_and_restarts_do_not_matter(spark, site, awkward_dir, fol
     assert_same_table(result, run_sql(STREAMS[job], awkward_dir))
 
 
+def test_a_small_batch_is_scored_right_against_a_large_model(spark, tmp_path):
+    history = [(user, user % 9000, user % 7 / 2 + 1, 1) for user in range(30_000)]
+    data_dir = write_tables(tmp_path, ratings=history, rating_feed=[event(1, START)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        result = totals.stream_error_monitor(spark, data_dir).toArrow()
+    assert_same_table(result, run_sql(totals_sql.STREAM_ERROR_MONITOR, data_dir))
+
+
 def test_late_events_are_set_aside_once(spark, awkward_dir, folder):
     totals.stream_genre_daily(spark, awkward_dir, folder.path)
     late = spark.read.parquet(f"{folder.path}/late_ratings/rows").select("event_id").toArrow()
