@@ -111,6 +111,7 @@ def separate(
 
     stays_held = reduce(operator.and_, map(F.isnull, marks.values()), F.col("held"))
     if return_unseen and fits_broadcast(unseen):
+        # Marking every row is free here, and spares the kept side a second scan.
         candidates = marked(sample)
         kept = candidates.where(~stays_held)
     else:

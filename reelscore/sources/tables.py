@@ -27,8 +27,12 @@ SCHEMAS = {
     "movie_lines": "file_name string, raw_line string",
 }
 
-# A stream with a backlog works it off in micro-batches of at most this many files.
-FILES_PER_BATCH = 1000
+FILE_STREAM_OPTIONS = {
+    # A backlog is worked off in micro-batches of at most this many files.
+    "maxFilesPerTrigger": 1000,
+    # By default Spark would skip, silently, a file that is a week older than the newest one.
+    "maxFileAge": "36500d",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,7 +52,7 @@ def read_rated(spark: SparkSession, data_dir: str, name: str = "ratings") -> Dat
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**FILE_STREAM_OPTIONS)
     table = Folder(spark, f"{data_dir}/{name}.parquet")
     # A file stream takes a folder or a pattern, so a single file is named by a pattern.
     return reader.parquet(table.path if table.exists() else f"{data_dir}/{{{name}.parquet}}")

@@ -19,7 +19,7 @@ from reelscore.functions.lines import (
 )
 from reelscore.operators.skew import lookup
 from reelscore.sources.scratch import materialize
-from reelscore.sources.tables import FILES_PER_BATCH
+from reelscore.sources.tables import FILE_STREAM_OPTIONS
 
 LINE_SCHEMA = "raw_line string"
 
@@ -40,7 +40,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the files below ``path``, as the files arrive."""
     reader = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", True)
-    return _with_file_name(reader.option("maxFilesPerTrigger", FILES_PER_BATCH).text(path))
+    return _with_file_name(reader.options(**FILE_STREAM_OPTIONS).text(path))
 
 
 def parse_ratings(lines: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 import numpy as np
 import pytest
 
+from reelscore.models import block_scores
 from reelscore.models.latent import LatentModel
 from reelscore.models.latent_search import recommend_by_taste
 from reelscore.models.recommending import recommend_by_effects
-from reelscore.operators import kernels
+from reelscore.operators import tile_product
 from reelscore.operators.similarity import nearest_items
 from reelscore.plans.recommendation import latent_recommendations
 from reelscore.plans.recommendation_sql import SIMILAR_ITEMS, TOP_RECOMMENDATIONS
@@ -21,7 +22,7 @@ def test_users_who_exhaust_the_head_read_further(spark, awkward_dir):
 
 
 def test_pruned_search_finds_what_scoring_everything_finds(table, monkeypatch):
-    monkeypatch.setattr(kernels, "STEP_PRODUCTS", 30)
+    monkeypatch.setattr(block_scores, "STEP_SCORES", 30)
     dice = np.random.default_rng(5)
     users, items = dice.normal(size=(60, 4)), dice.normal(size=(300, 4))
     users *= dice.random((60, 1))
@@ -62,7 +63,7 @@ def test_latent_recommendations_are_listed_unrated_and_in_order(spark, awkward_d
 
 @pytest.mark.parametrize("block_ratings", [90, 1_000_000], ids=["sharded", "whole"])
 def test_tiles_find_what_trying_every_pair_finds(spark, tmp_path, monkeypatch, block_ratings):
-    monkeypatch.setattr(kernels, "STEP_PRODUCTS", 200)
+    monkeypatch.setattr(tile_product, "STEP_PRODUCTS", 200)
     dice = np.random.default_rng(2)
     rated = dice.random((90, 70)) < np.outer(dice.random(90), 2 * dice.random(70))
     # Some users rate everything, everybody rates two movies, and one movie's ratings are constant.

@@ -1,5 +1,6 @@
 """Streams that are fed out of order, over several runs, and stopped at the worst moment."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -95,8 +96,10 @@ def test_a_horizon_drops_only_what_is_read_too_late(spark, site, folder, job):
 def test_delivered_lines_are_ingested_or_quarantined_exactly_once(spark, tmp_path, folder):
     # The lines are made up for the test.
     deliveries = {"b.dat": ["1::2::3::4"] * 2 + [""], "a.dat": ["5::6::0.5::8", "5::6::7::8"]}
-    for name, lines in deliveries.items():
+    # The second file to arrive is a year older than the first.
+    for modified, (name, lines) in zip((START, START - 365 * DAY), deliveries.items()):
         write_lines(tmp_path / "ratings" / name, lines)
+        os.utime(tmp_path / "ratings" / name, (modified, modified))
         accepted = multiset(stream_ingest_lines(spark, str(tmp_path), folder.path))
         lose_last_commit(folder.path)
 
