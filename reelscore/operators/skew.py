@@ -16,6 +16,8 @@ logger = logging.getLogger(__name__)
 SAMPLE_SHARE = 0.01
 # A key must be seen this often in the sample before its count means anything.
 LEAST_SIGHTINGS = 20
+# Salts are hashed to tasks, and only a good many of them fill the tasks evenly.
+LEAST_SALTS = 256
 TINY_TABLE_BYTES = 2**20
 # Filtering a table by the keys that are wanted pays off when it is this many times larger.
 NARROWING_RATIO = 16
@@ -149,7 +151,7 @@ def aggregate_after_shuffle(
 
 
 def _salted(rows: DataFrame, table: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
-    salts = shuffle_partitions(rows)
+    salts = max(shuffle_partitions(rows), LEAST_SALTS)
     # Unlike a random number, this salt is the same when a lost task is run again. The partition
     # number spreads rows that are exact copies of each other.
     plain = [name for name, kind in rows.dtypes if kind in ("int", "bigint", "double")]
