@@ -95,10 +95,11 @@ class EffectModel:
 
         The prediction falls back to the known effects, and is the mean over the movie's genres.
         """
-        expanded = expand_by_genre(requests, narrow(movies, requests, ITEM.keys))
+        hot_keys = HotKeys(requests)
+        expanded = expand_by_genre(requests, narrow(movies, requests, ITEM.keys), hot_keys=hot_keys)
         return (
             self.narrowed_to(requests)
-            .with_effects(expanded, HotKeys(requests))
+            .with_effects(expanded, hot_keys)
             .groupBy(requests.columns)
             .agg(
                 F.avg(self.prediction(fall_back=True)).alias("prediction"),

@@ -11,9 +11,11 @@ from reelscore.operators.skew import HotKeys, lookup
 MOST_GENRES = 4000
 
 
-def with_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def with_movies(
+    ratings: DataFrame, movies: DataFrame, *, hot_keys: HotKeys | None = None
+) -> DataFrame:
     """Add each rating's ``title`` and ``genres``; both are null if its movie is not listed."""
-    return lookup(ratings, movies, "item_id")
+    return lookup(ratings, movies, "item_id", hot_keys=hot_keys)
 
 
 def movie_attributes(movies: DataFrame, *, titles: bool = False) -> DataFrame:
@@ -35,13 +37,15 @@ def list_genres(movies: DataFrame) -> list[str]:
     return genres
 
 
-def expand_by_genre(rows: DataFrame, movies: DataFrame, *, titles: bool = False) -> DataFrame:
+def expand_by_genre(
+    rows: DataFrame, movies: DataFrame, *, titles: bool = False, hot_keys: HotKeys | None = None
+) -> DataFrame:
     """Repeat each row once per piece of its movie's genre list, with ``genre``, ``release_year``.
 
     A row whose movie is not listed, or has no genre list, stays once with a null genre. Titles and
     genre lists are parsed once per movie, not once per rating.
     """
-    joined = lookup(rows, movie_attributes(movies, titles=titles), "item_id")
+    joined = lookup(rows, movie_attributes(movies, titles=titles), "item_id", hot_keys=hot_keys)
     genre = F.explode_outer("genre_pieces").alias("genre")
     return joined.select([genre if name == "genre_pieces" else name for name in joined.columns])
 

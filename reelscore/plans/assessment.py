@@ -35,7 +35,7 @@ def leaderboard(
     shrinkages = sorted({shrinkage for *_, shrinkage in METHODS})
     grid = fit_grid(study.tuning.kept, STANDARD_FACTORS, shrinkages)
     test_sets = {"test": study.tuning.held, "validation": study.validation}
-    errors = grid_errors(grid, test_sets, hot_keys=HotKeys(study.ratings))
+    errors = grid_errors(grid, test_sets, hot_keys=study.hot_keys)
     folder = output_folder(spark, output_dir) / "leaderboard"
     return publish(folder, {"results": results_table(errors)})["results"]
 
@@ -65,8 +65,8 @@ def split_leakage_audit(
     train, test = study.tuning
     rating = study.ratings.columns
     trained_on = train.select(rating).distinct().withColumn("leaked", F.lit(True))
-    predicted = study.fit_final(shrinkage).predict(test)
-    marked = lookup(predicted, trained_on, rating, match_nulls=True, hot_keys=HotKeys(test))
+    predicted = study.fit_final(shrinkage).predict(test, hot_keys=study.hot_keys)
+    marked = lookup(predicted, trained_on, rating, match_nulls=True, hot_keys=study.hot_keys)
     return error_summary(marked.fillna({"leaked": False}), "leaked").drop("strict_rmse")
 
 

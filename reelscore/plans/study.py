@@ -44,6 +44,7 @@ class Study:
         self.ratings = ratings
         self.movies = movies
         self.seed = seed
+        self.hot_keys = HotKeys(ratings)
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, seed: int = settings.SEED) -> "Study":
@@ -63,7 +64,11 @@ class Study:
     @cached_property
     def validation(self) -> DataFrame:
         """The validation rows, expanded by genre."""
-        return expand_by_genre(self.holdout.held, self.movies)
+        return self.expand(self.holdout.held)
+
+    def expand(self, ratings: DataFrame, *, titles: bool = False) -> DataFrame:
+        """Some of the study's ratings, expanded by genre."""
+        return expand_by_genre(ratings, self.movies, titles=titles, hot_keys=self.hot_keys)
 
     def fit_final(self, shrinkage: float = settings.FINAL_SHRINKAGE) -> EffectModel:
         """The four-effect model of the train rows."""
@@ -71,13 +76,12 @@ class Study:
 
     def validate(self, model: EffectModel) -> DataFrame:
         """One row: a model's ``n_rows``, ``n_scored`` and ``rmse`` on the validation rows."""
-        predicted = model.predict(self.validation, hot_keys=HotKeys(self.ratings))
+        predicted = model.predict(self.validation, hot_keys=self.hot_keys)
         return error_summary(predicted).drop("strict_rmse")
 
     @cached_property
     def _tuning_sample(self) -> DataFrame:
-        expanded_dev = expand_by_genre(self.holdout.kept, self.movies)
-        return _sample_test_rows(expanded_dev, self.seed, "genre")
+        return _sample_test_rows(self.expand(self.holdout.kept), self.seed, "genre")
 
 
 def load_stats(spark: SparkSession, data_dir: str, table: str = "ratings") -> RatingStats:
