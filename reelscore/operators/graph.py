@@ -1,57 +1,46 @@
-"""The ratings as a graph in which each one links a user to a movie."""
+"""Graphs as tables of links, and the ratings as one in which each links a user to a movie."""
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.operators.skew import HotKeys, lookup
-from reelscore.sources.scratch import materialize, materialize_with_totals
-from reelscore.sources.tables import literal_table
+from reelscore.sources.scratch import materialize, materialize_with_totals, release
 
 logger = logging.getLogger(__name__)
 
-# Once contraction has left no more links than this, another Spark job costs more than it saves.
-LAST_LINKS = 10_000
-
 
 def dense_core(ratings: DataFrame, k: int) -> DataFrame:
     """The largest set of users and items that each have ``k`` or more partners inside it.
 
     Returns ``factor`` (``user`` or ``item``), ``entity_id`` and ``n_partners``. Members with too
-    few partners are peeled off until none is left. The links are never rewritten: each pass only
-    takes those of the newly removed members, who soon are few, off their partners' counts.
+    few partners are peeled off until none is left. Each pass keeps only the links between the
+    remaining members, and frees the tables of the pass before.
     """
     links = materialize(ratings.select("user_id", "item_id").distinct())
-    hot_keys = HotKeys(links)
-    ends = links.selectExpr("stack(2, 'user', user_id, 'item', item_id) AS (factor, entity_id)")
-    members = ends.groupBy("factor", "entity_id").agg(F.count("*").alias("n_partners"))
+    hot_keys = HotKeys(links).found_for(["user_id"], ["item_id"])
     is_weak = F.col("n_partners") < k
-
-    def losses(members: DataFrame, leaving: str, staying: str) -> DataFrame:
-        key, leaves = f"{leaving}_id", is_weak & (F.col("factor") == leaving)
-        weak = members.where(leaves).selectExpr(f"entity_id AS {key}")
-        cut = lookup(links, weak, key, "left_semi", hot_keys=hot_keys)
-        return cut.select(F.lit(staying), f"{staying}_id", F.lit(-1))
-
     while True:
-        members, totals = materialize_with_totals(members, n_weak=F.count(F.when(is_weak, 1)))
+        ends = links.selectExpr("stack(2, 'user', user_id, 'item', item_id) AS (factor, entity_id)")
+        members = ends.groupBy("factor", "entity_id").agg(F.count("*").alias("n_partners"))
+        weak, totals = materialize_with_totals(members.where(is_weak), n_weak=F.count("*"))
         if not totals["n_weak"]:
             return members
         logger.info("peeling off %d members", totals["n_weak"])
-        members = (
-            members.where(~is_weak)
-            .union(losses(members, "user", "item"))
-            .union(losses(members, "item", "user"))
-            .groupBy("factor", "entity_id")
-            .agg(F.sum("n_partners").alias("n_partners"))
-            .where("n_partners > 0")
-        )
+        remaining = links
+        for factor in ("user", "item"):
+            key = f"{factor}_id"
+            leaving = weak.where(F.col("factor") == factor).selectExpr(f"entity_id AS {key}")
+            remaining = lookup(remaining, leaving, key, "left_anti", hot_keys=hot_keys)
+        remaining = materialize(remaining)
+        release(links, weak)
+        links = remaining
 
 
-def connected_components(ratings: DataFrame, last_links: int = LAST_LINKS) -> DataFrame:
+def connected_components(ratings: DataFrame) -> DataFrame:
     """Per component its ``first_item_id`` and its ``n_users``, ``n_items`` and ``n_rated``.
 
     Each user is first folded into their smallest item, which leaves links among items only. The
@@ -73,12 +62,37 @@ def connected_components(ratings: DataFrame, last_links: int = LAST_LINKS) -> Da
     ).union(users.selectExpr("node", "node", "1L", "0L", "n_rated"))
 
     nodes = _add_up(nodes)
-    for merges in _contract(links.where("low < high"), totals["n_links"], last_links):
+    for merges in _contract(links.where("low < high"), totals["n_links"]):
         moved = nodes.join(merges, "node", "left").withColumn("node", F.coalesce("target", "node"))
         nodes = _add_up(moved)
     return nodes.drop("node")
 
 
+def label_components(links: DataFrame) -> DataFrame:
+    """Every linked ``node`` with its ``component``, the smallest node that it can reach.
+
+    ``links`` is a stored table with the ends ``low`` and ``high``, in either order.
+    """
+    passes = list(_contract(links, links.count()))
+    if not passes:
+        return links.selectExpr("low AS node", "high AS component")
+    labels, *later = passes
+    if later:
+        roots = later.pop()
+        while later:
+            roots = _follow(later.pop(), roots)
+        # The first pass leaves a component's smallest node in place, so it is among these.
+        smallest = roots.groupBy("target").agg(F.min("node")).toDF("node", "target")
+        labels = _follow(labels, _follow(roots, materialize(smallest)))
+    return labels.toDF("node", "component")
+
+
+def _follow(moves: DataFrame, further: DataFrame) -> DataFrame:
+    """Two tables of ``node`` and ``target`` as one, which makes both moves at once."""
+    joined = lookup(moves, further.toDF("target", "further"), "target")
+    return materialize(joined.select("node", F.coalesce("further", "target").alias("target")))
+
+
 def _add_up(nodes: DataFrame) -> DataFrame:
     return nodes.groupBy("node").agg(
         F.min("first_item_id").alias("first_item_id"),
@@ -86,7 +100,7 @@ def _add_up(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _contract(links: DataFrame, n_links: int, last_links: int) -> Iterator[DataFrame]:
+def _contract(links: DataFrame, n_links: int) -> Iterator[DataFrame]:
     """Tables of ``node`` and ``target`` that, applied in turn, move each component onto one node.
 
     Every node moves to whichever of itself and its neighbours has the smallest hash. With a new
@@ -94,10 +108,10 @@ def _contract(links: DataFrame, n_links: int, last_links: int) -> Iterator[DataF
     logarithmic number of passes (Bögeholz, Brand and Todor, 2020).
     """
     for seed in count():
-        if n_links <= last_links:
-            break
+        if not n_links:
+            return
         logger.info("contracting %d links", n_links)
-        # Node ids are not hashed at first: users were folded into small ids, which makes them hubs.
+        # Node ids are not hashed at first: links are built towards small ids, which makes them hubs.
         priority = F.xxhash64("other", F.lit(seed)) if seed else F.col("other")
         ends = "stack(4, low, high, high, low, low, low, high, high) AS (node, other)"
         merges = materialize(
@@ -118,21 +132,3 @@ def _contract(links: DataFrame, n_links: int, last_links: int) -> Iterator[DataF
             n_links=F.count("*"),
         )
         n_links = totals["n_links"]
-
-    if n_links:
-        merges = _union_find(links.collect()).items()
-        yield literal_table(links.sparkSession, merges, "node bigint, target bigint")
-
-
-def _union_find(links: Iterable[tuple[int, int]]) -> dict[int, int]:
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for low, high in links:
-        parents[root(high)] = root(low)
-    return {node: root(node) for node in parents}

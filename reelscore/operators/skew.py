@@ -42,15 +42,20 @@ def widen(scan: DataFrame) -> DataFrame:
     A few megabytes can hold a million ratings, which is too much hashing for one or two tasks.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    size, task_bytes = _estimated_bytes(scan), _settings(scan).filesOpenCostInBytes()
+    size, task_bytes = estimated_bytes(scan), _settings(scan).filesOpenCostInBytes()
     if TINY_TABLE_BYTES < size < task_bytes * cores / 2 and len(scan.inputFiles()) < cores / 2:
         return scan.repartition(cores)
     return scan
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate, which for a stored table rests on the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(table: DataFrame, at_least: int = -1) -> bool:
     """Whether the table's bytes are within the session's broadcast threshold, or ``at_least``."""
-    return _estimated_bytes(table) <= max(_settings(table).autoBroadcastJoinThreshold(), at_least)
+    return estimated_bytes(table) <= max(_settings(table).autoBroadcastJoinThreshold(), at_least)
 
 
 def narrow(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -58,7 +63,7 @@ def narrow(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
 
     A small batch then costs a scan of the table instead of a shuffle. Null keys are not kept.
     """
-    is_far_larger = _estimated_bytes(table) > NARROWING_RATIO * _estimated_bytes(rows)
+    is_far_larger = estimated_bytes(table) > NARROWING_RATIO * estimated_bytes(rows)
     if is_far_larger and fits_broadcast(rows) and not fits_broadcast(table):
         return table.join(F.broadcast(rows.select(*on)), list(on), "left_semi")
     return table
@@ -78,6 +83,12 @@ class HotKeys:
             self._hashes[keys] = self._find(keys)
         return F.xxhash64(*keys).isin(self._hashes[keys]) if self._hashes[keys] else None
 
+    def found_for(self, *key_sets: Sequence[str]) -> "HotKeys":
+        """This finder after sampling the given keys now, so that its table may be released."""
+        for keys in key_sets:
+            self.test(keys)
+        return self
+
     def for_keys(self, keys: Sequence[str], descendant: DataFrame) -> "HotKeys":
         """This finder if its table has the keys, else one for a descendant that has gained them."""
         return self if set(keys) <= set(self._rows.columns) else HotKeys(descendant)
@@ -163,10 +174,5 @@ def _salted(rows: DataFrame, table: DataFrame, is_hot: Column) -> tuple[DataFram
     )
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate, which for a stored table rests on the size of its files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -21,6 +22,7 @@ from reelscore.sources.folders import Folder
 DICTIONARY_BYTES = 2**16
 
 _application_folders: dict[str, str] = {}
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
 
@@ -86,7 +88,9 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     path = f"{_scoped_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.option("parquet.dictionary.page.size", DICTIONARY_BYTES).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_paths[table] = path
+    return table
 
 
 def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -94,3 +98,10 @@ def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFram
     observation = Observation()
     observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
     return materialize(observed), observation.get
+
+
+def release(*tables: DataFrame) -> None:
+    """Drop tables that :func:`materialize` returned and that nothing will read any more."""
+    for table in tables:
+        folder = Folder(table.sparkSession, _table_paths.pop(table))
+        folder.file_system.delete(folder.hadoop_path, True)

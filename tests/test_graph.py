@@ -2,9 +2,7 @@ import math
 import random
 from collections import Counter
 
-import pytest
-
-from reelscore.operators.graph import connected_components, dense_core
+from reelscore.operators.graph import connected_components, dense_core, label_components
 from reelscore.plans.network import rating_components, rating_core
 from tests.support import multiset, read_pandas, write_tables
 
@@ -50,15 +48,22 @@ def test_core_of_the_sample(spark, sample_dir):
     assert multiset(rating_core(spark, sample_dir)) == multiset(expected)
 
 
-@pytest.mark.parametrize("last_links", [0, 40])
-def test_contraction_follows_long_chains(table, last_links):
+def test_contraction_follows_long_chains(table):
     dice = random.Random(1)
     chain = [(n, n + step) for n in range(120) for step in (0, 1)]
     links = chain + [(dice.randrange(200, 260), dice.randrange(-60, 0)) for _ in range(70)]
-    found = connected_components(table(links, LINKS), last_links)
+    found = connected_components(table(links, LINKS))
     assert multiset(found) == multiset(components_by_flooding(links))
 
 
+def test_every_node_is_labelled_with_the_smallest_it_reaches(table):
+    chain = random.Random(2).sample(range(100, 200), 40)
+    links = [*zip(chain, chain[1:]), (7, 3), (3, 7), (7, 9), (5, 5)]
+    expected = {**dict.fromkeys(chain, min(chain)), 3: 3, 7: 3, 9: 3, 5: 5}
+    assert dict(label_components(table(links, "low bigint, high bigint")).collect()) == expected
+    assert label_components(table([], "low bigint, high bigint")).isEmpty()
+
+
 def test_missing_ratings_link_nothing_and_users_are_not_movies(spark, tmp_path):
     rows = [(1, 2, 4.0, 0), (1, 2, 4.0, 0), (2, 1, 3.0, 0), (1, 1, None, 0), (2, 2, math.nan, 0)]
     rows += [(3, 1, 1.0, None), (3, 7, 1.0, None)]
