@@ -24,10 +24,14 @@ from reelscore.llm.kernels.text import (
 )
 
 WINDOW_WORDS = 32
+PASSAGE_WINDOWS = 8
 COMMON_WORDS = 256
 TELLING_WORDS = 8192
-# A word is telling if it, or a stem of it, is this many times as frequent in one class.
+# A word is telling if it, or a stem of it, is this many times as frequent in one class, and
+# occurs in so many of its texts.
 TELLING_RATIO = 20
+TELLING_TEXTS = 3
+SIGNIFICANCE = 0.05
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 CALIBRATION_FOLDS = 3
 # Candidates for the bytes by which a window's two lengths must differ before it counts.
@@ -118,30 +122,38 @@ class _Sample:
         Even a toxic text is mostly ordinary words. The words common to both classes therefore get
         the same place in both dictionaries, where their savings cancel.
         """
-        toxic, ordinary = self._counts(used & self._is_toxic), self._counts(used & ~self._is_toxic)
+        toxic, ordinary = (self._uses(used & side) for side in (self._is_toxic, ~self._is_toxic))
         own = self._telling(toxic, ordinary), self._telling(ordinary, toxic)
-        in_both = np.minimum(toxic, ordinary)
+        in_both = np.minimum(self._counts(toxic), self._counts(ordinary))
         in_both[np.concatenate(own)] = 0
         common = self._codes[_most_frequent(in_both, COMMON_WORDS)].tobytes()
         tails = [self._codes[words].tobytes() for words in own]
         length = max(map(len, tails)) + len(WINDOW_TAIL)
         return Dictionaries(*(FILLER * 8 + common + tail.ljust(length, FILLER) for tail in tails))
 
-    def _counts(self, used: np.ndarray) -> np.ndarray:
-        chosen = used[self.words.rows]
-        is_new = ~pd.Index(self._contexts[chosen]).duplicated()
-        return np.bincount(self.words.codes[chosen][is_new], minlength=len(self._codes))
+    def _uses(self, used: np.ndarray) -> np.ndarray:
+        """The positions of the words of some texts, without those in a context met before."""
+        positions = np.flatnonzero(used[self.words.rows])
+        return positions[~pd.Index(self._contexts[positions]).duplicated()]
 
-    def _telling(self, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    def _counts(self, uses: np.ndarray) -> np.ndarray:
+        return np.bincount(self.words.codes[uses], minlength=len(self._codes))
+
+    def _telling(self, uses: np.ndarray, other_uses: np.ndarray) -> np.ndarray:
         """The words whose excess in one class chance cannot explain, given how many are tested."""
-        share = (own.sum() + 1) / (own.sum() + other.sum() + 2)
+        own, other = self._counts(uses), self._counts(other_uses)
+        share = (len(uses) + 1) / (len(uses) + len(other_uses) + 2)
         odds, is_telling = share / (1 - share), np.zeros(len(own), bool)
         for stem in self._stems:
             here, there = np.bincount(stem, own), np.bincount(stem, other)
             seen = np.clip(here / np.maximum(here + there, 1), 1e-12, 1 - 1e-12)
             surprise = here * np.log(seen / share) + there * np.log((1 - seen) / (1 - share))
-            by_chance = np.log(np.count_nonzero(here + there) + 1)
-            is_telling |= ((here >= TELLING_RATIO * odds * there) & (surprise > by_chance))[stem]
+            by_chance = np.log((np.count_nonzero(here + there) + 1) / SIGNIFICANCE)
+            stands_out = (here >= TELLING_RATIO * odds * there) & (surprise > by_chance)
+            sightings = uses[stands_out[stem][self.words.codes[uses]]]
+            in_texts = stem[self.words.codes[sightings]], self.words.rows[sightings]
+            n_texts = np.bincount(np.unique(in_texts, axis=1)[0], minlength=len(here))
+            is_telling |= n_texts[stem] >= TELLING_TEXTS
         return _most_frequent(own * (is_telling & (own > odds * other)), TELLING_WORDS)
 
 
@@ -183,12 +195,17 @@ def _most_frequent(counts: np.ndarray, n: int) -> np.ndarray:
 
 
 def _evidence(gains: list[np.ndarray], n_words: np.ndarray, threshold: int) -> np.ndarray:
-    """Per text a constant, what its toxic windows gain, and gains and losses per 100 words."""
-    won = np.array([each[each >= threshold].sum() for each in gains])
-    lost = np.array([-each[each <= -threshold].sum() for each in gains])
-    per_hundred = 100 / (n_words + WINDOW_WORDS)
-    amounts = won, won * per_hundred, lost * per_hundred
-    return np.column_stack([np.ones(len(gains)), *np.log1p(amounts)])
+    """Per text a constant, the gain of its worst passage, and gains and losses per 100 words.
+
+    One toxic passage thus shows in a long text, while stray matches all over it do not add up.
+    """
+    amounts = np.zeros((len(gains), 3))
+    for row, windows in zip(amounts, gains):
+        if windows.any():
+            won, lost = (np.where(each >= threshold, each, 0) for each in (windows, -windows))
+            row[:] = np.convolve(won, np.ones(PASSAGE_WINDOWS)).max(), won.sum(), lost.sum()
+    amounts[:, 1:] *= 100 / (n_words[:, None] + WINDOW_WORDS)
+    return np.column_stack([np.ones(len(gains)), np.log1p(amounts)])
 
 
 def _fit_logistic(
