@@ -42,9 +42,9 @@ class ChatTemplate:
         roles, texts = (turns.field(name).cast(pa.string()) for name in ("role", "text"))
         segments = [
             pa.repeat(self.before_role, len(turns)),
-            self._escape(roles),
+            self._escape(roles, self.before_role, self.after_role),
             pa.repeat(self.after_role, len(turns)),
-            self._escape(texts),
+            self._escape(texts, self.after_role, self.after_text),
             pa.repeat(self.after_text, len(turns)),
         ]
         n_turns = pc.list_value_length(conversations).to_numpy()
@@ -73,16 +73,25 @@ class ChatTemplate:
         turns = (turn[len(self.before_role) :] for turn in formatted.split(self.after_text)[:-1])
         return [tuple(map(unescape, turn.split(self.after_role, 1))) for turn in turns]
 
-    def _escape(self, strings: pa.Array) -> pa.Array:
+    def _escape(self, strings: pa.Array, before: str, after: str) -> pa.Array:
         strings = pc.replace_substring(strings, ESCAPE, 2 * ESCAPE)
         for control in self.controls:
             strings = pc.replace_substring(strings, control, control[0] + ESCAPE + control[1:])
+        # A control string could also arise where a string meets the marker beside it.
+        for control in self.controls:
+            for head, tail in ((control[:n], control[n:]) for n in range(1, len(control))):
+                if before.endswith(head):
+                    guarded = pc.binary_join_element_wise("", strings, ESCAPE)
+                    strings = pc.if_else(pc.starts_with(strings, tail), guarded, strings)
+                if after.startswith(tail):
+                    guarded = pc.binary_join_element_wise(strings, "", ESCAPE)
+                    strings = pc.if_else(pc.ends_with(strings, head), guarded, strings)
         return strings
 
 
 def unescape(text: str) -> str:
     """A role or a text as it was before formatting."""
-    return re.sub(rf"(?s){re.escape(ESCAPE)}(.)", r"\1", text)
+    return re.sub(rf"(?s){re.escape(ESCAPE)}(.?)", r"\1", text)
 
 
 def _layout(segments: list[pa.Array], length_of) -> np.ndarray:
