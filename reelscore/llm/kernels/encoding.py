@@ -6,23 +6,25 @@ The ids are those that the tokenizer gives for the whole text.
 """
 
 import json
+import os
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from reelscore.llm.kernels.text import (
-    balanced_batches,
-    offsets_of,
-    positions_in,
-    raw_bytes,
-    strings_from,
-)
+from reelscore.llm.kernels.text import balanced_batches, mix, offsets_of, raw_bytes, strings_from
 
-MEMORY_BYTES = 48 * 2**20
-CALL_BYTES = 2**12
+MEMORY_BYTES = 32 * 2**20
+SLOT_BITS = 22
+CALL_BYTES = 2**14
+RUN_WORDS = 64
+# A blank and visible Latin-1 characters, whose bytes no normalizer makes more or fewer.
+PLAIN_WORD = r"\A[ \n][!-~¡-ÿ]+\z"
+# How byte-level vocabularies spell the space and the newline.
+BYTE_LEVEL_BLANKS = "ĠĊ"
 
 # A common split pattern: contractions, runs of letters, single digits and runs of other marks.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -32,8 +34,9 @@ LOCAL_NORMALIZERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
+BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False}
 WORD_SPLITTERS = (
-    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
+    {**BYTE_LEVEL, "use_regex": True},
     {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
 )
 SPACES = " \t\n\r"
@@ -41,21 +44,29 @@ STOPS = ".,;:!?"
 
 
 class PieceEncoder:
-    """Encodes without special tokens, truncation or padding, and remembers its latest pieces."""
+    """Encodes without special tokens, truncation or padding, and remembers the pieces it has met.
+
+    ``token_ink`` comes from :func:`ink_of_tokens`. Without it, texts are not cut.
+    """
 
-    def __init__(self, definition: str, can_cut: bool, memory_bytes: int = MEMORY_BYTES):
+    def __init__(
+        self, definition: str, token_ink: np.ndarray | None, memory_bytes: int = MEMORY_BYTES
+    ):
+        # Spark runs a task on every core already, so further threads would only wait for them.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._can_cut, self._memory_bytes = can_cut, memory_bytes
-        self._pieces = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
-        self._uses = np.zeros(0, np.int32)
+        self._token_ink, self._memory_bytes = token_ink, memory_bytes
+        # A slot names the entry of the last piece that hashed to it; entry 0 equals no piece.
+        self._slots = np.zeros(2**SLOT_BITS, np.int32)
+        self._pieces = pa.array([""], pa.string())
+        self._ids = pa.array([[]], pa.list_(pa.int32()))
 
     def lengths(self, texts: pa.Array) -> pa.Array:
         """The number of tokens of each text."""
         entries, first_pieces = self._look_up(texts)
-        ends = offsets_of(pc.list_value_length(self._ids).to_numpy()[entries])
+        ends = offsets_of(pc.list_value_length(self._ids).to_numpy().take(entries))
         return pa.array(np.diff(ends[first_pieces]))
 
     def ids(self, texts: pa.Array) -> pa.ListArray:
@@ -66,22 +77,32 @@ class PieceEncoder:
 
     def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The remembered entry of every piece in order, and each text's first piece."""
-        if self._pieces.nbytes + self._ids.nbytes > self._memory_bytes:
-            self._forget_rare_pieces()
+        while self._pieces.nbytes + self._ids.nbytes > self._memory_bytes:
+            self._forget_later_half()
         data, offsets = raw_bytes(texts)
-        cuts = safe_boundaries(data, offsets) if self._can_cut else np.unique(offsets)
-        pieces = strings_from(data, cuts).dictionary_encode()
-
-        entries = positions_in(self._pieces, pieces.dictionary)
-        unseen = np.flatnonzero(entries < 0)
-        entries[unseen] = len(self._pieces) + np.arange(len(unseen))
-        new = pieces.dictionary.take(unseen)
-        encoded = map(self._encode, balanced_batches(new, CALL_BYTES))
+        cuts = np.unique(offsets) if self._token_ink is None else safe_boundaries(data, offsets)
+        pieces, slots = strings_from(data, cuts), _slots_of(data, cuts)
+        entries = self._slots.take(slots)
+        missed = pc.indices_nonzero(pc.not_equal(pieces, self._pieces.take(entries))).to_numpy()
+        new = pieces.take(missed).dictionary_encode()
+        entries[missed] = self._remember(new.dictionary)[new.indices.to_numpy()]
+        self._slots[slots[missed]] = entries[missed]
+        return entries, np.searchsorted(cuts, offsets)
+
+    def _remember(self, pieces: pa.Array) -> np.ndarray:
+        """Encode distinct pieces, and return the entries that they get."""
+        is_plain = pc.match_substring_regex(pieces, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_plain &= self._token_ink is not None
+        plain, others = pieces.filter(is_plain), pieces.filter(~is_plain)
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain))
+        entries = len(self._pieces) - 1 + places
+        encoded = (
+            *map(self._encode_joined, balanced_batches(plain, CALL_BYTES)),
+            *map(self._encode, balanced_batches(others, CALL_BYTES)),
+        )
         self._ids = pa.concat_arrays([self._ids, *encoded])
-        self._pieces = pa.concat_arrays([self._pieces, new])
-        self._uses = np.pad(self._uses, (0, len(new)))
-        self._uses[entries] += 1
-        return entries[pieces.indices.to_numpy()], np.searchsorted(cuts, offsets)
+        self._pieces = pa.concat_arrays([self._pieces, plain, others])
+        return entries
 
     def _encode(self, pieces: pa.Array) -> pa.ListArray:
         strings = pieces.to_numpy(zero_copy_only=False).tolist()
@@ -90,13 +111,19 @@ class PieceEncoder:
         values = np.fromiter(chain.from_iterable(ids), np.int32)
         return pa.ListArray.from_arrays(offsets_of(list(map(len, ids))), values)
 
-    def _forget_rare_pieces(self) -> None:
-        by_use = np.argsort(-self._uses, kind="stable")
-        n_ids = pc.list_value_length(self._ids).to_numpy()
-        sizes = pc.binary_length(self._pieces).to_numpy() + 4 * n_ids + 8
-        kept = by_use[np.cumsum(sizes[by_use]) <= self._memory_bytes // 2]
-        self._pieces, self._ids = self._pieces.take(kept), self._ids.take(kept)
-        self._uses = self._uses[kept] // 2
+    def _encode_joined(self, words: pa.Array) -> pa.ListArray:
+        """Encode plain words in runs, at half the cost, and divide the tokens up by their ink."""
+        data, offsets = raw_bytes(words)
+        ids = self._encode(strings_from(data, np.append(offsets[:-1:RUN_WORDS], len(data)))).values
+        token_ends = offsets_of(self._token_ink[ids.to_numpy()])
+        word_ends = offsets - np.arange(len(offsets))
+        return pa.ListArray.from_arrays(np.searchsorted(token_ends, word_ends), ids)
+
+    def _forget_later_half(self) -> None:
+        """Common pieces are met early, so those are the ones that stay."""
+        n_kept = (len(self._pieces) + 1) // 2
+        self._pieces, self._ids = self._pieces[:n_kept], self._ids[:n_kept]
+        self._slots[self._slots >= n_kept] = 0
 
 
 def safe_boundaries(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -114,21 +141,58 @@ def safe_boundaries(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-def allows_cuts(definition: str) -> bool:
-    """Whether a tokenizer is of a kind for which :func:`safe_boundaries` are known to be safe."""
+def ink_of_tokens(definition: str) -> np.ndarray | None:
+    """For each token id, how many bytes other than spaces and newlines it stands for.
+
+    Returns None unless this is a byte-level BPE for which :func:`safe_boundaries` are safe.
+    """
     settings = json.loads(definition)
-    normalizers = _steps(settings["normalizer"], "normalizers")
+    if not _allows_cuts(settings) or not _is_byte_level_bpe(settings):
+        return None
+    suffix = settings["model"]["end_of_word_suffix"] or ""
+    spellings = {n: token.removesuffix(suffix) for token, n in settings["model"]["vocab"].items()}
+    spellings |= {token["id"]: token["content"] for token in settings["added_tokens"]}
+    ink = np.zeros(max(spellings) + 1, np.int32)
+    ink[list(spellings)] = [len(token.lstrip(BYTE_LEVEL_BLANKS)) for token in spellings.values()]
+    return ink
+
+
+def _allows_cuts(settings: dict) -> bool:
+    def is_never_cut(token: dict) -> bool:
+        has_context = token["lstrip"] or token["rstrip"] or token["single_word"]
+        content = token["content"]
+        return content.isascii() and not has_context and set(content).isdisjoint(SPACES + STOPS)
+
     splitter = next(iter(_steps(settings["pre_tokenizer"], "pretokenizers")), {})
     return (
-        all(step in LOCAL_NORMALIZERS for step in normalizers)
+        all(step in LOCAL_NORMALIZERS for step in _steps(settings["normalizer"], "normalizers"))
         and any(known.items() <= splitter.items() for known in WORD_SPLITTERS)
-        and not any(
-            token["lstrip"] or token["rstrip"] or set(token["content"]) & set(SPACES + STOPS)
-            for token in settings["added_tokens"]
-        )
+        and all(map(is_never_cut, settings["added_tokens"]))
     )
 
 
+def _is_byte_level_bpe(settings: dict) -> bool:
+    """Whether every byte of a word ends up in exactly one token."""
+    model, steps = settings["model"], _steps(settings["pre_tokenizer"], "pretokenizers")
+    endings = {"", model.get("end_of_word_suffix") or ""}
+    return (
+        len(steps) <= 2
+        and BYTE_LEVEL.items() <= steps[-1].items()
+        and model.get("type") == "BPE"
+        and not (model["dropout"] or model["continuing_subword_prefix"])
+        and all(byte + end in model["vocab"] for byte in ByteLevel.alphabet() for end in endings)
+    )
+
+
+def _slots_of(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """A slot for each piece, from a hash of its first and its last eight bytes."""
+    octets = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+    starts, ends = cuts[:-1], cuts[1:]
+    surplus_bits = (8 * np.maximum(starts + 8 - ends, 0)).astype(np.uint64)
+    first, last = (octets[at] << surplus_bits for at in (starts, np.maximum(ends - 8, starts)))
+    return (mix(mix(first) + last) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+
 def _steps(stage: dict | None, sequence_key: str) -> list[dict]:
     return stage.get(sequence_key, [stage]) if stage else []
 

@@ -13,10 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from reelscore.llm.kernels.text import hash_strings, split_words
+from reelscore.llm.kernels.text import hash_strings, mix, split_words
 
-# The 64-bit golden ratio, an odd multiplier that spreads bits well.
-MIXER = np.uint64(0x9E3779B97F4A7C15)
 # This many shingles under all permutations still fit the processor's cache.
 SHINGLES_PER_STEP = 1024
 SKETCH_BITS_PER_SHINGLE = 4
@@ -53,7 +51,7 @@ class Likeness:
         bands = self.signatures(sets).reshape(len(sets), self.n_bands, self.band_size)
         keys = np.arange(1, self.n_bands + 1, dtype=np.uint64)
         for position in range(self.band_size):
-            keys = _mix(keys) + bands[:, :, position]
+            keys = mix(keys) + bands[:, :, position]
         buckets = pa.FixedSizeListArray.from_arrays(keys.view(np.int64).ravel(), self.n_bands)
         digests = map(xxhash.xxh3_128_digest, texts.cast(pa.binary()).to_pylist())
         columns = {
@@ -69,7 +67,7 @@ class Likeness:
         hashes = hash_strings(words.distinct)[words.codes]
         runs = [hashes]
         for length in range(1, self.width):
-            runs.append(_mix(runs[-1][:-1]) + hashes[length:])
+            runs.append(mix(runs[-1][:-1]) + hashes[length:])
         for start, end in pairwise(words.offsets.tolist()):
             length = max(1, min(self.width, end - start))
             ordered = np.sort(runs[length - 1][start : end - length + 1])
@@ -84,7 +82,7 @@ class Likeness:
         signatures = np.zeros((len(sets), 2, n_permutations), np.uint32)
         signatures[:, 0] = np.iinfo(np.uint32).max
         for (least, most), shingles in zip(signatures, sets):
-            values = (_mix(shingles) >> np.uint64(32)).astype(np.uint32)
+            values = (mix(shingles) >> np.uint64(32)).astype(np.uint32)
             for start in range(0, len(values), SHINGLES_PER_STEP):
                 permuted = multipliers * values[start : start + SHINGLES_PER_STEP]
                 np.minimum(least, permuted.min(1), out=least)
@@ -152,7 +150,3 @@ class Likeness:
     def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
         return set(zip(*(words[skip:] for skip in range(min(self.width, len(words))))))
-
-
-def _mix(values: np.ndarray) -> np.ndarray:
-    return (values ^ (values >> np.uint64(29))) * MIXER

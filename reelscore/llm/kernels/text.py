@@ -9,6 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+# The 64-bit golden ratio, an odd multiplier that spreads bits well.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 
 class Words(NamedTuple):
     """The words of a batch of texts, in order: word ``i`` is ``distinct[codes[i]]``.
@@ -43,6 +46,11 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes), np.uint64, len(strings))
 
 
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit integers, one to one."""
+    return (values ^ (values >> np.uint64(29))) * MIXER
+
+
 def positions_in(known: pa.Array, distinct: pa.Array) -> np.ndarray:
     """Where each of some distinct strings stands in a longer array of them; -1 if it is absent."""
     # Hashing the short side and probing with the long one is several times cheaper.

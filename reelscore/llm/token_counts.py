@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from reelscore.llm.columns import map_texts
-from reelscore.llm.kernels.encoding import PieceEncoder, allows_cuts
+from reelscore.llm.kernels.encoding import PieceEncoder, ink_of_tokens
 
 ENCODING_BATCH_BYTES = 4 * 2**20
 
@@ -33,4 +33,4 @@ def with_token_counts(
 def encoder_factory(tokenizer_file: str | PathLike) -> Callable[[], PieceEncoder]:
     """A function that makes a task's encoder, and that carries the tokenizer to the executors."""
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    return partial(PieceEncoder, definition, allows_cuts(definition))
+    return partial(PieceEncoder, definition, ink_of_tokens(definition))
