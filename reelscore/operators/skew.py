@@ -21,6 +21,7 @@ LEAST_SALTS = 256
 TINY_TABLE_BYTES = 2**20
 # Filtering a table by the keys that are wanted pays off when it is this many times larger.
 NARROWING_RATIO = 16
+SIEVE_BITS = 2**27
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -69,6 +70,20 @@ def narrow(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return table
 
 
+def sieve(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A large table without most of the rows whose keys, null or not, a smaller one lacks.
+
+    The smaller table's keys are hashed into a bitmap of fixed size, which is broadcast. No match
+    is ever lost; with far more keys than bits, the sieve just lets everything through.
+    """
+    position = F.pmod(F.xxhash64(*on), F.lit(SIEVE_BITS))
+    word, bit = F.shiftright(position, 6), (position % 64).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = rows.groupBy(word.alias("_word")).agg(F.bit_or(one).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+    return table.join(F.broadcast(bitmap), may_match, "left_semi")
+
+
 class HotKeys:
     """Finds, on demand and once each, the keys of a table that would overload a shuffle task."""
 
