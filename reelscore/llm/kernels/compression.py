@@ -18,6 +18,7 @@ import zstandard
 from reelscore.llm.kernels.text import (
     Words,
     hash_strings,
+    mix,
     raw_bytes,
     split_words,
     strings_from,
@@ -113,8 +114,9 @@ class _Sample:
         self._stems = [each.dictionary_encode().indices.to_numpy() for each in stems]
         self._stems.append(np.arange(len(self._codes)))
         # A word counts once between the same two neighbours, so a much copied text counts once.
-        codes = self._codes[self.words.codes]
-        self._contexts = 3 * np.roll(codes, 1) + codes + 5 * np.roll(codes, -1)
+        codes, rows = self._codes[self.words.codes], self.words.rows
+        before, after = (np.roll(codes, n) * (np.roll(rows, n) == rows) for n in (1, -1))
+        self._contexts = mix(mix(before) + codes) + after
 
     def train(self, used: np.ndarray) -> Dictionaries:
         """Fill each class's dictionary with its commonest words and those that are telling of it.
