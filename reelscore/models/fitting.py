@@ -117,6 +117,7 @@ def fit_grid(
     factors: Sequence[Factor],
     shrinkages: Sequence[Shrinkage],
     movies: DataFrame | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> EffectGrid:
     """Fit ``factors`` in order to the ``rating`` of ``rows``, skipping missing ratings.
 
@@ -133,12 +134,21 @@ def fit_grid(
     rows = rows.where(is_present("rating")).select(needed)
     levels, mu, n_rows = _first_levels(rows, first, movies)
 
-    training = _Training(rows, HotKeys(rows), mu, len(shrinkages))
+    hot_keys = hot_keys or HotKeys(rows)
     fitted = [FittedFactor(first, levels, values[first], is_first=True)]
-    for _, together in groupby(later, key=lambda factor: factor.coarse or factor):
-        together = {factor: values[factor] for factor in together}
+    passes = [
+        {factor: values[factor] for factor in together}
+        for _, together in groupby(later, key=lambda factor: factor.coarse or factor)
+    ]
+    if passes:
+        rows = fitted[0].join(rows, hot_keys)
+    if len(passes) > 1 and not fits_broadcast(levels):
+        # This join takes a shuffle, so it is made once for all passes.
+        rows = materialize(rows)
+    training = _Training(rows, hot_keys, mu, len(shrinkages))
+    for together in passes:
         cells = training.totals(list(together), fitted)
-        tables = _fit_on_cells(cells, together) if len(together) > 1 else [materialize(cells)]
+        tables = fit_on_cells(cells, together) if len(together) > 1 else [materialize(cells)]
         fitted += map(FittedFactor, together, tables, together.values())
 
     fitted[0] = replace(fitted[0], levels=levels.select(*first.keys, "n_rows", "residual"))
@@ -171,7 +181,7 @@ def _first_levels(
 
 @dataclass(frozen=True)
 class _Training:
-    """The training rows, and what every pass over them needs."""
+    """The training rows joined to the first factor, and what every pass over them needs."""
 
     rows: DataFrame
     hot_keys: HotKeys
@@ -181,7 +191,7 @@ class _Training:
     def totals(self, factors: Sequence[Factor], fitted: Sequence[FittedFactor]) -> DataFrame:
         """Per combination of the factors' levels, its rows and the residuals left by ``fitted``."""
         rows, keys = self.rows, keys_of(factors)
-        for each in in_join_order(fitted):
+        for each in in_join_order(fitted[1:]):
             rows = each.join(_expanded_for(each.factor.keys, rows), self.hot_keys)
         rows = _expanded_for(keys, rows)
         weight = piece_count() if "genre_pieces" in rows.columns else F.lit(1)
@@ -207,7 +217,7 @@ def _expanded_for(keys: Sequence[str], rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _fit_on_cells(
+def fit_on_cells(
     cells: DataFrame, shrinkages: Mapping[Factor, Sequence[float]]
 ) -> list[DataFrame]:
     """Fit coarse factors in turn to the totals of their combinations; return each one's levels."""

@@ -1,69 +1,78 @@
-"""Bringing a fitted additive model up to date without reading its training rows again."""
+"""The four-effect model from totals per movie, which can be kept current as ratings come and go.
 
-from dataclasses import replace
+The mean and the movie effects follow exactly from those totals, and a user's effect from them and
+the user's own ratings. Genre and year effects would need every user's current effect. They are
+fitted against the user effects of one fixed model instead, the *anchor*, because those can be summed
+per movie too. The result depends only on the current ratings, the catalogue and the anchor, not on
+the order or the size of the changes, and on the anchor's own ratings it is the anchor.
+"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelscore.functions.catalog import piece_count
 from reelscore.functions.numbers import double
-from reelscore.models.effects import EffectModel, Factor, keys_of
-from reelscore.operators.skew import HotKeys
+from reelscore.models.effects import GENRE, ITEM, RELEASE_YEAR, USER, EffectModel
+from reelscore.models.fitting import FittedFactor, fit_on_cells
+from reelscore.operators.enrich import movie_attributes
+from reelscore.operators.skew import lookup
 from reelscore.sources.scratch import materialize, materialize_with_totals
 
 
-def update(model: EffectModel, added: DataFrame, removed: DataFrame) -> EffectModel:
-    """Fold training rows into a model and take others out of it.
-
-    An effect is a sum of residuals over a count, so both can be adjusted, factor by factor. A row
-    leaves with its residual under the old effects and enters with that under the new ones.
-
-    The mean and the known levels of coarse factors stay as they are. In a full fit, a movie's new
-    effect would shift the residuals of all its other rows and cancel the change for its genres and
-    year, so adjusting those would count it twice. The result drifts slowly; refit now and then.
-    """
-    changes, totals = materialize_with_totals(
-        model.with_effects(_net_changes(added, removed, [*keys_of(model.tables), "rating"])),
-        n_rows=F.sum("weight"),
-        **{f"moves_{factor.name}": F.max(_moves(factor)) for factor in model.tables},
+def item_totals(ratings: DataFrame, anchor: EffectModel, sign: int = 1) -> DataFrame:
+    """What each rating adds to its movie's totals or, with a ``sign`` of -1, takes out of them."""
+    return (
+        anchor.only(USER)
+        .narrowed_to(ratings)
+        .with_effects(ratings)
+        .selectExpr(
+            "item_id",
+            f"{sign}L AS n_rated",
+            f"{sign} * rating AS total",
+            f"{sign} * coalesce(user_effect, 0) AS user_total",
+        )
     )
-    hot_keys = HotKeys(changes)
 
-    tables, residual = dict(model.tables), F.col("rating") - double(model.mu)
-    for factor in model.tables:
-        effect = f"{factor.name}_effect"
-        if totals[f"moves_{factor.name}"]:
-            moving = changes.where(_moves(factor)).withColumn("residual", residual)
-            tables[factor] = materialize(_adjusted(tables[factor], factor, moving, model.shrinkage))
-            renamed = tables[factor].selectExpr(*factor.keys, f"effect AS new_{effect}")
-            changes = factor.join(changes, renamed, hot_keys)
-            effect = f"IF(weight > 0, new_{effect}, {effect})"
-        residual -= F.expr(f"coalesce({effect}, 0)")
-    return replace(model, n_rows=model.n_rows + (totals["n_rows"] or 0), tables=tables)
 
+def model_from_totals(
+    totals: DataFrame, user_ratings: DataFrame, movies: DataFrame, shrinkage: float
+) -> EffectModel:
+    """The model of the ratings behind rows of :func:`item_totals`, expanded by genre.
 
-def _net_changes(added: DataFrame, removed: DataFrame, columns: list[str]) -> DataFrame:
-    """Distinct rows with a ``weight``: how many more of them there are than before."""
-    return (
-        added.selectExpr(*columns, "1 AS weight")
-        .union(removed.selectExpr(*columns, "-1"))
-        .groupBy(columns)
-        .agg(F.sum("weight").alias("weight"))
-        .where("weight != 0")
+    It has effects for the users in ``user_ratings``, which must hold all their ratings.
+    """
+    sums = (F.sum(name).alias(name) for name in ("n_rated", "total", "user_total"))
+    items, overall = materialize_with_totals(
+        totals.groupBy("item_id")
+        .agg(*sums)
+        .where("n_rated > 0")
+        .join(movie_attributes(movies), "item_id", "left")
+        .withColumn("copies", piece_count()),
+        n_rows=F.expr("sum(copies * n_rated)"),
+        mu=F.expr("sum(copies * total) / sum(copies * n_rated)"),
     )
+    mu, copies, n_rated = double(overall["mu"]), F.col("copies"), F.col("n_rated")
+    effect = copies * (F.col("total") - n_rated * mu) / (copies * n_rated + shrinkage)
+    items = items.withColumn("effect", effect)
 
+    residual = F.sum(copies * (F.col("rating") - mu - F.col("effect")))
+    users = (
+        lookup(user_ratings, items.select("item_id", "copies", "effect"), "item_id")
+        .groupBy("user_id")
+        .agg(F.sum(copies).alias("n_rows"), (residual / (F.sum(copies) + shrinkage)).alias("effect"))
+    )
+    tables = {
+        ITEM: items.selectExpr("item_id", "copies * n_rated AS n_rows", "effect"),
+        USER: materialize(users),
+    }
 
-def _moves(factor: Factor) -> Column:
-    """Whether a changed row bears on the factor's effects."""
-    return F.isnull(f"{factor.name}_effect") if factor.coarse else F.lit(True)
-
-
-def _adjusted(table: DataFrame, factor: Factor, changes: DataFrame, shrinkage: float) -> DataFrame:
-    divisor = F.col("n_rows") + shrinkage
-    return (
-        table.select(*factor.keys, "n_rows", (F.col("effect") * divisor).alias("total"))
-        .union(changes.selectExpr(*factor.keys, "weight", "weight * residual"))
-        .groupBy(*factor.keys)
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total"))
-        .where("n_rows > 0")
-        .select(*factor.keys, "n_rows", (F.col("total") / divisor).alias("effect"))
+    residual = F.sum(F.col("total") - F.col("user_total") - n_rated * (mu + F.col("effect")))
+    cells = (
+        items.withColumn("genre", F.explode_outer("genre_pieces"))
+        .groupBy("genre", "release_year")
+        .agg(F.sum(n_rated).alias("n_rows"), F.array(residual).alias("residual"))
     )
+    coarse = dict.fromkeys((GENRE, RELEASE_YEAR), [shrinkage])
+    for factor, levels in zip(coarse, fit_on_cells(cells, coarse)):
+        tables[factor] = FittedFactor(factor, levels, [shrinkage]).effects(effect=0)
+    return EffectModel(overall["mu"], overall["n_rows"] or 0, shrinkage, tables)

@@ -25,11 +25,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Ratings compress to about five bytes a row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
-    # Streams remember every event id; this keeps them on disk instead of on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -13,13 +13,13 @@ is ever deleted. One job at a time may write to a folder.
 
 import json
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.ml.util import MLWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from reelscore.session import run_concurrently
@@ -31,6 +31,13 @@ logger = logging.getLogger(__name__)
 MANIFEST = "_manifest.json"
 
 
+class Partitioned(NamedTuple):
+    """A table to be published with a folder per value of an integer column."""
+
+    rows: DataFrame
+    column: str
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """One complete set of tables, and the notes that were published with them."""
@@ -40,33 +47,48 @@ class Snapshot:
     notes: Mapping[str, Any]
 
     def __getitem__(self, table: str) -> DataFrame:
-        reader = self.folder.spark.read.schema(StructType.fromJson(self.schemas[table]))
-        return reader.parquet(self.path_of(table))
+        return self._reader(table).parquet(self.path_of(table))
+
+    def partitions(self, table: str, values: Iterable[int]) -> DataFrame:
+        """Some partitions of a :class:`Partitioned` table; the others are not even listed."""
+        folder, wanted = self.folder / table, set(map(str, values))
+        names = (name for name in folder.names() if name.partition("=")[2] in wanted)
+        reader = self._reader(table).option("basePath", folder.path)
+        return reader.parquet(*(f"{folder.path}/{name}" for name in names))
 
     def path_of(self, name: str) -> str:
         """Where a table or a saved MLlib model lies."""
         return f"{self.folder.path}/{name}"
 
+    def _reader(self, table: str) -> DataFrameReader:
+        return self.folder.spark.read.schema(StructType.fromJson(self.schemas[table]))
+
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
     """The folder a job publishes under: the given one, else a new one in the shared folder."""
     return Folder(spark, output_dir) if output_dir else new_shared_folder(spark, "output")
 
 
-def publish(folder: Folder, parts: Mapping[str, DataFrame | MLWritable], **notes: Any) -> Snapshot:
+def publish(
+    folder: Folder, parts: Mapping[str, DataFrame | Partitioned | MLWritable], **notes: Any
+) -> Snapshot:
     """Write tables and MLlib models as the folder's next snapshot. Notes must fit in JSON."""
     target = folder / f"{max(_numbers(folder), default=0) + 1:06d}"
 
-    def write(name: str) -> None:
+    def write(name: str) -> StructType | None:
         part, path = parts[name], f"{target.path}/{name}"
+        if isinstance(part, Partitioned):
+            # Rebalancing gives a small partition one file, and divides a large one between tasks.
+            part.rows.hint("rebalance", part.column).write.parquet(path, partitionBy=part.column)
+            return part.rows.schema
         if isinstance(part, DataFrame):
             part.write.parquet(path)
-        else:
-            part.save(path)
+            return part.schema
+        part.save(path)
+        return None
 
-    run_concurrently(folder.spark, {name: partial(write, name) for name in parts})
-    tables = {name: part for name, part in parts.items() if isinstance(part, DataFrame)}
-    schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
+    written = run_concurrently(folder.spark, {name: partial(write, name) for name in parts})
+    schemas = {name: schema.jsonValue() for name, schema in written.items() if schema}
     manifest = json.dumps({"schemas": schemas, "notes": notes}, indent=2)
     target.write_text(MANIFEST, manifest)
     logger.info("published %s in %s", ", ".join(parts), target.path)

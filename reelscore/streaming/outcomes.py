@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelscore.functions.times import day_number
+from reelscore.sources.daily import DailyTable, days_in
 from reelscore.sources.snapshots import output_folder
-from reelscore.sources.tables import stream_table
-from reelscore.streaming.feed import horizon, is_late, is_rating
-from reelscore.streaming.sinks import AppendedRows, catch_up
+from reelscore.sources.tables import SCHEMAS, stream_table
+from reelscore.streaming.feed import is_late, is_rating
+from reelscore.streaming.sinks import catch_up, for_each_batch, interleave, strand
 
 ANSWER_WITHIN_SECONDS = 3600
+RATING_SCHEMA = "event_id bigint, user_id bigint, item_id bigint, rating double, rated_at bigint"
+OUTCOME_SCHEMA = "request_id bigint, event_id bigint, rating double, delay_seconds bigint"
 
 
 def stream_request_outcomes(
@@ -16,47 +20,41 @@ def stream_request_outcomes(
 ) -> DataFrame:
     """Match each prediction request with the ratings that the user gives the movie within an hour.
 
-    The stored table gets an open row for a request at once, and another row for each answer
-    whenever it turns up. An outer join would hold a request back until a watermark has passed, and
-    would never report the last ones. Open rows are hidden on reading once an answer exists.
+    Requests, ratings and outcomes are stored by day. A batch is added to the first two, and then
+    the outcomes of the days that it bears on are worked out again. The table thus always has one
+    null row for each request that is unanswered so far, and loses it when an answer turns up,
+    however late. The stream itself keeps no state.
     """
-    requests = stream_table(spark, data_dir, "score_requests")
-    ratings = stream_table(spark, data_dir, "rating_feed").where(is_rating() & ~is_late())
-    opened = requests.select("request_id")
-    rows = _answers(requests, ratings).unionByName(opened, allowMissingColumns=True)
-    log = AppendedRows(rows, output_folder(spark, output_dir) / "request_outcomes")
-    catch_up(log.writer)
-
-    answers, opened = (log.read().where(f"event_id {test}") for test in ("IS NOT NULL", "IS NULL"))
-    answered = answers.select("request_id").distinct()
-    return answers.unionByName(opened.join(answered, "request_id", "left_anti"))
+    folder = output_folder(spark, output_dir) / "request_outcomes"
+    outcomes = DailyTable(folder, OUTCOME_SCHEMA)
+    all_requests = DailyTable(folder / "requests", SCHEMAS["score_requests"])
+    all_ratings = DailyTable(folder / "ratings", RATING_SCHEMA)
+
+    def resolve(batch: DataFrame, batch_id: int) -> None:
+        all_requests.append(strand(batch, "request"), day_number(F.col("requested_at")), batch_id)
+        all_ratings.append(strand(batch, "event"), day_number(F.col("rated_at")), batch_id)
+        rated_at = F.col("event.rated_at")
+        times = F.array("request.requested_at", rated_at, rated_at - ANSWER_WITHIN_SECONDS)
+        days = days_in(batch, F.explode(F.transform(F.array_compact(times), day_number)))
+        ratings = all_ratings.read_days(days | {day + 1 for day in days})
+        matched = _match(all_requests.read_days(days), ratings.distinct())
+        outcomes.replace(days, matched, day_number(F.col("requested_at")), batch_id)
+
+    arrivals = interleave(
+        request=stream_table(spark, data_dir, "score_requests"),
+        event=stream_table(spark, data_dir, "rating_feed").where(is_rating() & ~is_late()),
+    )
+    catch_up(for_each_batch(arrivals, folder, resolve))
+    return outcomes.read()
 
 
-def _answers(requests: DataFrame, ratings: DataFrame) -> DataFrame:
+def _match(requests: DataFrame, ratings: DataFrame) -> DataFrame:
     # The hour is part of the join key, so a busy user and movie are spread over many tasks, and a
     # rating is only compared with the requests of its own hour and the one before.
-    hour = F.floor(F.col("requested_at") / ANSWER_WITHIN_SECONDS)
-    asked = requests.where("user_id IS NOT NULL").select(
-        "*",
-        F.timestamp_seconds("requested_at").alias("request_time"),
-        F.explode(F.array(hour, hour + 1)).alias("hour"),
-    )
-    rated = ratings.withColumns(
-        {
-            "rating_time": F.timestamp_seconds("rated_at"),
-            "hour": F.floor(F.col("rated_at") / ANSWER_WITHIN_SECONDS),
-        }
-    )
-    if delay := horizon(requests.sparkSession):
-        asked = asked.withWatermark("request_time", delay)
-        rated = rated.withWatermark("rating_time", delay)
-    rated = rated.dropDuplicates(["event_id", "rating_time"])
-
-    in_time = F.expr(
-        "rating_time >= request_time "
-        f"AND rating_time <= request_time + INTERVAL {ANSWER_WITHIN_SECONDS} SECONDS"
-    )
+    asked = requests.withColumn("hour", F.floor(F.col("requested_at") / ANSWER_WITHIN_SECONDS))
+    hour = F.floor(F.col("rated_at") / ANSWER_WITHIN_SECONDS)
+    rated = ratings.withColumn("hour", F.explode(F.array(hour - 1, hour)))
+    delay = F.col("rated_at") - F.col("requested_at")
     same = [asked[key] == rated[key] for key in ("user_id", "item_id", "hour")]
-    return asked.join(rated, [*same, in_time]).selectExpr(
-        "request_id", "event_id", "rating", "rated_at - requested_at AS delay_seconds"
-    )
+    matched = asked.join(rated, [*same, delay.between(0, ANSWER_WITHIN_SECONDS)], "left")
+    return matched.withColumn("delay_seconds", delay)

@@ -4,6 +4,8 @@ What is stored are counts and sums, which can be added in any order. Means, effe
 derived when the table is read, so no event comes too late to count.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,10 +17,10 @@ from reelscore.models.fitting import fit
 from reelscore.operators.enrich import expand_by_genre
 from reelscore.operators.merge import MergedTable, summing
 from reelscore.operators.skew import narrow
+from reelscore.sources.daily import DailyTable
 from reelscore.sources.snapshots import find_latest, latest, output_folder
-from reelscore.sources.tables import read_rated, read_table
-from reelscore.streaming.feed import is_late, live_ratings
-from reelscore.streaming.sinks import AppendedRows, RunningTotals, catch_up
+from reelscore.sources.tables import SCHEMAS, literal_table, read_rated, read_table
+from reelscore.streaming.feed import follow_ratings, is_late, received_day
 
 # A longer pause between two ratings of a user ends a session.
 SESSION_GAP_SECONDS = 1800
@@ -38,9 +40,8 @@ def stream_item_effects(
 
     table = MergedTable(output_folder(spark, output_dir) / "live_item_totals", summing(["item_id"]))
     table.create(summarize(read_rated(spark, data_dir)))
-    catch_up(RunningTotals(live_ratings(spark, data_dir), table, summarize).writer)
 
-    items = table.read()
+    items = _keep_totals(data_dir, table, summarize)
     mu = double(items.selectExpr("sum(total) / sum(n_rated)").first()[0])
     total, n_rated = F.col("total"), F.col("n_rated")
     effect = (total - n_rated * mu) / (n_rated + shrinkage)
@@ -56,17 +57,18 @@ def stream_genre_daily(
     movies = read_table(spark, data_dir, "movies")
 
     def summarize(ratings: DataFrame) -> DataFrame:
-        per_movie = ratings.groupBy(utc_date(F.col("rated_at")).alias("rated_on"), "item_id").agg(
+        on_time = ratings.where(~is_late())
+        per_movie = on_time.groupBy(utc_date(F.col("rated_at")).alias("rated_on"), "item_id").agg(
             F.count("*").alias("n_rated"), F.sum("rating").alias("total")
         )
         per_genre = expand_by_genre(per_movie, narrow(movies, ratings, ITEM.keys))
         return per_genre.select("rated_on", "genre", "n_rated", "total")
 
-    output, ratings = output_folder(spark, output_dir), live_ratings(spark, data_dir)
+    output = output_folder(spark, output_dir)
     table = MergedTable(output / "live_genre_totals", summing(["rated_on", "genre"]))
-    days = RunningTotals(ratings.where(~is_late()), table, summarize)
-    catch_up(days.writer, AppendedRows(ratings.where(is_late()), output / "late_ratings").writer)
-    return days.read().selectExpr("rated_on", "genre", "n_rated", "total / n_rated AS mean_rating")
+    late_ratings = DailyTable(output / "late_ratings", SCHEMAS["rating_feed"])
+    days = _keep_totals(data_dir, table, summarize, late_ratings)
+    return days.selectExpr("rated_on", "genre", "n_rated", "total / n_rated AS mean_rating")
 
 
 def stream_error_monitor(
@@ -96,10 +98,8 @@ def stream_error_monitor(
         )
 
     table = MergedTable(output / "live_error_totals", summing(["received_on"]))
-    days = RunningTotals(live_ratings(spark, data_dir), table, summarize)
-    catch_up(days.writer)
     return (
-        days.read()
+        _keep_totals(data_dir, table, summarize)
         .withColumn("rmse", F.sqrt(F.try_divide("squares", "n_scored")))
         .withColumn("target_met", F.col("rmse") < target)
         .drop("squares")
@@ -127,17 +127,34 @@ def stream_rating_sessions(
 
     rule = summing(["user_id", "stretch"], first_at=F.min, last_at=F.max)
     table = MergedTable(output_folder(spark, output_dir) / "live_session_totals", rule)
-    half_hours = RunningTotals(live_ratings(spark, data_dir), table, summarize)
-    catch_up(half_hours.writer)
+    half_hours = _keep_totals(data_dir, table, summarize)
 
     in_time = Window.partitionBy("user_id").orderBy("first_at")
     pause = F.col("first_at") - F.lag("last_at").over(in_time)
     sessions = (
-        half_hours.read()
-        .withColumn("starts_session", pause > SESSION_GAP_SECONDS)
+        half_hours.withColumn("starts_session", pause > SESSION_GAP_SECONDS)
         .withColumn("stretch", F.count_if("starts_session").over(in_time))
         .drop("starts_session")
     )
     return rule.combine(sessions).selectExpr(
         "user_id", "first_at", "last_at", "n_rated", "total / n_rated AS mean_rating"
     )
+
+
+def _keep_totals(
+    data_dir: str,
+    table: MergedTable,
+    summarize: Callable[[DataFrame], DataFrame],
+    late_ratings: DailyTable | None = None,
+) -> DataFrame:
+    """Merge a summary of each batch of new ratings into a table, and return all its totals."""
+
+    def handle(ratings: DataFrame, batch_id: int) -> None:
+        table.merge(summarize(ratings), batch_id)
+        if late_ratings:
+            late_ratings.append(ratings.where(is_late()), received_day(), batch_id)
+
+    follow_ratings(data_dir, table.folder, handle)
+    if table.exists():
+        return table.read()
+    return summarize(literal_table(table.folder.spark, [], SCHEMAS["rating_feed"]))

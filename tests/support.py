@@ -117,3 +117,15 @@ def lose_last_commit(output_dir: str) -> None:
         last = max(int(file.name) for file in commits.iterdir() if file.name.isdecimal())
         for name in (f"{last}", f".{last}.crc"):
             (commits / name).unlink(missing_ok=True)
+
+
+def expanded(rows: pd.DataFrame, movies: pd.DataFrame) -> pd.DataFrame:
+    """Rows with one ``genre`` each and a ``year``, in pandas; a missing one is called "none"."""
+    joined = rows.merge(movies[["item_id", "title", "genres"]], "left")
+    year = joined.title.str.extract(r"\(([0-9]{4})\)")[0]
+    pieces = joined.assign(genre=joined.genres.str.split("|"), year=year)
+    return pieces.explode("genre", ignore_index=True).fillna({"genre": "none", "year": "none"})
+
+
+def shrunken_means(values: pd.Series, levels: pd.Series, lam: float) -> pd.Series:
+    return values.groupby(levels).sum() / (values.groupby(levels).size() + lam)

@@ -6,10 +6,10 @@ import pytest
 from reelscore.models.effects import GENRE, ITEM, RELEASE_YEAR, STANDARD_FACTORS, USER, EffectModel
 from reelscore.models.evaluation import grid_errors, mark_best
 from reelscore.models.fitting import fit, fit_grid
-from reelscore.models.updating import update
+from reelscore.models.updating import item_totals, model_from_totals
 from reelscore.operators.enrich import expand_by_genre
 from reelscore.sources.snapshots import latest
-from reelscore.sources.tables import read_tables
+from reelscore.sources.tables import read_rated, read_tables
 from tests.support import assert_same_table, physical_plan
 
 SCHEMA = "user_id bigint, item_id bigint, genre string, release_year int, rating double"
@@ -99,14 +99,12 @@ def test_the_smallest_shrinkage_wins_a_tie(table):
     assert [row.lam for row in marked.collect() if row.is_best] == [0.5]
 
 
-def test_an_update_moves_the_touched_levels_only(table):
-    model = fit(table(TRAIN, SCHEMA), [ITEM, USER], 1)
-    added, removed = table([(9, 20, "B", 1990, 1.0)], SCHEMA), table([TRAIN[3]], SCHEMA)
-    updated = update(model, added, removed)
-    assert effects_of(updated, ITEM) == pytest.approx({10: 1 / 2, 20: -3 / 4})
-    # User 2 is left with a single rating, which the mean and the item effect explain in full.
-    expected = {1: 2 / 9, 2: 0, 3: -1 / 9, 9: (1 - 3.5 + 3 / 4) / 2}
-    assert effects_of(updated, USER) == pytest.approx(expected)
+def test_a_model_from_totals_is_the_full_fit_until_something_changes(spark, awkward_dir):
+    ratings = read_rated(spark, awkward_dir)
+    (movies,) = read_tables(spark, awkward_dir, "movies")
+    full = fit(ratings, STANDARD_FACTORS, 2, movies)
+    rebuilt = model_from_totals(item_totals(ratings, full), ratings, movies, 2)
+    assert_same_table(rebuilt.coefficients().toArrow(), full.coefficients().toArrow())
 
 
 def test_bad_arguments_are_refused(table):

@@ -4,9 +4,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
+from reelscore.sources.daily import DailyTable
+from reelscore.sources.tables import SCHEMAS
 from reelscore.streaming import outcomes, outcomes_sql, totals, totals_sql
-from reelscore.streaming.feed import HORIZON_SETTING
 from reelscore.streaming.feed_sql import LIVE
 from reelscore.streaming.ingest import stream_ingest_lines
 from tests import awkward
@@ -61,7 +63,8 @@ def test_a_small_batch_is_scored_right_against_a_large_model(spark, tmp_path):
 
 def test_late_events_are_set_aside_once(spark, awkward_dir, folder):
     totals.stream_genre_daily(spark, awkward_dir, folder.path)
-    late = spark.read.parquet(f"{folder.path}/late_ratings/rows").select("event_id").toArrow()
+    late = DailyTable(folder / "late_ratings", SCHEMAS["rating_feed"]).read()
+    late = late.select("event_id").toArrow()
     assert len(late) > 0
     expected = run_sql(f"WITH {LIVE} SELECT event_id FROM live WHERE is_late", awkward_dir)
     assert_same_table(late, expected)
@@ -79,18 +82,51 @@ def test_a_late_event_joins_two_sessions(spark, site, folder):
 
 
 @pytest.mark.parametrize("job", [totals.stream_rating_sessions, outcomes.stream_request_outcomes])
-def test_a_horizon_drops_only_what_is_read_too_late(spark, site, folder, job):
-    times = {1: START + 10 * DAY, 2: START + 9 * DAY, 3: START}
-    with session_settings(spark, {HORIZON_SETTING: "2 days"}):
-        for delivery, (requests, events) in enumerate([((1, 2, 3), (1,)), ((), (1, 2, 3))]):
-            rows = {
-                "score_requests": [(n, 1, 1, times[n]) for n in requests],
-                "rating_feed": [event(n, times[n]) for n in events],
-            }
-            for name in rows:
-                write_rows(site / f"{name}.parquet" / f"{delivery}", name, rows[name])
-            result = job(spark, str(site), folder.path)
-    assert result.dropna().count() == 2
+def test_an_event_read_months_late_counts_once_and_other_days_are_not_read(
+    spark, site, folder, job, monkeypatch
+):
+    times = {1: START + 200 * DAY, 2: START + 9 * DAY, 3: START}
+    days_read, read = set(), DataFrameReader.parquet
+
+    def recording(reader, *paths):
+        days_read.update(int(path.rpartition("day=")[2]) for path in paths if "day=" in path)
+        return read(reader, *paths)
+
+    def ignoring_the_result(table):
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameReader, "parquet", read)
+            return read_all(table)
+
+    read_all = DailyTable.read
+    monkeypatch.setattr(DataFrameReader, "parquet", recording)
+    monkeypatch.setattr(DailyTable, "read", ignoring_the_result)
+    for delivery, (requests, events) in enumerate([((1, 2, 3), (1, 2)), ((), (2, 3, 3))]):
+        days_read.clear()
+        rows = {
+            "score_requests": [(n, 1, 1, times[n]) for n in requests],
+            "rating_feed": [event(n, times[n]) for n in events],
+        }
+        for name in rows:
+            write_rows(site / f"{name}.parquet" / f"{delivery}", name, rows[name])
+        result = job(spark, str(site), folder.path)
+    assert_same_table(result.toArrow(), run_sql(STREAMS[job], str(site)))
+    assert result.dropna().count() == 3
+    assert times[2] // DAY in days_read and times[1] // DAY not in days_read
+
+
+def test_the_stored_outcomes_change_when_an_answer_turns_up_after_midnight(spark, site, folder):
+    def stored_after(delivery, requests, events):
+        write_rows(site / "score_requests.parquet" / delivery, "score_requests", requests)
+        write_rows(site / "rating_feed.parquet" / delivery, "rating_feed", events)
+        returned = outcomes.stream_request_outcomes(spark, str(site), folder.path)
+        lose_last_commit(folder.path)
+        stored = sorted(spark.read.parquet(*returned.inputFiles()).collect())
+        assert stored == sorted(returned.collect())
+        return stored
+
+    requests = [(1, 1, 1, START - 600), (2, 1, 1, START - 3600)]
+    assert stored_after("a", requests, []) == [(1, None, None, None), (2, None, None, None)]
+    assert stored_after("b", [], [event(7, START + 1)]) == [(1, 7, 4.0, 601), (2, None, None, None)]
 
 
 def test_delivered_lines_are_ingested_or_quarantined_exactly_once(spark, tmp_path, folder):
