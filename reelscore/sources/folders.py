@@ -27,9 +27,12 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def fingerprint(self) -> str:
-        """A text that changes when a file inside is added, removed or resized."""
-        content = self.file_system.getContentSummary(self.hadoop_path)
-        return f"{self.path}: {content.getFileCount()} files, {content.getLength()} bytes"
+        """A digest of the path, length and modification time of every file at or below here."""
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        n_files, digest = files.selectExpr(
+            "count(*)", "hex(bit_xor(xxhash64(path, length, modificationTime)))"
+        ).first()
+        return f"{self.path}: {n_files} files, {digest}"
 
     def read_text(self, name: str) -> str | None:
         """The content of a small file inside, or None if there is no such file."""

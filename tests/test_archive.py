@@ -126,3 +126,21 @@ def test_a_stopped_analysis_resumes_to_the_right_results(
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(archive.text, "validate_ratings", stop)
         archive.archive_to_leaderboard(spark, str(archive_dir), folder.path)
+
+
+def test_a_correction_of_the_same_length_is_not_mistaken_for_a_finished_run(
+    spark, tmp_path, folder, monkeypatch
+):
+    def stop(*_):
+        raise InterruptedError
+
+    def ingested_from(line):
+        write_lines(tmp_path / "archive" / "ratings" / "r.dat", [line])
+        with pytest.raises(InterruptedError):
+            archive.archive_to_leaderboard(spark, str(tmp_path / "archive"), folder.path)
+        return latest(folder / "ingest")["ratings"].collect()
+
+    write_lines(tmp_path / "archive" / "movies" / "m.dat", ["2::Two::Saga"])
+    monkeypatch.setattr(archive.study, "split_for_validation", stop)
+    assert ingested_from("1::2::3::4") == [(1, 2, 3.0, 4, "Two", "Saga")]
+    assert ingested_from("1::2::5::4") == [(1, 2, 5.0, 4, "Two", "Saga")]
