@@ -3,12 +3,12 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscore.functions.numbers import nan_to_null
+from reelscore.functions.sql_text import array_sql
 from reelscore.operators.profile import QUARTILES, numeric_columns
-from reelscore.operators.skew import shuffle_partitions
 
 # The sketches of all tasks are merged in two steps, through this many intermediate ones.
 MERGE_FAN_IN = 64
@@ -33,32 +33,40 @@ def distinct_estimates(rows: DataFrame, by: str, log2_entries: int = 14) -> Data
 
 
 def approximate_quartiles(rows: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Per numeric column its exact range, and quartiles off by at most ``rank_error`` in rank."""
+    """Per numeric column its exact range, and quartiles off by at most ``rank_error`` in rank.
+
+    Each intermediate sketch is reduced to evenly spaced marks, which stand for equal shares of its
+    values, and the quartiles are read off all marks. Sketch and spacing each take half the error.
+    """
+    n_marks = math.ceil(2 / rank_error)
+    spacing = array_sql(f"{mark / n_marks!r}D" for mark in range(1, n_marks + 1))
 
     def figures(name: str) -> Column:
         value = nan_to_null(name).cast("double")
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(value).alias("n_values"),
-            F.min(value).alias("min_value"),
-            F.percentile_approx(value, QUARTILES, math.ceil(1 / rank_error)).alias("q"),
-            F.max(value).alias("max_value"),
+            F.count(value).alias("n"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
+            F.percentile_approx(value, F.expr(spacing), n_marks).alias("marks"),
         )
 
-    # These sketches can only be merged in one step, so there is just one per shuffle task.
+    # A row without values keeps the columns of an empty table in the result.
+    blank = rows.sparkSession.range(0, 1, numPartitions=1).select()
+    in_order = Window.partitionBy("column_name").orderBy("mark")
+    share = F.try_divide(F.sum("n").over(in_order), F.sum("n").over(Window.partitionBy("column_name")))
+    q1, median, q3 = (F.min(F.when(F.col("share") >= p, F.col("mark"))) for p in QUARTILES)
     return (
-        rows.coalesce(shuffle_partitions(rows))
+        rows.unionByName(blank, allowMissingColumns=True)
+        .groupBy(_merge_step())
         .agg(F.array(*map(figures, numeric_columns(rows))).alias("figures"))
         .select(F.inline("figures"))
-        .selectExpr(
-            "column_name",
-            "n_values",
-            "min_value",
-            "q[0] AS q1",
-            "q[1] AS median_value",
-            "q[2] AS q3",
-            "max_value",
-        )
+        .selectExpr("column_name", "n", "low", "high", "posexplode_outer(marks) AS (number, mark)")
+        .withColumn("share", share)
+        .groupBy("column_name")
+        .agg(F.expr("sum(IF(number = 0, n, 0))"), F.min("low"), q1, median, q3, F.max("high"))
+        .toDF("column_name", "n_values", "min_value", "q1", "median_value", "q3", "max_value")
+        .orderBy(F.array_position(F.lit(rows.columns), F.col("column_name")))
     )
 
 

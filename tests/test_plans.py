@@ -53,3 +53,7 @@ def test_results_outlive_everything_the_executors_hold(spark, sample_dir, job):
     for rdd_id in spark._jsc.getPersistentRDDs():
         environment.blockManager().removeRdd(rdd_id)
     assert_same_table(result.toArrow(), before)
+
+
+def test_approximate_quartiles_keep_the_parallelism_of_the_scan(spark, sample_dir):
+    assert "Coalesce " not in physical_plan(profiling.approx_column_quartiles(spark, sample_dir))
