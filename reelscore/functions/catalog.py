@@ -1,7 +1,5 @@
 """Expressions over the titles and genre lists of the catalogue."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,9 +31,3 @@ def piece_count(pieces: Column | str = "genre_pieces") -> Column:
 def genre_labels(genres: Column | str = "genres") -> Column:
     """The distinct, non-empty pieces of a genre list; empty if the list is null."""
     return F.array_distinct(F.array_remove(genre_pieces(F.coalesce(genres, F.lit(""))), ""))
-
-
-def genre_positions(known: Sequence[str], genres: Column | str = "genres") -> Column:
-    """The zero-based positions of a genre list's labels in a list that holds them all."""
-    listed = F.lit(list(known)).cast("array<string>")
-    return F.transform(genre_labels(genres), lambda g: F.array_position(listed, g).cast("int") - 1)

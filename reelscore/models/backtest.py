@@ -24,7 +24,6 @@ from reelscore.operators.skew import HotKeys, aggregate_after_shuffle, lookup
 from reelscore.sources.scratch import materialize
 from reelscore.sources.tables import literal_table
 
-MOST_PARTS = 1000
 ERROR_SCHEMA = (
     "part int, item_lam double, user_lam double, n_train bigint, n_test bigint, n_cold bigint, "
     "rmse double, naive_rmse double"
@@ -50,6 +49,9 @@ def backtest(
 ) -> DataFrame:
     """Score each ``part`` of the rating rows with a model fitted on some of the other parts.
 
+    The parts are a few folds that the caller has dealt; periods that come from the data belong to
+    :mod:`reelscore.models.walk_forward`.
+
     ``trains_on(part, other)`` says whether the model for ``part`` learns from ``other``. A part
     with nothing to learn from is not scored. The result has a row per part and pair of shrinkages;
     without ``user_lams`` the two are equal. ``n_cold`` counts the test rows with an unseen item or
@@ -97,9 +99,7 @@ def best_shrinkage(train: DataFrame, test: DataFrame, low: float, high: float) -
 
 def _plan_folds(rows: DataFrame, trains_on: Callable[[int, int], bool]) -> list[_Fold]:
     totals = rows.groupBy("part").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    parts = {row.part: row for row in totals.orderBy("part").limit(MOST_PARTS + 1).collect()}
-    if len(parts) > MOST_PARTS or None in parts:
-        raise ValueError(f"every row must lie in one of at most {MOST_PARTS} parts")
+    parts = {row.part: row for row in totals.orderBy("part").collect()}
     folds = []
     for part in parts:
         if training := [other for other in parts if other != part and trains_on(part, other)]:

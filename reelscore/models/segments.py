@@ -1,106 +1,132 @@
-"""Segments of users with a similar taste in genres, by k-means."""
+"""Segments of users with a similar taste in genres, by k-means.
+
+Genres are free text and there may be any number of them, so vectors and centres are kept in long
+form, as tables with a row per entry that is not 0.
+"""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelscore.functions.catalog import genre_positions
+from reelscore.functions.catalog import genre_labels
 from reelscore.functions.numbers import is_present
-from reelscore.functions.sql_text import double_sql, doubles_sql
-from reelscore.operators.skew import lookup
-from reelscore.sources.scratch import materialize_with_totals
+from reelscore.functions.sql_text import array_sql
+from reelscore.operators.skew import HotKeys, lookup
+from reelscore.sources.scratch import materialize, materialize_with_totals
 
 MOST_PASSES = 100
 # Segments are settled when no more than this share of the users is nearer to another centre.
 UNSETTLED_SHARE = 0.01
 # Vectors whose squared distance is below this differ by arithmetic noise only.
 SAME_VECTOR = 1e-24
-
-Centres = list[list[float]]
+# The search runs on a random projection with one direction per bit of a genre's hash.
+PROJECTION_WIDTH = 64
 
 
 class Segments(NamedTuple):
-    """Each user's ``segment`` and ``distance`` to its centre, and the centres by segment."""
+    """Each user's ``segment`` and ``distance`` to its centre; the centres' ``liking`` by genre."""
 
     members: DataFrame
-    centres: Centres
+    centres: DataFrame
 
 
 def taste_vectors(
-    ratings: DataFrame, movies: DataFrame, genres: Sequence[str], shrinkage: float, min_ratings: int
+    ratings: DataFrame, movies: DataFrame, shrinkage: float, min_ratings: int
 ) -> DataFrame:
-    """Per user with enough ratings, a ``vector`` of how far above their mean each genre lies."""
+    """Per user with enough ratings and ``genre``, the ``liking``: how far above their mean it lies.
+
+    Every user also has the empty genre, whose liking is 0, so that nobody is without a row.
+    """
     rated = ratings.where(is_present("rating")).select("user_id", "item_id", "rating")
-    listed = movies.select("item_id", genre_positions(genres).alias("positions"))
-    # Position -1 stands for all of a user's ratings, so one pass also yields the user's mean.
-    totals = (
+    listed = movies.select("item_id", genre_labels().alias("labels"))
+
+    def overall(name: str) -> Column:
+        return F.max(F.when(F.col("genre") == "", F.col(name))).over(Window.partitionBy("user_id"))
+
+    liking = F.col("n") * (F.col("mean") - overall("mean")) / (F.col("n") + shrinkage)
+    return (
         lookup(rated, listed, "item_id")
-        .withColumn("position", F.expr("explode(array_append(coalesce(positions, array()), -1))"))
-        .groupBy("user_id", "position")
+        .withColumn("genre", F.expr("explode(array_append(coalesce(labels, array()), ''))"))
+        .groupBy("user_id", "genre")
         .agg(F.count("*").alias("n"), F.avg("rating").alias("mean"))
-        .groupBy("user_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(position, struct(n, mean)))) AS at"))
-        .where(F.expr("at[-1].n") >= min_ratings)
+        .select("user_id", "genre", liking.alias("liking"), overall("n").alias("n_rated"))
+        .where(F.col("n_rated") >= min_ratings)
+        .drop("n_rated")
     )
-    liking = f"at[i].n * (at[i].mean - at[-1].mean) / (at[i].n + {double_sql(shrinkage)})"
-    # Without any genre there is still one entry, always 0, because a vector cannot be empty.
-    vector = f"transform(sequence(0, {max(len(genres) - 1, 0)}), i -> coalesce({liking}, 0))"
-    return totals.selectExpr("user_id", f"{vector} AS vector")
 
 
 def find_segments(vectors: DataFrame, k: int, seed: int) -> Segments:
     """Cluster the users into ``k`` segments, or as many as there are different vectors.
 
-    MLlib does the search. The passes that follow it make each centre the exact mean of its members,
-    and start a missing segment from the user who is served worst.
+    MLlib searches on a projection of fixed width. The passes that follow work on the full vectors:
+    they make each centre the exact mean of its members, and start a missing segment from the user
+    who is served worst.
     """
     vectors, totals = materialize_with_totals(vectors, n=F.count("*"))
     if not totals["n"]:
-        return Segments(vectors.selectExpr("user_id", "0 AS segment", "0D AS distance"), [])
-    vectors = vectors.withColumn("features", array_to_vector("vector"))
-    search = KMeans(k=k, seed=seed, maxIter=30, tol=0.002).fit(vectors)
-    centres = [centre.tolist() for centre in search.clusterCenters()]
+        nobody = vectors.selectExpr("user_id", "0 AS segment", "0D AS distance")
+        return Segments(nobody, vectors.selectExpr("0 AS segment", "genre", "liking"))
 
+    members, hot_keys = _search(vectors, k, seed), HotKeys(vectors)
+    nearest = F.expr("int(array_position(squared, array_min(squared))) - 1")
     for _ in range(MOST_PASSES):
-        members = vectors.withColumn("segment", _nearest(centres).segment)
-        n_offered, centres = len(centres), _means(members)
-        if len(centres) < k and (outlier := _worst_served(vectors, centres)):
-            centres.append(outlier)
-        elif len(centres) == n_offered and _unsettled_share(members, centres) <= UNSETTLED_SHARE:
-            distance = F.sqrt(F.array(*map(_squared_distance, centres))[F.col("segment")])
-            members = members.select("user_id", "segment", distance.alias("distance"))
-            return Segments(members, centres)
+        sizes = dict(sorted(members.groupBy("segment").count().collect()))
+        gapless = F.expr(f"int(array_position({array_sql(sizes)}, segment)) - 1")
+        rows = vectors.join(members.withColumn("segment", gapless), "user_id")
+        centres, distances = _measure(rows, list(sizes.values()), hot_keys)
+        distances, totals = materialize_with_totals(
+            distances,
+            unsettled=F.avg((nearest != F.col("segment")).cast("int")),
+            farthest=F.max(F.array_min("squared")),
+            outlier=F.max_by("user_id", F.struct(F.array_min("squared"), "user_id")),
+        )
+        segment = nearest
+        if len(sizes) < k and totals["farthest"] > SAME_VECTOR:
+            segment = F.when(F.col("user_id") == totals["outlier"], len(sizes)).otherwise(nearest)
+        elif totals["unsettled"] <= UNSETTLED_SHARE:
+            return Segments(
+                distances.selectExpr("user_id", "segment", "sqrt(squared[segment]) AS distance"),
+                centres.where("genre != ''")
+                .selectExpr("genre", "posexplode(centre) AS (segment, liking)")
+                .select("segment", "genre", "liking"),
+            )
+        members = distances.select("user_id", segment.alias("segment"))
     raise RuntimeError(f"the segments did not settle within {MOST_PASSES} passes")
 
 
-def _means(members: DataFrame) -> Centres:
-    means = dict(members.groupBy("segment").agg(Summarizer.mean(F.col("features"))).collect())
-    return [means[segment].toArray().tolist() for segment in sorted(means)]
-
-
-def _worst_served(vectors: DataFrame, centres: Centres) -> list[float] | None:
-    squared, vector = vectors.agg(F.max(F.struct(_nearest(centres).squared, "vector"))).first()[0]
-    return vector if squared > SAME_VECTOR else None
-
-
-def _unsettled_share(members: DataFrame, centres: Centres) -> float:
-    would_move = _nearest(centres).segment != F.col("segment")
-    return members.agg(F.avg(would_move.cast("int"))).first()[0]
-
-
-def _squared_distance(centre: Sequence[float]) -> Column:
-    gaps = f"zip_with(vector, {doubles_sql(centre)}, (a, b) -> a - b)"
-    return F.expr(f"aggregate({gaps}, 0D, (so_far, gap) -> so_far + gap * gap)")
+def _search(vectors: DataFrame, k: int, seed: int) -> DataFrame:
+    signs = (f"(2 * getbit(signs, {bit}) - 1)" for bit in range(PROJECTION_WIDTH))
+    projection = array_sql(f"sum(liking * {sign}) / sqrt({PROJECTION_WIDTH})" for sign in signs)
+    projected = materialize(
+        vectors.withColumn("signs", F.xxhash64("genre", F.lit(seed)))
+        .groupBy("user_id")
+        .agg(F.expr(projection).alias("features"))
+    ).withColumn("features", array_to_vector("features"))
+    search = KMeans(k=k, seed=seed, maxIter=30, tol=0.002, predictionCol="segment").fit(projected)
+    return materialize(search.transform(projected).select("user_id", "segment"))
+
+
+def _measure(rows: DataFrame, sizes: list[int], hot_keys: HotKeys) -> tuple[DataFrame, DataFrame]:
+    """Per genre its ``centre`` in each segment, and per user the ``squared`` distance to each."""
+    segments = range(len(sizes))
+    means = array_sql(f"sum(IF(segment = {s}, liking, 0)) / {sizes[s]}" for s in segments)
+    squares = [f"sum(centre[{s}] * centre[{s}])" for s in segments]
+    filled = [f"count_if(centre[{s}] != 0)" for s in segments]
+    centres, whole = materialize_with_totals(
+        rows.groupBy("genre").agg(F.expr(means).alias("centre")),
+        **{f"squares_{s}": F.expr(squares[s]) for s in segments},
+        **{f"filled_{s}": F.expr(filled[s]) for s in segments},
+    )
 
+    def squared_distance(s: int) -> Column:
+        # The genres that the user lacks add what is left of the centre's length, if anything is.
+        lacks_some = F.expr(filled[s]) < whole[f"filled_{s}"]
+        rest = F.greatest(whole[f"squares_{s}"] - F.expr(squares[s]), F.lit(0.0))
+        return F.expr(f"sum(pow(liking - centre[{s}], 2))") + F.when(lacks_some, rest).otherwise(0)
 
-def _nearest(centres: Centres) -> Column:
-    options = (
-        F.struct(_squared_distance(centre).alias("squared"), F.lit(segment).alias("segment"))
-        for segment, centre in enumerate(centres)
-    )
-    return F.array_min(F.array(*options))
+    joined = lookup(rows, centres, "genre", hot_keys=hot_keys, tiny=True)
+    squared = F.array(*map(squared_distance, segments)).alias("squared")
+    return centres, joined.groupBy("user_id", "segment").agg(squared)

@@ -5,10 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscore.functions.catalog import genre_labels, genre_pieces, release_year, short_title
-from reelscore.operators.skew import HotKeys, lookup
-
-MOST_GENRES = 4000
+from reelscore.functions.catalog import genre_pieces, release_year, short_title
+from reelscore.operators.skew import HotKeys, lookup, sieve
 
 
 def with_movies(
@@ -28,15 +26,6 @@ def movie_attributes(movies: DataFrame, *, titles: bool = False) -> DataFrame:
     )
 
 
-def list_genres(movies: DataFrame) -> list[str]:
-    """The catalogue's non-empty genre labels, sorted, for models with an input per genre."""
-    labels = movies.select(F.explode(genre_labels()).alias("genre")).distinct()
-    genres = [row.genre for row in labels.orderBy("genre").limit(MOST_GENRES + 1).collect()]
-    if len(genres) > MOST_GENRES:
-        raise ValueError(f"the catalogue has more than {MOST_GENRES} genres")
-    return genres
-
-
 def expand_by_genre(
     rows: DataFrame, movies: DataFrame, *, titles: bool = False, hot_keys: HotKeys | None = None
 ) -> DataFrame:
@@ -62,4 +51,5 @@ def keep_known(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> Data
 def drop_known(rows: DataFrame, history: DataFrame) -> DataFrame:
     """The rows that equal no row of ``history`` in the shared columns; null equals null."""
     shared = [column for column in rows.columns if column in history.columns]
-    return lookup(rows, history.select(shared).distinct(), shared, "left_anti", match_nulls=True)
+    known = sieve(history, rows, shared).select(shared).distinct()
+    return lookup(rows, known, shared, "left_anti", match_nulls=True)

@@ -29,6 +29,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
@@ -37,6 +39,22 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
 
 
+@pytest.fixture(scope="session")
+def many_genres_dir(tmp_path_factory):
+    """Sixty movies with a hundred genres of their own each; the probe repeats the ratings."""
+    movies = [
+        (item, f"Film ({1990 + item % 7})", "Saga" + "".join(f"|{item}-{n}" for n in range(100)))
+        for item in range(60)
+    ]
+    ratings = [
+        (user, item, (user * item % 9 + 2) / 2, 1)
+        for user in range(24)
+        for item in range(user % 3, 60, 3)
+    ]
+    folder = tmp_path_factory.mktemp("genres")
+    return write_tables(folder, movies=movies, ratings=ratings, probe_ratings=ratings)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))

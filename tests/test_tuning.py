@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from reelscore.plans.assessment import rmse_bootstrap
+from reelscore.plans.assessment import rmse_bootstrap, temporal_backtest
 from reelscore.plans.tuning import cross_validated_sweep, refine_lambda
 from tests.support import item_and_user_errors, read_pandas, root_mean_square, write_tables
 
@@ -43,3 +43,23 @@ def test_cross_validation_skips_a_fold_with_nothing_to_learn_from(spark, tmp_pat
     one_fold = write_tables(tmp_path, ratings=[(1, 4, 3.0, 1), (2, 3, 4.0, 1), (1, 1, None, 1)])
     found = cross_validated_sweep(spark, one_fold).drop("lam").collect()
     assert found == [(None, None)] * 41
+
+
+def test_a_backtest_over_more_than_a_thousand_years(spark, tmp_path):
+    mean_year, dice = 31_556_952, np.random.default_rng(3)
+    draws = dice.integers((150, 30, 10), size=(2400, 3)).tolist()
+    rows = [
+        (user, item, (stars + 1) / 2, n // 2 * mean_year + mean_year // 2)
+        for n, (user, item, stars) in enumerate(draws)
+    ]
+    data_dir = write_tables(tmp_path, ratings=rows)
+    found = sorted(temporal_backtest(spark, data_dir).collect())
+    assert [row.test_year for row in found] == list(range(1971, 3170))
+
+    ratings = read_pandas(data_dir, "ratings")
+    for row in found[::37]:
+        n_train = 2 * (row.test_year - 1970)
+        train, test = ratings[:n_train], ratings[n_train : n_train + 2]
+        n_cold = (~test.user_id.isin(train.user_id) | ~test.item_id.isin(train.item_id)).sum()
+        errors = item_and_user_errors(train, test, 4.25), test.rating - train.rating.mean()
+        assert row[1:] == pytest.approx((n_train, 2, n_cold, *map(root_mean_square, errors)))
