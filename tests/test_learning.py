@@ -1,18 +1,28 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from reelscore.models import latent
 from reelscore.models.forest import ForestModel
-from reelscore.models.latent import LatentModel
+from reelscore.models.latent import LatentModel, fit_latent
 from reelscore.models.segments import find_segments
 from reelscore.plans.learning import (
     latent_factor_model,
     nonlinear_rating_model,
     user_taste_segments,
 )
+from reelscore.sources.scratch import materialize
 from reelscore.sources.snapshots import latest
 from reelscore.sources.tables import read_table, read_tables
-from tests.support import item_and_user_errors, multiset, read_pandas, root_mean_square
+from tests.awkward import DAY, START
+from tests.support import (
+    assert_same_table,
+    item_and_user_errors,
+    multiset,
+    read_pandas,
+    root_mean_square,
+    session_settings,
+    write_tables,
+)
 
 
 def probe_error(predicted):
@@ -35,12 +45,16 @@ def test_every_odd_probe_row_gets_a_prediction_on_the_scale(spark, awkward_dir,
     assert len(situations) == len({situation[:-1] for situation in situations})
 
 
-def test_latent_factors_beat_the_effects_even_with_split_ids(
-    spark, sample_dir, folder, monkeypatch
-):
-    monkeypatch.setattr(latent, "alias_size", lambda n_rows, blocks: 150)
-    error = probe_error(latent_factor_model(spark, sample_dir, folder.path))
-    assert error < 0.99 * additive_error(sample_dir)
+def test_latent_factors_beat_the_effects_however_the_work_is_divided(spark, sample_dir, folder):
+    predicted = latent_factor_model(spark, sample_dir, folder.path)
+    assert probe_error(predicted) < 0.99 * additive_error(sample_dir)
+
+    ratings, probe = read_tables(spark, sample_dir, "ratings", "probe_ratings")
+    skewed = ratings.withColumn("item_id", F.expr("IF(user_id % 3 = 0, 1, item_id)"))
+    narrow = fit_latent(skewed.coalesce(1), 4.25, iterations=2).predict(probe).toArrow()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        wide = fit_latent(materialize(skewed.repartition(24)), 4.25, iterations=2)
+        assert_same_table(wide.predict(probe).toArrow(), narrow)
 
     stored = LatentModel.load(latest(folder / "latent_model"))
     rated = read_pandas(sample_dir, "ratings").dropna(subset="rating")
@@ -59,6 +73,24 @@ def test_a_stored_forest_beats_the_mean_and_holds_up_to_the_effects(spark, sampl
     assert probe_error(predicted) == pytest.approx(error)
 
 
+def test_the_forest_finds_an_interaction_that_the_effects_cannot(spark, tmp_path):
+    def rows(seed):
+        # Farces fall out of favour halfway through, and sagas do not.
+        draws = np.random.default_rng(seed).integers((100, 40, 1000), size=(6000, 3)).tolist()
+        return [(u, i, 1.0 if i % 2 and d > 500 else 4.0, START + d * DAY) for u, i, d in draws]
+
+    movies = [(item, "Film (2000)", ("Saga", "Farce")[item % 2]) for item in range(40)]
+    data_dir = write_tables(tmp_path, ratings=rows(1), probe_ratings=rows(2), movies=movies)
+    assert probe_error(nonlinear_rating_model(spark, data_dir)) < 0.6 * additive_error(data_dir)
+
+
+def test_the_forest_takes_any_number_of_genres(spark, many_genres_dir):
+    ratings = read_pandas(many_genres_dir, "ratings")
+    predicted = nonlinear_rating_model(spark, many_genres_dir)
+    assert predicted.dropna().count() == len(ratings)
+    assert probe_error(predicted) < ratings.rating.std()
+
+
 def taste_matrix(data_dir):
     rows = read_pandas(data_dir, "ratings").dropna(subset="rating")
     rows = rows[rows.groupby("user_id").rating.transform("size") >= 15]
@@ -69,7 +101,7 @@ def taste_matrix(data_dir):
     return totals / (has_genre.groupby(rows.user_id).sum() + 4.25)
 
 
-@pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
+@pytest.mark.parametrize("data", ["awkward_dir", "sample_dir", "many_genres_dir"])
 def test_segments_are_a_settled_clustering(spark, request, folder, data):
     data_dir = request.getfixturevalue(data)
     vectors = taste_matrix(data_dir)
@@ -92,7 +124,9 @@ def test_segments_are_a_settled_clustering(spark, request, folder, data):
 
 @pytest.mark.parametrize("n_different", [1, 3, 5])
 def test_rare_vectors_get_segments_of_their_own(table, n_different):
-    vectors = [(n, [0.1, n * 1e-9 if n < n_different else 0.0]) for n in range(400)]
-    members, centres = find_segments(table(vectors, "user_id bigint, vector array<double>"), 5, 1)
+    entries = [(n, "Saga", 0.1) for n in range(400)]
+    entries += [(n, "Farce", n * 1e-9 if n < n_different else 0.0) for n in range(400)]
+    vectors = table(entries, "user_id bigint, genre string, liking double")
+    members, centres = find_segments(vectors, 5, 1)
     assert {row.segment for row in members.collect()} == set(range(n_different))
-    assert len(centres) == n_different
+    assert centres.count() == 2 * n_different
