@@ -14,7 +14,6 @@ from reelscore.functions.lines import (
     decimal_field,
     integer_field,
     is_blank,
-    is_valid_rating_line,
     rating_line_fault,
 )
 from reelscore.operators.skew import lookup
@@ -64,17 +63,22 @@ def parse_movies(lines: DataFrame, *keep: str) -> DataFrame:
 
 
 def validate_ratings(lines: DataFrame) -> Validated:
-    """Sort rating lines, of a batch or a stream, into typed rows and rejects."""
-    line = F.col("raw_line")
-    accepted = _split(lines.where(is_valid_rating_line(line))).select(
-        "file_name",
-        _field(0).try_cast("bigint").alias("user_id"),
-        _field(1).try_cast("bigint").alias("item_id"),
-        _field(2).try_cast("double").alias("rating"),
-        _field(3).try_cast("bigint").alias("rated_at"),
+    """Sort rating lines, of a batch or a stream, into typed rows and rejects.
+
+    A batch is read and graded once, and both sides come from the stored outcome.
+    """
+    line, is_valid = F.col("raw_line"), F.col("reason").isNull()
+    types = {"user_id": "bigint", "item_id": "bigint", "rating": "double", "rated_at": "bigint"}
+    typed = (
+        F.when(is_valid, _field(position).try_cast(kind)).alias(name)
+        for position, (name, kind) in enumerate(types.items())
     )
-    rejected = lines.where(~is_valid_rating_line(line))
-    return Validated(accepted, rejected.withColumn("reason", rating_line_fault(line)))
+    graded = _split(lines).withColumn("reason", rating_line_fault(line))
+    graded = graded.select("file_name", F.when(~is_valid, line).alias("raw_line"), "reason", *typed)
+    if not lines.isStreaming:
+        graded = materialize(graded)
+    accepted, rejected = graded.where(is_valid), graded.where(~is_valid)
+    return Validated(accepted.select("file_name", *types), rejected.drop(*types))
 
 
 def validate_movies(lines: DataFrame) -> Validated:
