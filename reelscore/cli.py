@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from reelscore.plans import (
     preparation,
     profiling,
     recommendation,
+    reuse,
     tuning,
 )
 from reelscore.session import build_session
@@ -28,34 +30,41 @@ from reelscore.streaming import ingest, online, outcomes, totals
 
 JOB_MODULES = (
     *(archive, preparation, profiling, exploration, modelling, tuning, assessment),
-    *(recommendation, learning, network, maintenance, ingest, totals, outcomes, online),
+    *(reuse, recommendation, learning, network, maintenance, ingest, totals, outcomes, online),
 )
 INPUT_HELP = {
-    "data_dir": "folder of the input tables, such as ratings.parquet and movies.parquet",
+    "data_dir": "folder of the input tables, each named <table>.parquet",
     "archive_dir": "folder with text files under ratings/ and movies/",
 }
+OPTION_HELP = {
+    "splits_dir": "output folder of earlier split jobs, to use their tables instead of drawing",
+    "model_dir": "folder of a published model, to use it instead of fitting one",
+    "final_dir": "folder of the published model in use",
+    "refit_dir": "folder of the published model that challenges it",
+}
 
 Job = Callable[..., DataFrame]
 
 
-def jobs() -> dict[str, Job]:
-    """All jobs by name: the public functions of a session and an input folder."""
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
+    """All jobs by name: the public functions from a session and an input folder to a table."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
         and _input_of(function)
+        and inspect.signature(function).return_annotation is DataFrame
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job, made from the job's docstring and parameters."""
     parser = argparse.ArgumentParser("reelscore", description="Movie-rating analytics on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -65,7 +74,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--rows", type=int, default=20, help="rows of the result to print")
         for option, default in _options_of(job).items():
             flag = f"--{option.replace('_', '-')}"
-            command.add_argument(flag, type=type(default), default=default, help=f"({default})")
+            hint = OPTION_HELP.get(option, f"({default})")
+            command.add_argument(flag, type=type(default), default=default, help=hint)
         command.set_defaults(job=job)
     return parser
 
@@ -82,9 +92,9 @@ def run(
     return publish(Folder(spark, output_dir) / "results" / job.__name__, {"rows": result})["rows"]
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run the job named on the command line, and print the first rows of its result."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(modules).parse_args(argv)
     options = {option: getattr(arguments, option) for option in _options_of(arguments.job)}
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("reelscore").setLevel(logging.INFO)

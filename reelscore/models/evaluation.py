@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,8 +12,10 @@ from reelscore.functions.numbers import comparable, is_present, nan_to_null, rms
 from reelscore.functions.sql_text import array_sql, double_sql, doubles_sql
 from reelscore.models.effects import keys_of
 from reelscore.models.fitting import EffectGrid, in_join_order
+from reelscore.operators.profile import side_by_side
 from reelscore.operators.ranking import top_per_group
 from reelscore.operators.skew import HotKeys, spread
+from reelscore.sources.scratch import materialize, materialize_with_totals
 
 # A Poisson(1) count above this has a probability below 1e-10.
 LARGEST_BOOTSTRAP_WEIGHT = 12
@@ -181,3 +183,36 @@ def ndcg(judged: DataFrame, k: int) -> DataFrame:
     )
     sizes = judged.groupBy("user_id").agg(F.count("*").alias("n_items"))
     return sizes.where("n_items >= 2").join(quality, "user_id")
+
+
+def hit_rates(lists: Mapping[str, DataFrame], likes: DataFrame, k: int, n_items: int) -> DataFrame:
+    """Per ``method``, how its lists of ``k`` items per user fare against the items users like.
+
+    All tables have distinct pairs of ``user_id`` and ``item_id``. ``hit_rate``, ``mean_precision``
+    and ``mean_recall`` are over the ``n_users`` who like something. ``coverage`` is the share of
+    all ``n_items`` that is on anybody's list.
+    """
+    likes, pair = materialize(likes), ["user_id", "item_id"]
+    fans, totals = materialize_with_totals(likes.groupBy("user_id").count(), n=F.count("*"))
+
+    def figures(method: str, picks: DataFrame) -> DataFrame:
+        picks = materialize(picks.select(pair))
+        hits = picks.join(likes, pair).groupBy("user_id").agg(F.count("*").alias("hits"))
+        sums = hits.join(fans, "user_id").selectExpr(
+            "count(*) AS n_served",
+            "coalesce(sum(hits), 0) AS n_hits",
+            "coalesce(sum(hits / count), 0) AS recalls",
+        )
+        listed = picks.agg(F.count_distinct("item_id").alias("n_listed"))
+        return side_by_side(sums, listed).withColumn("method", F.lit(method))
+
+    n_users = totals["n"]
+    return reduce(DataFrame.union, starmap(figures, lists.items())).selectExpr(
+        "method",
+        f"{n_users}L AS n_users",
+        "n_hits",
+        f"try_divide(n_served, {n_users}) AS hit_rate",
+        f"try_divide(n_hits, {k * n_users}) AS mean_precision",
+        f"try_divide(recalls, {n_users}) AS mean_recall",
+        f"try_divide(n_listed, {n_items}) AS coverage",
+    )

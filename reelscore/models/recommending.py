@@ -26,7 +26,16 @@ def recommend_by_effects(
 
     Returns ``user_id``, ``place``, ``item_id`` and the unclipped ``prediction``.
     """
-    merits, seen = _merits(model, movies), seen.select("user_id", "item_id")
+    picks = recommend_by_merit(model.tables[USER], _merits(model, movies), seen, k, head_items)
+    prediction = double(model.mu) + F.col("effect") + F.col("merit")
+    return picks.select("user_id", "place", "item_id", prediction.alias("prediction"))
+
+
+def recommend_by_merit(
+    users: DataFrame, merits: DataFrame, seen: DataFrame, k: int, head_items: int = HEAD_ITEMS
+) -> DataFrame:
+    """Each row of ``users`` with the ``place``, ``item_id`` and ``merit`` of their best unseen."""
+    seen, columns = seen.select("user_id", "item_id"), [*users.columns, "place", "item_id", "merit"]
     order = [comparable("merit").desc(), "item_id"]
     best = merits.orderBy(*order).limit(head_items).collect()
     head = literal_table(
@@ -37,14 +46,12 @@ def recommend_by_effects(
 
     runs_out = (F.array_max("ranks") > head_items) & F.lit(len(best) == head_items)
     users, totals = materialize_with_totals(
-        _first_unseen_ranks(model.tables[USER], head, seen, k),
+        _first_unseen_ranks(users, head, seen, k),
         n_run_out=F.count(F.when(runs_out, 1)),
     )
-    prediction = double(model.mu) + F.col("effect") + F.col("merit")
-    columns = ["user_id", "place", "item_id", prediction.alias("prediction")]
     picks = (
         users.where(~runs_out)
-        .select("user_id", "effect", F.posexplode("ranks").alias("position", "rank"))
+        .select("*", F.posexplode("ranks").alias("position", "rank"))
         .withColumn("place", F.col("position") + 1)
         .join(F.broadcast(head), "rank")
         .select(columns)
@@ -75,7 +82,7 @@ def _first_unseen_ranks(users: DataFrame, head: DataFrame, seen: DataFrame, k: i
     return (
         users.join(seen_ranks, "user_id", "left")
         .withColumn("seen", F.coalesce("seen", F.array()))
-        .select("user_id", "effect", ranks.alias("ranks"))
+        .select(*users.columns, ranks.alias("ranks"))
     )
 
 

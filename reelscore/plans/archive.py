@@ -122,12 +122,13 @@ class _Analysis:
         self._stage("leaderboard", self._results)
 
     def _hold_out(self) -> Tables:
-        dev, validation = study.split_for_validation(self._finished("ingest")["ratings"], SEED)
+        ratings = self._finished("ingest")["ratings"].select(RATING_COLUMNS)
+        sides = study.split_for_validation(ratings, SEED)
+        dev, validation = (with_movies(side, self._movies) for side in sides)
         return {"dev": dev, "validation": validation}
 
     def _split_for_tuning(self) -> Tables:
-        expanded = expand_by_genre(self._holdout.kept, self._movies, titles=True)
-        train, test = study.split_for_tuning(expanded, SEED)
+        train, test = study.split_for_tuning(self._holdout.kept, self._movies, SEED)
         return {"train": train, "test": test}
 
     def _sweep(self) -> Tables:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from reelscore import settings
 from reelscore.functions.numbers import rmse
 from reelscore.functions.times import rating_date
-from reelscore.models.backtest import backtest
 from reelscore.models.effects import ITEM, STANDARD_FACTORS, USER
 from reelscore.models.evaluation import (
     bootstrap_rmse,
@@ -18,9 +17,10 @@ from reelscore.models.evaluation import (
     paired_gains,
 )
 from reelscore.models.fitting import fit, fit_grid
+from reelscore.models.walk_forward import walk_forward
 from reelscore.operators.enrich import expand_by_genre
-from reelscore.operators.skew import HotKeys, lookup
-from reelscore.plans.study import METHODS, Study, fit_history, results_table
+from reelscore.operators.skew import HotKeys, lookup, sieve
+from reelscore.plans.study import METHODS, Study, fit_history, load_model, results_table
 from reelscore.sources.scratch import releases_scratch
 from reelscore.sources.snapshots import output_folder, publish
 from reelscore.sources.tables import read_rated, read_table, read_tables
@@ -28,14 +28,16 @@ from reelscore.sources.tables import read_rated, read_table, read_tables
 
 @releases_scratch
 def leaderboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = settings.SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    seed: int = settings.SEED,
+    splits_dir: str = "",
 ) -> DataFrame:
     """Publish the test errors of nine models beside the target and the final validation error."""
-    study = Study.load(spark, data_dir, seed)
     shrinkages = sorted({shrinkage for *_, shrinkage in METHODS})
-    grid = fit_grid(study.tuning.kept, STANDARD_FACTORS, shrinkages)
-    test_sets = {"test": study.tuning.held, "validation": study.validation}
-    errors = grid_errors(grid, test_sets, hot_keys=study.hot_keys)
+    errors = Study.load(spark, data_dir, seed, splits_dir).errors(shrinkages, validate=True)
     folder = output_folder(spark, output_dir) / "leaderboard"
     return publish(folder, {"results": results_table(errors)})["results"]
 
@@ -46,11 +48,13 @@ def validation_rmse(
     *,
     shrinkage: float = settings.FINAL_SHRINKAGE,
     seed: int = settings.SEED,
+    splits_dir: str = "",
+    model_dir: str = "",
 ) -> DataFrame:
     """Score the final model on the untouched validation rows, and compare it with the target."""
-    study = Study.load(spark, data_dir, seed)
-    error = study.validate(study.fit_final(shrinkage))
-    return error.withColumn("target_met", F.col("rmse") < settings.TARGET_RMSE)
+    study = Study.load(spark, data_dir, seed, splits_dir)
+    model = load_model(spark, model_dir) if model_dir else study.fit_final(shrinkage)
+    return study.validate(model).withColumn("target_met", F.col("rmse") < settings.TARGET_RMSE)
 
 
 def split_leakage_audit(
@@ -59,12 +63,13 @@ def split_leakage_audit(
     *,
     shrinkage: float = settings.FINAL_SHRINKAGE,
     seed: int = settings.SEED,
+    splits_dir: str = "",
 ) -> DataFrame:
     """Compare the error on test rows that have a genre copy in train with that on the others."""
-    study = Study.load(spark, data_dir, seed)
+    study = Study.load(spark, data_dir, seed, splits_dir)
     train, test = study.tuning
     rating = study.ratings.columns
-    trained_on = train.select(rating).distinct().withColumn("leaked", F.lit(True))
+    trained_on = sieve(train, test, rating).selectExpr(*rating, "true AS leaked").distinct()
     predicted = study.fit_final(shrinkage).predict(test, hot_keys=study.hot_keys)
     marked = lookup(predicted, trained_on, rating, match_nulls=True, hot_keys=study.hot_keys)
     return error_summary(marked.fillna({"leaked": False}), "leaked").drop("strict_rmse")
@@ -119,9 +124,8 @@ def temporal_backtest(
     spark: SparkSession, data_dir: str, *, shrinkage: float = settings.USER_SHRINKAGE
 ) -> DataFrame:
     """Score the movie and user model on each year after training it on all earlier years."""
-    rows = read_table(spark, data_dir, "ratings").withColumn("part", F.year(rating_date()))
-    errors = backtest(rows.where("part IS NOT NULL"), lambda year, other: other < year, [shrinkage])
-    return errors.withColumnRenamed("part", "test_year").drop("item_lam", "user_lam")
+    rows = read_table(spark, data_dir, "ratings").withColumn("period", F.year(rating_date()))
+    return walk_forward(rows, shrinkage).withColumnRenamed("period", "test_year")
 
 
 def error_by_support(

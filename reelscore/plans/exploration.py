@@ -138,10 +138,15 @@ def popularity_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @releases_scratch
 def exploration_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = settings.SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    seed: int = settings.SEED,
+    splits_dir: str = "",
 ) -> DataFrame:
     """Publish all tables of the exploration report on the development rows; return the headline."""
-    study = Study.load(spark, data_dir, seed)
+    study = Study.load(spark, data_dir, seed, splits_dir)
     tables = report_tables(study.holdout, study.movies)
     return publish(output_folder(spark, output_dir) / "exploration", tables)["headline"]
 

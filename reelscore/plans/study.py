@@ -7,20 +7,25 @@
              +- 10% validation                             scores the final model, once
 """
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscore import settings
+from reelscore.functions.catalog import short_title
 from reelscore.models.effects import STANDARD_FACTORS, EffectModel
 from reelscore.models.evaluation import error_summary, grid_errors, mark_best
 from reelscore.models.fitting import fit, fit_grid
 from reelscore.operators.enrich import expand_by_genre
 from reelscore.operators.rating_stats import RatingStats
-from reelscore.operators.skew import HotKeys
+from reelscore.operators.skew import HotKeys, lookup
 from reelscore.operators.splits import Split, rating_digest, separate, stratified_sample
-from reelscore.sources.tables import literal_table, read_tables
+from reelscore.session import run_concurrently
+from reelscore.sources.folders import Folder
+from reelscore.sources.snapshots import find_latest, latest
+from reelscore.sources.tables import literal_table, read_table, read_tables
 
 # The rows of the results table after the target: method, rows scored, depth and shrinkage.
 METHODS = (
@@ -47,9 +52,14 @@ class Study:
         self.hot_keys = HotKeys(ratings)
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str, seed: int = settings.SEED) -> "Study":
-        """The study of the ``ratings`` and ``movies`` tables."""
-        return cls(*read_tables(spark, data_dir, "ratings", "movies"), seed)
+    def load(
+        cls, spark: SparkSession, data_dir: str, seed: int = settings.SEED, splits_dir: str = ""
+    ) -> "Study":
+        """The study of ``ratings`` and ``movies``, or of the splits stored in ``splits_dir``."""
+        movies = read_table(spark, data_dir, "movies")
+        if splits_dir:
+            return StoredStudy(Folder(spark, splits_dir), movies, seed)
+        return cls(read_table(spark, data_dir, "ratings"), movies, seed)
 
     @cached_property
     def holdout(self) -> Split:
@@ -61,18 +71,37 @@ class Study:
         """The train and test rows, expanded by genre."""
         return separate(self._tuning_sample, return_unseen=False)
 
+    @cached_property
+    def train(self) -> DataFrame:
+        """The train rows alone, which are known before the test rows are."""
+        return self._tuning_sample.where("NOT held")
+
     @cached_property
     def validation(self) -> DataFrame:
         """The validation rows, expanded by genre."""
         return self.expand(self.holdout.held)
 
-    def expand(self, ratings: DataFrame, *, titles: bool = False) -> DataFrame:
+    def expand(self, ratings: DataFrame) -> DataFrame:
         """Some of the study's ratings, expanded by genre."""
-        return expand_by_genre(ratings, self.movies, titles=titles, hot_keys=self.hot_keys)
+        return expand_by_genre(ratings, self.movies, hot_keys=self.hot_keys)
 
     def fit_final(self, shrinkage: float = settings.FINAL_SHRINKAGE) -> EffectModel:
         """The four-effect model of the train rows."""
-        return fit(self._tuning_sample.where("NOT held"), STANDARD_FACTORS, shrinkage)
+        grid = fit_grid(self.train, STANDARD_FACTORS, [shrinkage], hot_keys=self.hot_keys)
+        return grid.model(shrinkage)
+
+    def errors(self, shrinkages: Sequence[float], *, validate: bool = False) -> DataFrame:
+        """The errors of all models of the train rows on ``test`` and, if asked, ``validation``."""
+        train, hot_keys = self.train, self.hot_keys
+        found = run_concurrently(
+            train.sparkSession,
+            {
+                "grid": lambda: fit_grid(train, STANDARD_FACTORS, shrinkages, hot_keys=hot_keys),
+                "test": lambda: self.tuning.held,
+                **({"validation": lambda: self.validation} if validate else {}),
+            },
+        )
+        return grid_errors(found.pop("grid"), found, hot_keys=hot_keys)
 
     def validate(self, model: EffectModel) -> DataFrame:
         """One row: a model's ``n_rows``, ``n_scored`` and ``rmse`` on the validation rows."""
@@ -84,6 +113,32 @@ class Study:
         return _sample_test_rows(self.expand(self.holdout.kept), self.seed, "genre")
 
 
+class StoredStudy(Study):
+    """A study whose splits earlier runs have published; a missing tuning split is drawn."""
+
+    def __init__(self, folder: Folder, movies: DataFrame, seed: int):
+        holdout = latest(folder / "holdout")
+        self.holdout = Split(*(holdout[side].drop("title", "genres") for side in holdout.schemas))
+        super().__init__(self.holdout.kept.union(self.holdout.held), movies, seed)
+        if tuning := find_latest(folder / "tuning"):
+            self.tuning = Split(*(tuning[side].drop("title") for side in tuning.schemas))
+            self.train = self.tuning.kept
+
+
+def load_model(spark: SparkSession, model_dir: str) -> EffectModel:
+    """The newest additive model published in a folder."""
+    return EffectModel.load(latest(Folder(spark, model_dir)))
+
+
+def history_model(
+    spark: SparkSession, data_dir: str, shrinkage: float, model_dir: str = ""
+) -> EffectModel:
+    """The model stored in ``model_dir`` if one is named, else one fitted on all ratings now."""
+    if model_dir:
+        return load_model(spark, model_dir)
+    return fit_history(*read_tables(spark, data_dir, "ratings", "movies"), shrinkage)
+
+
 def load_stats(spark: SparkSession, data_dir: str, table: str = "ratings") -> RatingStats:
     """The statistics of a rating table joined to the catalogue."""
     return RatingStats.of(*read_tables(spark, data_dir, table, "movies"))
@@ -102,12 +157,19 @@ def split_for_validation(ratings: DataFrame, seed: int) -> Split:
     return separate(sample, return_unseen=True)
 
 
-def split_for_tuning(expanded_dev: DataFrame, seed: int) -> Split:
+def split_for_tuning(dev: DataFrame, movies: DataFrame, seed: int) -> Split:
     """Hold out a fifth of the genre-expanded rows; those with an unseen user or movie are dropped.
 
-    Genre copies of one rating can land on both sides, which flatters the test error.
+    Genre copies of one rating can land on both sides, which flatters the test error. The shortened
+    titles are joined after the draw, so that they do not weigh on it.
     """
-    return separate(_sample_test_rows(expanded_dev, seed, "genre"), return_unseen=False)
+    hot_keys, titles = HotKeys(dev), movies.select("item_id", short_title().alias("title"))
+    sample = _sample_test_rows(expand_by_genre(dev, movies, hot_keys=hot_keys), seed, "genre")
+    titled = (
+        lookup(side, titles, "item_id", hot_keys=hot_keys)
+        for side in separate(sample, return_unseen=False)
+    )
+    return Split(*(side.select(*dev.columns, "title", "genre", "release_year") for side in titled))
 
 
 def split_before_expanding(dev: DataFrame, seed: int) -> Split:
@@ -115,16 +177,6 @@ def split_before_expanding(dev: DataFrame, seed: int) -> Split:
     return separate(_sample_test_rows(dev, seed), return_unseen=False)
 
 
-def sweep(split: Split, movies: DataFrame | None = None) -> DataFrame:
-    """The error curves of the models of depth 1 to 4 over the whole shrinkage grid.
-
-    Pass ``movies`` if the two sides have not been expanded by genre yet.
-    """
-    grid = fit_grid(split.kept, STANDARD_FACTORS, settings.SHRINKAGE_GRID, movies)
-    test = split.held if movies is None else expand_by_genre(split.held, movies)
-    return error_curves(grid_errors(grid, {"test": test}))
-
-
 def error_curves(errors: DataFrame) -> DataFrame:
     """A grid's errors for depths 1 to 4, with the best shrinkage of each depth marked."""
     curves = errors.where("depth > 0").select("depth", "lam", "n_scored", "rmse", "strict_rmse")

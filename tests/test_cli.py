@@ -2,7 +2,10 @@ import inspect
 from pathlib import Path
 
 from reelscore import cli
+from reelscore.plans import study
+from reelscore.plans.assessment_sql import VALIDATION_RMSE
 from reelscore.sources.snapshots import latest
+from tests.support import assert_same_table, run_sql
 
 
 def test_a_job_prints_and_publishes_its_result(spark, awkward_dir, folder, monkeypatch, capsys):
@@ -26,3 +29,21 @@ def test_options_reach_the_job(spark, awkward_dir, folder, monkeypatch):
     cli.main(["top_recommendations", awkward_dir, "--places", "2", "--output-dir", folder.path])
     places = latest(folder / "recommendations")["rows"].select("place").distinct()
     assert sorted(places.collect()) == [(1,), (2,)]
+
+
+def test_a_model_is_fitted_once_and_scores_twice(spark, awkward_dir, folder, monkeypatch):
+    def run(job, *options):
+        cli.main([job, awkward_dir, "--output-dir", folder.path, *options])
+        return latest(folder / "results" / job)["rows"]
+
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    splits, model = ("--splits-dir", folder.path), ("--model-dir", f"{folder.path}/final_model")
+    run("holdout_split")
+    run("tuning_split", *splits)
+    monkeypatch.delattr(study, "stratified_sample")
+    run("fit_final_model", *splits)
+    monkeypatch.delattr(study, "fit_grid")
+    monkeypatch.delattr(study, "fit")
+    error = run("validation_rmse", *splits, *model).toArrow()
+    assert_same_table(error, run_sql(VALIDATION_RMSE, awkward_dir))
+    assert run("predict_ratings", *model).dropna(subset="prediction").count() > 100

@@ -5,14 +5,25 @@ from reelscore.models import block_scores
 from reelscore.models.latent import LatentModel
 from reelscore.models.latent_search import recommend_by_taste
 from reelscore.models.recommending import recommend_by_effects
-from reelscore.operators import tile_product
+from reelscore.operators import similarity, tile_product
 from reelscore.operators.similarity import nearest_items
-from reelscore.plans.recommendation import latent_recommendations
+from reelscore.plans.recommendation import (
+    latent_recommendations,
+    neighbour_model,
+    recommendation_hit_rate,
+)
 from reelscore.plans.recommendation_sql import SIMILAR_ITEMS, TOP_RECOMMENDATIONS
 from reelscore.plans.study import fit_history
 from reelscore.sources.tables import read_table, read_tables
 from tests import awkward
-from tests.support import assert_same_table, read_pandas, run_sql, write_tables
+from tests.support import (
+    assert_same_table,
+    item_and_user_errors,
+    multiset,
+    read_pandas,
+    run_sql,
+    write_tables,
+)
 
 
 def test_users_who_exhaust_the_head_read_further(spark, awkward_dir):
@@ -61,6 +72,16 @@ def test_latent_recommendations_are_listed_unrated_and_in_order(spark, awkward_d
         assert (picks.prediction.diff().dropna() <= 1e-9).all()
 
 
+def test_latent_recommendations_suit_the_taste_of_each_user(spark, tmp_path):
+    # Users love the movies of their own parity and loathe the others; no effect can show that.
+    seen = np.argwhere(np.random.default_rng(1).random((80, 40)) < 0.5).tolist()
+    ratings = [(user, item, 5.0 if user % 2 == item % 2 else 1.0, 1) for user, item in seen]
+    data_dir = write_tables(tmp_path, ratings=ratings, movies=[(n, "", "") for n in range(40)])
+    picks = latent_recommendations(spark, data_dir, places=3).collect()
+    assert len(picks) == 240
+    assert all(pick.user_id % 2 == pick.item_id % 2 for pick in picks)
+
+
 @pytest.mark.parametrize("block_ratings", [90, 1_000_000], ids=["sharded", "whole"])
 def test_tiles_find_what_trying_every_pair_finds(spark, tmp_path, monkeypatch, block_ratings):
     monkeypatch.setattr(tile_product, "STEP_PRODUCTS", 200)
@@ -86,3 +107,48 @@ def test_a_sparse_tile_finds_pairs_that_rest_on_its_busiest_users(spark, tmp_pat
     found = nearest_items(read_table(spark, data_dir, "ratings"), 10, 20).toArrow()
     assert len(found) == 800
     assert_same_table(found, run_sql(SIMILAR_ITEMS, data_dir))
+
+
+def test_one_user_who_rates_everything_brings_no_tile_into_being(table):
+    # Each of thirty clubs rates the two movies of one block.
+    clubs = [(100 * block + n, block) for block in range(30) for n in range(1, 25)]
+    members = clubs + [(0, block) for block in range(30)]
+    entries = [(user, 2 * block + n, 3.0, block) for user, block in members for n in range(2)]
+    rows = table(entries, "user_id bigint, item_id bigint, rating double, block int")
+    tiles = similarity._tiles(rows, similarity._Layout(30, 0, 1), min_common=20)
+    assert tiles.selectExpr("sum(size(ratings))").first()[0] == len(entries)
+
+
+def test_neighbour_predictions_are_those_of_pandas(spark, awkward_dir):
+    ratings = read_pandas(awkward_dir, "ratings").dropna(subset="rating")
+    ordered = ratings.sort_values(["rated_at", "rating"], na_position="first")
+    kept = ordered.drop_duplicates(["user_id", "item_id"], keep="last")
+    kept = kept.assign(residual=item_and_user_errors(ratings, kept, 4.25))
+    alike = kept.pivot(index="user_id", columns="item_id", values="rating").corr(min_periods=20)
+
+    result = neighbour_model(spark, awkward_dir, neighbours=3)
+    probe = read_table(spark, awkward_dir, "probe_ratings")
+    assert multiset(result.select(probe.columns)) == multiset(probe)
+    found = result.toArrow().to_pandas()
+    baselines = -item_and_user_errors(ratings, found.assign(rating=0.0), 4.25)
+    assert set(found.n_neighbours) == {0, 1, 2, 3}
+    for row, baseline in zip(found.itertuples(), baselines):
+        own = kept[(kept.user_id == row.user_id) & (kept.item_id != row.item_id)]
+        own = own.assign(weight=own.item_id.map(alike.get(row.item_id, {})))
+        best = own[own.weight.round(9) > 0].nlargest(3, "weight")
+        prediction = baseline + best.weight @ best.residual / (best.weight.sum() + 1.75)
+        assert row[-3:] == pytest.approx((baseline, len(best), prediction))
+
+
+def test_hit_rates_by_hand(spark, tmp_path):
+    # Movie 1 is the most rated and movie 2 the best. User 3 has seen only movie 4.
+    ratings = [(1, 1, 2.0), (1, 1, 2.0), (1, 2, 5.0), (2, 1, 2.0), (3, 4, 3.0), (2, 3, None)]
+    liked = [(3, 2, 4.0), (3, 2, 5.0), (3, 3, 4.5), (2, 4, 4.0)]
+    # Too low, missing, already seen, not listed, and by an unknown user.
+    ignored = [(3, 1, 3.5), (3, 1, np.nan), (2, 3, 5.0), (3, 9, 5.0), (8, 2, 5.0)]
+    movies = [(n, "", "") for n in range(1, 6)]
+    data_dir = write_tables(tmp_path, ratings=ratings, probe_ratings=liked + ignored, movies=movies)
+    assert sorted(recommendation_hit_rate(spark, data_dir, places=1).collect()) == [
+        ("effects", 2, 1, 0.5, 0.5, 0.25, 0.4),
+        ("popular", 2, 0, 0.0, 0.0, 0.0, 0.6),
+    ]
