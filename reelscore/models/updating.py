@@ -2,9 +2,9 @@
 
 The mean and the movie effects follow exactly from those totals, and a user's effect from them and
 the user's own ratings. Genre and year effects would need every user's current effect. They are
-fitted against the user effects of one fixed model instead, the *anchor*, because those can be summed
-per movie too. The result depends only on the current ratings, the catalogue and the anchor, not on
-the order or the size of the changes, and on the anchor's own ratings it is the anchor.
+fitted against the user effects of one fixed model instead, the *anchor*, because those can be
+summed per movie too. The result depends only on the current ratings, the catalogue and the anchor,
+not on the order or the size of the changes, and on the anchor's own ratings it is the anchor.
 """
 
 from pyspark.sql import DataFrame
@@ -55,11 +55,11 @@ def model_from_totals(
     effect = copies * (F.col("total") - n_rated * mu) / (copies * n_rated + shrinkage)
     items = items.withColumn("effect", effect)
 
-    residual = F.sum(copies * (F.col("rating") - mu - F.col("effect")))
+    effect = F.sum(copies * (F.col("rating") - mu - F.col("effect"))) / (F.sum(copies) + shrinkage)
     users = (
         lookup(user_ratings, items.select("item_id", "copies", "effect"), "item_id")
         .groupBy("user_id")
-        .agg(F.sum(copies).alias("n_rows"), (residual / (F.sum(copies) + shrinkage)).alias("effect"))
+        .agg(F.sum(copies).alias("n_rows"), effect.alias("effect"))
     )
     tables = {
         ITEM: items.selectExpr("item_id", "copies * n_rated AS n_rows", "effect"),

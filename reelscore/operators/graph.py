@@ -111,7 +111,7 @@ def _contract(links: DataFrame, n_links: int) -> Iterator[DataFrame]:
         if not n_links:
             return
         logger.info("contracting %d links", n_links)
-        # Node ids are not hashed at first: links are built towards small ids, which makes them hubs.
+        # Ids are not hashed at first: links are built towards small ids, which makes them hubs.
         priority = F.xxhash64("other", F.lit(seed)) if seed else F.col("other")
         ends = "stack(4, low, high, high, low, low, low, high, high) AS (node, other)"
         merges = materialize(

@@ -53,8 +53,8 @@ def approximate_quartiles(rows: DataFrame, rank_error: float = 0.0005) -> DataFr
 
     # A row without values keeps the columns of an empty table in the result.
     blank = rows.sparkSession.range(0, 1, numPartitions=1).select()
-    in_order = Window.partitionBy("column_name").orderBy("mark")
-    share = F.try_divide(F.sum("n").over(in_order), F.sum("n").over(Window.partitionBy("column_name")))
+    column = Window.partitionBy("column_name")
+    share = F.try_divide(F.sum("n").over(column.orderBy("mark")), F.sum("n").over(column))
     q1, median, q3 = (F.min(F.when(F.col("share") >= p, F.col("mark"))) for p in QUARTILES)
     return (
         rows.unionByName(blank, allowMissingColumns=True)
