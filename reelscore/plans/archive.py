@@ -86,7 +86,8 @@ def archive_to_leaderboard(
 
 
 def _ingest(archive: Folder) -> Tables:
-    ratings = text.validate_ratings(text.read_lines(archive.spark, f"{archive.path}/ratings"))
+    rating_lines = text.read_lines(archive.spark, f"{archive.path}/ratings")
+    ratings = text.validate_ratings(rating_lines, materialize)
     movies = text.validate_movies(text.read_lines(archive.spark, f"{archive.path}/movies"))
     return {
         "ratings": with_movies(ratings.accepted.select(RATING_COLUMNS), movies.accepted),

@@ -4,6 +4,7 @@ The parsers take lines as ``(file_name, raw_line)`` rows, from :func:`read_lines
 :func:`stream_lines` or a table.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,10 +63,12 @@ def parse_movies(lines: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def validate_ratings(lines: DataFrame) -> Validated:
+def validate_ratings(
+    lines: DataFrame, store: Callable[[DataFrame], DataFrame] | None = None
+) -> Validated:
     """Sort rating lines, of a batch or a stream, into typed rows and rejects.
 
-    A batch is read and graded once, and both sides come from the stored outcome.
+    With a function to ``store`` the graded lines, the text is read once for both sides.
     """
     line, is_valid = F.col("raw_line"), F.col("reason").isNull()
     types = {"user_id": "bigint", "item_id": "bigint", "rating": "double", "rated_at": "bigint"}
@@ -75,8 +78,7 @@ def validate_ratings(lines: DataFrame) -> Validated:
     )
     graded = _split(lines).withColumn("reason", rating_line_fault(line))
     graded = graded.select("file_name", F.when(~is_valid, line).alias("raw_line"), "reason", *typed)
-    if not lines.isStreaming:
-        graded = materialize(graded)
+    graded = store(graded) if store else graded
     accepted, rejected = graded.where(is_valid), graded.where(~is_valid)
     return Validated(accepted.select("file_name", *types), rejected.drop(*types))
 
