@@ -14,7 +14,8 @@ from reelscore.llm.quality import drop_low_quality
 from reelscore.llm.reports import pack_texts, toxicity_classifier
 from reelscore.llm.tables import read_corpus
 from reelscore.llm.toxicity import drop_toxic
-from reelscore.sources.scratch import new_temporary_folder, scratch_scope
+from reelscore.sources.scratch import scratch_scope
+from reelscore.sources.snapshots import output_folder, publish
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,11 +52,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each one's result in the shared folder."""
-    docs, folder = read_corpus(spark, sf_dir), new_temporary_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``; each is published as Parquet, and read from there."""
+    docs, output = read_corpus(spark, sf_dir), output_folder(spark, output_dir)
     for name, stage in STAGES:
         with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet((folder / name).path)
-        docs = spark.read.parquet((folder / name).path)
+            docs = publish(output / name, {"rows": stage(spark, docs, sf_dir)})["rows"]
     return docs
