@@ -102,7 +102,8 @@ def cut_contaminated_spans(
     cleaned = F.when(is_hit, F.concat(lead, F.array_join(F.flatten(between_spans), "")))
 
     def cut(rows: DataFrame) -> DataFrame:
-        split = _with_spans(rows, benchmark, window_words).withColumn("words", F.when(is_hit, words))
+        marked = _with_spans(rows, benchmark, window_words)
+        split = marked.withColumn("words", F.when(is_hit, words))
         return split.withColumn("text", cleaned.otherwise(F.col("text")))
 
     return filter_rows(docs, ["doc_id", "text"], cut)
@@ -122,7 +123,7 @@ def _words() -> Column:
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> tuple[DataFrame, int]:
-    """Each distinct ``window`` with its hash ``key`` and ``item_ids``, and the bytes of them all."""
+    """Each distinct ``window`` with its hash ``key`` and ``item_ids``, and their total bytes."""
     starts = f"sequence(1, greatest(size(words) - {window_words} + 1, 1))"
     windows = (
         benchmark.select(F.col("item_id").cast("string"), _words())

@@ -26,7 +26,7 @@ class PieceModel:
 
     @classmethod
     def from_weights(cls, weights: dict[bytes, float], end_probability: float) -> "PieceModel":
-        """Normalise the weights. A byte that is no piece becomes the rarest, so any text has a path."""
+        """Normalise the weights. Missing bytes join as rare pieces, so any text has a path."""
         rarest = min(weights.values())
         weights = {bytes([byte]): rarest for byte in range(256)} | weights
         shares = np.array(list(weights.values()), float)
@@ -81,7 +81,7 @@ class Lattice:
         return np.bincount(self._piece, shares * word_counts[self._word], self._n_pieces)
 
     def _sum_paths(self, backwards: bool) -> np.ndarray:
-        """Per node, the log of the total probability of reaching it from its word's start or end."""
+        """Per node, the log probability of reaching it from its word's start or end."""
         totals = np.full(self._n_nodes, -np.inf)
         totals[self._last if backwards else self._first] = 0
         origin, goal = (self._target, self._source) if backwards else (self._source, self._target)
@@ -92,7 +92,7 @@ class Lattice:
 
 
 def _occurrences(model: PieceModel, data: np.ndarray, limits: np.ndarray) -> list[np.ndarray]:
-    """The start, end and number of every piece in the bytes, by walking the trie from all starts."""
+    """The start, end and number of every piece in the bytes, from all trie walks at once."""
     starts, nodes, found = np.arange(len(data), dtype=np.int32), np.zeros(len(data), np.int64), []
     for length in count(1):
         nodes = model.steps.get_indexer(256 * nodes + data[starts + (length - 1)]) + 1

@@ -45,7 +45,7 @@ class Likeness:
             raise ValueError("near copies share from 50 to 100 percent of their shingles")
 
     def fingerprints(self, texts: pa.Array) -> pa.StructArray:
-        """Per text its ``n_shingles``, a ``digest`` of its bytes and a key per band, ``buckets``."""
+        """Per text its ``n_shingles``, a ``digest`` of its bytes and its bands' ``buckets``."""
         sets = list(self.hashed_sets(texts))
         # A band takes only minima or only maxima, so its values agree independently.
         bands = self.signatures(sets).reshape(len(sets), self.n_bands, self.band_size)
@@ -112,9 +112,8 @@ class Likeness:
         A tile holds one block, or two that are compared with each other. Yields a ``doc_id``, those
         of its ``quota`` closest partners, and whether it has more than that.
         """
-        ids, components, blocks, sizes = (
-            members.field(name).to_numpy() for name in ("doc_id", "component", "block", "n_shingles")
-        )
+        fields = "doc_id", "component", "block", "n_shingles"
+        ids, components, blocks, sizes = (members.field(name).to_numpy() for name in fields)
         sketches = [np.frombuffer(each, np.uint64) for each in members.field("sketch").to_pylist()]
         lengths = np.array([len(sketch) for sketch in sketches])
         side = blocks if blocks.min() < blocks.max() else ids
@@ -123,7 +122,8 @@ class Likeness:
         for length in np.unique(lengths):
             near = np.flatnonzero((lengths == length) | (lengths == 2 * length))
             near = near[np.lexsort((ids[near], sizes[near]))]
-            folded = np.array([np.bitwise_xor.reduce(sketches[n].reshape(-1, length)) for n in near])
+            halves = (sketches[n].reshape(-1, length) for n in near)
+            folded = np.array([np.bitwise_xor.reduce(each) for each in halves])
             reach = np.searchsorted(self.percent * sizes[near], 100 * sizes[near], "right")
             for place in np.flatnonzero(lengths[near] == length):
                 own, others = near[place], near[place + 1 : reach[place]]

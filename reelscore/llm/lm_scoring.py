@@ -203,4 +203,4 @@ def _score_common_words(texts: DataFrame, words: DataFrame, head_words: int) ->
 
     fields = "n_words bigint, n_known bigint, base_score double, score double, rare array<string>"
     scored = texts.withColumn("sums", map_texts(lambda: score, fields, WORD_BATCH_BYTES))
-    return scored.select("doc_id", "held_out", "sums.*", F.monotonically_increasing_id().alias("row"))
+    return scored.selectExpr("doc_id", "held_out", "sums.*", "monotonically_increasing_id() AS row")

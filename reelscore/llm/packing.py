@@ -30,8 +30,8 @@ def sequence_costs(
 ) -> dict[int, float]:
     """What training on a sequence of each length costs, in tokens.
 
-    Beside its tokens, padding included, a sequence has a fixed ``overhead``. Attention adds a square
-    term, which would equal the linear one at a length of ``attention_parity``.
+    Beside its tokens, padding included, a sequence has a fixed ``overhead``. Attention adds a
+    square term, which would equal the linear one at a length of ``attention_parity``.
     """
     return {length: overhead + length + length**2 / attention_parity for length in lengths}
 

@@ -1,9 +1,10 @@
-"""Each corpus operator applied to a whole table with the standard settings, one row per document."""
+"""Each corpus operator applied to a whole table, with the standard settings."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscore.llm import tables
+from reelscore.llm.chat import format_conversations
 from reelscore.llm.decontamination import find_contamination
 from reelscore.llm.kernels.compression import CompressionClassifier
 from reelscore.llm.kernels.minmax import Likeness
@@ -50,6 +51,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation as training text, with the spans of the assistant's words."""
+    return format_conversations(read_corpus(spark, data_dir, "conversations"))
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count every document's bytes and tokens, and flag those that exceed the context."""
     tokenizer = tokenizer_path(tables.BYTE_TOKENIZER, tokenizer_dir)

@@ -51,7 +51,8 @@ def assign_shards(records: DataFrame, weights: Sequence[float], key: str = "doc_
 
     def assign(rows: DataFrame) -> DataFrame:
         # The input partition lets the sort divide even the rows of a single key between tasks.
-        placed = rows.withColumns({"shard": shard_of(key, weights), "_from": F.spark_partition_id()})
+        placed = rows.withColumn("_from", F.spark_partition_id())
+        placed = placed.withColumn("shard", shard_of(key, weights))
         order = "shard", F.xxhash64(F.col(key).cast("string")), key, "_from"
         numbered = number_rows(placed, *order).rows
         firsts = numbered.groupBy("shard").agg(F.min("place").alias("_first"))

@@ -90,7 +90,8 @@ def write_token_store(
         F.spark_partition_id().alias("origin"),
     )
     ordered = rows.repartitionByRange(n_parts or _n_parts(docs), *order).sortWithinPartitions(order)
-    parts = ordered.select("doc_id", F.spark_partition_id().alias("part"), whole_text().alias("text"))
+    parts = ordered.select("doc_id", whole_text().alias("text"))
+    parts = parts.withColumn("part", F.spark_partition_id())
     writer = parts.mapInArrow(encode, STORED).write.options(**{**ORC_OPTIONS, **orc_options})
     writer.orc((folder / "ids").path)
 

@@ -45,7 +45,7 @@ def by_scanning(docs, items, width):
 
 
 def test_overlap_of_the_sample(spark, sample_dir):
-    docs, items = (read_pandas(sample_dir, name).values[:, :2] for name in ("documents", "benchmark"))
+    docs, items = (read_pandas(sample_dir, n).values[:, :2] for n in ("documents", "benchmark"))
     expected = [
         (*row, len(hit), len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), bool(hit))
         for *row, hit, ids in by_scanning(docs, items, 10)

@@ -73,7 +73,8 @@ def test_scores_of_odd_rows_are_those_of_plain_python(table):
         tokens = [*words[doc_id], None]
         n_known = sum(token in counts for token in tokens)
         assert whole_numbers == [doc_id not in training, len(tokens), n_known, counts.total()]
-        assert base_score == pytest.approx(sum(math.log10((counts[t] + 0.5) / divisor) for t in tokens))
+        shares = ((counts[token] + 0.5) / divisor for token in tokens)
+        assert base_score == pytest.approx(sum(map(math.log10, shares)))
         assert score == pytest.approx(sum(math.log10(chance[token]) for token in tokens))
 
 

@@ -84,7 +84,7 @@ def test_pairs_at_exactly_the_threshold_share_a_bucket():
 def test_sketches_rule_out_most_near_misses_and_no_link():
     dice, likeness = random.Random(1), Likeness(2)
     # The lengths lie on both sides of the point where a sketch doubles.
-    texts = [edited(prose(0, dice.randrange(230, 290)), dice.randrange(25), dice) for _ in range(80)]
+    texts = [edited(prose(0, dice.randint(230, 289)), dice.randrange(25), dice) for _ in range(80)]
     sets, ids = [shingles(text, 2) for text in texts], list(range(len(texts)))
     sketched = pa.RecordBatch.from_struct_array(likeness.sketches(strings(texts))).to_pydict()
     tile = pa.record_batch({"doc_id": ids, "component": ids, "block": [0] * 80, **sketched})

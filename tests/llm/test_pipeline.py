@@ -1,6 +1,10 @@
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
+from reelscore import cli
+from reelscore.llm import reports
 from reelscore.sources.tables import literal_table
 from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns
 from tests.llm.test_toxicity import LABELS, TRAINING, TRUTH, insulting
@@ -47,3 +51,10 @@ def test_a_stage_copes_with_null_rows_and_with_none(spark, table, corpus_dir, na
         found = stage(spark, docs, corpus_dir)
         assert len(found.collect()) == (0 if name == "quality" else len(rows))
         assert name == "packing" or found.dtypes == docs.dtypes
+
+
+def test_every_report_is_a_documented_job():
+    readme = Path(reports.__file__).with_name("README.md").read_text()
+    jobs, usage = cli.jobs([reports]), cli.build_parser([reports]).format_help()
+    assert len(jobs) == 10
+    assert all(name in usage and f"`{name}`" in readme for name in jobs)

@@ -42,7 +42,7 @@ def test_the_sample_goes_to_the_highest_bidders(spark, sample_dir):
 
 def test_shares_follow_the_weights_and_few_records_move(spark):
     plans = {"before": [1, 2, 5], "grown": [1, 2, 5, 2], "retired": [1, 0, 5]}
-    shards = spark.range(20_000).select(*(shard_of("id", plans[name]).alias(name) for name in plans))
+    shards = spark.range(20_000).select(*(shard_of("id", plans[n]).alias(n) for n in plans))
     assert not runs_python(shards)
     rows = shards.collect()
     for name, weights in plans.items():

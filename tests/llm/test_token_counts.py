@@ -18,7 +18,8 @@ from tests.support import multiset, physical_plan, read_pandas
 FRAGMENTS = [
     *" \n\t\r\x0b\x1c\x85\u00a0\u2003\u2028\u3000\u0301.,;:!?'<|>07",
     *["  ", "the", "The", "'s", "'ll", "é", "Σ", "İ", "日本", "😀", "<|endoftext|>"],
-    *[" a", " Éß", "\nµ", " </w>", " <|startoftext|>", "\xad", " abcdefgh1abcdefgh", " abcdefgh2abcdefgh"],
+    *[" a", " Éß", "\nµ", " </w>", " <|startoftext|>", "\xad"],
+    *[" abcdefgh1abcdefgh", " abcdefgh2abcdefgh"],
 ]
 TRICKY = st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join)
 

@@ -62,7 +62,7 @@ def test_stripes_are_read_in_parallel_and_skipped_by_their_indexes(spark, folder
         leaf = wanted._jdf.queryExecution().executedPlan().collectLeaves().head()
         return leaf.metrics().apply("numOutputRows").value()
 
-    assert "EqualTo(doc_id,31000)" in physical_plan(read_token_store(folder).where("doc_id = 31000"))
+    assert "EqualTo(doc_id,8)" in physical_plan(read_token_store(folder).where("doc_id = 8"))
     assert rows_scanned(31_000) == 1000
     # An odd id lies between a row group's minimum and maximum, so only its Bloom filter helps.
     assert rows_scanned(31_001) == 0
