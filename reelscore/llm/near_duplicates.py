@@ -1,8 +1,9 @@
 """Groups of near copies, found by banding min-max signatures.
 
 1. One pass fingerprints the texts. Exact copies are linked to the first of them and leave.
-2. Texts that agree in a band share a bucket. Each is compared with its buckets' first members
-   only, which joins even a huge group of near copies at a cost that is linear in its size.
+2. Texts that agree in a band share a bucket. Each is compared with the two hubs, the first
+   members of buckets, that it meets most often. That joins even a huge group of near copies at a
+   cost that is linear in its size.
 3. A bucket that still spans several components is cut into tiles of bounded size. Tasks rule out
    pairs there by small sketches, which never errs, and each text names its few closest partners.
    This repeats, with more partners, until no text has one left to name.
@@ -21,12 +22,14 @@ from pyspark.sql import functions as F
 from reelscore.llm.columns import filter_rows, map_texts, whole_text
 from reelscore.llm.kernels.minmax import Likeness
 from reelscore.operators.graph import label_components
-from reelscore.operators.skew import HotKeys, lookup, spread
+from reelscore.operators.ranking import top_per_group
+from reelscore.operators.skew import HotKeys, lookup, sieve, spread
 from reelscore.sources.scratch import materialize, materialize_with_totals
 
 logger = logging.getLogger(__name__)
 
 BLOCK_SIZE = 512
+HUBS_PER_TEXT = 2
 # How many partners a text may name in a tile at first, and by what factor that grows.
 QUOTA = 8
 
@@ -50,10 +53,8 @@ def find_near_duplicates(
     copies, originals = _set_copies_aside(prints.where("doc_id IS NOT NULL AND n_shingles > 0"))
     members = _shared_buckets(originals)
     suspects = _suspects(texts, members, likeness)
-    others = members.where("doc_id != hub")
-    spokes = materialize(others.selectExpr("hub AS low", "doc_id AS high").distinct())
-    labels = label_components(copies.union(_confirm(spokes, suspects, likeness)))
-    labels = _settle(others.drop("hub"), suspects, labels, likeness, block_size)
+    labels = label_components(copies.union(_confirm(_spokes(members), suspects, likeness)))
+    labels = _settle(members.drop("hub"), suspects, labels, likeness, block_size)
 
     labelled = _with_component(prints.select("doc_id", "n_shingles"), labels)
     return labelled.selectExpr(
@@ -100,9 +101,17 @@ def _shared_buckets(prints: DataFrame) -> DataFrame:
     return materialize(lookup(entries, hubs, "bucket", "inner"))
 
 
+def _spokes(members: DataFrame) -> DataFrame:
+    """Pairs of each text, ``high``, with the hubs that it shares the most buckets with."""
+    meetings = members.where("doc_id != hub").groupBy("doc_id", "hub").count()
+    closest = top_per_group(meetings, ["doc_id"], [F.desc("count"), "hub"], HUBS_PER_TEXT)
+    return materialize(closest.selectExpr("hub AS low", "doc_id AS high"))
+
+
 def _suspects(texts: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
     """The texts that share a bucket, with their sketches. The corpus is not read again."""
-    wanted = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
+    ids = members.select("doc_id").distinct()
+    wanted = sieve(texts, members, ["doc_id"]).join(ids, "doc_id", "left_semi").distinct()
     sketched = map_texts(lambda: likeness.sketches, "n_shingles bigint, sketch binary")
     rows = wanted.select("doc_id", whole_text().alias("text"), sketched.alias("sketched"))
     return materialize(rows.select("doc_id", "text", "sketched.*"))
