@@ -107,6 +107,20 @@ def exact_quantiles(
     }
 
 
+def quantiles_of_counts(
+    counts: Mapping[float, int], probabilities: Sequence[float]
+) -> list[Quantile]:
+    """:func:`exact_quantiles` of a column whose values have already been counted."""
+    values = sorted(counts)
+    ends = list(accumulate((counts[value] for value in values), initial=0))
+    positions = [1 + p * (ends[-1] - 1) for p in probabilities]
+    ranked = {}
+    for rank in (*map(math.floor, positions), *map(math.ceil, positions)):
+        index = bisect_left(ends, rank) - 1
+        ranked[rank] = OrderStatistic(values[index], *ends[index : index + 2])
+    return [_interpolate(ranked, position) for position in positions]
+
+
 def _interpolate(ranked: Mapping[int, OrderStatistic], position: float) -> Quantile:
     lower, upper = ranked[math.floor(position)], ranked[math.ceil(position)]
     if lower.value == upper.value:

@@ -17,9 +17,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscore.functions.numbers import is_present
-from reelscore.operators.quantiles import Range, exact_quantiles, order_statistics
+from reelscore.operators.quantiles import (
+    Range,
+    exact_quantiles,
+    order_statistics,
+    quantiles_of_counts,
+)
 from reelscore.operators.ranking import count_up
 from reelscore.operators.skew import HotKeys, fits_broadcast, lookup, widen
+from reelscore.settings import RATING_SCALE, RATING_STEPS
 from reelscore.sources.scratch import materialize, materialize_with_totals
 
 STRATUM_QUANTILES = (0, 0.25, 0.5, 0.75, 1)
@@ -71,8 +77,9 @@ def stratified_sample(
         raise ValueError(f"the share to hold must be above 0 and at most 1, not {share}")
     draw = F.conv(F.substring(digest, 1, DRAW_DIGITS), 16, 10).cast("bigint") / 16**DRAW_DIGITS
     drawn = widen(rows).where(is_present(label)).withColumn("_draw", draw)
-    drawn, labels = materialize_with_totals(drawn, low=F.min(label), high=F.max(label))
-    stratum, sizes = _strata(drawn, label, **labels)
+    counts = {f"n_{n}": F.count_if(F.col(label) == step) for n, step in enumerate(RATING_STEPS)}
+    drawn, totals = materialize_with_totals(drawn, n_rows=F.count("*"), **counts)
+    stratum, sizes = _strata(drawn, label, totals["n_rows"], [totals[name] for name in counts])
     drawn = drawn.withColumn("stratum", stratum)
     cuts = _find_cuts(drawn, sizes, share)
 
@@ -123,12 +130,18 @@ def separate(
 
 
 def _strata(
-    rows: DataFrame, label: str, low: float | None, high: float | None
+    rows: DataFrame, label: str, n_rows: int, per_step: Sequence[int]
 ) -> tuple[Column, dict[int, int]]:
-    """The stratum of a row, and the number of rows in each."""
-    if low is None:
+    """The stratum of a row, and the number of rows in each.
+
+    The rows are read again only if some labels lie off the steps of the rating scale.
+    """
+    if not n_rows:
         return F.lit(1), {}
-    quantiles = exact_quantiles(rows, {label: Range(low, high)}, STRATUM_QUANTILES)[label]
+    if sum(per_step) == n_rows:
+        quantiles = quantiles_of_counts(dict(zip(RATING_STEPS, per_step)), STRATUM_QUANTILES)
+    else:
+        quantiles = exact_quantiles(rows, {label: Range(*RATING_SCALE)}, STRATUM_QUANTILES)[label]
     breaks = sorted(set(quantiles))
     tops = breaks[1:] or breaks
     ends = [0, *(top.n_through for top in tops)]

@@ -4,6 +4,7 @@ from fractions import Fraction
 
 # Lowest and highest number of stars; ratings move in half steps between them.
 RATING_SCALE = (0.5, 5.0)
+RATING_STEPS = tuple(halves / 2 for halves in range(1, 11))
 
 # A model is good enough when its root mean squared error is below this.
 TARGET_RMSE = 0.86490

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelscore.operators.skew import HotKeys, aggregate_after_shuffle, lookup, narrow
+from reelscore.operators.skew import HotKeys, aggregate_after_shuffle, lookup, narrow, sieve
 from reelscore.sources.scratch import materialize
 from tests.support import multiset, physical_plan, session_settings
 
@@ -66,3 +66,11 @@ def test_aggregating_after_the_shuffle_changes_no_result(rows):
 def test_lookup_refuses_joins_that_salting_would_break(rows, labels):
     with pytest.raises(ValueError, match="full"):
         lookup(rows, labels, "key", "full")
+
+
+def test_a_sieve_keeps_every_match_and_little_else(spark):
+    large = spark.range(100_000).selectExpr("nullif(id, 0) AS key", "id % 7 AS other")
+    small = large.where("key IS NULL OR key % 10 = 0")
+    passed = sieve(large, small, ["key", "other"])
+    assert small.exceptAll(passed).isEmpty()
+    assert passed.count() < 10_100

@@ -44,7 +44,9 @@ def test_stratified_split_holds_the_first_fifth_by_digest(spark, awkward_dir):
 
 
 @pytest.mark.parametrize(
-    "stars", [[3.0] * 100, [1.0], [1.0, 5.0], [0.5] * 60 + [2.0, 4.5] * 20], ids=len
+    "stars",
+    [[3.0] * 100, [1.0], [1.0, 5.0], [0.5] * 60 + [2.0, 4.5] * 20, [-1.0, 3.0, 3.3, 7.0] * 9],
+    ids=len,
 )
 def test_degenerate_strata_and_exact_quotas(table, stars):
     rows = [(n, n, rating, None) for n, rating in enumerate(stars)]
