@@ -62,7 +62,7 @@ def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
 
 def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job, made from the job's docstring and parameters."""
-    parser = argparse.ArgumentParser("reelscore", description="Movie-rating analytics on Spark.")
+    parser = argparse.ArgumentParser("reelscore", description="Run a job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
