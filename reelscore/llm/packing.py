@@ -73,3 +73,20 @@ def pack_documents(
         return pa.table({**own, "bin_id": bin_ids, **placed})
 
     return spread(grouped.drop("origin"), "group").groupBy("group").applyInArrow(pack, PACKED)
+
+
+def assemble_sequences(packed: DataFrame, encoded: DataFrame, pad_id: int) -> DataFrame:
+    """Fill the bins of :func:`pack_documents` from a table with the ``ids`` of each ``doc_id``.
+
+    Returns per ``bin_id`` its ``ids``, padded to its capacity, and the ``doc_ids`` and ``starts``
+    of its chunks, for masking attention between them. ``encoded`` must have every packed id once.
+    """
+    chunk = F.expr("struct(bin_offset, doc_id, slice(ids, int(doc_offset) + 1, int(n_tokens)) ids)")
+    bins = packed.join(encoded.select("doc_id", "ids"), "doc_id").groupBy("bin_id", "capacity")
+    chunks = F.sort_array(F.collect_list(chunk)).alias("chunks")
+    return bins.agg(chunks, F.sum("n_tokens").alias("n")).selectExpr(
+        "bin_id",
+        f"concat(flatten(chunks.ids), array_repeat({pad_id}, int(capacity - n))) AS ids",
+        "chunks.doc_id AS doc_ids",
+        "chunks.bin_offset AS starts",
+    )

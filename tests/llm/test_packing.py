@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelscore.llm.kernels.best_fit import fill_bins
-from reelscore.llm.packing import SEQUENCE_LENGTHS, pack_documents
+from reelscore.llm.packing import SEQUENCE_LENGTHS, assemble_sequences, pack_documents
 from reelscore.llm.reports import packed_sequences, token_counts
 from tests.llm.support import with_clashing_columns
 from tests.support import multiset
@@ -77,6 +77,15 @@ def test_odd_rows_are_packed_alike_under_any_partitioning(table):
     assert multiset(pack_documents(docs.repartition(3), COSTS, group_chunks=25)) == multiset(rows)
 
 
+def test_sequences_are_filled_with_ids_and_padding(table):
+    packed = pack_documents(table([(1, 22), (2, 1)], LENGTHS), COSTS)
+    encoded = table([(1, list(range(22))), (2, [77])], "doc_id bigint, ids array<int>")
+    assert sorted(assemble_sequences(packed, encoded, pad_id=-1).collect()) == [
+        (0, list(range(20)), [1], [0]),
+        (1, [20, 21, 77, -1], [1, 2], [0, 2]),
+    ]
+
+
 def test_no_documents_give_no_rows_and_no_capacity_is_refused(table):
     assert pack_documents(table([], LENGTHS)).collect() == []
     with pytest.raises(ValueError, match="capacity"):
