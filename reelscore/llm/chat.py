@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelscore.llm.columns import BATCH_BYTES, whole_text
+from reelscore.llm.batches import BATCH_BYTES
+from reelscore.llm.columns import whole_text
 from reelscore.llm.kernels.template import ChatTemplate, unescape
 from reelscore.llm.kernels.text import balanced_slices
 

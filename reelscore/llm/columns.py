@@ -1,38 +1,16 @@
-"""Applying batch kernels to a text column, and keeping a table's other columns out of harm."""
+"""Reading a text column safely, and keeping a table's other columns out of harm's way."""
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelscore.llm.kernels.text import balanced_batches
-
-Kernel = Callable[[pa.Array], pa.Array]
-
-BATCH_BYTES = 2**20
-
 
 def whole_text(name: str = "text") -> Column:
     """A column as valid UTF-8 text in which null is empty."""
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
-def map_texts(
-    make_kernel: Callable[[], Kernel], result_type: str, batch_bytes: int = BATCH_BYTES
-) -> Column:
-    """One value per ``text``, from a kernel that each task makes once and feeds even batches."""
-
-    @F.arrow_udf(result_type)
-    def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kernel = None
-        for texts in arrays:
-            kernel = kernel or make_kernel()
-            yield from map(kernel, balanced_batches(texts, batch_bytes))
-
-    return apply(whole_text())
-
-
 def on_columns(
     rows: DataFrame, needed: Collection[str], step: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

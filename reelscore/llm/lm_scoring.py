@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from reelscore.llm.columns import map_texts, whole_text
+from reelscore.llm.batches import map_texts
+from reelscore.llm.columns import whole_text
 from reelscore.llm.kernels.lattice import Lattice, PieceModel
 from reelscore.llm.kernels.text import balanced_slices, offsets_of, positions_in, split_words
 from reelscore.operators.skew import lookup, spread
@@ -74,12 +75,12 @@ def score_documents(
     docs: DataFrame,
     model: PieceModel,
     held_out: Column,
-    rounds: int = 2,
+    passes: int = 2,
     head_words: int = HEAD_WORDS,
 ) -> DataFrame:
     """Score every whole ``text``, learning from the rows that are not ``held_out``.
 
-    ``rounds`` of expectation-maximisation over all training words adapt the weights of the pieces;
+    ``passes`` of expectation-maximisation over all training words adapt the weights of the pieces;
     with 0, the vocabulary's own are used. The pieces never change. Returns per row ``doc_id``,
     ``held_out``, ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``, ``score``
     (the log10 probability of the text) and, for comparison, ``base_score`` under whole-word counts
@@ -92,7 +93,7 @@ def score_documents(
     texts = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
     counted, training = _count_words(texts)
     prior = model
-    for _ in range(rounds):
+    for _ in range(passes):
         counts = _expected_counts(counted.where("count > 0"), model)
         counts[-1] = training.n_texts
         model = prior.updated(counts)

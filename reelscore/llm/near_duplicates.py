@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelscore.llm.columns import filter_rows, map_texts, whole_text
+from reelscore.llm.batches import map_texts
+from reelscore.llm.columns import filter_rows, whole_text
 from reelscore.llm.kernels.minmax import Likeness
 from reelscore.operators.graph import label_components
 from reelscore.operators.ranking import top_per_group

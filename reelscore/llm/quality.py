@@ -11,7 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelscore.llm.columns import filter_rows, map_texts, on_columns
+from reelscore.llm.batches import map_texts
+from reelscore.llm.columns import filter_rows, on_columns
 from reelscore.llm.kernels.measures import MEASURES, measure_texts
 from reelscore.operators.skew import lookup
 from reelscore.sources.scratch import materialize, materialize_with_totals

@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from reelscore.llm.columns import map_texts
+from reelscore.llm.batches import map_texts
 from reelscore.llm.kernels.encoding import PieceEncoder, ink_of_tokens
 
 ENCODING_BATCH_BYTES = 4 * 2**20

@@ -11,7 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelscore.llm.columns import filter_rows, map_texts, whole_text
+from reelscore.llm.batches import map_texts
+from reelscore.llm.columns import filter_rows, whole_text
 from reelscore.llm.kernels.compression import CompressionClassifier, train_classifier
 
 logger = logging.getLogger(__name__)

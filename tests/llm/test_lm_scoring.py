@@ -57,7 +57,7 @@ def test_scores_of_odd_rows_are_those_of_plain_python(table):
     texts = [*ODD_TEXTS, "AB abab a", "ab ab bébé", prose(1, 100_000, 20), "unseen ab", "a A a"]
     rows = list(enumerate(texts)) + [(8, "ab ab bébé"), (None, "ba")]
     docs, held_out = with_clashing_columns(table(rows, DOCS)), F.col("doc_id") % 3 == 1
-    found = score_documents(docs, MODEL, held_out, rounds=1, head_words=5).collect()
+    found = score_documents(docs, MODEL, held_out, passes=1, head_words=5).collect()
 
     words = {n: words_of(lower_ascii(text)) for n, text in rows}
     training = [n for n, _ in rows if n is None or n % 3 != 1]
@@ -81,7 +81,7 @@ def test_scores_of_odd_rows_are_those_of_plain_python(table):
 def test_adapting_the_vocabulary_makes_held_out_text_likelier(spark, sample_dir):
     model = load_piece_model(tokenizer_path(PIECE_VOCABULARY))
     assert np.exp(model.log_probs).sum() == pytest.approx(1)
-    plain = score_documents(read_corpus(spark, sample_dir), model, in_fold(1), rounds=0)
+    plain = score_documents(read_corpus(spark, sample_dir), model, in_fold(1), passes=0)
     before, after = (
         scores.where("held_out").agg(F.sum("score") / F.sum("n_tokens")).first()[0]
         for scores in (plain, lattice_likelihoods(spark, sample_dir))
