@@ -16,6 +16,8 @@ logger = logging.getLogger(__name__)
 SAMPLE_SHARE = 0.01
 # A key must be seen this often in the sample before its count means anything.
 LEAST_SIGHTINGS = 20
+# A table of only this many times the broadcast threshold overloads no task, however it is skewed.
+HARMLESS_BROADCASTS = 4
 # Salts are hashed to tasks, and only a good many of them fill the tasks evenly.
 LEAST_SALTS = 256
 TINY_TABLE_BYTES = 2**20
@@ -109,6 +111,9 @@ class HotKeys:
         return self if set(keys) <= set(self._rows.columns) else HotKeys(descendant)
 
     def _find(self, keys: tuple[str, ...]) -> list[int]:
+        harmless_bytes = HARMLESS_BROADCASTS * _settings(self._rows).autoBroadcastJoinThreshold()
+        if estimated_bytes(self._rows) <= harmless_bytes:
+            return []
         sample = self._rows.select(*keys).sample(SAMPLE_SHARE, seed=0)
         counts = sample.groupBy(F.xxhash64(*keys).alias("key")).count()
         # Hot means more than a quarter of a task's fair share, which bounds how many there are.
