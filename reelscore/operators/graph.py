@@ -1,6 +1,7 @@
 """Graphs as tables of links, and the ratings as one in which each links a user to a movie."""
 
 import logging
+import math
 from collections.abc import Iterator
 from itertools import count
 
@@ -12,6 +13,9 @@ from reelscore.sources.scratch import materialize, materialize_with_totals, rele
 
 logger = logging.getLogger(__name__)
 
+# A contracting graph gets fewer tasks as it shrinks, so late passes write no swarm of tiny files.
+LINKS_PER_TASK = 250_000
+
 
 def dense_core(ratings: DataFrame, k: int) -> DataFrame:
     """The largest set of users and items that each have ``k`` or more partners inside it.
@@ -83,7 +87,7 @@ def label_components(links: DataFrame) -> DataFrame:
             roots = _follow(later.pop(), roots)
         # The first pass leaves a component's smallest node in place, so it is among these.
         smallest = roots.groupBy("target").agg(F.min("node")).toDF("node", "target")
-        labels = _follow(labels, _follow(roots, materialize(smallest)))
+        labels = _follow(labels, _follow(roots, smallest))
     return labels.toDF("node", "component")
 
 
@@ -114,9 +118,9 @@ def _contract(links: DataFrame, n_links: int) -> Iterator[DataFrame]:
         # Ids are not hashed at first: links are built towards small ids, which makes them hubs.
         priority = F.xxhash64("other", F.lit(seed)) if seed else F.col("other")
         ends = "stack(4, low, high, high, low, low, low, high, high) AS (node, other)"
-        merges = materialize(
-            links.selectExpr(ends).groupBy("node").agg(F.min_by("other", priority).alias("target"))
-        )
+        n_tasks = math.ceil(n_links / LINKS_PER_TASK)
+        target = F.min_by("other", priority).alias("target")
+        merges = materialize(links.selectExpr(ends).groupBy("node").agg(target).coalesce(n_tasks))
         yield merges
 
         hot_keys = HotKeys(links)
@@ -128,7 +132,8 @@ def _contract(links: DataFrame, n_links: int) -> Iterator[DataFrame]:
                 F.least("low_target", "high_target").alias("low"),
                 F.greatest("low_target", "high_target").alias("high"),
             )
-            .distinct(),
+            .distinct()
+            .coalesce(n_tasks),
             n_links=F.count("*"),
         )
         n_links = totals["n_links"]
