@@ -86,12 +86,16 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 def _set_copies_aside(prints: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Links from the first of each set of equal texts to the others, and the remaining prints."""
-    firsts = prints.groupBy("digest").agg(F.min("doc_id").alias("low"), F.count("*").alias("n"))
-    firsts = materialize(firsts.where("n > 1").drop("n"))
-    copies = lookup(prints.select("doc_id", "digest"), firsts, "digest", "inner")
-    copies = materialize(copies.where("low < doc_id"))
-    originals = prints.join(copies, ["doc_id", "digest"], "left_anti")
-    return copies.selectExpr("low", "doc_id AS high"), originals
+    originals = materialize(
+        prints.groupBy("digest").agg(
+            F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("n"),
+            F.first("buckets").alias("buckets"),
+        )
+    )
+    firsts = originals.where("n > 1").selectExpr("digest", "doc_id AS low")
+    copies = lookup(prints.selectExpr("digest", "doc_id AS high"), firsts, "digest", "inner")
+    return materialize(copies.where("low < high").select("low", "high")), originals
 
 
 def _shared_buckets(prints: DataFrame) -> DataFrame:
@@ -139,14 +143,18 @@ def _settle(
     quota, hot_keys = QUOTA, HotKeys(members)
     while True:
         tiles = _tiles(_with_component(members, labels), suspects, block_size, hot_keys)
-        pairs, totals = materialize_with_totals(
-            _propose(tiles, likeness, quota), n_pairs=F.count("*"), has_more=F.max("has_more")
+        named, totals = materialize_with_totals(
+            _name_partners(tiles, likeness, quota), n=F.count("*"), has_more=F.max("has_more")
         )
-        logger.info("%d more pairs to confirm", totals["n_pairs"])
-        if totals["n_pairs"] and not (links := _confirm(pairs, suspects, likeness)).isEmpty():
-            labels = label_components(links.union(labels.select("component", "node")))
+        logger.info("texts have named further partners %d times", totals["n"])
+        if totals["n"]:
+            pairs = named.select("low", F.explode("partners").alias("high")).distinct()
+            if not (links := _confirm(materialize(pairs), suspects, likeness)).isEmpty():
+                labels = label_components(links.union(labels.select("component", "node")))
         if not totals["has_more"]:
             return labels
+        unfinished = named.where("has_more").select("bucket").distinct()
+        members = materialize(lookup(members, unfinished, "bucket", "left_semi", hot_keys=hot_keys))
         quota *= QUOTA
 
 
@@ -175,7 +183,6 @@ def _tiles(
     partners = "sequence(0L, n_mixed + if(component = main, 0, n_main) - 1)"
     entries = (
         lookup(members, buckets, "bucket", "inner", hot_keys=hot_keys)
-        .dropDuplicates(["bucket", "doc_id"])
         .join(suspects.drop("text"), "doc_id")
         .withColumn("block", F.expr(own_block))
         .withColumn("partner", F.explode(F.expr(partners)))
@@ -186,25 +193,25 @@ def _tiles(
         )
     )
     gathered = spread(entries, "bucket", "tile").groupBy("bucket", "tile")
-    return gathered.agg(F.collect_list("member").alias("members")).select("members")
+    return gathered.agg(F.collect_list("member").alias("members"))
 
 
-def _propose(tiles: DataFrame, likeness: Likeness, quota: int) -> DataFrame:
-    """Distinct pairs to confirm, and whether the text that named one ``has_more``."""
+def _name_partners(tiles: DataFrame, likeness: Likeness, quota: int) -> DataFrame:
+    """Per tile of a ``bucket``, the ``partners`` of a text ``low``, and whether it ``has_more``."""
+    names = ["bucket", "low", "partners", "has_more"]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             named = [
-                found
-                for tile in batch["members"]
+                (bucket, *found)
+                for bucket, tile in zip(batch["bucket"].to_pylist(), batch["members"])
                 for found in likeness.plausible_pairs(tile.values, quota)
             ]
             if named:
-                yield pa.record_batch(list(zip(*named)), names=["low", "partners", "has_more"])
+                yield pa.record_batch(list(zip(*named)), names=names)
 
-    named = tiles.mapInArrow(search, "low bigint, partners array<bigint>, has_more boolean")
-    pairs = named.withColumn("high", F.explode("partners")).groupBy("low", "high")
-    return pairs.agg(F.max("has_more").alias("has_more"))
+    schema = "bucket bigint, low bigint, partners array<bigint>, has_more boolean"
+    return tiles.mapInArrow(search, schema)
 
 
 def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
