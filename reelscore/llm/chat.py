@@ -24,7 +24,7 @@ LAST_STRETCH = 2**63 - 1
 AUDITS_PER_BATCH = 1000
 
 FORMATTED = (
-    "conv_id bigint, stretch bigint, part bigint, "
+    "conv_id bigint, stretch bigint, part bigint, is_whole boolean, "
     "text string, loss_spans array<struct<start: bigint, end: bigint>>"
 )
 AUDIT = (
@@ -42,9 +42,9 @@ def format_conversations(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``text`` and ``loss_spans``.
 
     A span gives the ``start`` and the exclusive ``end`` of a trained text, in code points from 0.
-    An ordinary conversation becomes one row. One beyond ``stretch_turns`` turn numbers or
-    ``part_bytes`` is divided between turns; its rows follow each other by ``stretch`` and ``part``,
-    and its stretches are formatted by different tasks. No turn is ever cut, however long.
+    A conversation with turns from 0 to below ``stretch_turns`` and within ``part_bytes`` becomes
+    one row that ``is_whole``. Any other is divided between turns; its rows follow each other by
+    ``stretch`` and ``part``, and its stretches go to different tasks. No turn is ever cut.
 
     A null role or text is empty. Turns without a number come last, ties go by role and then text,
     and repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. Other
@@ -58,12 +58,18 @@ def format_conversations(
         number.alias("turn"),
         *(whole_text(name).alias(name) for name in ("role", "text")),
     ).withColumn("size", F.octet_length("role") + F.octet_length("text") + TURN_BYTES)
+    # An empty row tells a conversation's first stretch that there are others.
+    hints = rows.where("stretch != 0").selectExpr("conv_id", "0L AS stretch").distinct()
     in_order = Window.partitionBy("conv_id", "stretch").orderBy("turn", "role", "text")
+    entire = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     parts = (
-        rows.withColumn("part", F.floor((so_far - F.col("size")) / part_bytes))
-        .groupBy("conv_id", "stretch", "part")
+        rows.unionByName(hints, allowMissingColumns=True)
+        .select("*", F.count("*").over(entire).alias("n_rows"), so_far.alias("so_far"))
+        .where("size IS NOT NULL")
+        .groupBy("conv_id", "stretch", F.expr(f"(so_far - size) DIV {part_bytes} AS part"))
         .agg(
+            F.expr("stretch = 0 AND count(*) = max(n_rows) AS is_whole"),
             F.sum("size").alias("size"),
             F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"),
         )
@@ -73,7 +79,7 @@ def format_conversations(
         for batch in batches:
             for some in balanced_slices(batch["size"].to_numpy(), BATCH_BYTES):
                 text, spans = template.assemble(batch["turns"][some])
-                keys = batch[some].select(["conv_id", "stretch", "part"])
+                keys = batch[some].select(["conv_id", "stretch", "part", "is_whole"])
                 yield keys.append_column("text", text).append_column("loss_spans", spans)
 
     return parts.mapInArrow(assemble, FORMATTED)
@@ -84,7 +90,8 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
 
     Per ``conv_id``: ``n_turns``; ``turns_sha256`` of role, newline, text and newline of each turn;
     ``loss_chars`` and ``loss_sha256`` of the unescaped text under the mask; ``formatted_chars``.
-    A digest takes its input in order, so a conversation's rows stream by one after another.
+    Whole conversations are read where they lie. A digest takes its input in order, so the rows of
+    a divided one are brought together and stream by one after another.
     """
     schema = to_arrow_schema(StructType.fromDDL(AUDIT))
 
@@ -109,5 +116,7 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
         while some := list(islice(audits, AUDITS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "stretch", "part")
-    return ordered.select("conv_id", "text", "loss_spans").mapInArrow(audit_all, AUDIT)
+    divided = formatted.where("NOT is_whole").repartition("conv_id")
+    sides = formatted.where("is_whole"), divided.sortWithinPartitions("conv_id", "stretch", "part")
+    whole, joined_up = (side.mapInArrow(audit_all, AUDIT) for side in sides)
+    return whole.union(joined_up)
