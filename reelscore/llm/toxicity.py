@@ -6,7 +6,7 @@ of bytes are the evidence, and a logistic curve turns it into a probability.
 """
 
 import logging
-from functools import reduce
+from collections import Counter
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,9 +39,15 @@ def fit_toxicity(
     classes = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
     classes = classes.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     draw = [F.xxhash64("doc_id"), "doc_id"]
-    sides = (classes.where(side).orderBy(*draw).limit(sample_rows) for side in ("toxic", "!toxic"))
-    drawn = F.broadcast(reduce(DataFrame.union, sides))
+    sizes = Counter(dict(classes.groupBy("toxic").count().collect()))
 
+    def first_of(side: bool) -> DataFrame:
+        # Ids that are sure not to be among the first are left where they are.
+        reach = (2 * sample_rows + 100) / max(sizes[side], 1)
+        in_reach = (F.col("toxic") == side) & (draw[0] / 2.0**64 + 0.5 <= reach)
+        return classes.where(in_reach).orderBy(*draw).limit(sample_rows)
+
+    drawn = F.broadcast(first_of(True).union(first_of(False)))
     size = F.octet_length("text")
     texts = docs.select("doc_id", "text").join(drawn, "doc_id").withColumn("text", whole_text())
     filled = F.sum(size).over(Window.partitionBy("toxic").orderBy(*draw, "text"))
@@ -58,7 +64,7 @@ def fit_toxicity(
     if is_toxic.all() or not is_toxic.any():
         logger.warning("toxicity cannot be learned without examples of both classes")
         return None
-    toxic_share = classes.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+    toxic_share = sizes[True] / sizes.total()
     return train_classifier(sample["text"].cast("string").combine_chunks(), is_toxic, toxic_share)
 
 
