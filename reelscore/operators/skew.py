@@ -100,6 +100,11 @@ class HotKeys:
             self._hashes[keys] = self._find(keys)
         return F.xxhash64(*keys).isin(self._hashes[keys]) if self._hashes[keys] else None
 
+    def can_overload_join(self) -> bool:
+        """Whether the table is large enough for a skewed join to cost more than a sample does."""
+        threshold = _settings(self._rows).autoBroadcastJoinThreshold()
+        return estimated_bytes(self._rows) > HARMLESS_BROADCASTS * threshold
+
     def found_for(self, *key_sets: Sequence[str]) -> "HotKeys":
         """This finder after sampling the given keys now, so that its table may be released."""
         for keys in key_sets:
@@ -111,9 +116,6 @@ class HotKeys:
         return self if set(keys) <= set(self._rows.columns) else HotKeys(descendant)
 
     def _find(self, keys: tuple[str, ...]) -> list[int]:
-        harmless_bytes = HARMLESS_BROADCASTS * _settings(self._rows).autoBroadcastJoinThreshold()
-        if estimated_bytes(self._rows) <= harmless_bytes:
-            return []
         sample = self._rows.select(*keys).sample(SAMPLE_SHARE, seed=0)
         counts = sample.groupBy(F.xxhash64(*keys).alias("key")).count()
         # Hot means more than a quarter of a task's fair share, which bounds how many there are.
@@ -153,7 +155,8 @@ def lookup(
     if fits_broadcast(table, TINY_TABLE_BYTES if tiny else -1):
         table = F.broadcast(table)
     else:
-        is_hot = (hot_keys or HotKeys(rows)).for_keys(keys, rows).test(keys)
+        hot_keys = (hot_keys or HotKeys(rows)).for_keys(keys, rows)
+        is_hot = hot_keys.test(keys) if hot_keys.can_overload_join() else None
         if is_hot is not None:
             rows, table = _salted(rows, table, is_hot)
             conditions.append(F.col("_salt") == F.col("_table_salt"))
