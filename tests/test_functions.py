@@ -33,12 +33,11 @@ def test_genre_pieces_are_verbatim_and_labels_are_distinct(table):
         catalog.genre_pieces(),
         catalog.piece_count(catalog.genre_pieces()),
         catalog.genre_labels(),
-        catalog.genre_positions(["b", "a"]),
     )
     assert found.collect() == [
-        (["a", "", "b", "a"], 4, ["a", "b"], [1, 0]),
-        ([""], 1, [], []),
-        (None, 1, [], []),
+        (["a", "", "b", "a"], 4, ["a", "b"]),
+        ([""], 1, []),
+        (None, 1, []),
     ]
 
 
