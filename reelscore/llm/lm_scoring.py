@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -179,14 +179,23 @@ def _score_words(words: DataFrame, model: PieceModel, training: _Training) -> Da
     )
 
 
+def _commonest(words: DataFrame, at_most: int) -> pa.Table:
+    """The short words from the lowest count that leaves no more than ``at_most`` of them."""
+    short = words.where(F.octet_length("word") <= HEAD_WORD_BYTES)
+    # A corpus of n tokens has only about the square root of n different counts.
+    spectrum = short.groupBy("count").agg(F.count("*").alias("n_words"))
+    so_far = F.sum("n_words").over(Window.orderBy(F.desc("count")))
+    fitting = spectrum.withColumn("so_far", so_far).where(F.col("so_far") <= at_most)
+    (least,) = fitting.agg(F.min("count")).first()
+    return short.where(F.col("count") >= least).select("word", *SUMS).toArrow().combine_chunks()
+
+
 def _score_common_words(texts: DataFrame, words: DataFrame, head_words: int) -> DataFrame:
     """Per text a ``row`` number, the ``SUMS`` over its common words, and its ``rare`` words.
 
     Only the rare words have to be shuffled to their scores, and none of them makes a hot key.
     """
-    short = words.where(F.octet_length("word") <= HEAD_WORD_BYTES)
-    commonest = short.orderBy(F.desc("count"), "word").limit(head_words).select("word", *SUMS)
-    shared = texts.sparkSession.sparkContext.broadcast(commonest.toArrow().combine_chunks())
+    shared = texts.sparkSession.sparkContext.broadcast(_commonest(words, head_words))
 
     def score(batch: pa.Array) -> pa.StructArray:
         head, found = shared.value, split_words(pc.ascii_lower(batch))
