@@ -48,40 +48,46 @@ class PieceModel:
 class Lattice:
     """Every segmentation of a batch of words, each with a space before it.
 
-    A word has a node at each byte boundary, and an edge for each piece that occurs in it.
+    All paths through a word meet wherever no piece spans two bytes. The word is cut there into
+    stretches, whose probabilities multiply, so text without spaces takes no more steps than prose.
+    A stretch has a node at each byte boundary, and an edge for each piece that occurs in it.
     """
 
     def __init__(self, model: PieceModel, words: pa.Array):
         data, offsets = raw_bytes(pc.binary_join_element_wise("", words.cast(pa.string()), " "))
-        numbers = np.arange(len(words), dtype=np.int32)
-        self._first, self._last = offsets[:-1] + numbers, offsets[1:] + numbers
-        self._n_nodes, self._n_pieces = len(data) + len(words), len(model.log_probs)
-
-        word_at = np.repeat(numbers, np.diff(offsets))
+        word_at = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(offsets))
         starts, ends, pieces = _occurrences(model, data, offsets[1:][word_at])
-        word = word_at[starts]
-        # All words advance together: a layer holds the edges that end equally far into their word.
-        depths = ends - offsets[word]
+
+        cuts = _unspanned_boundaries(starts, ends, len(data))
+        numbers = np.arange(len(cuts) - 1, dtype=np.int32)
+        self._word = word_at[cuts[:-1]]
+        self._first, self._last = cuts[:-1] + numbers, cuts[1:] + numbers
+        self._n_nodes, self._n_pieces = len(data) + len(numbers), len(model.log_probs)
+
+        stretch = np.repeat(numbers, np.diff(cuts))[starts]
+        # All stretches advance together: a layer holds the edges that end equally far into theirs.
+        depths = ends - cuts[stretch]
         order = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
-        self._word, self._piece = word[order], pieces[order]
-        self._source, self._target = starts[order] + self._word, ends[order] + self._word
+        self._stretch, self._piece = stretch[order], pieces[order]
+        self._source, self._target = starts[order] + self._stretch, ends[order] + self._stretch
         self._weight = model.log_probs[self._piece]
         self._layer_ends = np.cumsum(np.bincount(depths))
         self._forward = self._sum_paths(backwards=False)
 
     def log_likelihoods(self) -> np.ndarray:
         """The natural logarithm of each word's probability, over all its segmentations."""
-        return self._forward[self._last]
+        return np.bincount(self._word, self._forward[self._last])
 
     def expected_counts(self, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used, if the words occur so many times."""
         backward = self._sum_paths(backwards=True)
         through = self._forward[self._source] + self._weight + backward[self._target]
-        shares = np.exp(through - self.log_likelihoods()[self._word])
-        return np.bincount(self._piece, shares * word_counts[self._word], self._n_pieces)
+        shares = np.exp(through - self._forward[self._last][self._stretch])
+        uses = shares * word_counts[self._word][self._stretch]
+        return np.bincount(self._piece, uses, self._n_pieces)
 
     def _sum_paths(self, backwards: bool) -> np.ndarray:
-        """Per node, the log probability of reaching it from its word's start or end."""
+        """Per node, the log probability of reaching it from its stretch's start or end."""
         totals = np.full(self._n_nodes, -np.inf)
         totals[self._last if backwards else self._first] = 0
         origin, goal = (self._target, self._source) if backwards else (self._source, self._target)
@@ -91,6 +97,14 @@ class Lattice:
         return totals
 
 
+def _unspanned_boundaries(starts: np.ndarray, ends: np.ndarray, n_bytes: int) -> np.ndarray:
+    """The byte offsets, from 0 to ``n_bytes``, that lie inside none of the given pieces."""
+    reach = np.zeros(n_bytes + 1, np.int32)
+    np.maximum.at(reach, starts + 1, ends)
+    boundaries = np.arange(n_bytes + 1, dtype=np.int32)
+    return boundaries[np.maximum.accumulate(reach) == boundaries]
+
+
 def _occurrences(model: PieceModel, data: np.ndarray, limits: np.ndarray) -> list[np.ndarray]:
     """The start, end and number of every piece in the bytes, from all trie walks at once."""
     starts, nodes, found = np.arange(len(data), dtype=np.int32), np.zeros(len(data), np.int64), []

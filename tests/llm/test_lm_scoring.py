@@ -53,6 +53,20 @@ def test_a_very_long_word_does_not_underflow():
     assert found == pytest.approx(MODEL.log_probs[ord(" ")] + 70_000 * MODEL.log_probs[ord("z")])
 
 
+@pytest.mark.parametrize("word", ["ab" * 2000, "abab日bébab" * 400], ids=["uncut", "cut"])
+def test_a_word_without_spaces_scores_as_in_a_recursion_over_all_its_bytes(word):
+    data, weights = f" {word}".encode(), dict(zip(PIECES, MODEL.log_probs))
+    longest, forward = max(map(len, PIECES)), [0.0]
+    for end in range(1, len(data) + 1):
+        starts = range(max(end - longest, 0), end)
+        paths = [forward[start] + weights.get(data[start:end], -math.inf) for start in starts]
+        forward.append(np.logaddexp.reduce(paths))
+    lattice = Lattice(MODEL, strings(["a", word, "b"]))
+    assert lattice.log_likelihoods()[1] == pytest.approx(forward[-1])
+    uses = lattice.expected_counts(np.array([0, 1, 0]))[:-1]
+    assert uses @ list(map(len, PIECES)) == pytest.approx(len(data))
+
+
 def test_scores_of_odd_rows_are_those_of_plain_python(table):
     texts = [*ODD_TEXTS, "AB abab a", "ab ab bébé", prose(1, 100_000, 20), "unseen ab", "a A a"]
     rows = list(enumerate(texts)) + [(8, "ab ab bébé"), (None, "ba")]
