@@ -53,8 +53,9 @@ def find_near_duplicates(
 
     copies, originals = _set_copies_aside(prints.where("doc_id IS NOT NULL AND n_shingles > 0"))
     members = _shared_buckets(originals)
-    suspects = _suspects(texts, members, likeness)
-    labels = label_components(copies.union(_confirm(_spokes(members), suspects, likeness)))
+    member_ids, spokes = _spokes(members)
+    suspects = _suspects(texts, member_ids, likeness)
+    labels = label_components(copies.union(_confirm(spokes, suspects, likeness)))
     labels = _settle(members.drop("hub"), suspects, labels, likeness, block_size)
 
     labelled = _with_component(prints.select("doc_id", "n_shingles"), labels)
@@ -106,17 +107,20 @@ def _shared_buckets(prints: DataFrame) -> DataFrame:
     return materialize(lookup(entries, hubs, "bucket", "inner"))
 
 
-def _spokes(members: DataFrame) -> DataFrame:
-    """Pairs of each text, ``high``, with the hubs that it shares the most buckets with."""
-    meetings = members.where("doc_id != hub").groupBy("doc_id", "hub").count()
-    closest = top_per_group(meetings, ["doc_id"], [F.desc("count"), "hub"], HUBS_PER_TEXT)
-    return materialize(closest.selectExpr("hub AS low", "doc_id AS high"))
+def _spokes(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members' ids, and pairs of each, ``high``, with the hubs it shares most buckets with."""
+    # A text has at most a row per band, so one shuffle by id serves both counting and ranking.
+    meetings = members.select("doc_id", "hub").repartition("doc_id").groupBy("doc_id", "hub")
+    others_first = [F.expr("doc_id = hub"), F.desc("count"), "hub"]
+    closest = top_per_group(meetings.count(), ["doc_id"], others_first, HUBS_PER_TEXT)
+    closest = materialize(closest.drop("count"))
+    spokes = closest.where("doc_id != hub").selectExpr("hub AS low", "doc_id AS high")
+    return closest.where("place = 1").select("doc_id"), spokes
 
 
-def _suspects(texts: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
-    """The texts that share a bucket, with their sketches. The corpus is not read again."""
-    ids = members.select("doc_id").distinct()
-    wanted = sieve(texts, members, ["doc_id"]).join(ids, "doc_id", "left_semi").distinct()
+def _suspects(texts: DataFrame, ids: DataFrame, likeness: Likeness) -> DataFrame:
+    """The texts of the given ids, with their sketches. The corpus is not read again."""
+    wanted = sieve(texts, ids, ["doc_id"]).join(ids, "doc_id", "left_semi").distinct()
     sketched = map_texts(lambda: likeness.sketches, "n_shingles bigint, sketch binary")
     rows = wanted.select("doc_id", whole_text().alias("text"), sketched.alias("sketched"))
     return materialize(rows.select("doc_id", "text", "sketched.*"))
@@ -142,7 +146,7 @@ def _settle(
     """The labels once all links between the members of a bucket have been taken into account."""
     quota, hot_keys = QUOTA, HotKeys(members)
     while True:
-        tiles = _tiles(_with_component(members, labels), suspects, block_size, hot_keys)
+        tiles = _tiles(members, suspects, labels, block_size, hot_keys)
         named, totals = materialize_with_totals(
             _name_partners(tiles, likeness, quota), n=F.count("*"), has_more=F.max("has_more")
         )
@@ -159,14 +163,15 @@ def _settle(
 
 
 def _tiles(
-    members: DataFrame, suspects: DataFrame, block_size: int, hot_keys: HotKeys
+    members: DataFrame, suspects: DataFrame, labels: DataFrame, block_size: int, hot_keys: HotKeys
 ) -> DataFrame:
     """The ``members`` of every two blocks of each bucket that spans several components.
 
     A bucket's largest component has blocks of its own, which are not paired with each other.
     """
     buckets = materialize(
-        members.groupBy("bucket", "component")
+        _with_component(members, labels)
+        .groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
         .agg(F.sum("count").alias("n"), F.max(F.struct("count", "component")).alias("largest"))
@@ -181,8 +186,9 @@ def _tiles(
     own_block = """CASE WHEN component = main THEN n_mixed + pmod(xxhash64(doc_id), n_main)
                         ELSE pmod(xxhash64(doc_id), n_mixed) END"""
     partners = "sequence(0L, n_mixed + if(component = main, 0, n_main) - 1)"
+    unsettled = lookup(members, buckets, "bucket", "inner", hot_keys=hot_keys)
     entries = (
-        lookup(members, buckets, "bucket", "inner", hot_keys=hot_keys)
+        _with_component(unsettled, labels)
         .join(suspects.drop("text"), "doc_id")
         .withColumn("block", F.expr(own_block))
         .withColumn("partner", F.explode(F.expr(partners)))
