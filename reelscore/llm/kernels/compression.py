@@ -5,7 +5,7 @@ covers whole words, and a harmless word gains nothing from sharing syllables wit
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -17,8 +17,10 @@ import zstandard
 
 from reelscore.llm.kernels.text import (
     Words,
+    balanced_batches,
     hash_strings,
     mix,
+    offsets_of,
     raw_bytes,
     split_words,
     strings_from,
@@ -35,6 +37,10 @@ TELLING_TEXTS = 3
 SIGNIFICANCE = 0.05
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 CALIBRATION_FOLDS = 3
+# Splitting a sample into words, and finding their repeats, takes many times its bytes. Both are
+# therefore done a part at a time.
+SAMPLE_BATCH_BYTES = 2**18
+CONTEXT_PARTS = 16
 # Candidates for the bytes by which a window's two lengths must differ before it counts.
 THRESHOLDS = (1, 2, 3, 4, 6, 8)
 # Zstandard stores a block as it is unless it shrinks by some bytes. This tail always does.
@@ -52,7 +58,7 @@ class Dictionaries:
     toxic: bytes
     ordinary: bytes
 
-    def window_gains(self, texts: list[np.ndarray]) -> list[np.ndarray]:
+    def window_gains(self, texts: Iterable[np.ndarray]) -> list[np.ndarray]:
         """Per text of word codes, how many bytes shorter the toxic dictionary makes each window."""
         toxic, ordinary = _compressor(self.toxic).compress, _compressor(self.ordinary).compress
         return [
@@ -91,7 +97,7 @@ def train_classifier(
     gains = [None] * len(texts)
     for fold in range(CALIBRATION_FOLDS):
         unseen = slice(fold, None, CALIBRATION_FOLDS)
-        gains[unseen] = sample.train(folds != fold).window_gains(sample.coded[unseen])
+        gains[unseen] = sample.train(folds != fold).window_gains(sample.coded(unseen))
 
     share = is_toxic.mean()
     importance = np.where(is_toxic, toxic_share / share, (1 - toxic_share) / (1 - share))
@@ -107,16 +113,23 @@ class _Sample:
     """Labelled texts, prepared once for training dictionaries on any part of them."""
 
     def __init__(self, texts: pa.Array, is_toxic: np.ndarray):
-        self.words, self._is_toxic = _plain_words(texts), is_toxic
+        self.words, self._is_toxic = _plain_words_in_batches(texts), is_toxic
         self._codes = hash_strings(self.words.distinct)
-        self.coded = _coded_texts(self.words, self._codes)
+        self._spans = [slice(*bounds) for bounds in pairwise(self.words.offsets.tolist())]
         stems = (pc.utf8_slice_codeunits(self.words.distinct, 0, n) for n in STEM_LENGTHS)
         self._stems = [each.dictionary_encode().indices.to_numpy() for each in stems]
         self._stems.append(np.arange(len(self._codes)))
+        # The rest is done in numpy, which cannot reuse the pages that Arrow has freed.
+        pa.default_memory_pool().release_unused()
         # A word counts once between the same two neighbours, so a much copied text counts once.
-        codes, rows = self._codes[self.words.codes], self.words.rows
-        before, after = (np.roll(codes, n) * (np.roll(rows, n) == rows) for n in (1, -1))
-        self._contexts = mix(mix(before) + codes) + after
+        self._contexts = np.empty(len(self.words.codes), np.uint64)
+        for span, codes in zip(self._spans, self.coded(slice(None))):
+            padded = np.pad(codes, 1)
+            self._contexts[span] = mix(mix(padded[:-2]) + codes) + padded[2:]
+
+    def coded(self, texts: slice) -> Iterator[np.ndarray]:
+        """The word codes of some of the texts, one text at a time."""
+        return (self._codes[self.words.codes[span]] for span in self._spans[texts])
 
     def train(self, used: np.ndarray) -> Dictionaries:
         """Fill each class's dictionary with its commonest words and those that are telling of it.
@@ -135,8 +148,11 @@ class _Sample:
 
     def _uses(self, used: np.ndarray) -> np.ndarray:
         """The positions of the words of some texts, without those in a context met before."""
-        positions = np.flatnonzero(used[self.words.rows])
-        return positions[~pd.Index(self._contexts[positions]).duplicated()]
+        positions = np.flatnonzero(used[self.words.rows]).astype(np.int32)
+        part_of = self._contexts.astype(np.uint8)[positions] % CONTEXT_PARTS
+        parts = (positions[part_of == number] for number in range(CONTEXT_PARTS))
+        firsts = [part[~pd.Index(self._contexts[part]).duplicated()] for part in parts]
+        return np.concatenate(firsts)
 
     def _counts(self, uses: np.ndarray) -> np.ndarray:
         return np.bincount(self.words.codes[uses], minlength=len(self._codes))
@@ -168,6 +184,18 @@ def _plain_words(texts: pa.Array) -> Words:
     return words._replace(distinct=lowered.dictionary, codes=codes)
 
 
+def _plain_words_in_batches(texts: pa.Array) -> Words:
+    """The result of :func:`_plain_words`, with only one batch of word strings held at a time."""
+    distinct, codes, lengths = pa.array([], pa.string()), [], []
+    for words in map(_plain_words, balanced_batches(texts, SAMPLE_BATCH_BYTES)):
+        merged = pa.concat_arrays([distinct, words.distinct]).dictionary_encode()
+        codes.append(merged.indices[len(distinct) :].to_numpy()[words.codes])
+        lengths.extend(np.diff(words.offsets))
+        distinct = merged.dictionary
+    rows = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
+    return Words(distinct, np.concatenate(codes), rows, offsets_of(lengths))
+
+
 def _coded_texts(words: Words, word_codes: np.ndarray) -> list[np.ndarray]:
     codes = word_codes[words.codes]
     return [codes[start:end] for start, end in pairwise(words.offsets.tolist())]

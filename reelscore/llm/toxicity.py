@@ -8,6 +8,7 @@ of bytes are the evidence, and a logistic curve turns it into a probability.
 import logging
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,7 +66,12 @@ def fit_toxicity(
         logger.warning("toxicity cannot be learned without examples of both classes")
         return None
     toxic_share = sizes[True] / sizes.total()
-    return train_classifier(sample["text"].cast("string").combine_chunks(), is_toxic, toxic_share)
+    sample = sample["text"].cast("string").combine_chunks()
+    classifier = train_classifier(sample, is_toxic, toxic_share)
+    # Arrow would otherwise keep the freed pages for as long as the application runs.
+    del sample
+    pa.default_memory_pool().release_unused()
+    return classifier
 
 
 def with_toxicity(docs: DataFrame, classifier: CompressionClassifier | None) -> DataFrame:

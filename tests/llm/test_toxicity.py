@@ -1,13 +1,15 @@
 import random
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from reelscore.llm import toxicity
+from reelscore.llm.kernels import compression
 from reelscore.llm.reports import toxicity_scores
 from reelscore.llm.toxicity import drop_toxic, fit_toxicity, with_toxicity
 from reelscore.sources.tables import literal_table
-from tests.llm.support import DOCS, ODD_TEXTS, prose, with_clashing_columns
+from tests.llm.support import DOCS, ODD_TEXTS, prose, strings, with_clashing_columns
 from tests.support import multiset, read_pandas
 
 LABELS = "doc_id bigint, toxic int"
@@ -87,3 +89,15 @@ def test_the_sample_keeps_to_its_bounds(table, monkeypatch):
 def test_without_both_classes_nothing_is_toxic(table, labels):
     docs = table(TRAINING[:5], DOCS)
     assert drop_toxic(docs, fit_toxicity(docs, table(labels, LABELS))).count() == 5
+
+
+def test_training_in_parts_gives_the_same_classifier(monkeypatch):
+    texts = strings([text for _, text in TRAINING * 2] + ["...", "ÉÉ éé"])
+    is_toxic = np.array([label for _, label in TRUTH * 2] + [1, 0], bool)
+
+    def trained(batch_bytes, n_parts):
+        monkeypatch.setattr(compression, "SAMPLE_BATCH_BYTES", batch_bytes)
+        monkeypatch.setattr(compression, "CONTEXT_PARTS", n_parts)
+        return compression.train_classifier(texts, is_toxic, toxic_share=0.2)
+
+    assert trained(batch_bytes=1, n_parts=16) == trained(batch_bytes=2**30, n_parts=1)
