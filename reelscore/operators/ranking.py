@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelscore.operators.skew import spread
+from reelscore.operators.skew import HotKeys, lookup, spread
 from reelscore.sources.scratch import materialize
 
 # monotonically_increasing_id keeps a row's position within its partition in this many low bits.
@@ -39,6 +39,25 @@ def number_rows(rows: DataFrame, *order: Column | str) -> Numbered:
     return Numbered(ordered.withColumn("place", offset + position + 1).drop("_id"), n_rows)
 
 
+def number_within(rows: DataFrame, group: Sequence[str], *order: Column | str) -> DataFrame:
+    """Add a bigint ``place`` that counts from 1 within each group, in the given order.
+
+    A group that would overload a task is sorted by many, as in :func:`number_rows`.
+    """
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint")
+    is_hot = HotKeys(rows).test(group)
+    if is_hot is None:
+        return rows.withColumn("place", place)
+
+    # The input partition lets the sort divide even a flood of identical rows between tasks.
+    hot = rows.where(is_hot).withColumn("_origin", F.spark_partition_id())
+    hot = number_rows(hot, *group, *order, "_origin").rows
+    starts = materialize(hot.groupBy(*group).agg((F.min("place") - 1).alias("_n_before")))
+    hot = lookup(hot, starts, group, match_nulls=True, tiny=True)
+    hot = hot.select(*rows.columns, (F.col("place") - F.col("_n_before")).alias("place"))
+    return rows.where(~is_hot).withColumn("place", place).union(hot)
+
+
 def number_labels(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add an int ``place`` to a table that does not grow with the data, such as one of genres."""
     return rows.withColumn("place", F.row_number().over(Window.orderBy(*order)))

@@ -5,12 +5,15 @@ It only decides how rows are routed: results are complete and the same whatever
 """
 
 import logging
+import math
 import operator
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelscore.operators.routing import Routing, bucket_count, row_hash
+
 logger = logging.getLogger(__name__)
 
 SAMPLE_SHARE = 0.01
@@ -24,6 +27,8 @@ TINY_TABLE_BYTES = 2**20
 # Filtering a table by the keys that are wanted pays off when it is this many times larger.
 NARROWING_RATIO = 16
 SIEVE_BITS = 2**27
+# Rows are brought to a table's buckets unless each would get more input than this.
+BUCKET_TASK_BYTES = 512 * 2**20
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -56,6 +61,23 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def scanned_bytes(rows: DataFrame) -> int | None:
+    """The size of the tables that ``rows`` are read from; None if Spark does not know it.
+
+    Unlike :func:`estimated_bytes`, this is not blown up by joins.
+    """
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size())]
+    return None if _settings(rows).defaultSizeInBytes() in sizes else sum(sizes)
+
+
+def task_count(rows: DataFrame, task_bytes: int) -> int:
+    """So many tasks that each gets ``task_bytes`` of stored input, and at least one per core."""
+    size = scanned_bytes(rows)
+    wanted = shuffle_partitions(rows) if size is None else math.ceil(size / task_bytes)
+    return max(wanted, rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def fits_broadcast(table: DataFrame, at_least: int = -1) -> bool:
     """Whether the table's bytes are within the session's broadcast threshold, or ``at_least``."""
     return estimated_bytes(table) <= max(_settings(table).autoBroadcastJoinThreshold(), at_least)
@@ -139,7 +161,8 @@ def lookup(
     """Join many ``rows`` to a ``table`` that has few rows per key, keeping the column order.
 
     A table within the broadcast threshold is broadcast. A larger one is shuffled: the rows of each
-    hot key are then salted over all tasks, and only those keys' table rows are repeated.
+    hot key are then salted over all tasks, and only those keys' table rows are repeated. In a left
+    join, a table that lies in buckets of the key stays there, and only the rows move.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The keys must have the same
     types on both sides. Pass ``hot_keys`` to sample a cheaper ancestor of ``rows`` instead. A
@@ -157,9 +180,17 @@ def lookup(
     else:
         hot_keys = (hot_keys or HotKeys(rows)).for_keys(keys, rows)
         is_hot = hot_keys.test(keys) if hot_keys.can_overload_join() else None
+        is_plain = how == "left" and len(keys) == 1 and not match_nulls
+        n_buckets = bucket_count(table, *keys) if is_plain else None
+        if n_buckets and _are_enough_tasks(n_buckets, rows):
+            routing = Routing(*keys, n_buckets, is_hot)
+            values = table.drop(*keys).columns
+            return routing.join(routing.with_route(rows), table).select(*rows.columns, *values)
         if is_hot is not None:
             rows, table = _salted(rows, table, is_hot)
             conditions.append(F.col("_salt") == F.col("_table_salt"))
+        elif n_buckets:
+            table = spread(table, *keys)
 
     joined = rows.join(table.withColumnsRenamed(renamed), conditions, how)
     return joined.drop(*renamed.values(), "_salt", "_table_salt")
@@ -184,12 +215,16 @@ def aggregate_after_shuffle(
     return ordinary.unionByName(aggregate(rows.where(is_hot)))
 
 
+def _are_enough_tasks(n_tasks: int, rows: DataFrame) -> bool:
+    if n_tasks >= shuffle_partitions(rows):
+        return True
+    size = scanned_bytes(rows)
+    return size is not None and size <= n_tasks * BUCKET_TASK_BYTES
+
+
 def _salted(rows: DataFrame, table: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
     salts = max(shuffle_partitions(rows), LEAST_SALTS)
-    # Unlike a random number, this salt is the same when a lost task is run again. The partition
-    # number spreads rows that are exact copies of each other.
-    plain = [name for name, kind in rows.dtypes if kind in ("int", "bigint", "double")]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *plain), F.lit(salts))
+    salt = F.pmod(row_hash(rows), F.lit(salts))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     return (
         rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0)),

@@ -15,6 +15,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def full_path(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
     def exists(self) -> bool:
         """Whether there is a folder at this path; a plain file does not count."""
         return self.file_system.isDirectory(self.hadoop_path)

@@ -7,7 +7,7 @@ executor, and gives Spark its true size when it plans the next join.
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
@@ -16,6 +16,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from reelscore.sources.buckets import Bucketing
 from reelscore.sources.folders import Folder
 
 # Small enough that Parquet gives up early on a dictionary for ids and sums, which speeds up writes.
@@ -83,12 +84,26 @@ def _application_folder(spark: SparkSession) -> str:
     return _application_folders[application]
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` now and return a scan of the stored result, in their or another session."""
+def materialize(
+    rows: DataFrame,
+    spark: SparkSession | None = None,
+    *,
+    bucketing: Bucketing | None = None,
+    parquet_options: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """Compute ``rows`` now and return a scan of the stored result, in their or another session.
+
+    With ``bucketing`` the table keeps its partitioning: work on that key will not shuffle it.
+    """
     spark = spark or rows.sparkSession
     path = f"{_scoped_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.option("parquet.dictionary.page.size", DICTIONARY_BYTES).parquet(path)
-    table = spark.read.schema(rows.schema).parquet(path)
+    options = {"parquet.dictionary.page.size": DICTIONARY_BYTES, **(parquet_options or {})}
+    if bucketing:
+        bucketing.write(rows, Folder(spark, path), **options)
+        table = bucketing.read(Folder(spark, path), rows.schema)
+    else:
+        rows.write.options(**options).parquet(path)
+        table = spark.read.schema(rows.schema).parquet(path)
     _table_paths[table] = path
     return table
 

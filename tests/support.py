@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from reelscore.sources.tables import SCHEMAS
 
@@ -83,6 +84,21 @@ def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark):
+    """A list that gathers the physical plan of everything written or fetched inside the block."""
+    plans, frame = [], type(spark.range(0))
+
+    def recorded(action):
+        return lambda rows: plans.append(physical_plan(rows)) or action(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(recorded(frame.write.fget)))
+        for action in ("collect", "toArrow"):
+            patch.setattr(frame, action, recorded(getattr(frame, action)))
+        yield plans
+
+
 @contextmanager
 def session_settings(spark, settings: dict[str, str]):
     """Apply settings that the session does not otherwise have, for the length of a block."""
