@@ -126,6 +126,13 @@ class PieceEncoder:
         self._slots[self._slots >= n_kept] = 0
 
 
+def append_to_each(lists: pa.ListArray, value: int) -> pa.ListArray:
+    """The lists of ids that an encoder returned, each with one more id at its end."""
+    offsets = lists.offsets.to_numpy()
+    values = np.insert(lists.values.to_numpy(), offsets[1:], value)
+    return pa.ListArray.from_arrays(offsets + np.arange(len(offsets)), values)
+
+
 def safe_boundaries(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The byte positions at which texts begin, end or may be cut.
 

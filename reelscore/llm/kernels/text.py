@@ -80,6 +80,15 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def run_bounds(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of equal rows starts, and where the last one ends."""
+    is_bound = np.zeros(len(columns[0]) + 1, bool)
+    is_bound[[0, -1]] = True
+    for values in columns:
+        is_bound[1:-1] |= values[1:] != values[:-1]
+    return np.flatnonzero(is_bound)
+
+
 def balanced_slices(sizes: np.ndarray, batch_bytes: int) -> Iterator[slice]:
     """Runs of consecutive rows of about ``batch_bytes``; only a run's last row can overshoot."""
     batches = offsets_of(sizes)[:-1] // batch_bytes

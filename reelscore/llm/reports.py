@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from reelscore.llm import tables
 from reelscore.llm.chat import format_conversations
+from reelscore.llm.collocations import top_collocations
 from reelscore.llm.decontamination import find_contamination
 from reelscore.llm.kernels.compression import CompressionClassifier
 from reelscore.llm.kernels.minmax import Likeness
 from reelscore.llm.lm_scoring import load_piece_model, score_documents
 from reelscore.llm.near_duplicates import find_near_duplicates
 from reelscore.llm.packing import pack_documents
+from reelscore.llm.prefix_trie import build_prefix_trie, with_ending_digests
 from reelscore.llm.quality import with_measures, with_verdicts
+from reelscore.llm.retrieval_packing import pack_by_retrieval
 from reelscore.llm.sharding import assign_shards, shard_of
 from reelscore.llm.tables import in_fold, read_corpus, tokenizer_path
 from reelscore.llm.token_counts import with_token_counts
@@ -27,6 +30,7 @@ N_SHARDS = 40
 # What a record takes in a shard beside its text.
 RECORD_BYTES = 16
 END_ID = 1
+PHRASES_PER_LANGUAGE = 2000
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,3 +136,36 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
     )
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the trie of the turns that conversations begin with, and what sharing them saves."""
+    return with_ending_digests(build_prefix_trie(read_corpus(spark, data_dir, "conversations")))
+
+
+def related_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack related documents into sequences of 2,048 token ids."""
+    tokenizer = tokenizer_path(tables.BYTE_TOKENIZER, tokenizer_dir)
+    return pack_by_retrieval(read_corpus(spark, data_dir), tokenizer, END_ID)
+
+
+def related_sequence_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack related documents, and list every piece with a checksum of its ids in the sequence."""
+    sequences = related_sequences(spark, data_dir, tokenizer_dir)
+    return sequences.select("sequence_id", "ids", F.inline("pieces")).selectExpr(
+        *("doc_id", "start", "length"),
+        "crc32(substring(ids, int(4 * offset + 1), int(4 * length))) AS ids_crc32",
+        *("doc_tokens", "sequence_id", "offset", "score"),
+    )
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the 2,000 phrases of each language whose two or three words most belong together."""
+    return top_collocations(read_corpus(spark, data_dir), PHRASES_PER_LANGUAGE).selectExpr(
+        *("lang", "place AS rank", "phrase"),
+        *("count AS a", "left_count AS l", "right_count AS r", "n_words AS n", "score"),
+    )

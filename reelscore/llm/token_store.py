@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.llm.columns import whole_text
+from reelscore.llm.kernels.encoding import append_to_each
 from reelscore.llm.kernels.text import balanced_slices
 from reelscore.llm.token_counts import ENCODING_BATCH_BYTES, encoder_factory
 from reelscore.operators.skew import estimated_bytes, shuffle_partitions
@@ -72,7 +73,7 @@ def write_token_store(
             encoder = encoder or make_encoder()
             sizes = pc.binary_length(batch["text"]).to_numpy()
             for rows in balanced_slices(sizes, ENCODING_BATCH_BYTES):
-                ids = _append_to_each(encoder.ids(batch["text"][rows].cast(pa.string())), end_id)
+                ids = append_to_each(encoder.ids(batch["text"][rows].cast(pa.string())), end_id)
                 offsets = n_written + ids.offsets.to_numpy().astype(np.int64)
                 n_written = offsets[-1]
                 keys = {name: batch[name][rows] for name in ("doc_id", "part")}
@@ -139,9 +140,3 @@ def _scan(folder: Folder) -> DataFrame:
 def _n_parts(docs: DataFrame) -> int:
     wanted = min(estimated_bytes(docs) // PART_BYTES, shuffle_partitions(docs))
     return max(wanted, docs.sparkSession.sparkContext.defaultParallelism)
-
-
-def _append_to_each(lists: pa.ListArray, value: int) -> pa.ListArray:
-    offsets = lists.offsets.to_numpy()
-    values = np.insert(lists.values.to_numpy(), offsets[1:], value)
-    return pa.ListArray.from_arrays(offsets + np.arange(len(offsets)), values)
