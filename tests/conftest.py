@@ -19,6 +19,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            # Plans then show whole paths, by which scratch tables can be told from inputs.
+            "spark.sql.maxMetadataStringLength": "1000",
             # No result may depend on the session's time zone, so the tests run far from UTC.
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
         },

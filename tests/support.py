@@ -81,6 +81,9 @@ def multiset(rows) -> Counter:
 
 
 def physical_plan(rows) -> str:
+    # How much of a plan is printed depends on the session that is active in the calling thread.
+    spark = rows.sparkSession
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
@@ -101,14 +104,17 @@ def executed_plans(spark):
 
 @contextmanager
 def session_settings(spark, settings: dict[str, str]):
-    """Apply settings that the session does not otherwise have, for the length of a block."""
+    """Apply settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in settings:
+        for key, value in before.items():
             spark.conf.unset(key)
+            if value is not None:
+                spark.conf.set(key, value)
 
 
 def item_and_user_errors(train: pd.DataFrame, test: pd.DataFrame, lam: float) -> pd.Series:
