@@ -3,6 +3,7 @@
     prediction = mu + item effect + user effect + genre effect + release-year effect
 
 :mod:`reelscore.models.fitting` estimates the effects. This module applies and stores them.
+Effects of users and movies are stored in buckets of their ids, so scoring never shuffles them.
 """
 
 from collections.abc import Iterable, Mapping
@@ -15,12 +16,16 @@ from pyspark.sql import functions as F
 
 from reelscore.functions.numbers import double
 from reelscore.operators.enrich import expand_by_genre
-from reelscore.operators.skew import HotKeys, lookup, narrow
+from reelscore.operators.routing import bucket_count
+from reelscore.operators.skew import HotKeys, lookup, narrow, task_count
+from reelscore.sources.buckets import MOST_BUCKETS, Bucketing
 from reelscore.sources.folders import Folder
-from reelscore.sources.snapshots import Snapshot, publish
+from reelscore.sources.snapshots import Bucketed, Snapshot, publish
 from reelscore.sources.tables import literal_table
 
 ID_COLUMNS = ("user_id", "item_id")
+# A bucket of effects is small, because its task also gets the far more numerous rows to score.
+BUCKET_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -45,6 +50,14 @@ class Factor:
             rows, table, self.keys, match_nulls=not self.is_id, hot_keys=hot_keys, tiny=self.coarse
         )
 
+    def for_storage(self, table: DataFrame) -> DataFrame | Bucketed:
+        """A table of levels as it is best published for :meth:`join`."""
+        key, *others = self.keys
+        if others or not self.is_id:
+            return table
+        n_buckets = max(bucket_count(table, key) or 0, task_count(table, BUCKET_BYTES))
+        return Bucketed(table, Bucketing(key, min(n_buckets, MOST_BUCKETS)))
+
 
 ITEM = Factor("item", ("item_id",))
 USER = Factor("user", ("user_id",))
@@ -134,9 +147,9 @@ class EffectModel:
         """Publish the model and return the stored copy."""
         return EffectModel.load(publish(folder, self.named_tables(), **self.header(), **notes))
 
-    def named_tables(self) -> dict[str, DataFrame]:
-        """The tables under the names they are stored by."""
-        return {factor.name: table for factor, table in self.tables.items()}
+    def named_tables(self) -> dict[str, DataFrame | Bucketed]:
+        """The tables in the form and under the names that they are stored by."""
+        return {factor.name: factor.for_storage(table) for factor, table in self.tables.items()}
 
     def header(self) -> dict[str, Any]:
         """All that is stored beside the tables, the order of the factors included."""

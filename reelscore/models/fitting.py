@@ -7,13 +7,17 @@ Factors are fitted once, in order, each on what the earlier ones leave unexplain
 No effect depends on a later one, so every shallower model is a prefix of the deepest. Each level
 keeps one residual sum per shrinkage value, so one pass per factor serves a whole grid of values,
 and the training rows are never repeated per value. Consecutive coarse factors share a single pass.
+
+User effects soon outgrow a broadcast. The training rows are then shuffled by user once and stored
+in buckets, and so are the effects, which lets every later pass join the two where they lie.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import groupby
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from reelscore.functions.catalog import piece_count
@@ -21,7 +25,15 @@ from reelscore.functions.numbers import is_present
 from reelscore.functions.sql_text import array_sql, double_sql, doubles_sql
 from reelscore.models.effects import ITEM, EffectModel, Factor, keys_of
 from reelscore.operators.enrich import movie_attributes
-from reelscore.operators.skew import HotKeys, aggregate_after_shuffle, fits_broadcast
+from reelscore.operators.routing import ROUTABLE_TYPES, Routing
+from reelscore.operators.skew import (
+    HotKeys,
+    aggregate_after_shuffle,
+    broadcast_threshold,
+    fits_broadcast,
+    shuffle_partitions,
+)
+from reelscore.session import run_concurrently
 from reelscore.sources.scratch import materialize, materialize_with_totals
 
 # From this many shrinkage values on, partial sums outweigh the rows they summarise.
@@ -43,8 +55,10 @@ class FittedFactor:
     shrinkages: Sequence[float]
     is_first: bool = False
 
-    def join(self, rows: DataFrame, hot_keys: HotKeys) -> DataFrame:
-        """Add the columns that :meth:`effect_sql` reads."""
+    def join(self, rows: DataFrame, hot_keys: HotKeys, routing: Routing | None = None) -> DataFrame:
+        """Add the columns that :meth:`effect_sql` reads; ``routing`` is how the rows are stored."""
+        if routing and self.factor.keys == (routing.key,):
+            return routing.join(rows, self._renamed())
         return self.factor.join(rows, self._renamed(), hot_keys)
 
     def effect_sql(self, slot: int | str) -> str:
@@ -132,24 +146,28 @@ def fit_grid(
 
     needed = [name for name in rows.columns if name in ("rating", *keys_of(factors))]
     rows = rows.where(is_present("rating")).select(needed)
-    levels, mu, n_rows = _first_levels(rows, first, movies)
-
     hot_keys = hot_keys or HotKeys(rows)
-    fitted = [FittedFactor(first, levels, values[first], is_first=True)]
     passes = [
         {factor: values[factor] for factor in together}
         for _, together in groupby(later, key=lambda factor: factor.coarse or factor)
     ]
+    first_steps = {
+        "levels": partial(_first_levels, rows, first, movies),
+        "routing": partial(_choose_routing, rows, later[:-1], len(shrinkages), hot_keys),
+    }
+    (levels, mu, n_rows), routing = run_concurrently(rows.sparkSession, first_steps).values()
+
+    fitted = [FittedFactor(first, levels, values[first], is_first=True)]
     if passes:
-        rows = fitted[0].join(rows, hot_keys)
-    if len(passes) > 1 and not fits_broadcast(levels):
+        rows = fitted[0].join(rows, hot_keys).drop(*set(first.keys) - set(keys_of(later)))
+    if routing:
+        rows = routing.store(rows)
+    elif len(passes) > 1 and not fits_broadcast(levels):
         # This join takes a shuffle, so it is made once for all passes.
         rows = materialize(rows)
-    training = _Training(rows, hot_keys, mu, len(shrinkages))
+    training = _Training(rows, hot_keys, routing, mu, len(shrinkages))
     for together in passes:
-        cells = training.totals(list(together), fitted)
-        tables = fit_on_cells(cells, together) if len(together) > 1 else [materialize(cells)]
-        fitted += map(FittedFactor, together, tables, together.values())
+        fitted += map(FittedFactor, together, training.fit(together, fitted), together.values())
 
     fitted[0] = replace(fitted[0], levels=levels.select(*first.keys, "n_rows", "residual"))
     return EffectGrid(mu, n_rows, list(shrinkages), fitted)
@@ -179,20 +197,40 @@ def _first_levels(
     return levels.withColumn("residual", residual).drop("total"), mu, overall["n"] or 0
 
 
+def _choose_routing(
+    rows: DataFrame, joined_again: Sequence[Factor], n_slots: int, hot_keys: HotKeys
+) -> Routing | None:
+    """Buckets of the first id whose levels a later pass needs, and will not be able to broadcast.
+
+    The number of levels is estimated, and a wrong estimate changes no result.
+    """
+    types = dict(rows.dtypes)
+    for key, *others in (factor.keys for factor in joined_again if factor.is_id):
+        if not others and types[key] in ROUTABLE_TYPES:
+            n_levels = rows.agg(F.approx_count_distinct(key, rsd=0.2)).first()[0]
+            if 8 * (n_slots + 2) * n_levels > broadcast_threshold(rows):
+                is_hot = hot_keys.for_keys([key], rows).test([key])
+                return Routing(key, shuffle_partitions(rows), is_hot)
+    return None
+
+
 @dataclass(frozen=True)
 class _Training:
     """The training rows joined to the first factor, and what every pass over them needs."""
 
     rows: DataFrame
     hot_keys: HotKeys
+    routing: Routing | None
     mu: float | None
     n_slots: int
 
-    def totals(self, factors: Sequence[Factor], fitted: Sequence[FittedFactor]) -> DataFrame:
-        """Per combination of the factors' levels, its rows and the residuals left by ``fitted``."""
-        rows, keys = self.rows, keys_of(factors)
+    def fit(
+        self, shrinkages: Mapping[Factor, Sequence[float]], fitted: Sequence[FittedFactor]
+    ) -> list[DataFrame]:
+        """One pass: the stored levels of some factors, on the residuals left by ``fitted``."""
+        rows, keys = self.rows, keys_of(shrinkages)
         for each in in_join_order(fitted[1:]):
-            rows = each.join(_expanded_for(each.factor.keys, rows), self.hot_keys)
+            rows = each.join(_expanded_for(each.factor.keys, rows), self.hot_keys, self.routing)
         rows = _expanded_for(keys, rows)
         weight = piece_count() if "genre_pieces" in rows.columns else F.lit(1)
         rows = rows.withColumn("weight", weight)
@@ -201,13 +239,21 @@ class _Training:
             terms = ["rating", double_sql(self.mu), *(each.effect_sql(slot) for each in fitted)]
             return f"sum(weight * ({' - '.join(terms)}))"
 
-        def aggregate(part: DataFrame) -> DataFrame:
+        def totals(levels: GroupedData) -> DataFrame:
             residual = F.expr(array_sql(map(residual_sum, range(self.n_slots)))).alias("residual")
-            return part.groupBy(keys).agg(F.sum("weight").alias("n_rows"), residual)
+            return levels.agg(F.sum("weight").alias("n_rows"), residual)
+
+        def aggregate(part: DataFrame) -> DataFrame:
+            return totals(part.groupBy(keys))
 
-        if self.n_slots >= WIDE_GRID and not factors[0].coarse:
-            return aggregate_after_shuffle(rows, keys, aggregate, self.hot_keys)
-        return aggregate(rows)
+        factor, *others = shrinkages
+        if others:
+            return fit_on_cells(aggregate(rows), shrinkages)
+        if self.routing and self.routing.key in keys:
+            return [self.routing.aggregate(rows, keys, totals)]
+        if self.n_slots >= WIDE_GRID and not factor.coarse:
+            return [materialize(aggregate_after_shuffle(rows, keys, aggregate, self.hot_keys))]
+        return [materialize(aggregate(rows))]
 
 
 def _expanded_for(keys: Sequence[str], rows: DataFrame) -> DataFrame:
@@ -220,29 +266,37 @@ def _expanded_for(keys: Sequence[str], rows: DataFrame) -> DataFrame:
 def fit_on_cells(
     cells: DataFrame, shrinkages: Mapping[Factor, Sequence[float]]
 ) -> list[DataFrame]:
-    """Fit coarse factors in turn to the totals of their combinations; return each one's levels."""
-    keys = keys_of(shrinkages)
-    types = dict(cells.dtypes)
-    cells = cells.selectExpr(*keys, "n_rows", "posexplode(residual) AS (slot, rest_0)")
-    cells = cells.repartition("slot")
-
-    shares = []
-    for number, (factor, values) in enumerate(shrinkages.items()):
-        level, rest = Window.partitionBy("slot", *factor.keys), F.col(f"rest_{number}")
-        divisor = F.sum("n_rows").over(level) + F.expr(f"{doubles_sql(values)}[slot]")
-        explained = F.col("n_rows") * F.sum(rest).over(level) / divisor
-        cells = cells.withColumn(f"rest_{number + 1}", rest - explained)
-        own = (key if key in factor.keys else f"CAST(NULL AS {types[key]})" for key in keys)
-        shares.append(f"{number}, {', '.join(own)}, rest_{number}")
-
-    stacked = f"stack({len(shares)}, {', '.join(shares)}) AS (factor, {', '.join(keys)}, rest)"
-    levels = materialize(
-        cells.selectExpr("slot", "n_rows", stacked)
-        .groupBy("factor", *keys, "slot")
-        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sum(rest) AS rest"))
-        .groupBy("factor", *keys, "n_rows")
-        .agg(F.expr("sort_array(collect_list(struct(slot, rest))).rest AS residual"))
-    )
+    """Fit coarse factors in turn to the totals of their combinations; return each one's levels.
+
+    Each step turns a cell into its share of one ``factor``'s level, and into what it leaves for the
+    later ones, summed over the keys that they do not have. No task thus meets all levels of the
+    first factor, however many there are.
+    """
+    factors, keys = list(shrinkages), keys_of(shrinkages)
+
+    def share(number: Column, kept: Sequence[str], rest: Column) -> Column:
+        level = (F.when(F.lit(key in kept), F.col(key)).alias(key) for key in keys)
+        return F.struct(number.alias("factor"), *level, rest.alias("rest"))
+
+    rows = cells.selectExpr("0 AS factor", *keys, "n_rows", "posexplode(residual) AS (slot, rest)")
+    number, rest = F.col("factor"), F.col("rest")
+    for step, factor in enumerate(factors[:-1]):
+        is_open = number == step
+        finished = (F.when(~is_open, F.col(key)) for key in keys if key not in factor.keys)
+        level = Window.partitionBy(number, "slot", *factor.keys, *finished)
+        divisor = F.sum("n_rows").over(level) + F.expr(f"{doubles_sql(shrinkages[factor])}[slot]")
+        rows = rows.withColumn("left", rest - F.col("n_rows") * F.sum(rest).over(level) / divisor)
+        own = share(number, factor.keys, rest)
+        for_later = share(number + 1, keys_of(factors[step + 1 :]), F.col("left"))
+        unchanged = F.array(share(number, keys, rest))
+        shares = F.when(is_open, F.array(own, for_later)).otherwise(unchanged)
+        rows = (
+            rows.select("slot", "n_rows", F.inline(shares))
+            .groupBy("factor", *keys, "slot")
+            .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sum(rest) AS rest"))
+        )
+    residual = F.expr("sort_array(collect_list(struct(slot, rest))).rest AS residual")
+    levels = materialize(rows.groupBy("factor", *keys, "n_rows").agg(residual))
     return [
         levels.where(f"factor = {number}").select(*factor.keys, "n_rows", "residual")
         for number, factor in enumerate(shrinkages)

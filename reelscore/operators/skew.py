@@ -78,9 +78,14 @@ def task_count(rows: DataFrame, task_bytes: int) -> int:
     return max(wanted, rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def broadcast_threshold(rows: DataFrame) -> int:
+    """The most bytes that the session lets a join broadcast; -1 if it allows none."""
+    return _settings(rows).autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame, at_least: int = -1) -> bool:
     """Whether the table's bytes are within the session's broadcast threshold, or ``at_least``."""
-    return estimated_bytes(table) <= max(_settings(table).autoBroadcastJoinThreshold(), at_least)
+    return estimated_bytes(table) <= max(broadcast_threshold(table), at_least)
 
 
 def narrow(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -124,8 +129,7 @@ class HotKeys:
 
     def can_overload_join(self) -> bool:
         """Whether the table is large enough for a skewed join to cost more than a sample does."""
-        threshold = _settings(self._rows).autoBroadcastJoinThreshold()
-        return estimated_bytes(self._rows) > HARMLESS_BROADCASTS * threshold
+        return estimated_bytes(self._rows) > HARMLESS_BROADCASTS * broadcast_threshold(self._rows)
 
     def found_for(self, *key_sets: Sequence[str]) -> "HotKeys":
         """This finder after sampling the given keys now, so that its table may be released."""

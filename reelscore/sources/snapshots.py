@@ -13,16 +13,17 @@ is ever deleted. One job at a time may write to a folder.
 
 import json
 import logging
-from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.ml.util import MLWritable
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelscore.session import run_concurrently
+from reelscore.sources.buckets import Bucketing
 from reelscore.sources.folders import Folder
 from reelscore.sources.scratch import new_shared_folder
 
@@ -38,6 +39,16 @@ class Partitioned(NamedTuple):
     column: str
 
 
+class Bucketed(NamedTuple):
+    """A table to be published in buckets, which later joins on their key will not shuffle."""
+
+    rows: DataFrame
+    bucketing: Bucketing
+
+
+Part = DataFrame | Partitioned | Bucketed | MLWritable
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """One complete set of tables, and the notes that were published with them."""
@@ -45,33 +56,25 @@ class Snapshot:
     folder: Folder
     schemas: Mapping[str, Any]
     notes: Mapping[str, Any]
+    bucketings: Mapping[str, Any] = field(default_factory=dict)
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self._reader(table).parquet(self.path_of(table))
-
-    def partitions(self, table: str, values: Iterable[int]) -> DataFrame:
-        """Some partitions of a :class:`Partitioned` table; the others are not even listed."""
-        folder, wanted = self.folder / table, set(map(str, values))
-        names = (name for name in folder.names() if name.partition("=")[2] in wanted)
-        reader = self._reader(table).option("basePath", folder.path)
-        return reader.parquet(*(f"{folder.path}/{name}" for name in names))
+        schema = StructType.fromJson(self.schemas[table])
+        if table in self.bucketings:
+            return Bucketing(**self.bucketings[table]).read(self.folder / table, schema)
+        return self.folder.spark.read.schema(schema).parquet(self.path_of(table))
 
     def path_of(self, name: str) -> str:
         """Where a table or a saved MLlib model lies."""
         return f"{self.folder.path}/{name}"
 
-    def _reader(self, table: str) -> DataFrameReader:
-        return self.folder.spark.read.schema(StructType.fromJson(self.schemas[table]))
-
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
     """The folder a job publishes under: the given one, else a new one in the shared folder."""
     return Folder(spark, output_dir) if output_dir else new_shared_folder(spark, "output")
 
 
-def publish(
-    folder: Folder, parts: Mapping[str, DataFrame | Partitioned | MLWritable], **notes: Any
-) -> Snapshot:
+def publish(folder: Folder, parts: Mapping[str, Part], **notes: Any) -> Snapshot:
     """Write tables and MLlib models as the folder's next snapshot. Notes must fit in JSON."""
     target = folder / f"{max(_numbers(folder), default=0) + 1:06d}"
 
@@ -81,6 +84,9 @@ def publish(
             # Rebalancing gives a small partition one file, and divides a large one between tasks.
             part.rows.hint("rebalance", part.column).write.parquet(path, partitionBy=part.column)
             return part.rows.schema
+        if isinstance(part, Bucketed):
+            part.bucketing.write(part.bucketing.arrange(part.rows), target / name)
+            return part.rows.schema
         if isinstance(part, DataFrame):
             part.write.parquet(path)
             return part.schema
@@ -89,7 +95,8 @@ def publish(
 
     written = run_concurrently(folder.spark, {name: partial(write, name) for name in parts})
     schemas = {name: schema.jsonValue() for name, schema in written.items() if schema}
-    manifest = json.dumps({"schemas": schemas, "notes": notes}, indent=2)
+    bucketings = {n: p.bucketing._asdict() for n, p in parts.items() if isinstance(p, Bucketed)}
+    manifest = json.dumps({"schemas": schemas, "notes": notes, "bucketings": bucketings}, indent=2)
     target.write_text(MANIFEST, manifest)
     logger.info("published %s in %s", ", ".join(parts), target.path)
     return Snapshot(target, **json.loads(manifest))
