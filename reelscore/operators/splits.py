@@ -4,8 +4,14 @@ Every row draws a number from the MD5 digest of its own values, so a split depen
 on nothing else: not on row order, partitioning or task retries. The rows with the smallest draws
 of each stratum are held. The last draw to hold is found by counting, which turns the split itself
 into a plain filter.
+
+That last draw is close to the share itself, so most rows can be accepted or rejected on sight
+(Meng, 2013). Only those on the wait-list in between keep their draw, and their number grows with
+the square root of the table. Should a cut fall outside the wait-list, the rows of that stratum on
+that side draw again. The sides are the same either way.
 """
 
+import logging
 import math
 import operator
 from collections.abc import Mapping, Sequence
@@ -24,13 +30,21 @@ from reelscore.operators.quantiles import (
     quantiles_of_counts,
 )
 from reelscore.operators.ranking import count_up
-from reelscore.operators.skew import HotKeys, fits_broadcast, lookup, widen
+from reelscore.operators.skew import HotKeys, fits_broadcast, lookup, scanned_bytes, widen
 from reelscore.settings import RATING_SCALE, RATING_STEPS
 from reelscore.sources.scratch import materialize, materialize_with_totals
 
+logger = logging.getLogger(__name__)
+
 STRATUM_QUANTILES = (0, 0.25, 0.5, 0.75, 1)
 # Thirteen hex digits are 52 bits, which a double holds exactly.
 DRAW_DIGITS = 13
+# What stands in for the draw of a row that was accepted or rejected on sight.
+ACCEPTED, REJECTED = -1.0, 2.0
+# The wait-list is wide enough for a stratum of this share of the rows.
+SMALL_STRATUM = 1 / 8
+# To guess a number of rows, on the low side, from the size of their files.
+STORED_ROW_BYTES = 12
 
 
 class Split(NamedTuple):
@@ -55,6 +69,11 @@ def rating_digest(purpose: str, seed: int, *extra: str) -> Column:
     return F.md5(F.concat_ws(":", *fields))
 
 
+def pair_fold(n_folds: int) -> Column:
+    """A fold from 0 that follows from the two ids, so all ratings of a pair lie in the same one."""
+    return F.expr(f"int(pmod(user_id % {n_folds} + item_id % {n_folds}, {n_folds}))")
+
+
 def number_copies(rows: DataFrame, name: str) -> DataFrame:
     """Number the exact copies of each row from 1, so that a digest can tell them apart."""
     counted = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
@@ -64,25 +83,38 @@ def number_copies(rows: DataFrame, name: str) -> DataFrame:
 
 
 def stratified_sample(
-    rows: DataFrame, share: Fraction, digest: Column, label: str = "rating"
+    rows: DataFrame,
+    share: Fraction,
+    digest: Column,
+    label: str = "rating",
+    expected_rows: int | None = None,
 ) -> DataFrame:
     """Add ``stratum`` and ``held``, which is true for ``ceil(share * n)`` rows of each stratum.
 
     Strata are the right-closed intervals between the distinct quartiles of ``label``, numbered from
-    1; the first includes the minimum. Rows without a label are left out. ``digest`` is a hex hash
-    of the row, and the rows that sort first by it are held.
+    1; the first includes the minimum. Rows without a label are left out. ``digest`` is a lower-case
+    hex hash of the row, and the rows that sort first by it are held. ``expected_rows`` sizes the
+    wait-list, and never changes the result.
     """
     share = Fraction(str(share))
     if not 0 < share <= 1:
         raise ValueError(f"the share to hold must be above 0 and at most 1, not {share}")
-    draw = F.conv(F.substring(digest, 1, DRAW_DIGITS), 16, 10).cast("bigint") / 16**DRAW_DIGITS
-    drawn = widen(rows).where(is_present(label)).withColumn("_draw", draw)
+    wait_list = _likely_cut(share, SMALL_STRATUM * (expected_rows or _guess_rows(rows)))
+    drawn = _triage(widen(rows).where(is_present(label)), digest, wait_list)
     counts = {f"n_{n}": F.count_if(F.col(label) == step) for n, step in enumerate(RATING_STEPS)}
     drawn, totals = materialize_with_totals(drawn, n_rows=F.count("*"), **counts)
     stratum, sizes = _strata(drawn, label, totals["n_rows"], [totals[name] for name in counts])
-    drawn = drawn.withColumn("stratum", stratum)
+    draw = F.coalesce("_draw", F.when(F.col("_accepted"), ACCEPTED).otherwise(REJECTED))
+    drawn = drawn.select(*rows.columns, draw.alias("_draw"), stratum.alias("stratum"))
     cuts = _find_cuts(drawn, sizes, share)
 
+    if missed := {n: cut.draw for n, cut in cuts.items() if cut.draw in (ACCEPTED, REJECTED)}:
+        logger.info("the cuts of strata %s lie outside the wait-list", sorted(missed))
+        is_open = F.col("stratum").isin(*missed) & (F.col("_draw") == _by_stratum(missed))
+        redrawn = materialize(drawn.where(is_open).withColumn("_draw", _draw(digest)))
+        drawn = drawn.where(~is_open).union(redrawn)
+        cuts |= _find_cuts(drawn, {number: sizes[number] for number in missed}, share)
+
     last_draw = _by_stratum({number: cut.draw for number, cut in cuts.items()})
     flagged = drawn.withColumn("held", F.col("_draw") <= last_draw)
     if any(cut.n_tied_held < cut.n_tied for cut in cuts.values()):
@@ -129,6 +161,35 @@ def separate(
     return Split(*(side.drop("stratum", "held", *marks.values()) for side in sides))
 
 
+def _draw(digest: Column) -> Column:
+    return F.conv(F.substring(digest, 1, DRAW_DIGITS), 16, 10).cast("bigint") / 16**DRAW_DIGITS
+
+
+def _guess_rows(rows: DataFrame) -> int:
+    size = scanned_bytes(rows)
+    return max(1, rows.count() if size is None else size // STORED_ROW_BYTES)
+
+
+def _likely_cut(share: Fraction, size: float) -> Range:
+    # Draws are uniform, so the cut lies within a few standard deviations of the share itself.
+    margin = 5 * math.sqrt(share * (1 - share) / size) + 10 / size
+    return Range(share - margin, share + margin, 2 * margin * size)
+
+
+def _triage(rows: DataFrame, digest: Column, wait_list: Range) -> DataFrame:
+    """Add whether a row is ``_accepted`` on sight, and its ``_draw`` only if it has to wait."""
+    own = F.col("_digest")
+
+    def is_below(limit: float) -> Column:
+        digits = f"{math.floor(max(limit, 0) * 16**DRAW_DIGITS):0{DRAW_DIGITS}x}"
+        return own < digits if limit < 1 else F.lit(True)
+
+    is_accepted = is_below(wait_list.low)
+    draw = F.when(~is_accepted & is_below(wait_list.high), _draw(own))
+    digested = rows.withColumn("_digest", digest)
+    return digested.select(*rows.columns, is_accepted.alias("_accepted"), draw.alias("_draw"))
+
+
 def _strata(
     rows: DataFrame, label: str, n_rows: int, per_step: Sequence[int]
 ) -> tuple[Column, dict[int, int]]:
@@ -150,14 +211,9 @@ def _strata(
 
 
 def _find_cuts(drawn: DataFrame, sizes: Mapping[int, int], share: Fraction) -> dict[int, _Cut]:
-    def likely_range(size: int) -> Range:
-        # Draws are uniform, so the cut lies within a few standard deviations of the share itself.
-        margin = 5 * math.sqrt(share * (1 - share) / size) + 10 / size
-        return Range(share - margin, share + margin, 2 * margin * size)
-
     found = order_statistics(
         drawn.select(F.col("stratum").alias("group"), F.col("_draw").alias("value")),
-        {stratum: likely_range(size) for stratum, size in sizes.items() if size},
+        {stratum: _likely_cut(share, size) for stratum, size in sizes.items() if size},
         lambda size: [math.ceil(share * size)],
     )
     return {

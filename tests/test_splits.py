@@ -78,6 +78,31 @@ def test_flagging_rows_takes_no_shuffle(table):
     assert "Exchange" not in physical_plan(stratified_sample(ratings, 0.1, rating_digest("x", 1)))
 
 
+def stored_draws(spark, sample):
+    return spark.read.parquet(*sample.inputFiles()).where("_draw IS NOT NULL").count()
+
+
+def test_only_rows_near_the_cut_keep_their_draw(spark, table):
+    shares = []
+    for n_rows in (10_000, 160_000):
+        rows = [(n, n % 97, n % 10 / 2 + 0.5, n) for n in range(n_rows)]
+        ratings, share = table(rows, SCHEMAS["ratings"]), Fraction(1, 10)
+        found = stratified_sample(ratings, share, rating_digest("x", 1), expected_rows=n_rows)
+        expected = (row for row in sample_by_sorting(rows, share, "x", 1) if row[-1])
+        assert multiset(found.where("held")) == multiset(expected)
+        shares.append(stored_draws(spark, found) / n_rows)
+    assert shares[1] < 0.025 and shares[1] < shares[0] / 3.5
+
+
+@pytest.mark.parametrize("share", [Fraction(1, 100), Fraction(1, 5), Fraction(99, 100), 1])
+def test_a_wait_list_that_misses_the_cut_changes_nothing(table, share, caplog):
+    ratings = table(RATINGS, SCHEMAS["ratings"])
+    with caplog.at_level("INFO", "reelscore"):
+        found = stratified_sample(ratings, share, rating_digest("x", 1), expected_rows=10**15)
+    assert "outside the wait-list" in caplog.text
+    assert multiset(found) == multiset(sample_by_sorting(RATINGS, share, "x", 1))
+
+
 @pytest.mark.parametrize("return_unseen", [True, False])
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_held_rows_with_an_unseen_key_go_back_or_are_dropped(
