@@ -1,19 +1,31 @@
 """A first look at any table: its shape, its columns, its gaps and its first rows."""
 
 import operator
+from collections import ChainMap
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from reelscore.functions.numbers import is_present, nan_to_null
-from reelscore.operators.quantiles import Range, exact_quantiles
+from reelscore.operators.quantiles import (
+    SKETCH_SIZE,
+    Range,
+    bracketed_quantiles,
+    exact_quantiles,
+    sketch_brackets,
+)
 from reelscore.operators.ranking import number_labels
+from reelscore.session import run_concurrently
+from reelscore.sources.scratch import materialize
 from reelscore.sources.tables import literal_table
 
 QUARTILES = (0.25, 0.5, 0.75)
+# The sketches of all tasks are merged through this many intermediate ones.
+MERGE_FAN_IN = 64
 SUMMARY_SCHEMA = (
     "column_name string, n_rows bigint, n_missing bigint, min_value double, q1 double, "
     "median_value double, mean_value double, q3 double, max_value double"
@@ -51,37 +63,18 @@ def shape(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
     )
 
 
-def summarize(rows: DataFrame) -> DataFrame:
-    """One row per column: its missing cells and, for numbers, range, mean and exact quartiles."""
-    numeric = numeric_columns(rows)
-
-    def figures(name: str) -> Column:
-        if name not in numeric:
-            return F.struct(F.count(name).alias("n_values"))
-        value = nan_to_null(name).cast("double")
-        return F.struct(
-            F.count(value).alias("n_values"),
-            F.min(value).alias("low"),
-            F.avg(value).alias("mean"),
-            F.max(value).alias("high"),
-        )
-
-    n_rows, *per_column = rows.agg(F.count("*"), *map(figures, rows.columns)).first()
-    found = dict(zip(rows.columns, per_column))
-    ranges = {
-        name: Range(found[name].low, found[name].high, found[name].n_values)
-        for name in numeric
-        if found[name].n_values
-    }
-    quartiles = exact_quantiles(rows, ranges, QUARTILES)
-
-    def spread(name: str) -> list[float | None]:
-        if name not in quartiles:
-            return [None] * 6
-        q1, median, q3 = (quartile.value for quartile in quartiles[name])
-        return [found[name].low, q1, median, found[name].mean, q3, found[name].high]
+def summarize(rows: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """One row per column: its missing cells and, for numbers, range, mean and exact quartiles.
 
-    summary = [(name, n_rows, n_rows - found[name].n_values, *spread(name)) for name in found]
+    The numeric columns are scanned twice, and the others once. Further columns may be given as
+    ``counted``, in which a row stands for ``count`` rows; they replace those of the same name.
+    """
+    replaced = counted.drop("count").columns if counted else []
+    parts = {"rows": partial(_summaries, rows.drop(*replaced))}
+    if counted:
+        parts["counted"] = lambda: _summaries(materialize(counted), "count")
+    found = ChainMap(*run_concurrently(rows.sparkSession, parts).values())
+    summary = [(name, *found[name]) for name in dict.fromkeys(rows.columns + replaced)]
     return literal_table(rows.sparkSession, summary, SUMMARY_SCHEMA)
 
 
@@ -95,3 +88,71 @@ def side_by_side(*figures: DataFrame) -> DataFrame:
     """One row with the columns of several tables that have at most one row each."""
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), figures)
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+
+
+def merge_step() -> Column:
+    """A key by which the sketches of many tasks are merged in two steps, instead of by one task."""
+    return (F.spark_partition_id() % MERGE_FAN_IN).alias("_merge_step")
+
+
+def _summaries(rows: DataFrame, weight: str | None = None) -> dict[str, tuple]:
+    """The figures of each column in the order of ``SUMMARY_SCHEMA``."""
+    n_rows, found = _first_look(rows, weight)
+    valued = {name: found[name] for name in numeric_columns(rows) if name != weight}
+    valued = {name: own for name, own in valued.items() if own.n_values}
+    if weight:
+        # A sketch cannot weigh its values, but counted rows are few enough to be read often.
+        ranges = {name: Range(own.low, own.high) for name, own in valued.items()}
+        exact = exact_quantiles(rows, ranges, QUARTILES, weight)
+        quartiles = {name: [each.value for each in own] for name, own in exact.items()}
+    else:
+        brackets = {name: list(starmap(Range, own.brackets)) for name, own in valued.items()}
+        quartiles = bracketed_quantiles(rows, brackets, QUARTILES)
+
+    def spread(name: str) -> list[float | None]:
+        if name not in quartiles:
+            return [None] * 6
+        own, (q1, median, q3) = found[name], quartiles[name]
+        return [own.low, q1, median, own.total / own.n_values, q3, own.high]
+
+    return {name: (n_rows, n_rows - own.n_values, *spread(name)) for name, own in found.items()}
+
+
+def _first_look(rows: DataFrame, weight: str | None) -> tuple[int, dict[str, Row]]:
+    """The number of rows, and per column its ``n_values`` and what one pass tells of numbers."""
+    copies = F.col(weight) if weight else F.lit(1)
+    columns, numeric = [name for name in rows.columns if name != weight], numeric_columns(rows)
+
+    def partial_figures(name: str) -> Column:
+        value = nan_to_null(name).cast("double") if name in numeric else F.col(name)
+        figures = [F.sum(F.when(value.isNotNull(), copies)).alias("n_values")]
+        if name in numeric:
+            figures += [
+                F.min(value).alias("low"),
+                F.max(value).alias("high"),
+                F.sum(value * copies).alias("total"),
+                F.kll_sketch_agg_double(value, SKETCH_SIZE).alias("sketch"),
+            ]
+        return F.struct(*figures).alias(name)
+
+    def merged_figures(name: str) -> Column:
+        own = F.col(name)
+        n_values = F.zeroifnull(F.sum(own["n_values"]))
+        figures = [n_values.alias("n_values")]
+        if name in numeric:
+            sketch = F.kll_merge_agg_double(own["sketch"], SKETCH_SIZE)
+            figures += [
+                F.min(own["low"]).alias("low"),
+                F.max(own["high"]).alias("high"),
+                F.sum(own["total"]).alias("total"),
+                F.when(n_values > 0, sketch_brackets(sketch, QUARTILES)).alias("brackets"),
+            ]
+        return F.struct(*figures)
+
+    n_rows, *per_column = (
+        rows.groupBy(merge_step())
+        .agg(F.sum(copies).alias("_n_rows"), *map(partial_figures, columns))
+        .agg(F.zeroifnull(F.sum("_n_rows")), *map(merged_figures, columns))
+        .first()
+    )
+    return n_rows, dict(zip(columns, per_column))

@@ -3,6 +3,9 @@
 Each pass counts the values into bins, and the next pass looks only inside the bins that hold a
 wanted rank. A pass narrows the range about twenty-thousandfold, so a few scans do at any size, and
 only bin counts ever leave the executors.
+
+Where a sketch of the values is at hand, one scan does. The sketch brackets each quantile, the scan
+keeps the distinct values inside the brackets and only counts the rest, and the passes run on that.
 """
 
 import math
@@ -12,14 +15,18 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.functions.sql_text import double_sql
+from reelscore.sources.scratch import materialize_with_totals, release
 
 BINS = 20_000
 # A range with few rows fills few bins however many there are, so it can be cut far more finely.
 SPARSE_BINS = 1_000_000
+# A KLL sketch of this size is within 0.14% in rank 99 times in 100; brackets allow twice that.
+SKETCH_SIZE = 2048
+BRACKET_MARGIN = 0.0028
 
 
 class Range(NamedTuple):
@@ -64,6 +71,7 @@ def order_statistics(
 
     ``values`` has an int ``group`` and a double ``value`` that is neither null nor NaN. ``ranks``
     maps a group's size to the ranks wanted in it. Groups without rows are left out of the result.
+    If there is a ``weight``, a row stands for that many.
     """
     found: dict[int, dict[int, OrderStatistic]] = defaultdict(dict)
     searches = {_Search(group, guess, is_guess=True): [] for group, guess in guesses.items()}
@@ -83,28 +91,64 @@ def order_statistics(
 
 
 def exact_quantiles(
-    rows: DataFrame, guesses: Mapping[str, Range], probabilities: Sequence[float]
+    rows: DataFrame,
+    guesses: Mapping[str, Range],
+    probabilities: Sequence[float],
+    weight: str | None = None,
 ) -> dict[str, list[Quantile]]:
     """Linearly interpolated quantiles of the columns named in ``guesses``.
 
     Null and NaN cells are skipped, and columns without any other are left out of the result.
+    ``weight`` names a column that tells how many rows each one stands for.
     """
     columns = list(guesses)
     if not columns:
         return {}
-    cells = F.array(*(F.col(column).cast("double") for column in columns))
-    values = rows.select(F.posexplode(cells).alias("group", "value")).dropna()
+    values = _stacked(rows, columns, weight)
+    found = order_statistics(values, dict(enumerate(guesses.values())), _ranks_for(probabilities))
+    return {columns[group]: _quantiles(ranked, probabilities) for group, ranked in found.items()}
+
+
+def sketch_brackets(sketch: Column, probabilities: Sequence[float]) -> Column:
+    """From a KLL sketch of at least one value, a ``low`` and a ``high`` around each quantile."""
+
+    def near(probability: float) -> Column:
+        return F.kll_sketch_get_quantile_double(sketch, F.lit(min(max(probability, 0.0), 1.0)))
+
+    ends = ((near(p - BRACKET_MARGIN), near(p + BRACKET_MARGIN)) for p in probabilities)
+    return F.array(*(F.struct(low.alias("low"), high.alias("high")) for low, high in ends))
 
-    def neighbours(size: int) -> set[int]:
-        positions = [1 + p * (size - 1) for p in probabilities]
-        return {size, *map(math.floor, positions), *map(math.ceil, positions)}
 
-    return {
-        columns[group]: [_interpolate(ranked, 1 + p * (max(ranked) - 1)) for p in probabilities]
-        for group, ranked in order_statistics(
-            values, dict(enumerate(guesses.values())), neighbours
-        ).items()
-    }
+def bracketed_quantiles(
+    rows: DataFrame, brackets: Mapping[str, Sequence[Range]], probabilities: Sequence[float]
+) -> dict[str, list[float]]:
+    """The values of :func:`exact_quantiles` in one scan, given ascending ranges around them.
+
+    A column whose brackets miss a quantile is searched afresh, so they never change a result.
+    """
+    columns = list(brackets)
+    if not columns:
+        return {}
+    condensed, totals = materialize_with_totals(_condense(rows, brackets), n=F.count("*"))
+    spans = [Range(each[0].low, each[-1].high, totals["n"]) for each in brackets.values()]
+    # A gap's first and last value are known, and it is only those between that are not.
+    ends = "stack(2, low, 1L, high, n - 1) AS (value, weight)"
+    values = condensed.selectExpr("`group`", ends).where("weight > 0")
+    found = order_statistics(values, dict(enumerate(spans)), _ranks_for(probabilities))
+    release(condensed)
+
+    def is_certain(column: str, rank: int, statistic: OrderStatistic) -> bool:
+        is_inside = any(each.low <= statistic.value <= each.high for each in brackets[column])
+        return is_inside or rank == statistic.n_through
+
+    quantiles, missed = {}, {}
+    for group, ranked in found.items():
+        if all(is_certain(columns[group], *each) for each in ranked.items()):
+            quantiles[columns[group]] = _quantiles(ranked, probabilities)
+        else:
+            missed[columns[group]] = spans[group]
+    quantiles |= exact_quantiles(rows, missed, probabilities)
+    return {column: [each.value for each in own] for column, own in quantiles.items()}
 
 
 def quantiles_of_counts(
@@ -121,6 +165,49 @@ def quantiles_of_counts(
     return [_interpolate(ranked, position) for position in positions]
 
 
+def _stacked(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
+    cells = F.array(*(F.col(column).cast("double") for column in columns))
+    weights = [F.col(weight).alias("weight")] if weight else []
+    return rows.select(F.posexplode(cells).alias("group", "value"), *weights).dropna()
+
+
+def _condense(rows: DataFrame, brackets: Mapping[str, Sequence[Range]]) -> DataFrame:
+    """A row per distinct value inside a bracket and per gap between them: ``low, high, n``."""
+
+    def gap_sql(ranges: Sequence[Range]) -> str:
+        cases = (
+            f"WHEN value < {double_sql(each.low)} THEN {gap} "
+            f"WHEN value <= {double_sql(each.high)} THEN NULL"
+            for gap, each in enumerate(ranges)
+        )
+        return f"CASE {' '.join(cases)} ELSE {len(ranges)} END"
+
+    cases = (f"WHEN {group} THEN {gap_sql(each)}" for group, each in enumerate(brackets.values()))
+    return (
+        _stacked(rows, list(brackets))
+        .selectExpr("*", f"CASE `group` {' '.join(cases)} END AS gap")
+        .groupBy("group", "gap", F.expr("IF(gap IS NULL, value, NULL)"))
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n"))
+        .select("group", "low", "high", "n")
+    )
+
+
+def _ranks_for(probabilities: Sequence[float]) -> Callable[[int], set[int]]:
+    """The ranks on either side of each quantile, and the last one, which tells the size."""
+
+    def ranks(size: int) -> set[int]:
+        positions = [1 + p * (size - 1) for p in probabilities]
+        return {size, *map(math.floor, positions), *map(math.ceil, positions)}
+
+    return ranks
+
+
+def _quantiles(
+    ranked: Mapping[int, OrderStatistic], probabilities: Sequence[float]
+) -> list[Quantile]:
+    return [_interpolate(ranked, 1 + p * (max(ranked) - 1)) for p in probabilities]
+
+
 def _interpolate(ranked: Mapping[int, OrderStatistic], position: float) -> Quantile:
     lower, upper = ranked[math.floor(position)], ranked[math.ceil(position)]
     if lower.value == upper.value:
@@ -134,10 +221,11 @@ def _count_bins(values: DataFrame, searches: Sequence[_Search]) -> dict[_Search,
         f"WHEN {_member_sql(search)} THEN struct({number} AS search, {_bin_sql(search)} AS bin)"
         for number, search in enumerate(searches)
     )
+    n_rows = F.sum("weight") if "weight" in values.columns else F.count("*")
     counted = (
-        values.selectExpr(f"CASE {cases} END AS slot", "value")
+        values.selectExpr(f"CASE {cases} END AS slot", "*")
         .groupBy("slot.search", "slot.bin")
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n"))
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"), n_rows.alias("n"))
         .select("search", "low", "high", "n")
         .toArrow()
     )

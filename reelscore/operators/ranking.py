@@ -59,7 +59,7 @@ def number_within(rows: DataFrame, group: Sequence[str], *order: Column | str) -
 
 
 def number_labels(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Add an int ``place`` to a table that does not grow with the data, such as one of genres."""
+    """Add an int ``place`` to a table that a limit has made small enough for one task."""
     return rows.withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 

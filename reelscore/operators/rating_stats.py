@@ -10,7 +10,7 @@ from reelscore.functions.catalog import genre_pieces, piece_count, release_year
 from reelscore.functions.numbers import censor, nan_to_null
 from reelscore.operators import profile
 from reelscore.operators.histogram import histogram
-from reelscore.operators.ranking import extreme_counts, number_labels, number_rows
+from reelscore.operators.ranking import extreme_counts, number_rows
 from reelscore.operators.smoothing import loess
 from reelscore.session import run_concurrently
 from reelscore.sources.scratch import materialize
@@ -65,16 +65,8 @@ class RatingStats:
 
     def column_summary(self) -> DataFrame:
         """Missing cells, range, mean and exact quartiles of each column of the joined table."""
-        gaps = [
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.zeroifnull(F.sum("n_ratings")).alias("n_rows"),
-                F.zeroifnull(F.sum(F.when(F.isnull(name), F.col("n_ratings")))).alias("n_missing"),
-            )
-            for name in self._movie_columns
-        ]
-        text = self._joined(self.items).agg(F.array(*gaps).alias("gaps")).select(F.inline("gaps"))
-        return profile.summarize(self.ratings).unionByName(text, allowMissingColumns=True)
+        counts = self.items.select("item_id", F.col("n_ratings").alias("count"))
+        return profile.summarize(self.ratings, self._joined(counts))
 
     def incomplete_rows(self) -> DataFrame:
         """One row: the joined table's ``n_rows``, and the ``n_incomplete`` with a missing cell."""
@@ -136,7 +128,7 @@ class RatingStats:
 
     def rating_distribution(self) -> DataFrame:
         """How often each rating is given, commonest first; missing ratings share one row."""
-        return number_labels(self.values, F.desc("n_ratings"), F.asc_nulls_last("rating"))
+        return _with_places(self.values, F.desc("n_ratings"), F.asc_nulls_last("rating"))
 
     def rating_histogram(self, bins: int = 10) -> DataFrame:
         """A histogram of the ratings."""
@@ -157,12 +149,12 @@ class RatingStats:
     def genre_counts(self) -> DataFrame:
         """The genres by number of ratings, with their means to two decimals, halves to even."""
         genres = self._per_genre().withColumn("mean_rating", F.bround("mean_rating", 2))
-        return number_labels(genres, F.desc("n_ratings"), F.asc_nulls_last("genre"))
+        return _with_places(genres, F.desc("n_ratings"), F.asc_nulls_last("genre"))
 
     def genre_means(self, chart_range: tuple[float, float]) -> DataFrame:
         """The genres by mean rating; ``shown_mean`` is null outside the chart's range."""
         genres = self._per_genre().withColumn("shown_mean", censor("mean_rating", chart_range))
-        return number_labels(genres, F.desc_nulls_last("mean_rating"), F.asc_nulls_last("genre"))
+        return _with_places(genres, F.desc_nulls_last("mean_rating"), F.asc_nulls_last("genre"))
 
     def year_means(self, chart_range: tuple[float, float]) -> DataFrame:
         """Count and mean per release year, with each rating counted once per genre."""
@@ -198,3 +190,8 @@ class RatingStats:
 
 def _mean_rating() -> Column:
     return F.try_divide(F.sum("total"), F.sum("n_rated")).alias("mean_rating")
+
+
+def _with_places(levels: DataFrame, *order: Column) -> DataFrame:
+    """Add an int ``place``. Genres are free text, so there may be millions to put in order."""
+    return number_rows(levels, *order).rows.withColumn("place", F.col("place").cast("int"))

@@ -8,10 +8,7 @@ from pyspark.sql import functions as F
 
 from reelscore.functions.numbers import nan_to_null
 from reelscore.functions.sql_text import array_sql
-from reelscore.operators.profile import QUARTILES, numeric_columns
-
-# The sketches of all tasks are merged in two steps, through this many intermediate ones.
-MERGE_FAN_IN = 64
+from reelscore.operators.profile import QUARTILES, merge_step, numeric_columns
 
 
 def distinct_estimates(rows: DataFrame, by: str, log2_entries: int = 14) -> DataFrame:
@@ -22,7 +19,7 @@ def distinct_estimates(rows: DataFrame, by: str, log2_entries: int = 14) -> Data
     the set of values and not on their order or repeats.
     """
     columns = [column for column in rows.columns if column != by]
-    partial = rows.groupBy(by, _merge_step()).agg(
+    partial = rows.groupBy(by, merge_step()).agg(
         F.count("*").alias("n_rows"),
         *(F.theta_sketch_agg(column, log2_entries).alias(column) for column in columns),
     )
@@ -58,7 +55,7 @@ def approximate_quartiles(rows: DataFrame, rank_error: float = 0.0005) -> DataFr
     q1, median, q3 = (F.min(F.when(F.col("share") >= p, F.col("mark"))) for p in QUARTILES)
     return (
         rows.unionByName(blank, allowMissingColumns=True)
-        .groupBy(_merge_step())
+        .groupBy(merge_step())
         .agg(F.array(*map(figures, numeric_columns(rows))).alias("figures"))
         .select(F.inline("figures"))
         .selectExpr("column_name", "n", "low", "high", "posexplode_outer(marks) AS (number, mark)")
@@ -80,7 +77,7 @@ def frequent_values(rows: DataFrame, columns: Mapping[str, str], share: float) -
     reported = math.ceil(2 / share)
     # The sketch's error is at most 3.5 divided by the number of values it tracks.
     tracked = math.ceil(3.5 * 4 / share)
-    partial = rows.groupBy(_merge_step()).agg(
+    partial = rows.groupBy(merge_step()).agg(
         F.count("*").alias("_n"),
         *(F.expr(f"approx_top_k_accumulate(`{c}`, {tracked}) AS `{c}`") for c in columns.values()),
     )
@@ -100,7 +97,3 @@ def frequent_values(rows: DataFrame, columns: Mapping[str, str], share: float) -
         .select("label", F.inline("top").alias("value", "estimate"), "n_total")
         .where(F.col("estimate") > 0.75 * share * F.col("n_total"))
     )
-
-
-def _merge_step() -> Column:
-    return (F.spark_partition_id() % MERGE_FAN_IN).alias("_merge_step")

@@ -5,11 +5,17 @@ import re
 import pytest
 
 from reelscore.plans import assessment, exploration, modelling, network, preparation, profiling
-from tests.support import assert_same_table, physical_plan
+from tests.support import assert_same_table, executed_plans, physical_plan
 
 
-def columns_read(rows) -> set[str]:
-    scans = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(rows))
+def all_plans(spark, job, data_dir) -> str:
+    with executed_plans(spark) as plans:
+        plans.append(physical_plan(job(spark, data_dir)))
+    return "".join(plans)
+
+
+def input_columns_read(plans: str) -> set[str]:
+    scans = re.findall(r"FileScan parquet \[(.*?)\](?!.*reelscore-scratch)", plans)
     return set(re.findall(r"(\w+)#", " ".join(scans)))
 
 
@@ -25,11 +31,11 @@ def columns_read(rows) -> set[str]:
     ],
 )
 def test_jobs_read_only_the_columns_they_need(spark, sample_dir, job, needed):
-    assert columns_read(job(spark, sample_dir)) == needed
+    assert input_columns_read(all_plans(spark, job, sample_dir)) == needed
 
 
 def test_ratings_are_reduced_before_the_catalogue_is_joined(spark, sample_dir, no_broadcast):
-    plan = physical_plan(exploration.genre_means(spark, sample_dir))
+    plan = all_plans(spark, exploration.genre_means, sample_dir)
     below_join = plan[plan.index("SortMergeJoin") :]
     assert "partial_sum" in below_join and "Generate" not in below_join
 

@@ -1,10 +1,15 @@
 import math
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from reelscore.operators import quantiles
-from reelscore.operators.quantiles import Range, exact_quantiles
+from reelscore.operators.profile import summarize
+from reelscore.operators.quantiles import Range, bracketed_quantiles, exact_quantiles
+from reelscore.plans.profiling import column_summary
+from tests.support import executed_plans, write_tables
 
 PROBABILITIES = (0, 0.1, 0.25, 0.5, 0.75, 1)
 DICE = np.random.default_rng(3)
@@ -32,3 +37,49 @@ def test_missing_cells_and_empty_columns_are_skipped(table):
     guesses = dict.fromkeys("xy", Range(0, 1))
     found = exact_quantiles(table(cells, "x double, y bigint"), guesses, (0.25, 0.5))
     assert found == {"x": [(1.75, 1), (2.5, 2)]}
+
+
+@pytest.mark.parametrize("shift", [0, 0.2, -9])
+def test_brackets_that_miss_cost_scans_and_change_nothing(spark, table, shift):
+    rows = table(zip(*COLUMNS.values()), ", ".join(f"{name} double" for name in COLUMNS))
+    brackets = {
+        name: [Range(*np.quantile(values, [p - 0.02, p + 0.02]) + shift) for p in (0.1, 0.5)]
+        for name, values in COLUMNS.items()
+    }
+    with executed_plans(spark) as plans:
+        found = bracketed_quantiles(rows, brackets, (0.1, 0.5))
+    assert ("".join(plans).count("LocalTableScan") == 1) == (shift == 0)
+    for name, values in COLUMNS.items():
+        np.testing.assert_allclose(found[name], np.quantile(values, (0.1, 0.5)), rtol=1e-12)
+
+
+def test_a_summary_scans_each_numeric_column_at_most_twice(spark, tmp_path):
+    n_rows = 200_001
+    columns = {
+        "user_id": (DICE.pareto(0.3, n_rows) % 2**62).astype(int),
+        "item_id": DICE.zipf(1.3, n_rows) % 10**6,
+        "rating": DICE.integers(1, 11, n_rows) / 2,
+        "rated_at": np.sort(DICE.integers(10**9, 2 * 10**9, n_rows)),
+    }
+    rows = zip(*(values.tolist() for values in columns.values()))
+    data_dir = write_tables(tmp_path, ratings=rows, movies=[(1, "Listed (2001)", None)])
+    with executed_plans(spark) as plans:
+        found = {row.column_name: row[1:] for row in column_summary(spark, data_dir).collect()}
+
+    scans = re.findall(r"FileScan parquet \[(.*?)\](?!.*reelscore-scratch)", "".join(plans))
+    read = Counter(re.findall(r"(\w+)#", " ".join(scans)))
+    assert read == {**dict.fromkeys(columns, 2), "title": 1, "genres": 1}
+    for name, values in columns.items():
+        low, q1, median, q3, high = np.quantile(values, [0, 0.25, 0.5, 0.75, 1])
+        expected = n_rows, 0, low, q1, median, values.mean(), q3, high
+        assert found[name] == pytest.approx(expected, rel=1e-12)
+    assert found["title"] == (n_rows, sum(columns["item_id"] != 1), *[None] * 6)
+
+
+def test_a_summary_of_missing_and_infinite_cells(table):
+    cells = [(x, None, "") for x in (-math.inf, 1.0, 2.0, 3.0, 4.0, None, math.nan)]
+    assert summarize(table(cells, "x double, y int, z string")).collect() == [
+        ("x", 7, 2, -math.inf, 1.0, 2.0, -math.inf, 3.0, 4.0),
+        ("y", 7, 7, *[None] * 6),
+        ("z", 7, 0, *[None] * 6),
+    ]

@@ -1,7 +1,16 @@
 from pyspark.sql import functions as F
 
-from reelscore.operators.ranking import count_up, extreme_counts, number_rows, top_per_group
-from tests.support import multiset, physical_plan, session_settings
+from reelscore.models.effects import GENRE, RELEASE_YEAR
+from reelscore.models.fitting import fit_on_cells
+from reelscore.operators.ranking import (
+    count_up,
+    extreme_counts,
+    number_rows,
+    number_within,
+    top_per_group,
+)
+from reelscore.operators.rating_stats import RatingStats
+from tests.support import executed_plans, multiset, physical_plan, session_settings
 
 
 def test_rows_are_numbered_across_partitions(spark):
@@ -31,3 +40,39 @@ def test_top_rows_are_limited_before_the_shuffle(spark):
     top = top_per_group(rows, ["side"], [F.desc("id")], 1)
     assert "row_number(), 1, Partial" in physical_plan(top)
     assert multiset(top) == multiset([(98, 0, 1), (99, 1, 1)])
+
+
+def test_a_hot_group_is_numbered_by_many_tasks(spark):
+    rows = spark.range(0, 30_000, 1, 8).selectExpr("IF(id % 3 = 0, NULL, id DIV 3) AS key", "id")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        numbered = number_within(rows, ["key"], F.desc("id"))
+        tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("place")).collect()
+    assert max(count for _, count in tasks) < 5000
+    expected = {n: 3 - n % 3 if n % 3 else 10_000 - n // 3 for n in range(30_000)}
+    assert dict(numbered.select("id", "place").collect()) == expected
+
+
+def test_a_million_genres_get_their_places_from_many_tasks(spark):
+    # Movie n is rated n % 2 + 1 times, and has the thousand genres whose numbers begin with n.
+    pieces = "transform(sequence(0, 999), n -> lpad(id * 1000 + n, 6, '0'))"
+    movies = spark.range(1000).selectExpr("id AS item_id", f"array_join({pieces}, '|') AS genres")
+    ratings = spark.range(1000).selectExpr(
+        "explode(sequence(0, id % 2)) AS user_id", "id AS item_id", "3D AS rating"
+    )
+    with executed_plans(spark) as plans:
+        ranked = RatingStats.of(ratings, movies).genre_counts()
+    assert "SinglePartition" not in "".join([*plans, physical_plan(ranked)])
+    assert len(ranked.inputFiles()) > 1
+    place = "(2 - n_ratings) * 500000 + int(genre) DIV 2000 * 1000 + int(genre) % 1000 + 1"
+    assert ranked.where(f"place = {place}").count() == 10**6
+
+
+def test_no_window_of_a_fit_holds_more_than_one_genre(spark):
+    cells = spark.range(9).selectExpr(
+        "string(id) AS genre", "1990 AS release_year", "1L AS n_rows", "array(1D) AS residual"
+    )
+    with executed_plans(spark) as plans:
+        genres, years = fit_on_cells(cells, {GENRE: [1], RELEASE_YEAR: [1]})
+    windows = [line for line in "".join(plans).splitlines() if "Window [" in line]
+    assert windows and all("genre#" in line for line in windows)
+    assert genres.count() == 9 and years.collect() == [(1990, 9, [4.5])]
