@@ -1,16 +1,23 @@
 """What became of prediction requests: a join of two streams."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscore.functions.times import day_number
+from reelscore.operators.skew import sieve
+from reelscore.session import run_concurrently
 from reelscore.sources.daily import DailyTable, days_in
+from reelscore.sources.folders import Folder
+from reelscore.sources.scratch import materialize
 from reelscore.sources.snapshots import output_folder
 from reelscore.sources.tables import SCHEMAS, stream_table
 from reelscore.streaming.feed import is_late, is_rating
 from reelscore.streaming.sinks import catch_up, for_each_batch, interleave, strand
 
 ANSWER_WITHIN_SECONDS = 3600
+PAIR = ("user_id", "item_id")
 RATING_SCHEMA = "event_id bigint, user_id bigint, item_id bigint, rating double, rated_at bigint"
 OUTCOME_SCHEMA = "request_id bigint, event_id bigint, rating double, delay_seconds bigint"
 
@@ -20,41 +27,75 @@ def stream_request_outcomes(
 ) -> DataFrame:
     """Match each prediction request with the ratings that the user gives the movie within an hour.
 
-    Requests, ratings and outcomes are stored by day. A batch is added to the first two, and then
-    the outcomes of the days that it bears on are worked out again. The table thus always has one
-    null row for each request that is unanswered so far, and loses it when an answer turns up,
-    however late. The stream itself keeps no state.
+    Read the stored result with :class:`RequestOutcomes`. It has one null row for each request that
+    is unanswered so far, and loses it when an answer turns up, however late.
     """
     folder = output_folder(spark, output_dir) / "request_outcomes"
-    outcomes = DailyTable(folder, OUTCOME_SCHEMA)
-    all_requests = DailyTable(folder / "requests", SCHEMAS["score_requests"])
-    all_ratings = DailyTable(folder / "ratings", RATING_SCHEMA)
-
-    def resolve(batch: DataFrame, batch_id: int) -> None:
-        all_requests.append(strand(batch, "request"), day_number(F.col("requested_at")), batch_id)
-        all_ratings.append(strand(batch, "event"), day_number(F.col("rated_at")), batch_id)
-        rated_at = F.col("event.rated_at")
-        times = F.array("request.requested_at", rated_at, rated_at - ANSWER_WITHIN_SECONDS)
-        days = days_in(batch, F.explode(F.transform(F.array_compact(times), day_number)))
-        ratings = all_ratings.read_days(days | {day + 1 for day in days})
-        matched = _match(all_requests.read_days(days), ratings.distinct())
-        outcomes.replace(days, matched, day_number(F.col("requested_at")), batch_id)
-
+    outcomes = RequestOutcomes(folder)
     arrivals = interleave(
         request=stream_table(spark, data_dir, "score_requests"),
         event=stream_table(spark, data_dir, "rating_feed").where(is_rating() & ~is_late()),
     )
-    catch_up(for_each_batch(arrivals, folder, resolve))
+    catch_up(for_each_batch(arrivals, folder, outcomes.resolve))
     return outcomes.read()
 
 
-def _match(requests: DataFrame, ratings: DataFrame) -> DataFrame:
+class RequestOutcomes:
+    """Requests, ratings and a log of outcomes, each stored by day. The stream keeps no state.
+
+    A match is logged once, by the batch that brings the later of its two sides. A batch scans the
+    stored rows within an hour of its own, and joins and writes only those of its users and movies.
+    """
+
+    def __init__(self, folder: Folder):
+        self._log = DailyTable(folder / "log", f"{OUTCOME_SCHEMA}, came_later boolean")
+        self._requests = DailyTable(folder / "requests", SCHEMAS["score_requests"])
+        self._ratings = DailyTable(folder / "ratings", RATING_SCHEMA)
+
+    def read(self) -> DataFrame:
+        """The outcomes as of the last complete batch."""
+        log, is_answer = self._log.read(), F.isnotnull("event_id")
+        waiting = log.where(~is_answer).join(log.where("came_later"), "request_id", "left_anti")
+        return log.where(is_answer).union(waiting).drop("came_later")
+
+    def resolve(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch and the outcomes that it adds; after a stop, redo what is missing."""
+        arrivals = batch.selectExpr(
+            *(f"coalesce(request.{key}, event.{key}) AS {key}" for key in PAIR),
+            "coalesce(request.requested_at, event.rated_at) AS at",
+        )
+        earliest, last = F.col("at") - ANSWER_WITHIN_SECONDS, F.col("at") + ANSWER_WITHIN_SECONDS
+        days = days_in(arrivals, F.explode(F.array(day_number(earliest), day_number(last))))
+        span = arrivals.agg(F.min(earliest), F.max(last)).first()
+
+        def concerned(table: DailyTable, time: str) -> DataFrame:
+            stored = table.read_days(days, before_batch=batch_id)
+            return sieve(stored.where(F.col(time).between(*span)), arrivals, PAIR)
+
+        requests, old_ratings = strand(batch, "request"), concerned(self._ratings, "rated_at")
+        ratings = strand(batch, "event").select(old_ratings.columns).distinct()
+        ratings = materialize(ratings.join(old_ratings, "event_id", "left_anti"))
+        of_new = _match(requests, ratings.union(old_ratings), "left")
+        of_old = _match(concerned(self._requests, "requested_at"), ratings, "inner")
+        found = of_new.withColumn("came_later", F.lit(False)).union(of_old.select("*", F.lit(True)))
+
+        asked_on, rated_on = day_number(F.col("requested_at")), day_number(F.col("rated_at"))
+        appends = {
+            "log": partial(self._log.append, found, asked_on, batch_id),
+            "requests": partial(self._requests.append, requests, asked_on, batch_id),
+            "ratings": partial(self._ratings.append, ratings, rated_on, batch_id),
+        }
+        run_concurrently(batch.sparkSession, appends)
+
+
+def _match(requests: DataFrame, ratings: DataFrame, how: str) -> DataFrame:
     # The hour is part of the join key, so a busy user and movie are spread over many tasks, and a
     # rating is only compared with the requests of its own hour and the one before.
     asked = requests.withColumn("hour", F.floor(F.col("requested_at") / ANSWER_WITHIN_SECONDS))
     hour = F.floor(F.col("rated_at") / ANSWER_WITHIN_SECONDS)
     rated = ratings.withColumn("hour", F.explode(F.array(hour - 1, hour)))
     delay = F.col("rated_at") - F.col("requested_at")
-    same = [asked[key] == rated[key] for key in ("user_id", "item_id", "hour")]
-    matched = asked.join(rated, [*same, delay.between(0, ANSWER_WITHIN_SECONDS)], "left")
-    return matched.withColumn("delay_seconds", delay)
+    same = [asked[key] == rated[key] for key in (*PAIR, "hour")]
+    matched = asked.join(rated, [*same, delay.between(0, ANSWER_WITHIN_SECONDS)], how)
+    outcome = "request_id", "event_id", "rating", delay.alias("delay_seconds")
+    return matched.select(*outcome, "requested_at")

@@ -3,14 +3,18 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
+from reelscore.sources import daily
 from reelscore.sources.daily import DailyTable
 from reelscore.sources.tables import SCHEMAS
 from reelscore.streaming import outcomes, outcomes_sql, totals, totals_sql
 from reelscore.streaming.feed_sql import LIVE
 from reelscore.streaming.ingest import stream_ingest_lines
+from reelscore.streaming.sinks import interleave
 from tests import awkward
 from tests.awkward import DAY, MICROS, START
 from tests.support import (
@@ -120,7 +124,7 @@ def test_the_stored_outcomes_change_when_an_answer_turns_up_after_midnight(spark
         write_rows(site / "rating_feed.parquet" / delivery, "rating_feed", events)
         returned = outcomes.stream_request_outcomes(spark, str(site), folder.path)
         lose_last_commit(folder.path)
-        stored = sorted(spark.read.parquet(*returned.inputFiles()).collect())
+        stored = sorted(outcomes.RequestOutcomes(folder / "request_outcomes").read().collect())
         assert stored == sorted(returned.collect())
         return stored
 
@@ -129,6 +133,39 @@ def test_the_stored_outcomes_change_when_an_answer_turns_up_after_midnight(spark
     assert stored_after("b", [], [event(7, START + 1)]) == [(1, 7, 4.0, 601), (2, None, None, None)]
 
 
+def rows_written(folder):
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder.path).rglob("*.parquet"))
+
+
+def test_many_batches_of_one_day_write_in_proportion_to_their_input(table, folder):
+    stored, n_batches = outcomes.RequestOutcomes(folder), 10
+    for n in range(n_batches):
+        # Ten requests, and an answer to the first one of the batch before.
+        requests = [(10 * n + k, 1, 10 * n + k, START + n) for k in range(10)]
+        answer = (n, 1, 10 * n - 10, 4.0, START + n, False, (START + n) * MICROS)
+        batch = interleave(
+            request=table(requests, SCHEMAS["score_requests"]),
+            event=table([answer] * 2, SCHEMAS["rating_feed"]),
+        )
+        stored.resolve(batch, n)
+    answered = {10 * n: (n + 1, 4.0, 1) for n in range(n_batches - 1)}
+    expected = [(n, *answered.get(n, [None] * 3)) for n in range(10 * n_batches)]
+    assert sorted(stored.read().collect()) == expected
+    # Each row is stored and logged, and each of the two is merged at most once.
+    assert rows_written(folder) <= 4 * 11 * n_batches
+
+
+def test_the_file_sets_of_a_day_are_merged_as_they_pile_up(spark, folder, monkeypatch):
+    monkeypatch.setattr(daily, "FAN_IN", 3)
+    stored, n_batches = DailyTable(folder, "id bigint"), 20
+    for n in [*range(4), *range(3, n_batches)]:
+        stored.append(spark.range(2 * n, 2 * n + 2), -(F.col("id") % 2), n)
+    assert multiset(stored.read()) == multiset(spark.range(2 * n_batches))
+    assert multiset(stored.read_days([-1], before_batch=9)) == multiset(spark.range(1, 18, 2))
+    assert len(stored.read_days([0]).inputFiles()) <= 6
+    assert rows_written(folder) <= 4 * 2 * n_batches
+
+
 def test_delivered_lines_are_ingested_or_quarantined_exactly_once(spark, tmp_path, folder):
     # The lines are made up for the test.
     deliveries = {"b.dat": ["1::2::3::4"] * 2 + [""], "a.dat": ["5::6::0.5::8", "5::6::7::8"]}
