@@ -81,3 +81,21 @@ SCORE_WITH_FALLBACK = sql.query(
            count(n1) > 0 AS item_known
     FROM scored GROUP BY request_id""",
 )
+
+_EARLIER = "ORDER BY dated_at RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP"
+
+POINT_IN_TIME_FEATURES = f"""
+WITH dated AS (
+    SELECT *, coalesce(nullif(rated_at, 0), -9223372036854775807) AS dated_at,
+           CASE WHEN rated_at != 0 AND NOT isnan(rating) THEN rating END AS stars
+    FROM ratings),
+means AS (SELECT *, avg(stars) OVER ({_EARLIER}) AS past_mu FROM dated),
+items AS (
+    SELECT *, count(stars) OVER w AS n_item_past,
+           coalesce((sum(stars) OVER w - n_item_past * past_mu) / (n_item_past + 4.25), 0)
+               AS item_effect
+    FROM means WINDOW w AS (PARTITION BY item_id {_EARLIER}))
+SELECT user_id, item_id, rating, rated_at, past_mu, n_item_past,
+       count(stars) OVER w AS n_user_past, item_effect,
+       coalesce(sum(stars - past_mu - item_effect) OVER w, 0) / (n_user_past + 4.25) AS user_effect
+FROM items WINDOW w AS (PARTITION BY user_id {_EARLIER})"""
