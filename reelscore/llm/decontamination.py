@@ -1,30 +1,31 @@
 """Finding and removing benchmark text in a corpus, in Spark SQL expressions alone.
 
-The benchmark's word windows are hashed and broadcast. The corpus is scanned where it lies: at each
-word that starts some window, the words that follow are hashed and looked up, and a match is then
-compared word by word. Only hits and one row per document are shuffled.
+The benchmark's word windows are hashed, and the hashes are broadcast as a set of bounded size. The
+corpus is scanned once, where it lies: at each word that starts some window, the words that follow
+are hashed and looked up. The few matches are then joined to the windows and compared word by word.
+Only those and one row per document are shuffled.
 
 A word is a run of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased, so neither
 case nor punctuation nor layout hides a passage.
 """
 
-import math
 import string
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.llm.columns import filter_rows
 from reelscore.operators.skew import lookup
-from reelscore.sources.scratch import materialize, materialize_with_totals
+from reelscore.sources.scratch import materialize
 
 # The ASCII characters that are neither letters nor digits.
 SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 WINDOW_WORDS = 10
 BROADCAST_BYTES = 64 * 2**20
-# What a word or an item id takes in a broadcast table, beside its own bytes.
-ENTRY_BYTES = 24
+# What a row of two numbers takes in a broadcast table.
+ROW_BYTES = 32
+# A hash picks one 64-bit cell of the set, and so many of its bits.
+BITS_PER_HASH = 5
 # A long text is scanned in blocks of so many words, so that no row carries all its words along.
 BLOCK_WORDS = 256
 # A document is an id with a text, so that rows which only share an id do not share their hits.
@@ -42,19 +43,25 @@ def find_contamination(
     ``benchmark`` has an ``item_id`` and a ``text``. Every ``window_words`` consecutive words of an
     item are a window, and a shorter item is one window. A word is hit if it lies in an occurrence
     of a window. ``spans`` are the maximal runs of hit words, with a ``start`` from 0 and an
-    exclusive ``end``. ``item_ids`` names the items that occur, as sorted strings. If the windows
-    exceed ``broadcast_bytes``, they are broadcast in portions, each with a scan of its own.
+    exclusive ``end``. ``item_ids`` names the items that occur, as sorted strings.
+
+    Neither of the two broadcast tables exceeds ``broadcast_bytes``, whatever the benchmark's size.
+    A larger one only lets more false matches through to the comparison: with the default, about
+    one position in 2,000 for two million windows, and one in 150 for ten million.
 
     A null text has no words, on either side. An item without an id marks words but is not named.
     Repeated items count once, and so do rows of ``docs`` with the same id and text; the id may be
     null. Texts of any length are scanned whole. Other columns are ignored. An empty benchmark hits
     nothing, and no documents give no rows.
     """
-    windows, n_bytes = _windows(benchmark, window_words)
-    n_portions = max(1, math.ceil(n_bytes / broadcast_bytes))
-    portions = (windows.where(F.pmod("key", F.lit(n_portions)) == n) for n in range(n_portions))
-    positions = _positions(docs, window_words)
-    hits = reduce(DataFrame.union, (materialize(_match(positions, each)) for each in portions))
+    windows = _windows(benchmark, window_words)
+    n_rows = max(broadcast_bytes // ROW_BYTES, window_words)
+    matches = materialize(_match(_positions(docs, window_words), windows, n_rows, window_words))
+    hits = lookup(matches.where("window IS NOT NULL"), windows, "window", "inner").selectExpr(
+        *DOCUMENT, "n_words", "struct(start, size(window) AS width) AS found", "item_ids"
+    )
+    every_document = matches.where("start = 0").select(*DOCUMENT, "n_words")
+    hits = hits.unionByName(every_document, allowMissingColumns=True)
 
     def distinct_sorted(arrays: Column) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(arrays)))
@@ -122,10 +129,10 @@ def _words() -> Column:
     return F.regexp_extract_all(lowered, F.lit(f"[^{SEPARATORS}]+"), 0).alias("words")
 
 
-def _windows(benchmark: DataFrame, window_words: int) -> tuple[DataFrame, int]:
-    """Each distinct ``window`` with its hash ``key`` and ``item_ids``, and their total bytes."""
+def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """Each distinct ``window`` with its ``item_ids``."""
     starts = f"sequence(1, greatest(size(words) - {window_words} + 1, 1))"
-    windows = (
+    return materialize(
         benchmark.select(F.col("item_id").cast("string"), _words())
         .where("size(words) > 0")
         .selectExpr(
@@ -133,12 +140,7 @@ def _windows(benchmark: DataFrame, window_words: int) -> tuple[DataFrame, int]:
         )
         .groupBy("window")
         .agg(F.collect_set("item_id").alias("item_ids"))
-        .withColumn("key", F.xxhash64("window"))
     )
-    entries = F.concat("window", "item_ids")
-    size = F.octet_length(F.array_join(entries, "")) + ENTRY_BYTES * (F.size(entries) + 2)
-    stored, totals = materialize_with_totals(windows, n_bytes=F.sum(size))
-    return stored, totals["n_bytes"] or 0
 
 
 def _positions(docs: DataFrame, window_words: int) -> DataFrame:
@@ -156,19 +158,26 @@ def _positions(docs: DataFrame, window_words: int) -> DataFrame:
     )
 
 
-def _match(positions: DataFrame, windows: DataFrame) -> DataFrame:
-    """The windows ``found`` and their ``item_ids``, and in any case a row for each document."""
-    openings = windows.selectExpr("xxhash64(window[0]) AS opening", "size(window) AS width")
-    candidate = F.expr("slice(block, offset + 1, width)")
-    is_hit = candidate == F.col("window")
+def _match(positions: DataFrame, windows: DataFrame, n_rows: int, window_words: int) -> DataFrame:
+    """The ``window`` at each ``start`` whose hash is in the set, and in any case each first one.
+
+    The set is a blocked Bloom filter of ``n_rows`` cells, of which only those in use are sent.
+    """
+
+    def opening(word: str) -> str:
+        return f"pmod(xxhash64({word}), {n_rows // window_words})"
+
+    cell = f"pmod(shiftright(key, 32), {n_rows})"
+    bits = " | ".join(f"shiftleft(1L, int(key >> {6 * n} & 63))" for n in range(BITS_PER_HASH))
+    openings = windows.selectExpr(f"{opening('window[0]')} AS opening", "size(window) AS width")
+    openings = openings.distinct()
+    hashes = windows.selectExpr("xxhash64(window) AS key").groupBy(F.expr(cell).alias("cell"))
+    hashes = hashes.agg(F.expr(f"bit_or({bits}) AS bits"))
+    words = "slice(block, offset + 1, width)"
     return (
-        positions.join(F.broadcast(openings.distinct()), F.expr("xxhash64(word) = opening"), "left")
-        .join(F.broadcast(windows), F.xxhash64(candidate) == F.col("key"), "left")
-        .where("key IS NOT NULL OR start = 0")
-        .select(
-            *DOCUMENT,
-            "n_words",
-            F.when(is_hit, F.struct("start", "width")).alias("found"),
-            F.when(is_hit, F.col("item_ids")).alias("item_ids"),
-        )
+        positions.join(F.broadcast(openings), F.expr(f"{opening('word')} = opening"), "left")
+        .withColumn("key", F.expr(f"IF(width IS NULL, NULL, xxhash64({words}))"))
+        .join(F.broadcast(hashes), F.expr(f"{cell} = cell AND ({bits}) & ~bits = 0"), "left")
+        .where("cell IS NOT NULL OR start = 0")
+        .selectExpr(*DOCUMENT, "n_words", "start", f"IF(cell IS NULL, NULL, {words}) AS window")
     )

@@ -3,6 +3,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelscore.llm import decontamination
 from reelscore.llm.decontamination import (
@@ -11,16 +12,8 @@ from reelscore.llm.decontamination import (
     find_contamination,
 )
 from reelscore.llm.reports import benchmark_overlap
-from reelscore.sources.scratch import materialize
-from tests.llm.support import (
-    DOCS,
-    ODD_TEXTS,
-    lower_ascii,
-    prose,
-    runs_python,
-    with_clashing_columns,
-)
-from tests.support import multiset, physical_plan, read_pandas
+from tests.llm.support import DOCS, ODD_TEXTS, lower_ascii, prose, with_clashing_columns
+from tests.support import executed_plans, multiset, read_pandas, session_settings
 
 ITEMS = "item_id bigint, text string"
 
@@ -54,7 +47,7 @@ def test_overlap_of_the_sample(spark, sample_dir):
     assert multiset(benchmark_overlap(spark, sample_dir)) == multiset(expected)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [2**20, 2500], ids=["at once", "in portions"])
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 2500, 1], ids=["roomy", "tight", "saturated"])
 def test_odd_items_and_documents(table, broadcast_bytes):
     dice = random.Random(1)
     items = [(n, prose(n, dice.randrange(3, 9), 6)) for n in range(8, 14)]
@@ -91,15 +84,24 @@ def test_empty_tables(table):
     assert find_contamination(table([], DOCS), table([(1, "a")], ITEMS)).collect() == []
 
 
-def test_the_corpus_is_scanned_against_broadcasts_without_python(
-    spark, sample_dir, monkeypatch, no_broadcast
-):
-    scans = []
-    monkeypatch.setattr(
-        decontamination, "materialize", lambda rows: scans.append(rows) or materialize(rows)
-    )
-    report = benchmark_overlap(spark, sample_dir)
-    (scan,) = scans
-    assert not runs_python(scan) and not runs_python(report)
-    assert physical_plan(scan).count("BroadcastHashJoin") == 2
-    assert physical_plan(scan).count("regexp_extract_all") == 1
+def test_the_corpus_is_scanned_against_broadcasts_without_python(spark, sample_dir, no_broadcast):
+    with executed_plans(spark) as plans:
+        benchmark_overlap(spark, sample_dir).collect()
+    assert not re.search("Python|Pandas|InArrow", "".join(plans))
+    (scan,) = (plan for plan in plans if "documents.parquet" in plan)
+    assert scan.count("BroadcastHashJoin") == 2
+    assert scan.count("regexp_extract_all") == 1
+
+
+def test_a_benchmark_far_beyond_the_broadcast_takes_one_scan(spark, table, monkeypatch):
+    items = [(n, prose(n, 109)) for n in range(500)]
+    docs = [(n, prose(1000 + n, 300) + " " + items[n][1][: 20 * n]) for n in range(30)]
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows.count()) or broadcast(rows))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        with executed_plans(spark) as plans:
+            found = find_contamination(table(docs, DOCS), table(items, ITEMS), 10, 2**16).collect()
+    assert sum("posexplode" in plan for plan in plans) == 1
+    assert len(sent) == 2 and max(sent) * decontamination.ROW_BYTES <= 2**16
+    expected = [(n, len(hit), ids) for n, _, hit, ids in by_scanning(docs, items, 10)]
+    assert sorted((row.doc_id, row.n_hit, row.item_ids) for row in found) == expected
