@@ -27,7 +27,7 @@ from reelscore.llm.columns import whole_text
 from reelscore.llm.kernels.encoding import append_to_each
 from reelscore.llm.kernels.text import balanced_slices
 from reelscore.llm.token_counts import ENCODING_BATCH_BYTES, encoder_factory
-from reelscore.operators.skew import estimated_bytes, shuffle_partitions
+from reelscore.operators.skew import task_count
 from reelscore.sources.folders import Folder
 from reelscore.sources.snapshots import MANIFEST
 from reelscore.sources.tables import literal_table
@@ -58,8 +58,8 @@ def write_token_store(
 ) -> None:
     """Encode every whole ``text``, append ``end_id`` to it, and write a store into a new folder.
 
-    By default there is a file per 128 MB of input, but at least one per core and otherwise no more
-    than the session has shuffle partitions.
+    By default there is a file per 128 MB of stored input, however much there is, and at least one
+    per core.
 
     A null or empty text is just the end id. Rows without an id come first. Rows that repeat an id
     are all written, ordered by a hash of their text. Other columns are ignored, and no rows give
@@ -90,7 +90,8 @@ def write_token_store(
         F.xxhash64("text").alias("text_hash"),
         F.spark_partition_id().alias("origin"),
     )
-    ordered = rows.repartitionByRange(n_parts or _n_parts(docs), *order).sortWithinPartitions(order)
+    n_parts = n_parts or task_count(docs, PART_BYTES)
+    ordered = rows.repartitionByRange(n_parts, *order).sortWithinPartitions(order)
     parts = ordered.select("doc_id", whole_text().alias("text"))
     parts = parts.withColumn("part", F.spark_partition_id())
     writer = parts.mapInArrow(encode, STORED).write.options(**{**ORC_OPTIONS, **orc_options})
@@ -135,8 +136,3 @@ def ids_crc32(ids: Column | str) -> Column:
 
 def _scan(folder: Folder) -> DataFrame:
     return folder.spark.read.schema(STORED).orc((folder / "ids").path)
-
-
-def _n_parts(docs: DataFrame) -> int:
-    wanted = min(estimated_bytes(docs) // PART_BYTES, shuffle_partitions(docs))
-    return max(wanted, docs.sparkSession.sparkContext.defaultParallelism)

@@ -6,9 +6,12 @@ import pytest
 from pyarrow import orc
 from tokenizers import Tokenizer
 
+from reelscore.llm import token_store
 from reelscore.llm.reports import token_store_index
 from reelscore.llm.tables import WORD_TOKENIZER, tokenizer_path
 from reelscore.llm.token_store import STORED, read_token_store, write_token_store
+from reelscore.operators.skew import scanned_bytes, shuffle_partitions
+from reelscore.sources.scratch import materialize
 from tests.llm.support import DOCS, ODD_TEXTS, prose, with_clashing_columns
 from tests.support import physical_plan, read_pandas, session_settings
 
@@ -46,6 +49,15 @@ def test_odd_rows_make_an_exact_round_trip_in_id_order(table, folder):
     assert on_disk == [doc_id for doc_id, *_ in expected]
 
 
+def test_the_files_follow_the_bytes_beyond_the_shuffle_partitions(table, folder, monkeypatch):
+    docs = [(n, prose(n, 50)) for n in range(400)]
+    rows = materialize(table(docs, DOCS))
+    monkeypatch.setattr(token_store, "PART_BYTES", scanned_bytes(rows) // 20)
+    write_token_store(rows, folder, TOKENIZER, 1)
+    assert len(files_of(folder)) >= 20 > shuffle_partitions(rows)
+    assert read_token_store(folder).sort("start").collect() == list(encoded_in_order(docs, 1))
+
+
 def test_stripes_are_read_in_parallel_and_skipped_by_their_indexes(spark, folder):
     docs = spark.range(0, 60_000, 2).selectExpr("id AS doc_id", "md5(string(id % 997)) AS text")
     small_stripes = {"orc.stripe.row.count": 5000}
