@@ -15,16 +15,19 @@ from reelscore.llm.batches import BATCH_BYTES
 from reelscore.llm.columns import whole_text
 from reelscore.llm.kernels.template import ChatTemplate, unescape
 from reelscore.llm.kernels.text import balanced_slices
+from reelscore.operators.ranking import number_within
+from reelscore.operators.skew import lookup
+from reelscore.sources.scratch import materialize_with_totals
 
 STRETCH_TURNS = 1024
 PART_BYTES = 4 * 2**20
 # What a turn counts for beside its role and text, so that empty turns fill a part too.
 TURN_BYTES = 16
-LAST_STRETCH = 2**63 - 1
 AUDITS_PER_BATCH = 1000
 
-FORMATTED = (
-    "conv_id bigint, stretch bigint, part bigint, is_whole boolean, "
+PART = ["conv_id", "stretch", "part"]
+ASSEMBLED = (
+    "conv_id bigint, stretch bigint, part bigint, "
     "text string, loss_spans array<struct<start: bigint, end: bigint>>"
 )
 AUDIT = (
@@ -42,47 +45,52 @@ def format_conversations(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``text`` and ``loss_spans``.
 
     A span gives the ``start`` and the exclusive ``end`` of a trained text, in code points from 0.
-    A conversation with turns from 0 to below ``stretch_turns`` and within ``part_bytes`` becomes
-    one row that ``is_whole``. Any other is divided between turns; its rows follow each other by
-    ``stretch`` and ``part``, and its stretches go to different tasks. No turn is ever cut.
+    A conversation within ``part_bytes`` becomes one row that ``is_whole``, however its turns are
+    numbered. A larger one is divided between turns. Its rows follow each other by ``stretch`` and
+    ``part``, and each stretch of ``stretch_turns`` goes to a task of its own. No turn is ever cut.
 
     A null role or text is empty. Turns without a number come last, ties go by role and then text,
     and repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. Other
     columns are ignored, and no rows give no rows.
     """
-    number = F.col("turn").cast("bigint")
-    stretch = F.coalesce(F.floor(number / stretch_turns), F.lit(LAST_STRETCH))
     rows = turns.select(
-        F.col("conv_id").cast("bigint"),
-        stretch.alias("stretch"),
-        number.alias("turn"),
+        *(F.col(name).cast("bigint") for name in ("conv_id", "turn")),
         *(whole_text(name).alias(name) for name in ("role", "text")),
     ).withColumn("size", F.octet_length("role") + F.octet_length("text") + TURN_BYTES)
-    # An empty row tells a conversation's first stretch that there are others.
-    hints = rows.where("stretch != 0").selectExpr("conv_id", "0L AS stretch").distinct()
-    in_order = Window.partitionBy("conv_id", "stretch").orderBy("turn", "role", "text")
-    entire = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    parts = (
-        rows.unionByName(hints, allowMissingColumns=True)
-        .select("*", F.count("*").over(entire).alias("n_rows"), so_far.alias("so_far"))
-        .where("size IS NOT NULL")
-        .groupBy("conv_id", "stretch", F.expr(f"(so_far - size) DIV {part_bytes} AS part"))
-        .agg(
-            F.expr("stretch = 0 AND count(*) = max(n_rows) AS is_whole"),
-            F.sum("size").alias("size"),
-            F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"),
-        )
-    )
+    order = [F.isnull("turn").alias("is_unnumbered"), "turn", "role", "text"]
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in balanced_slices(batch["size"].to_numpy(), BATCH_BYTES):
                 text, spans = template.assemble(batch["turns"][some])
-                keys = batch[some].select(["conv_id", "stretch", "part", "is_whole"])
+                keys = batch[some].select(PART)
                 yield keys.append_column("text", text).append_column("loss_spans", spans)
 
-    return parts.mapInArrow(assemble, FORMATTED)
+    def formatted(placed: DataFrame, is_whole: bool) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct(*order))).alias("turns")
+        parts = placed.groupBy(PART).agg(F.sum("size").alias("size"), in_order)
+        flag = F.lit(is_whole).alias("is_whole")
+        return parts.mapInArrow(assemble, ASSEMBLED).select(*PART, flag, "text", "loss_spans")
+
+    sizes = rows.groupBy("conv_id").agg(F.sum("size").alias("size"))
+    oversized = sizes.where(F.col("size") > part_bytes).select("conv_id")
+    oversized, totals = materialize_with_totals(oversized, n=F.count("*"))
+    fitting, long = (
+        lookup(rows, oversized, "conv_id", how, match_nulls=True, tiny=True)
+        for how in ("left_anti", "left_semi")
+    )
+    whole = formatted(fitting.selectExpr("*", "0L AS stretch", "0L AS part"), True)
+    if not totals["n"]:
+        return whole
+
+    so_far = F.sum("size").over(Window.partitionBy("conv_id", "stretch").orderBy("place"))
+    divided = (
+        number_within(long, ["conv_id"], F.asc_nulls_last("turn"), "role", "text")
+        .withColumn("stretch", F.expr(f"(place - 1) DIV {stretch_turns}"))
+        .withColumn("part", F.floor((so_far - F.col("size")) / part_bytes))
+    )
+    # The flag is a constant of each side, so a filter on it runs only that side.
+    return whole.union(formatted(divided, False))
 
 
 def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
