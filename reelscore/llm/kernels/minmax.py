@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from reelscore.llm.kernels.text import hash_strings, mix, split_words
+from reelscore.llm.kernels.text import hash_strings, mix, offsets_of, split_words
 
 # This many shingles under all permutations still fit the processor's cache.
 SHINGLES_PER_STEP = 1024
@@ -73,6 +73,12 @@ class Likeness:
             ordered = np.sort(runs[length - 1][start : end - length + 1])
             yield np.append(ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]])
 
+    def shingle_hashes(self, texts: pa.Array) -> pa.ListArray:
+        """:meth:`hashed_sets` as lists of signed integers."""
+        sets = list(self.hashed_sets(texts))
+        offsets = offsets_of(list(map(len, sets)))
+        return pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
+
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
         """Per set a row of minima and a row of maxima, with one column per permutation."""
         n_permutations = self.n_bands * self.band_size // 2

@@ -4,7 +4,9 @@
 2. Texts that agree in a band share a bucket. Each is compared with the two hubs, the first
    members of buckets, that it meets most often. That joins even a huge group of near copies at a
    cost that is linear in its size.
-3. A bucket that still spans several components is cut into tiles of bounded size. Tasks rule out
+3. Texts from one template fill large buckets without being linked. Such a crowd is regrouped by
+   the rarest shingles of its texts, of which any two near copies must share one.
+4. A bucket that still spans several components is cut into tiles of bounded size. Tasks rule out
    pairs there by small sketches, which never errs, and each text names its few closest partners.
    This repeats, with more partners, until no text has one left to name.
 
@@ -33,6 +35,8 @@ BLOCK_SIZE = 512
 HUBS_PER_TEXT = 2
 # How many partners a text may name in a tile at first, and by what factor that grows.
 QUOTA = 8
+# A bucket is crowded if it has more texts than this outside its largest component.
+CROWD = 256
 
 
 def find_near_duplicates(
@@ -144,9 +148,13 @@ def _settle(
     members: DataFrame, suspects: DataFrame, labels: DataFrame, likeness: Likeness, block_size: int
 ) -> DataFrame:
     """The labels once all links between the members of a bucket have been taken into account."""
+    buckets, is_crowded = _open_buckets(members, labels)
+    if is_crowded:
+        members = _thin_crowds(members, buckets, suspects, labels, likeness)
+        buckets, _ = _open_buckets(members, labels)
     quota, hot_keys = QUOTA, HotKeys(members)
     while True:
-        tiles = _tiles(members, suspects, labels, block_size, hot_keys)
+        tiles = _tiles(members, buckets, suspects, labels, block_size, hot_keys)
         named, totals = materialize_with_totals(
             _name_partners(tiles, likeness, quota), n=F.count("*"), has_more=F.max("has_more")
         )
@@ -159,17 +167,16 @@ def _settle(
             return labels
         unfinished = named.where("has_more").select("bucket").distinct()
         members = materialize(lookup(members, unfinished, "bucket", "left_semi", hot_keys=hot_keys))
+        buckets, _ = _open_buckets(members, labels)
         quota *= QUOTA
 
 
-def _tiles(
-    members: DataFrame, suspects: DataFrame, labels: DataFrame, block_size: int, hot_keys: HotKeys
-) -> DataFrame:
-    """The ``members`` of every two blocks of each bucket that spans several components.
+def _open_buckets(members: DataFrame, labels: DataFrame) -> tuple[DataFrame, bool]:
+    """The buckets that span several components, and whether any of them is crowded.
 
-    A bucket's largest component has blocks of its own, which are not paired with each other.
+    Each has ``n_in_main`` texts in its largest component, ``main``, and ``n_others``.
     """
-    buckets = materialize(
+    buckets, totals = materialize_with_totals(
         _with_component(members, labels)
         .groupBy("bucket", "component")
         .count()
@@ -179,9 +186,88 @@ def _tiles(
         .selectExpr(
             "bucket",
             "largest.component AS main",
-            f"ceil(largest.count / {block_size}) AS n_main",
-            f"ceil((n - largest.count) / {block_size}) AS n_mixed",
+            "largest.count AS n_in_main",
+            "n - largest.count AS n_others",
+        ),
+        most=F.zeroifnull(F.max("n_others")),
+    )
+    logger.info("a bucket has up to %d texts outside its largest component", totals["most"])
+    return buckets, totals["most"] > CROWD
+
+
+def _thin_crowds(
+    members: DataFrame,
+    buckets: DataFrame,
+    suspects: DataFrame,
+    labels: DataFrame,
+    likeness: Likeness,
+) -> DataFrame:
+    """Members of other buckets, in which all near copies meet that share one of the given ones.
+
+    The texts of crowded buckets get a bucket per rare shingle instead. Those whose rare shingles
+    draw a crowd as well stay where they were, since a text has fewer bands than rare shingles.
+    """
+    members = lookup(members, buckets.select("bucket", "n_others"), "bucket", "inner")
+    members = materialize(members.selectExpr("doc_id", "bucket", f"n_others > {CROWD} AS crowded"))
+    crowd = members.where("crowded")
+    texts = _with_component(suspects.join(crowd, "doc_id", "left_semi"), labels)
+    rare = materialize(_rare_shingles(texts, likeness))
+
+    telling = materialize(
+        rare.groupBy("shingle")
+        .agg(
+            F.expr("bool_or(is_rarest) AND min(component) < max(component) AS may_link"),
+            F.expr(f"count(*) > {CROWD} AS crowded"),
+            # Shingles of the very same texts make one bucket.
+            F.expr("bit_xor(xxhash64(doc_id, text_hash)) AS bucket"),
         )
+        .where("may_link")
+    )
+    rare = materialize(lookup(rare, telling, "shingle", "inner").select(members.columns).distinct())
+    staying = crowd.join(rare.where("crowded"), "doc_id", "left_semi")
+    return materialize(members.union(rare).where("NOT crowded").union(staying).drop("crowded"))
+
+
+def _rare_shingles(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The prefix filter (Bayardo, Ma and Srikant, 2007): each text's ``shingle`` rows that count.
+
+    With all sets in order of rarity, the first shingle that two near copies share has at least
+    their whole overlap behind it. That is ``percent`` of either set, and somewhat more of the
+    smaller one, in which that shingle therefore ``is_rarest``.
+    """
+    hashes = map_texts(lambda: likeness.shingle_hashes, "array<bigint>").alias("hashes")
+    text = ["doc_id", "text_hash", "component", "n_shingles"]
+    sets = materialize(texts.withColumn("text_hash", F.xxhash64("text")).select(*text, hashes))
+    shingles = sets.select(*text, F.explode("hashes").alias("shingle"))
+    shared = materialize(shingles.groupBy("shingle").count().where("count > 1"))
+
+    commonest_first = Window.partitionBy("doc_id", "text_hash").orderBy(F.desc("count"), "shingle")
+    percent = likeness.percent
+    return (
+        lookup(shingles, shared, "shingle", "inner")
+        .withColumn("n_behind", F.row_number().over(commonest_first).cast("bigint"))
+        .where(f"100 * n_behind >= {percent} * n_shingles")
+        .selectExpr("*", f"{100 + percent} * n_behind >= {2 * percent} * n_shingles AS is_rarest")
+    )
+
+
+def _tiles(
+    members: DataFrame,
+    buckets: DataFrame,
+    suspects: DataFrame,
+    labels: DataFrame,
+    block_size: int,
+    hot_keys: HotKeys,
+) -> DataFrame:
+    """The ``members`` of every two blocks of each of the open ``buckets``.
+
+    A bucket's largest component has blocks of its own, which are not paired with each other.
+    """
+    buckets = buckets.selectExpr(
+        "bucket",
+        "main",
+        f"ceil(n_in_main / {block_size}) AS n_main",
+        f"ceil(n_others / {block_size}) AS n_mixed",
     )
     own_block = """CASE WHEN component = main THEN n_mixed + pmod(xxhash64(doc_id), n_main)
                         ELSE pmod(xxhash64(doc_id), n_mixed) END"""

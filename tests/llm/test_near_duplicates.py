@@ -131,6 +131,43 @@ def test_links_hidden_behind_an_unrelated_hub_are_found_in_tiles(table, monkeypa
     assert multiset(found) == multiset(expected)
 
 
+def test_thinning_crowds_loses_no_link(table, monkeypatch):
+    def one_bucket(prints):
+        return prints.selectExpr("doc_id", "0L AS bucket", "0L AS hub")
+
+    monkeypatch.setattr(near_duplicates, "_shared_buckets", one_bucket)
+    monkeypatch.setattr(near_duplicates, "CROWD", 6)
+    dice = random.Random(5)
+    texts = ["hub"]
+    texts += [edited(prose(n % 9, dice.randint(30, 40)), n % 4, dice) for n in range(90)]
+    # Pairs at exactly the threshold: one set inside the other, and two of the same size.
+    for n in range(1, 9):
+        words = [f"{n}x{k}" for k in range(10 * n)]
+        cuts = (words, words[2 * n :]) if n % 2 else (words[n:], words[:-n])
+        texts += map(" ".join, cuts)
+    docs = list(enumerate(texts))
+    found = find_near_duplicates(table(docs, DOCS), Likeness(1))
+    assert multiset(found) == multiset(by_comparing_all_pairs(docs, 1))
+
+
+def test_texts_from_one_template_are_not_compared_pair_by_pair(table, monkeypatch):
+    n_pairs, name_partners = [], near_duplicates._name_partners
+
+    def counting(tiles, *arguments):
+        n_pairs[-1] += tiles.selectExpr("coalesce(sum(pow(size(members), 2)), 0) / 2").first()[0]
+        return name_partners(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_name_partners", counting)
+    for n_texts in (2000, 8000):
+        n_pairs.append(0)
+        texts = [f"{prose(-1, 150)} {prose(n + 2, 50)}" for n in range(n_texts)]
+        planted = {n_texts + n: n for n in range(0, n_texts, 20)}
+        docs = [*enumerate(texts), *((n, texts[own] + " and so on") for n, own in planted.items())]
+        found = find_near_duplicates(table(docs, DOCS), Likeness(2)).where("NOT kept")
+        assert dict(found.select("doc_id", "component_id").collect()) == planted
+    assert n_pairs[1] <= 5 * n_pairs[0] and n_pairs[1] < 0.01 * 8000**2 / 2
+
+
 def test_one_row_of_each_group_stays_with_its_columns(table):
     text, other = prose(1, 200), prose(2, 200)
     stay = [(1, text), (4, other), (5, None), (6, None), (None, text), (None, text), (7, "a")]
