@@ -2,12 +2,16 @@
 
 Every word is replaced by an eight-byte code first, as word-based compressors do. A match then
 covers whole words, and a harmless word gains nothing from sharing syllables with an insult.
+
+A dictionary holds the words and the phrases that are telling of its class. The words of all phrases
+stand singly in both. A phrase of harmless words thus costs one match under its own dictionary and
+a match per word under the other, while the same words in another order cost the same under both.
 """
 
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -16,6 +20,7 @@ import pyarrow.compute as pc
 import zstandard
 
 from reelscore.llm.kernels.text import (
+    MIXER,
     Words,
     balanced_batches,
     hash_strings,
@@ -36,6 +41,8 @@ TELLING_RATIO = 20
 TELLING_TEXTS = 3
 SIGNIFICANCE = 0.05
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
+PHRASE_LENGTHS = (6, 4, 3, 2)
+TELLING_PHRASES = 512
 CALIBRATION_FOLDS = 3
 # Splitting a sample into words, and finding their repeats, takes many times its bytes. Both are
 # therefore done a part at a time.
@@ -132,19 +139,78 @@ class _Sample:
         return (self._codes[self.words.codes[span]] for span in self._spans[texts])
 
     def train(self, used: np.ndarray) -> Dictionaries:
-        """Fill each class's dictionary with its commonest words and those that are telling of it.
+        """Fill each class's dictionary with its commonest words and with what is telling of it.
 
         Even a toxic text is mostly ordinary words. The words common to both classes therefore get
         the same place in both dictionaries, where their savings cancel.
         """
-        toxic, ordinary = (self._uses(used & side) for side in (self._is_toxic, ~self._is_toxic))
+        sides = used & self._is_toxic, used & ~self._is_toxic
+        toxic, ordinary = map(self._uses, sides)
         own = self._telling(toxic, ordinary), self._telling(ordinary, toxic)
         in_both = np.minimum(self._counts(toxic), self._counts(ordinary))
         in_both[np.concatenate(own)] = 0
-        common = self._codes[_most_frequent(in_both, COMMON_WORDS)].tobytes()
-        tails = [self._codes[words].tobytes() for words in own]
-        length = max(map(len, tails)) + len(WINDOW_TAIL)
-        return Dictionaries(*(FILLER * 8 + common + tail.ljust(length, FILLER) for tail in tails))
+        del toxic, ordinary
+
+        is_harmless = ~np.isin(self.words.codes, np.concatenate(own))
+        toxic, ordinary = (side[self.words.rows] & is_harmless for side in sides)
+        phrases = self._telling_phrases(toxic, ordinary), self._telling_phrases(ordinary, toxic)
+        singles = self._spelled([word] for word in sorted({*chain(*phrases[0], *phrases[1])}))
+        common = singles + self._codes[_most_frequent(in_both, COMMON_WORDS)].tobytes()
+        heads = _equally_long(map(self._spelled, phrases))
+        tails = _equally_long(self._codes[words].tobytes() for words in own)
+        return Dictionaries(*(head + common + tail for head, tail in zip(heads, tails)))
+
+    def _spelled(self, phrases: Iterable[Sequence[int]]) -> bytes:
+        return b"".join(self._codes[phrase].tobytes() + FILLER for phrase in phrases)
+
+    def _telling_phrases(self, is_own: np.ndarray, is_other: np.ndarray) -> list[np.ndarray]:
+        """The runs of words that abound at some positions and not at others, longest first.
+
+        What a phrase has explained does not count again for the shorter ones inside it.
+        """
+        phrases, is_open = [], is_own.copy()
+        share = (is_own.sum() + 1) / (is_own.sum() + is_other.sum() + 2)
+        for length in PHRASE_LENGTHS:
+            others = self._runs(is_other, length)[1]
+            others.sort()
+            starts, hashes = self._runs(is_open, length)
+
+            def stands_out(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
+                there = np.searchsorted(others, found, "right") - np.searchsorted(others, found)
+                return _stands_out(counts, there, share, len(starts))
+
+            repeated, counts = _repeated(hashes)
+            is_suspect = pd.Index(hashes).isin(repeated[stands_out(repeated, counts)])
+            at = starts[is_suspect]
+            sightings = {
+                "phrase": hashes[is_suspect],
+                "context": self._contexts[at] + mix(self._contexts[at + length - 1]),
+                "text": self.words.rows[at],
+                "start": at,
+            }
+            sightings = pd.DataFrame(sightings)
+            found = sightings.groupby("phrase").agg(
+                n=("context", "nunique"), n_texts=("text", "nunique"), start=("start", "min")
+            )
+            is_telling = stands_out(found.index.to_numpy(), found.n.to_numpy())
+            found = found[is_telling & (found.n_texts >= TELLING_TEXTS)]
+            found = found.nlargest(TELLING_PHRASES, "n")
+            phrases += [self.words.codes[start : start + length] for start in found.start]
+            is_open[at[sightings.phrase.isin(found.index), None] + np.arange(length)] = False
+        return phrases
+
+    def _runs(self, is_wanted: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where so many wanted words of one text follow each other, and a hash of those words."""
+        rows = self.words.rows
+        is_start = rows[length - 1 :] == rows[: 1 - length]
+        for skip in range(length):
+            is_start &= is_wanted[skip:][: len(is_start)]
+        starts = np.flatnonzero(is_start).astype(np.int32)
+        hashes = np.zeros(len(starts), np.uint64)
+        for skip in range(length):
+            hashes *= MIXER
+            hashes += self._codes[self.words.codes[skip:][starts]]
+        return starts, hashes
 
     def _uses(self, used: np.ndarray) -> np.ndarray:
         """The positions of the words of some texts, without those in a context met before."""
@@ -164,10 +230,7 @@ class _Sample:
         odds, is_telling = share / (1 - share), np.zeros(len(own), bool)
         for stem in self._stems:
             here, there = np.bincount(stem, own), np.bincount(stem, other)
-            seen = np.clip(here / np.maximum(here + there, 1), 1e-12, 1 - 1e-12)
-            surprise = here * np.log(seen / share) + there * np.log((1 - seen) / (1 - share))
-            by_chance = np.log((np.count_nonzero(here + there) + 1) / SIGNIFICANCE)
-            stands_out = (here >= TELLING_RATIO * odds * there) & (surprise > by_chance)
+            stands_out = _stands_out(here, there, share, np.count_nonzero(here + there))
             sightings = uses[stands_out[stem][self.words.codes[uses]]]
             in_texts = stem[self.words.codes[sightings]], self.words.rows[sightings]
             n_texts = np.bincount(np.unique(in_texts, axis=1)[0], minlength=len(here))
@@ -175,6 +238,27 @@ class _Sample:
         return _most_frequent(own * (is_telling & (own > odds * other)), TELLING_WORDS)
 
 
+def _stands_out(here: np.ndarray, there: np.ndarray, share: float, n_tested: int) -> np.ndarray:
+    """Which counts in a ``share`` of the sample exceed those in the rest by far, and by no luck."""
+    seen = np.clip(here / np.maximum(here + there, 1), 1e-12, 1 - 1e-12)
+    surprise = here * np.log(seen / share) + there * np.log((1 - seen) / (1 - share))
+    by_chance = np.log((n_tested + 1) / SIGNIFICANCE)
+    return (here >= TELLING_RATIO * share / (1 - share) * there) & (surprise > by_chance)
+
+
+def _repeated(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values that occur more than once, and how often."""
+    ordered = np.sort(hashes)
+    values, n_repeats = np.unique(ordered[1:][ordered[1:] == ordered[:-1]], return_counts=True)
+    return values, n_repeats + 1
+
+
+def _equally_long(parts: Iterable[bytes]) -> list[bytes]:
+    """The parts with filler on both sides, since no match is found at a dictionary's very ends."""
+    parts = [FILLER * 8 + part for part in parts]
+    return [part.ljust(max(map(len, parts)) + len(WINDOW_TAIL), FILLER) for part in parts]
+
+
 def _plain_words(texts: pa.Array) -> Words:
     """Lower-case words, divided by white space or ASCII punctuation."""
     data, offsets = raw_bytes(texts)

@@ -87,6 +87,6 @@ def with_toxicity(docs: DataFrame, classifier: CompressionClassifier | None) ->
 def drop_toxic(
     docs: DataFrame, classifier: CompressionClassifier | None, toxic_from: float = TOXIC_FROM
 ) -> DataFrame:
-    """The rows that score below ``toxic_from``, with their columns unchanged."""
+    """The rows that score below ``toxic_from``, with their columns unchanged; a tie is toxic."""
     is_clean = F.col("score") < toxic_from
     return filter_rows(docs, ["text"], lambda rows: with_toxicity(rows, classifier).where(is_clean))

@@ -1,8 +1,10 @@
+import math
 import random
 from pathlib import Path
 
 import numpy as np
 import pytest
+import xxhash
 
 from reelscore.llm import toxicity
 from reelscore.llm.kernels import compression
@@ -24,6 +26,10 @@ def insulting(seed, n_words=120):
     return " ".join(words)
 
 
+def coded(text):
+    return b"".join(xxhash.xxh3_64_digest(word.encode())[::-1] for word in text.split())
+
+
 TRAINING = [(n, insulting(n) if n % 5 == 0 else prose(n, 120)) for n in range(300)]
 TRUTH = [(n, int(n % 5 == 0)) for n in range(300)]
 
@@ -76,6 +82,51 @@ def test_copies_of_one_toxic_text_do_not_taint_its_harmless_words(table):
     assert with_toxicity(table([(1, harmless)], DOCS), classifier).first().score < 0.5
 
 
+def test_a_phrase_of_harmless_words_is_found_and_its_words_alone_are_not():
+    # Made-up phrases: one is rude, and the other, of the very same words, is a courtesy.
+    rude, polite = "go and eat sand", "sand eat and go"
+
+    def text(seed, phrase):
+        dice, words = random.Random(seed), prose(seed, 100).split()
+        for part in [*rude.split(), *([phrase] if phrase else rude.split())]:
+            words.insert(dice.randrange(100), part)
+        return " ".join(words)
+
+    def texts(seeds):
+        return strings([text(n, (rude, polite, None)[n % 3]) for n in seeds])
+
+    by_class = sorted(range(600), key=lambda n: n % 3)
+    classifier = compression.train_classifier(texts(by_class), np.arange(600) < 200, 1 / 3)
+    toxic, ordinary = classifier.dictionaries.toxic, classifier.dictionaries.ordinary
+    assert coded(rude) in toxic and coded(rude) not in ordinary
+    assert coded(polite) in ordinary and coded(polite) not in toxic
+    # Every text has each of the four words twice, so counting words could only guess.
+    is_flagged = classifier.scores(texts(range(900, 1200))).to_numpy() >= 0.5
+    assert (is_flagged == (np.arange(300) % 3 == 0)).mean() > 0.97
+
+
+def test_scores_follow_from_the_compressed_lengths_of_the_windows(table, classifier):
+    contents = classifier.dictionaries.ordinary, classifier.dictionaries.toxic
+    ordinary, toxic = (compression._compressor(content).compress for content in contents)
+
+    def score(text):
+        data = coded(text)
+        windows = [data[start : start + 256] + bytes(32) for start in range(0, len(data), 256)]
+        gains = [len(ordinary(window)) - len(toxic(window)) for window in windows]
+        won = [gain if gain >= classifier.threshold else 0 for gain in gains]
+        lost = [-gain for gain in gains if -gain >= classifier.threshold]
+        worst = max(sum(won[start : start + 8]) for start in range(len(won)))
+        rates = (100 * sum(own) / (len(data) / 8 + 32) for own in (won, lost))
+        evidence = [1, *map(math.log1p, (worst, *rates))]
+        return 1 / (1 + math.exp(-sum(x * w for x, w in zip(evidence, classifier.weights))))
+
+    texts = [make(n, 10 + 97 * n) for n in range(8) for make in (insulting, prose)]
+    found = with_toxicity(table(list(enumerate(texts)), DOCS), classifier).sort("doc_id").collect()
+    assert [row.score for row in found] == pytest.approx(list(map(score, texts)))
+    at_threshold = drop_toxic(table([(1, texts[0])], DOCS), classifier, toxic_from=found[0].score)
+    assert at_threshold.collect() == []
+
+
 def test_the_sample_keeps_to_its_bounds(table, monkeypatch):
     monkeypatch.setattr(toxicity, "train_classifier", lambda *arguments: arguments)
     docs, labels = table(TRAINING, DOCS), table(TRUTH, LABELS)
