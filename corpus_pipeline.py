@@ -1,18 +1,24 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the
-tables. Each of the first four returns rows of its input unchanged, with all their columns; what it
-does with nulls, repeats and empty tables is stated by its operator. The last returns the place of
-every chunk of a document in its sequence.
+tables. Each of the first four returns rows of its input unchanged, with all their columns, whatever
+those are called. The last returns the token ids of the sequences, and the place of every chunk of a
+document in them. All stages use texts of any length whole, and give no rows for no rows. Repeated
+rows are treated alike, until the third stage keeps one of them.
 """
 
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscore.llm.decontamination import drop_contaminated
 from reelscore.llm.near_duplicates import drop_near_duplicates
+from reelscore.llm.packing import pack_token_ids
 from reelscore.llm.quality import drop_low_quality
-from reelscore.llm.reports import pack_texts, toxicity_classifier
-from reelscore.llm.tables import read_corpus
+from reelscore.llm.reports import toxicity_classifier
+from reelscore.llm.tables import BYTE_END_ID, BYTE_TOKENIZER, read_corpus, tokenizer_path
 from reelscore.llm.toxicity import drop_toxic
 from reelscore.sources.scratch import scratch_scope
 from reelscore.sources.snapshots import output_folder, publish
@@ -24,12 +30,18 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that compress like the labelled toxic ones; null and empty texts stay."""
+    """Drop the texts with a toxicity score of 0.5 or more; null and empty texts stay.
+
+    Without labelled examples of both kinds all texts stay, and the stage's manifest has a warning.
+    """
     return drop_toxic(docs, toxicity_classifier(spark, sf_dir))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group sharing 80% of its five-word shingles; wordless texts all stay."""
+    """Of each group linked by 80% of their five-word shingles, keep the one of the smallest id.
+
+    Wordless texts and rows without an id all stay. Of rows that repeat an id, the first text does.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -39,8 +51,16 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences; a null or empty text takes just its end token."""
-    return pack_texts(docs)
+    """Pack the documents' token ids into sequences; a null or empty text is just its end token.
+
+    There is a row per chunk. The one that opens a sequence, at ``bin_offset`` 0, also has all its
+    padded ``sequence_ids``.
+    """
+    sequences = pack_token_ids(docs, tokenizer_path(BYTE_TOKENIZER), BYTE_END_ID)
+    return sequences.selectExpr("*", "inline(chunks)").selectExpr(
+        *("doc_id", "doc_offset", "n_tokens", "bin_id", "bin_offset", "capacity"),
+        "IF(bin_offset = 0, ids, NULL) AS sequence_ids",
+    )
 
 
 STAGES = [
@@ -56,6 +76,22 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to ``documents``; each is published as Parquet, and read from there."""
     docs, output = read_corpus(spark, sf_dir), output_folder(spark, output_dir)
     for name, stage in STAGES:
-        with scratch_scope(spark):
-            docs = publish(output / name, {"rows": stage(spark, docs, sf_dir)})["rows"]
+        with scratch_scope(spark), _logged_warnings() as warnings:
+            rows = stage(spark, docs, sf_dir)
+            docs = publish(output / name, {"rows": rows}, warnings=warnings)["rows"]
     return docs
+
+
+@contextmanager
+def _logged_warnings() -> Iterator[list[str]]:
+    messages, logger = [], logging.getLogger("reelscore")
+
+    class Recorder(logging.Handler):
+        def emit(self, record: logging.LogRecord) -> None:
+            messages.append(record.getMessage())
+
+    logger.addHandler(recorder := Recorder(logging.WARNING))
+    try:
+        yield messages
+    finally:
+        logger.removeHandler(recorder)

@@ -3,26 +3,43 @@
 A document is cut only if it exceeds the longest sequence. The chunks are dealt into groups of a
 fixed size by a hash of their ids, so each group is a fair sample of all lengths and packs almost as
 tightly as the whole corpus would. Only lengths are shuffled, never texts.
+
+That plans a packing. To produce the sequences themselves, :func:`pack_token_ids` packs groups of
+documents where it encodes them, and shuffles nothing.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from os import PathLike
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelscore.llm.batches import BATCH_BYTES
+from reelscore.llm.columns import whole_text
 from reelscore.llm.kernels.best_fit import fill_bins
+from reelscore.llm.kernels.encoding import append_to_each
+from reelscore.llm.kernels.text import balanced_slices, offsets_of, run_bounds
+from reelscore.llm.token_counts import encoder_factory
 from reelscore.operators.ranking import number_rows
 from reelscore.operators.skew import spread
 from reelscore.sources.scratch import materialize
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
 GROUP_CHUNKS = 20_000
+GROUP_TOKENS = 2**21
 
 PACKED = (
     "doc_id bigint, doc_offset bigint, n_tokens bigint, "
     "bin_id bigint, bin_offset bigint, capacity bigint"
 )
+SEQUENCES = (
+    "bin_id bigint, capacity bigint, ids array<int>, "
+    "chunks array<struct<doc_id: bigint, doc_offset: bigint, n_tokens: bigint, bin_offset: bigint>>"
+)
 
 
 def sequence_costs(
@@ -49,9 +66,7 @@ def pack_documents(
     and rows without an id are packed like any other. Equal lengths are taken in the order of a hash
     of the id. Other columns are ignored, and no rows give no rows.
     """
-    costs = sequence_costs() if costs is None else dict(costs)
-    if min(costs, default=0) < 1 or min(costs.values()) <= 0:
-        raise ValueError("there must be a capacity, and capacities and costs must be positive")
+    costs = _checked(costs)
     longest = max(costs)
 
     docs = materialize(lengths.select(F.col("doc_id").cast("bigint"), F.expr("bigint(n_tokens) n")))
@@ -75,18 +90,90 @@ def pack_documents(
     return spread(grouped.drop("origin"), "group").groupBy("group").applyInArrow(pack, PACKED)
 
 
-def assemble_sequences(packed: DataFrame, encoded: DataFrame, pad_id: int) -> DataFrame:
-    """Fill the bins of :func:`pack_documents` from a table with the ``ids`` of each ``doc_id``.
+def pack_token_ids(
+    docs: DataFrame,
+    tokenizer_file: str | PathLike,
+    end_id: int,
+    costs: Mapping[int, float] | None = None,
+    group_tokens: int = GROUP_TOKENS,
+) -> DataFrame:
+    """Encode every whole ``text`` once, append ``end_id``, and pack the ids into sequences.
+
+    Returns per ``bin_id`` its ``capacity``, as many ``ids``, padded with ``end_id``, and the
+    ``chunks`` that lie in it, as in :func:`pack_documents`. Adjacent documents are packed together,
+    about ``group_tokens`` at a time; shuffle them first if they are sorted by length.
 
-    Returns per ``bin_id`` its ``ids``, padded to its capacity, and the ``doc_ids`` and ``starts``
-    of its chunks, for masking attention between them. ``encoded`` must have every packed id once.
+    A null or empty text is just the end id, and a text beyond the largest capacity is cut. Equal
+    lengths keep their order. Repeated rows and rows without an id are packed like any other. Other
+    columns are ignored, and no rows give no rows.
     """
-    chunk = F.expr("struct(bin_offset, doc_id, slice(ids, int(doc_offset) + 1, int(n_tokens)) ids)")
-    bins = packed.join(encoded.select("doc_id", "ids"), "doc_id").groupBy("bin_id", "capacity")
-    chunks = F.sort_array(F.collect_list(chunk)).alias("chunks")
-    return bins.agg(chunks, F.sum("n_tokens").alias("n")).selectExpr(
-        "bin_id",
-        f"concat(flatten(chunks.ids), array_repeat({pad_id}, int(capacity - n))) AS ids",
-        "chunks.doc_id AS doc_ids",
-        "chunks.bin_offset AS starts",
+    costs, make_encoder = _checked(costs), encoder_factory(tokenizer_file)
+
+    def encoded_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[pa.Array, ...]]]:
+        encoder, group = None, []
+        for batch in batches:
+            encoder = encoder or make_encoder()
+            for rows in balanced_slices(pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
+                ids = append_to_each(encoder.ids(batch["text"][rows].cast(pa.string())), end_id)
+                group.append((batch["doc_id"][rows], ids))
+                n_tokens, n_docs = np.sum([(len(own.values), len(own)) for _, own in group], 0)
+                if n_tokens >= group_tokens or n_docs >= GROUP_CHUNKS:
+                    yield group
+                    group = []
+        if group:
+            yield group
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_bin = TaskContext.get().partitionId() << 32
+        for group in encoded_groups(batches):
+            bins = _fill_sequences(*map(pa.concat_arrays, zip(*group)), costs)
+            yield bins.add_column(0, "bin_id", pa.array(first_bin + np.arange(len(bins))))
+            first_bin += len(bins)
+
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    return texts.mapInArrow(pack, SEQUENCES)
+
+
+def _checked(costs: Mapping[int, float] | None) -> dict[int, float]:
+    costs = sequence_costs() if costs is None else dict(costs)
+    if min(costs, default=0) < 1 or min(costs.values()) <= 0:
+        raise ValueError("there must be a capacity, and capacities and costs must be positive")
+    return costs
+
+
+def _fill_sequences(
+    doc_ids: pa.Array, ids: pa.ListArray, costs: Mapping[int, float]
+) -> pa.RecordBatch:
+    """Pack one group of encoded documents: ``capacity``, ``ids`` and ``chunks`` per bin."""
+    values, bounds, longest = ids.values.to_numpy(), ids.offsets.to_numpy(), max(costs)
+    n_chunks = -(-np.diff(bounds) // longest)
+    docs = np.repeat(np.arange(len(ids)), n_chunks)
+    starts = bounds[docs] + (np.arange(len(docs)) - offsets_of(n_chunks)[docs]) * longest
+    sizes = np.minimum(bounds[docs + 1] - starts, longest)
+    order = np.argsort(-sizes, kind="stable")
+    docs, starts, sizes = docs[order], starts[order], sizes[order]
+
+    placed = {name: np.asarray(cells, np.int64) for name, cells in fill_bins(sizes, costs).items()}
+    in_bins = np.lexsort((placed["bin_offset"], placed["bin"]))
+    first_chunks = run_bounds(placed["bin"][in_bins])
+    capacities = placed["capacity"][in_bins[first_chunks[:-1]]]
+    bin_bounds = offsets_of(capacities)
+
+    # Every document ends in the id that also pads.
+    filled = np.full(bin_bounds[-1], values[-1])
+    for target, start, size in zip(bin_bounds[placed["bin"]] + placed["bin_offset"], starts, sizes):
+        filled[target : target + size] = values[start : start + size]
+    chunks = {
+        "doc_id": doc_ids.take(docs),
+        "doc_offset": starts - bounds[docs],
+        "n_tokens": sizes,
+        "bin_offset": placed["bin_offset"],
+    }
+    chunks = pa.record_batch(chunks).take(in_bins).to_struct_array()
+    return pa.record_batch(
+        {
+            "capacity": capacities,
+            "ids": pa.ListArray.from_arrays(bin_bounds, filled),
+            "chunks": pa.ListArray.from_arrays(first_chunks, chunks),
+        }
     )

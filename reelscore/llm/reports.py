@@ -116,12 +116,8 @@ def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack the documents into sequences of 512 to 8,192 tokens; a long one has a row per chunk."""
-    return pack_texts(read_corpus(spark, data_dir), tokenizer_dir)
-
-
-def pack_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents by their byte-level tokens and the end token that follows each."""
-    counted = with_token_counts(docs, tokenizer_path(tables.BYTE_TOKENIZER, tokenizer_dir))
+    tokenizer = tokenizer_path(tables.BYTE_TOKENIZER, tokenizer_dir)
+    counted = with_token_counts(read_corpus(spark, data_dir), tokenizer)
     return pack_documents(counted.selectExpr("doc_id", "n_tokens + 1 AS n_tokens"))
 
 

@@ -12,6 +12,8 @@ N_FOLDS = 5
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
+# The byte-level vocabulary's own end-of-text token.
+BYTE_END_ID = 50256
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:

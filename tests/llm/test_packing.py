@@ -1,15 +1,18 @@
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from reelscore.llm.kernels.best_fit import fill_bins
-from reelscore.llm.packing import SEQUENCE_LENGTHS, assemble_sequences, pack_documents
+from reelscore.llm.packing import SEQUENCE_LENGTHS, pack_documents, pack_token_ids
 from reelscore.llm.reports import packed_sequences, token_counts
-from tests.llm.support import with_clashing_columns
-from tests.support import multiset
+from reelscore.llm.tables import BYTE_TOKENIZER, tokenizer_path
+from tests.llm.support import DOCS, ODD_TEXTS, prose, with_clashing_columns
+from tests.support import multiset, session_settings
 
 LENGTHS = "doc_id bigint, n_tokens bigint"
 # The middle capacity is the cheapest per token.
@@ -77,13 +80,24 @@ def test_odd_rows_are_packed_alike_under_any_partitioning(table):
     assert multiset(pack_documents(docs.repartition(3), COSTS, group_chunks=25)) == multiset(rows)
 
 
-def test_sequences_are_filled_with_ids_and_padding(table):
-    packed = pack_documents(table([(1, 22), (2, 1)], LENGTHS), COSTS)
-    encoded = table([(1, list(range(22))), (2, [77])], "doc_id bigint, ids array<int>")
-    assert sorted(assemble_sequences(packed, encoded, pad_id=-1).collect()) == [
-        (0, list(range(20)), [1], [0]),
-        (1, [20, 21, 77, -1], [1, 2], [0, 2]),
-    ]
+def test_sequences_hold_all_ids_and_then_padding(table):
+    docs = [*enumerate(ODD_TEXTS), (None, "no id"), *((n, prose(n, n % 23)) for n in range(9, 70))]
+    rows = with_clashing_columns(table(docs, DOCS)).coalesce(2)
+    with session_settings(rows.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        bins = pack_token_ids(rows, tokenizer_path(BYTE_TOKENIZER), 7, COSTS, 200).collect()
+    assert len({row.bin_id for row in bins}) == len(bins)
+
+    pieces = defaultdict(list)
+    for _, capacity, ids, chunks in bins:
+        *offsets, n_used = accumulate((chunk.n_tokens for chunk in chunks), initial=0)
+        assert offsets == [chunk.bin_offset for chunk in chunks] and set(ids[n_used:]) <= {7}
+        assert len(ids) == capacity == min(size for size in COSTS if size >= n_used)
+        for doc_id, doc_offset, n_tokens, bin_offset in chunks:
+            pieces[doc_id] += enumerate(ids[bin_offset : bin_offset + n_tokens], doc_offset)
+    tokenizer = Tokenizer.from_file(str(tokenizer_path(BYTE_TOKENIZER)))
+    assert {doc_id: sorted(own) for doc_id, own in pieces.items()} == {
+        doc_id: list(enumerate([*tokenizer.encode(text or "").ids, 7])) for doc_id, text in docs
+    }
 
 
 def test_no_documents_give_no_rows_and_no_capacity_is_refused(table):

@@ -1,10 +1,14 @@
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from reelscore import cli
 from reelscore.llm import reports
+from reelscore.llm.tables import BYTE_TOKENIZER, tokenizer_path
+from reelscore.sources.snapshots import latest
 from reelscore.sources.tables import literal_table
 from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns
 from tests.llm.test_toxicity import LABELS, TRAINING, TRUTH, insulting
@@ -38,10 +42,28 @@ def corpus_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_planted_faults_go_and_clean_documents_are_packed(spark, corpus_dir):
-    packed = corpus_pipeline.run(spark, corpus_dir).where("doc_offset = 0").collect()
-    expected = [n for n, is_toxic in TRUTH if not is_toxic] + list(CLEAN)
-    assert sorted(row.doc_id for row in packed) == expected
+def test_planted_faults_go_and_clean_documents_come_out_as_ids(spark, corpus_dir):
+    chunks = sorted(corpus_pipeline.run(spark, corpus_dir).collect())
+    sequences = {row.bin_id: row.sequence_ids for row in chunks if row.bin_offset == 0}
+    recovered = defaultdict(list)
+    for row in chunks:
+        assert len(sequences[row.bin_id]) == row.capacity
+        recovered[row.doc_id] += sequences[row.bin_id][row.bin_offset :][: row.n_tokens]
+
+    tokenizer = Tokenizer.from_file(str(tokenizer_path(BYTE_TOKENIZER)))
+    kept = {n: TRAINING[n][1] for n, is_toxic in TRUTH if not is_toxic} | CLEAN
+    assert recovered == {n: tokenizer.encode(kept[n] + "<|endoftext|>").ids for n in kept}
+
+
+def test_a_stage_that_could_not_learn_says_so_in_its_manifest(
+    spark, table, tmp_path, folder, monkeypatch
+):
+    table(TRAINING[:5], "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    table([(1, 0)], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[1:2])
+    assert corpus_pipeline.run(spark, str(tmp_path), folder.path).count() == 5
+    (warning,) = latest(folder / "toxicity").notes["warnings"]
+    assert "both classes" in warning
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
@@ -56,5 +78,5 @@ def test_a_stage_copes_with_null_rows_and_with_none(spark, table, corpus_dir, na
 def test_every_report_is_a_documented_job():
     readme = Path(reports.__file__).with_name("README.md").read_text()
     jobs, usage = cli.jobs([reports]), cli.build_parser([reports]).format_help()
-    assert len(jobs) == 10
+    assert len(jobs) == 14
     assert all(name in usage and f"`{name}`" in readme for name in jobs)
