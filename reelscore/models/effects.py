@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscore.functions.numbers import double
-from reelscore.operators.enrich import expand_by_genre
+from reelscore.operators.enrich import movie_attributes, one_row_per_genre
 from reelscore.operators.routing import bucket_count
-from reelscore.operators.skew import HotKeys, lookup, narrow, task_count
+from reelscore.operators.skew import HotKeys, lookup, lookup_together, narrow, task_count
 from reelscore.sources.buckets import MOST_BUCKETS, Bucketing
 from reelscore.sources.folders import Folder
 from reelscore.sources.snapshots import Bucketed, Snapshot, publish
@@ -80,12 +80,26 @@ class EffectModel:
     shrinkage: float
     tables: Mapping[Factor, DataFrame]
 
-    def with_effects(self, rows: DataFrame, hot_keys: HotKeys | None = None) -> DataFrame:
-        """Add ``<factor>_effect`` and ``<factor>_rows``, both null where the level is unseen."""
+    def with_effects(
+        self, rows: DataFrame, hot_keys: HotKeys | None = None, movies: DataFrame | None = None
+    ) -> DataFrame:
+        """Add ``<factor>_effect`` and ``<factor>_rows``, both null where the level is unseen.
+
+        With ``movies``, the result is that for ``expand_by_genre(rows, movies)``. Rows are then
+        repeated only after their shuffles, and one shuffle brings a movie's effect and genres.
+        """
         hot_keys = hot_keys or HotKeys(rows)
-        for factor, table in self.tables.items():
-            names = {"effect": f"{factor.name}_effect", "n_rows": f"{factor.name}_rows"}
-            rows = factor.join(rows, table.withColumnsRenamed(names), hot_keys)
+        tables = {
+            f: table.withColumnsRenamed({"effect": f"{f.name}_effect", "n_rows": f"{f.name}_rows"})
+            for f, table in self.tables.items()
+        }
+        if movies is not None:
+            of_movies = [movie_attributes(movies), *([tables.pop(ITEM)] if ITEM in tables else [])]
+            for factor in [factor for factor in tables if factor.is_id]:
+                rows = factor.join(rows, tables.pop(factor), hot_keys)
+            rows = one_row_per_genre(lookup_together(rows, of_movies, "item_id", hot_keys))
+        for factor, table in tables.items():
+            rows = factor.join(rows, table, hot_keys)
         return rows
 
     def prediction(self, *, fall_back: bool = False) -> Column:
@@ -97,22 +111,26 @@ class EffectModel:
         return sum(map(F.zeroifnull, effects) if fall_back else effects, double(self.mu))
 
     def predict(
-        self, rows: DataFrame, *, fall_back: bool = False, hot_keys: HotKeys | None = None
+        self,
+        rows: DataFrame,
+        movies: DataFrame | None = None,
+        *,
+        fall_back: bool = False,
+        hot_keys: HotKeys | None = None,
     ) -> DataFrame:
-        """Add ``prediction`` to rows that have the keys of all factors."""
+        """Add ``prediction`` to rows that have all keys, or are to be expanded by ``movies``."""
         prediction = self.prediction(fall_back=fall_back).alias("prediction")
-        return self.with_effects(rows, hot_keys).select(*rows.columns, prediction)
+        gained = [] if movies is None else keys_of([GENRE, RELEASE_YEAR])
+        return self.with_effects(rows, hot_keys, movies).select(*rows.columns, *gained, prediction)
 
     def answer(self, requests: DataFrame, movies: DataFrame) -> DataFrame:
         """Add ``prediction``, ``user_known`` and ``item_known`` to distinct requests.
 
         The prediction falls back to the known effects, and is the mean over the movie's genres.
         """
-        hot_keys = HotKeys(requests)
-        expanded = expand_by_genre(requests, narrow(movies, requests, ITEM.keys), hot_keys=hot_keys)
         return (
             self.narrowed_to(requests)
-            .with_effects(expanded, hot_keys)
+            .with_effects(requests, movies=narrow(movies, requests, ITEM.keys))
             .groupBy(requests.columns)
             .agg(
                 F.avg(self.prediction(fall_back=True)).alias("prediction"),

@@ -24,7 +24,7 @@ from reelscore.functions.catalog import piece_count
 from reelscore.functions.numbers import is_present
 from reelscore.functions.sql_text import array_sql, double_sql, doubles_sql
 from reelscore.models.effects import ITEM, EffectModel, Factor, keys_of
-from reelscore.operators.enrich import movie_attributes
+from reelscore.operators.enrich import movie_attributes, one_row_per_genre
 from reelscore.operators.routing import ROUTABLE_TYPES, Routing
 from reelscore.operators.skew import (
     HotKeys,
@@ -258,9 +258,7 @@ class _Training:
 
 def _expanded_for(keys: Sequence[str], rows: DataFrame) -> DataFrame:
     """Put off repeating ratings per genre until a genre is needed, which is after the big joins."""
-    if "genre" in keys and "genre_pieces" in rows.columns:
-        return rows.withColumn("genre", F.explode_outer("genre_pieces")).drop("genre_pieces")
-    return rows
+    return one_row_per_genre(rows) if "genre" in keys and "genre_pieces" in rows.columns else rows
 
 
 def fit_on_cells(

@@ -34,9 +34,14 @@ def expand_by_genre(
     A row whose movie is not listed, or has no genre list, stays once with a null genre. Titles and
     genre lists are parsed once per movie, not once per rating.
     """
-    joined = lookup(rows, movie_attributes(movies, titles=titles), "item_id", hot_keys=hot_keys)
+    attributes = movie_attributes(movies, titles=titles)
+    return one_row_per_genre(lookup(rows, attributes, "item_id", hot_keys=hot_keys))
+
+
+def one_row_per_genre(rows: DataFrame) -> DataFrame:
+    """Replace ``genre_pieces`` by one ``genre`` at a time, which is null if there are none."""
     genre = F.explode_outer("genre_pieces").alias("genre")
-    return joined.select([genre if name == "genre_pieces" else name for name in joined.columns])
+    return rows.select([genre if name == "genre_pieces" else name for name in rows.columns])
 
 
 def keep_known(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:

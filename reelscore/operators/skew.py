@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelscore.operators.routing import Routing, bucket_count, row_hash
+from reelscore.operators.routing import ROUTABLE_TYPES, Routing, bucket_count, row_hash
 
 logger = logging.getLogger(__name__)
 
@@ -71,9 +71,12 @@ def scanned_bytes(rows: DataFrame) -> int | None:
     return None if _settings(rows).defaultSizeInBytes() in sizes else sum(sizes)
 
 
-def task_count(rows: DataFrame, task_bytes: int) -> int:
-    """So many tasks that each gets ``task_bytes`` of stored input, and at least one per core."""
-    size = scanned_bytes(rows)
+def task_count(rows: DataFrame, task_bytes: int | None = None) -> int:
+    """So many tasks that each gets ``task_bytes`` of stored input, and at least one per core.
+
+    By default a task gets as much as in one of the session's scans.
+    """
+    size, task_bytes = scanned_bytes(rows), task_bytes or _settings(rows).filesMaxPartitionBytes()
     wanted = shuffle_partitions(rows) if size is None else math.ceil(size / task_bytes)
     return max(wanted, rows.sparkSession.sparkContext.defaultParallelism)
 
@@ -181,25 +184,29 @@ def lookup(
 
     if fits_broadcast(table, TINY_TABLE_BYTES if tiny else -1):
         table = F.broadcast(table)
-    else:
-        hot_keys = (hot_keys or HotKeys(rows)).for_keys(keys, rows)
-        is_hot = hot_keys.test(keys) if hot_keys.can_overload_join() else None
-        is_plain = how == "left" and len(keys) == 1 and not match_nulls
-        n_buckets = bucket_count(table, *keys) if is_plain else None
-        if n_buckets and _are_enough_tasks(n_buckets, rows):
-            routing = Routing(*keys, n_buckets, is_hot)
-            values = table.drop(*keys).columns
-            return routing.join(routing.with_route(rows), table).select(*rows.columns, *values)
-        if is_hot is not None:
-            rows, table = _salted(rows, table, is_hot)
-            conditions.append(F.col("_salt") == F.col("_table_salt"))
-        elif n_buckets:
-            table = spread(table, *keys)
+    elif how == "left" and len(keys) == 1 and not match_nulls and bucket_count(table, *keys):
+        return _lookup_in_buckets(rows, [table], *keys, hot_keys)
+    elif (is_hot := _hot_in_join(rows, keys, hot_keys)) is not None:
+        rows, table = _salted(rows, table, is_hot)
+        conditions.append(F.col("_salt") == F.col("_table_salt"))
 
     joined = rows.join(table.withColumnsRenamed(renamed), conditions, how)
     return joined.drop(*renamed.values(), "_salt", "_table_salt")
 
 
+def lookup_together(
+    rows: DataFrame, tables: Sequence[DataFrame], key: str, hot_keys: HotKeys | None = None
+) -> DataFrame:
+    """A left :func:`lookup` in each of several tables, with at most one shuffle of the rows."""
+    large = [table for table in tables if not fits_broadcast(table)]
+    if len(large) > 1 and dict(rows.dtypes)[key] in ROUTABLE_TYPES:
+        rows = _lookup_in_buckets(rows, large, key, hot_keys)
+        tables = [table for table in tables if table not in large]
+    for table in tables:
+        rows = lookup(rows, table, key, hot_keys=hot_keys)
+    return rows
+
+
 def aggregate_after_shuffle(
     rows: DataFrame,
     keys: Sequence[str],
@@ -219,11 +226,27 @@ def aggregate_after_shuffle(
     return ordinary.unionByName(aggregate(rows.where(is_hot)))
 
 
-def _are_enough_tasks(n_tasks: int, rows: DataFrame) -> bool:
-    if n_tasks >= shuffle_partitions(rows):
-        return True
-    size = scanned_bytes(rows)
-    return size is not None and size <= n_tasks * BUCKET_TASK_BYTES
+def _hot_in_join(rows: DataFrame, keys: Sequence[str], hot_keys: HotKeys | None) -> Column | None:
+    hot_keys = (hot_keys or HotKeys(rows)).for_keys(keys, rows)
+    return hot_keys.test(keys) if hot_keys.can_overload_join() else None
+
+
+def _lookup_in_buckets(
+    rows: DataFrame, tables: Sequence[DataFrame], key: str, hot_keys: HotKeys | None
+) -> DataFrame:
+    """Bring the rows, and any table that lies otherwise, to the buckets of the best-divided one."""
+    counts = [bucket_count(table, key) or 0 for table in tables]
+    n_buckets, size = max(counts), scanned_bytes(rows)
+    if size is None or size >= n_buckets * BUCKET_TASK_BYTES:
+        n_buckets = max(n_buckets, shuffle_partitions(rows))
+
+    routing = Routing(key, n_buckets, _hot_in_join(rows, [key], hot_keys))
+    joined = routing.with_route(rows)
+    for table, count in sorted(zip(tables, counts), key=operator.itemgetter(1), reverse=True):
+        # Left to itself, Spark would divide the rows like a table that has too few buckets.
+        local = table.repartition(n_buckets, key) if 0 < count < n_buckets else table
+        joined = routing.join(joined, local)
+    return joined.select(*rows.columns, *(c for table in tables for c in table.columns if c != key))
 
 
 def _salted(rows: DataFrame, table: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:

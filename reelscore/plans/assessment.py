@@ -116,7 +116,7 @@ def factor_gains(
         for depth, name in enumerate(["mu", *(factor.name for factor in STANDARD_FACTORS)])
     }
     probe = read_rated(spark, data_dir, "probe_ratings")
-    rows = model.with_effects(expand_by_genre(probe, movies), HotKeys(probe))
+    rows = model.with_effects(probe, movies=movies)
     return paired_gains(rows, errors, "user_id").withColumnRenamed("model", "added_factor")
 
 

@@ -105,7 +105,7 @@ class Study:
 
     def validate(self, model: EffectModel) -> DataFrame:
         """One row: a model's ``n_rows``, ``n_scored`` and ``rmse`` on the validation rows."""
-        predicted = model.predict(self.validation, hot_keys=self.hot_keys)
+        predicted = model.predict(self.holdout.held, self.movies, hot_keys=self.hot_keys)
         return error_summary(predicted).drop("strict_rmse")
 
     @cached_property

@@ -15,7 +15,7 @@ def all_plans(spark, job, data_dir) -> str:
 
 
 def input_columns_read(plans: str) -> set[str]:
-    scans = re.findall(r"FileScan parquet \[(.*?)\](?!.*reelscore-scratch)", plans)
+    scans = re.findall(r"FileScan parquet \[([^]]*)\](?!.*reelscore-scratch)", plans)
     return set(re.findall(r"(\w+)#", " ".join(scans)))
 
 

@@ -66,7 +66,7 @@ def test_a_summary_scans_each_numeric_column_at_most_twice(spark, tmp_path):
     with executed_plans(spark) as plans:
         found = {row.column_name: row[1:] for row in column_summary(spark, data_dir).collect()}
 
-    scans = re.findall(r"FileScan parquet \[(.*?)\](?!.*reelscore-scratch)", "".join(plans))
+    scans = re.findall(r"FileScan parquet \[([^]]*)\](?!.*reelscore-scratch)", "".join(plans))
     read = Counter(re.findall(r"(\w+)#", " ".join(scans)))
     assert read == {**dict.fromkeys(columns, 2), "title": 1, "genres": 1}
     for name, values in columns.items():
