@@ -1,5 +1,7 @@
 import math
+import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -103,6 +105,51 @@ def test_adapting_the_vocabulary_makes_held_out_text_likelier(spark, sample_dir)
     assert before < 1.2 * after < 0
 
 
+def pieces_of(model):
+    spelled = [b""]
+    for step in model.steps:
+        spelled.append(spelled[step // 256] + bytes([step % 256]))
+    return [piece for number, piece in sorted(zip(model.piece_at, spelled)) if number >= 0]
+
+
+def by_recursion(word, chances):
+    """Like ``by_enumeration``, for a vocabulary too large to enumerate with."""
+    data = f" {word}".encode()
+    spans = [(i, j) for i, j in combinations(range(len(data) + 1), 2) if data[i:j] in chances]
+    before, after = Counter({0: 1.0}), Counter({len(data): 1.0})
+    for start, end in spans:
+        before[end] += before[start] * chances[data[start:end]]
+    uses = Counter()
+    for start, end in reversed(spans):
+        after[start] += (onwards := chances[data[start:end]] * after[end])
+        uses[data[start:end]] += before[start] * onwards / before[len(data)]
+    return before[len(data)], uses
+
+
+def test_the_job_equals_two_passes_in_plain_python(spark, table, tmp_path):
+    rows = list(enumerate([*ODD_TEXTS, *(f"The {prose(n, 9, 30)} unthinkable" for n in range(20))]))
+    table(rows, DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    words = {n: words_of(lower_ascii(text)) for n, text in rows}
+    training = [n for n in words if zlib.crc32(str(n).encode()) % 5 != 1]
+
+    model = load_piece_model(tokenizer_path(PIECE_VOCABULARY))
+    chances = prior = dict(zip([*pieces_of(model), None], np.exp(model.log_probs), strict=True))
+    for _ in range(2):
+        weights = Counter({piece: len(prior) * chance for piece, chance in prior.items()})
+        weights[None] += len(training)
+        for word in (word for n in training for word in words[n]):
+            weights.update(by_recursion(word, chances)[1])
+        total = weights.total()
+        chances = {piece: weight / total for piece, weight in weights.items()}
+
+    expected = {
+        n: sum(map(math.log10, [chances[None], *(by_recursion(w, chances)[0] for w in own)]))
+        for n, own in words.items()
+    }
+    found = lattice_likelihoods(spark, str(tmp_path)).select("doc_id", "score")
+    assert dict(found.collect()) == pytest.approx(expected)
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(table):
     (found,) = score_documents(table([(1, "a")], DOCS), MODEL, F.lit(True)).collect()
     expected = math.log10(by_enumeration("a", MODEL.log_probs)[0] * 0.1)

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from reelscore.llm.kernels.best_fit import fill_bins
-from reelscore.llm.packing import SEQUENCE_LENGTHS, pack_documents, pack_token_ids
+from reelscore.llm.packing import SEQUENCE_LENGTHS, pack_documents, pack_token_ids, sequence_costs
 from reelscore.llm.reports import packed_sequences, token_counts
 from reelscore.llm.tables import BYTE_TOKENIZER, tokenizer_path
 from tests.llm.support import DOCS, ODD_TEXTS, prose, with_clashing_columns
@@ -19,19 +19,19 @@ LENGTHS = "doc_id bigint, n_tokens bigint"
 COSTS = {4: 6.0, 10: 11.0, 20: 25.0}
 
 
-def by_trying_every_bin(sizes):
+def by_trying_every_bin(sizes, costs=COSTS):
     bins, places = [], []
     for number, size in enumerate(sizes):
         fitting = [n for n, (capacity, load) in enumerate(bins) if load + size <= capacity]
         if not fitting:
             rest = sum(sizes[number:])
-            offers = [(cost / min(c, rest), c) for c, cost in COSTS.items() if c >= size]
+            offers = [(cost / min(c, rest), c) for c, cost in costs.items() if c >= size]
             bins.append([min(offers)[1], 0])
             fitting = [len(bins) - 1]
         chosen = min(fitting, key=lambda n: bins[n][0] - bins[n][1])
         places.append((chosen, bins[chosen][1]))
         bins[chosen][1] += size
-    return [(n, offset, min(c for c in COSTS if c >= bins[n][1])) for n, offset in places]
+    return [(n, offset, min(c for c in costs if c >= bins[n][1])) for n, offset in places]
 
 
 def assert_bins_are_sound(rows, capacities):
@@ -68,6 +68,11 @@ def test_the_sample_is_packed_whole_and_tightly(spark, sample_dir):
     capacities = {row.bin_id: row.capacity for row in rows}.values()
     assert len(set(capacities)) > 2 and placed.total() > 0.98 * sum(capacities)
 
+    sizes = [min(n - start, 8192) for n in placed.values() for start in range(0, n, 8192)]
+    sizes.sort(reverse=True)
+    places = by_trying_every_bin(sizes, sequence_costs())
+    assert Counter((row.n_tokens, row[3:]) for row in rows) == Counter(zip(sizes, places))
+
 
 def test_odd_rows_are_packed_alike_under_any_partitioning(table):
     short = [(n, n % 20 + 1) for n in range(60)] + [(7, 3)] * 90 + [(None, 5)]

@@ -1,5 +1,8 @@
 import math
 import random
+import re
+import string
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -8,7 +11,7 @@ import xxhash
 
 from reelscore.llm import toxicity
 from reelscore.llm.kernels import compression
-from reelscore.llm.reports import toxicity_scores
+from reelscore.llm.reports import toxicity_classifier, toxicity_scores
 from reelscore.llm.toxicity import drop_toxic, fit_toxicity, with_toxicity
 from reelscore.sources.tables import literal_table
 from tests.llm.support import DOCS, ODD_TEXTS, prose, strings, with_clashing_columns
@@ -27,7 +30,8 @@ def insulting(seed, n_words=120):
 
 
 def coded(text):
-    return b"".join(xxhash.xxh3_64_digest(word.encode())[::-1] for word in text.split())
+    words = re.findall(rf"[^\s{re.escape(string.punctuation)}]+", text.lower(), re.ASCII)
+    return b"".join(xxhash.xxh3_64_digest(word.encode())[::-1] for word in words)
 
 
 TRAINING = [(n, insulting(n) if n % 5 == 0 else prose(n, 120)) for n in range(300)]
@@ -105,12 +109,15 @@ def test_a_phrase_of_harmless_words_is_found_and_its_words_alone_are_not():
     assert (is_flagged == (np.arange(300) % 3 == 0)).mean() > 0.97
 
 
-def test_scores_follow_from_the_compressed_lengths_of_the_windows(table, classifier):
+def test_scores_follow_from_the_compressed_lengths_of_the_windows(spark, sample_dir):
+    data_dir = str(Path(sample_dir).with_name("sf0.01"))
+    classifier = toxicity_classifier(spark, data_dir)
     contents = classifier.dictionaries.ordinary, classifier.dictionaries.toxic
     ordinary, toxic = (compression._compressor(content).compress for content in contents)
 
     def score(text):
-        data = coded(text)
+        if not (data := coded(text)):
+            return 0
         windows = [data[start : start + 256] + bytes(32) for start in range(0, len(data), 256)]
         gains = [len(ordinary(window)) - len(toxic(window)) for window in windows]
         won = [gain if gain >= classifier.threshold else 0 for gain in gains]
@@ -120,11 +127,16 @@ def test_scores_follow_from_the_compressed_lengths_of_the_windows(table, classif
         evidence = [1, *map(math.log1p, (worst, *rates))]
         return 1 / (1 + math.exp(-sum(x * w for x, w in zip(evidence, classifier.weights))))
 
-    texts = [make(n, 10 + 97 * n) for n in range(8) for make in (insulting, prose)]
-    found = with_toxicity(table(list(enumerate(texts)), DOCS), classifier).sort("doc_id").collect()
-    assert [row.score for row in found] == pytest.approx(list(map(score, texts)))
-    at_threshold = drop_toxic(table([(1, texts[0])], DOCS), classifier, toxic_from=found[0].score)
-    assert at_threshold.collect() == []
+    docs = read_pandas(data_dir, "documents")
+    found = dict(toxicity_scores(spark, data_dir).select("doc_id", "score").collect())
+    assert found == pytest.approx(dict(zip(docs.doc_id, map(score, docs.text))))
+    assert min(found.values()) < 0.1 and max(found.values()) > 0.9
+
+
+def test_a_score_of_exactly_one_half_is_toxic(table, classifier):
+    undecided, docs = replace(classifier, weights=(0, 0, 0, 0)), table([(1, "word")], DOCS)
+    assert with_toxicity(docs, undecided).first().score == 0.5
+    assert drop_toxic(docs, undecided).collect() == []
 
 
 def test_the_sample_keeps_to_its_bounds(table, monkeypatch):
