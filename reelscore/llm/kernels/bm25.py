@@ -21,6 +21,8 @@ TERM_BITS = 40
 SLOT_BITS = 22
 # A term and a position in a shard share 64 bits while they are sorted.
 POSITION_BITS = 64 - TERM_BITS
+# A term is common in a shard if more than this share of its documents have it.
+DENSE_SHARE = 1 / 16
 
 
 class Postings(NamedTuple):
@@ -107,22 +109,29 @@ class TermStatistics:
 
 
 class ShardIndex:
-    """An inverted index of all terms of a shard, which retrieves only documents not yet taken."""
+    """An inverted index of all terms of a shard, which retrieves only documents not yet taken.
 
-    def __init__(self, postings: Postings, statistics: TermStatistics, query_terms: int):
+    The posting lists of common terms are kept as dense rows, which are quicker to add up.
+    """
+
+    def __init__(self, postings: Postings, statistics: TermStatistics):
         n_docs = len(postings.offsets) - 1
-        weights = statistics.weigh(postings)
         order = _sorting_order(postings.terms)
-        bounds = run_bounds(postings.terms[order])
         self._docs = postings.per_posting(np.arange(n_docs))[order]
-        self._weights = weights[order]
-
-        # For each term of each document, the stretch of the index that is its posting list.
-        lists = np.empty(len(order), np.int64)
-        lists[order] = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        self._list_starts, self._list_sizes = bounds[lists], np.diff(bounds)[lists]
-        self._merits = np.where(self._list_sizes > 1, weights, 0)
-        self._offsets, self._query_terms = postings.offsets.tolist(), query_terms
+        self._weights = statistics.weigh(postings)[order]
+        self._list_starts = run_bounds(postings.terms[order])
+        sizes = np.diff(self._list_starts)
+        lists = np.repeat(np.arange(len(sizes)), sizes)
+
+        is_dense = sizes > DENSE_SHARE * n_docs
+        self._list_sizes, self._rows = np.where(is_dense, 0, sizes), np.cumsum(is_dense) - 1
+        self._dense = np.zeros((is_dense.sum(), n_docs), np.float32)
+        common = np.flatnonzero(is_dense[lists])
+        self._dense[self._rows[lists[common]], self._docs[common]] = self._weights[common]
+
+        # For each term of each document, the number of its posting list.
+        self._lists, self._offsets = np.empty_like(lists), postings.offsets.tolist()
+        self._lists[order] = lists
         self._is_unused = np.ones(n_docs, bool)
 
     def take_any(self) -> int | None:
@@ -131,16 +140,13 @@ class ShardIndex:
         return self._take(doc) if self._is_unused[doc] else None
 
     def neighbours(self, seed: int) -> Iterator[tuple[int, float]]:
-        """Take unused documents one by one, best first, each with its score for the seed's query.
-
-        The query is made of the seed's weightiest terms among those that other documents have too.
-        """
-        first, stop = self._offsets[seed : seed + 2]
-        query = first + np.argsort(-self._merits[first:stop], kind="stable")[: self._query_terms]
+        """Take unused documents, best first, each with its score for all the seed's terms."""
+        query = self._lists[slice(*self._offsets[seed : seed + 2])]
         sizes = self._list_sizes[query]
         ends = np.cumsum(sizes)
         hits = np.repeat(self._list_starts[query] - ends + sizes, sizes) + np.arange(sizes.sum())
-        scores = np.bincount(self._docs[hits], self._weights[hits], len(self._is_unused))
+        of_common = self._dense[self._rows[query[sizes == 0]]].sum(0)
+        scores = of_common + np.bincount(self._docs[hits], self._weights[hits], len(of_common))
         scores *= self._is_unused
         while score := scores[best := int(scores.argmax())]:
             scores[best] = 0

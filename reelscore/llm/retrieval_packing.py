@@ -36,7 +36,6 @@ from reelscore.llm.kernels.text import balanced_batches, strings_from
 from reelscore.llm.token_counts import ENCODING_BATCH_BYTES, encoder_factory
 
 SEQUENCE_TOKENS = 2048
-QUERY_TERMS = 64
 SHARD_BYTES = 4 * 2**20
 # What a document counts for beside its text, so that a shard of tiny texts is bounded too.
 DOCUMENT_BYTES = 256
@@ -58,7 +57,6 @@ def pack_by_retrieval(
     tokenizer_file: str | PathLike,
     end_id: int,
     sequence_tokens: int = SEQUENCE_TOKENS,
-    query_terms: int = QUERY_TERMS,
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Encode every whole ``text``, append ``end_id``, and pack related documents together.
@@ -67,14 +65,14 @@ def pack_by_retrieval(
     integers, and its ``pieces``. A piece is the ``length`` ids from ``start`` of the ``doc_tokens``
     of a ``doc_id``, laid at ``offset``; ``score`` is the BM25 score that retrieved the document, or
     0 if it was a fresh seed. Every id lies in exactly one piece. All sequences are full but the
-    last of each shard, and their ids have gaps. A seed asks with ``query_terms`` of its terms.
+    last of each shard, and their ids have gaps. A seed's query is all its distinct terms.
 
     A null or empty text is just the end id, and a long one runs through as many sequences as it
     needs. Equal scores go to the smaller topic and then the smaller id. Rows without an id and
     repeated rows are packed like any other; copies retrieve each other, so remove them first.
     Other columns are ignored, and no rows give no rows.
     """
-    if min(sequence_tokens, query_terms, shard_bytes) < 1:
+    if min(sequence_tokens, shard_bytes) < 1:
         raise ValueError("sizes must be positive")
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     context = docs.sparkSession.sparkContext
@@ -91,7 +89,7 @@ def pack_by_retrieval(
         encoded = map(encoders[0].ids, balanced_batches(strings, ENCODING_BATCH_BYTES))
         ids = pa.concat_arrays([append_to_each(each, end_id) for each in encoded])
         postings = Postings.joined(list(map(Postings.of, balanced_batches(strings, BATCH_BYTES))))
-        index = ShardIndex(postings, shared_statistics(), query_terms)
+        index = ShardIndex(postings, shared_statistics())
         order, scores = zip(*fill_windows(index, ids.value_lengths().to_pylist(), sequence_tokens))
         doc_ids = shard["doc_id"].combine_chunks().take(order)
         cells = _cut_sequences(doc_ids, ids.take(order), np.array(scores), sequence_tokens)
