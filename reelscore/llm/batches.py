@@ -27,3 +27,8 @@ def map_texts(
             yield from map(kernel, balanced_batches(texts, batch_bytes))
 
     return apply(whole_text())
+
+
+def release_memory() -> None:
+    """Give back the memory that Arrow has freed, which NumPy could not reuse otherwise."""
+    pa.default_memory_pool().release_unused()

@@ -13,7 +13,6 @@ However common a phrase is, it leaves a block as one entry.
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelscore.llm.batches import BATCH_BYTES
+from reelscore.llm.batches import BATCH_BYTES, release_memory
 from reelscore.llm.columns import whole_text
 from reelscore.llm.kernels import ngrams
 from reelscore.llm.kernels.text import balanced_batches
@@ -44,8 +43,8 @@ SCORE_SCALE = 1_000_000
 BLOCK_BYTES = 10 * 2**20
 BLOCK_BUCKET_BYTES = 64 * 2**20
 # A bucket of fingerprints gets at most about this many entries, and a task this many buckets.
-BUCKET_ENTRIES = 2**21
-BUCKETS_PER_TASK = 4
+BUCKET_ENTRIES = 2**20
+BUCKETS_PER_TASK = 8
 # A block is a large row, so the writer must look at the size of its row group after every one.
 BLOCK_OPTIONS = {
     "compression": "zstd",
@@ -92,12 +91,11 @@ def count_phrases(
         for row in (row for batch in batches for row in batch.to_struct_array()):
             number, lang, n_words = (row[name].as_py() for name in ("block", "lang", "n_words"))
             block = ngrams.Block(row["text"].as_buffer())
-            found = block.entries(lang, n_words, max_words, fingerprint_bits)
-            for length, entries in enumerate(found, start=1):
+            for entries in block.entries(lang, n_words, max_words, fingerprint_bits):
                 cells = entries.by_bucket(n_buckets)
-                repeated = partial(np.full, len(cells["bucket"]))
-                keys = {"block": repeated(number), "length": repeated(length, np.int32)}
-                yield pa.record_batch(keys | cells)
+                yield pa.record_batch({"block": np.full(len(cells["bucket"]), number), **cells})
+            del block
+            release_memory()
 
     def keep_frequent(bucket: pa.Table) -> pa.Table:
         return ngrams.frequent_pointers(bucket, min_count)
@@ -188,6 +186,7 @@ def _store_blocks(docs: DataFrame, block_words: int, overlap: int) -> DataFrame:
         )
         for number, block in enumerate(blocks, start=TaskContext.get().partitionId() << 32):
             yield pa.record_batch([[cell] for cell in (number, *block)], schema)
+            release_memory()
 
     schema = to_arrow_schema(StructType.fromDDL(BLOCKS))
     lang = F.when(F.isnull("lang"), UNDETERMINED).otherwise(whole_text("lang"))
@@ -219,6 +218,7 @@ def _read_phrases(blocks: DataFrame, pointers: DataFrame) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(OCCURRENCES))
 
     def read(stored: pa.Table, wanted: pa.Table) -> pa.Table:
+        release_memory()
         block, found = ngrams.Block(stored["text"][0].as_buffer()), []
         for length in pc.unique(wanted["length"]).to_pylist():
             cells = wanted.filter(pc.field("length") == length)

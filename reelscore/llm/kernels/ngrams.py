@@ -15,6 +15,7 @@ import xxhash
 
 from reelscore.llm.kernels.text import (
     MIXER,
+    balanced_batches,
     hash_strings,
     mix,
     offsets_of,
@@ -36,11 +37,15 @@ POINTER_MASK = np.uint64(BLOCK_WORDS - 1)
 # Only the low bytes of an entry are shuffled; its high bits have chosen its bucket.
 ENTRY_BYTES = 6
 POINTER_BYTES = COUNT_BYTES = 3
+# A block is worked through in slices of this size, which keeps the temporary arrays small.
+SLICE_WORDS = 2**16
+SLICE_BYTES = 2**18
 
 
 class Entries(NamedTuple):
     """Sorted entries, each for ``counts`` occurrences that were compared and found equal."""
 
+    length: int
     packed: np.ndarray
     counts: np.ndarray
 
@@ -49,6 +54,7 @@ class Entries(NamedTuple):
         buckets = ((self.packed >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32)
         bounds = run_bounds(buckets)
         return {
+            "length": np.full(len(bounds) - 1, self.length, np.int32),
             "bucket": buckets[bounds[:-1]].astype(np.int64),
             "entries": to_bytes(self.packed, ENTRY_BYTES, bounds),
             "counts": to_bytes(self.counts, COUNT_BYTES, bounds),
@@ -60,34 +66,39 @@ class Block:
 
     def __init__(self, text: pa.Buffer):
         data = np.frombuffer(text, np.uint8).copy()
-        gaps = np.flatnonzero((data == SPACE) | (data == NEWLINE))
+        offsets = _word_offsets(data)
+        gaps = offsets[1:] - 1
         self._is_joined_to_next = data[gaps] == SPACE
         data[gaps] = SPACE
-        self._words = strings_from(data, np.append(0, gaps + 1))
+        self._words = strings_from(data, offsets)
 
     def entries(self, lang: str, n_own: int, max_words: int, bits: int) -> Iterator[Entries]:
-        """For each length from 1, the n-grams that start among the first ``n_own`` words.
+        """The n-grams that start among the first ``n_own`` words, by length, a slice at a time.
 
-        With ``P[i]`` the polynomial of the first ``i`` word hashes in the base ``B``, modulo 2**64,
-        the n-gram at ``i`` has the hash ``(P[i + n] - P[i]) / B**i``. Its high ``bits`` are kept.
+        Only the word codes and the sorted n-grams of one length are as large as the block.
         """
         encoded = self._words.dictionary_encode()
         codes, seed = encoded.indices.to_numpy(), xxhash.xxh3_64_intdigest(lang.encode())
-        hashes = mix(hash_strings(encoded.dictionary) + np.uint64(seed))
-        polynomials = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(hashes[codes] * _powers(int(MIXER), len(codes)), out=polynomials[1:])
-        inverse_powers = _powers(pow(int(MIXER), -1, 2**64), len(codes))
+        distinct = balanced_batches(encoded.dictionary, SLICE_BYTES)
+        hashes = mix(np.concatenate(list(map(hash_strings, distinct))) + np.uint64(seed))
 
-        starts = np.arange(n_own)
+        room = np.empty(n_own, np.uint64)
         for length in range(1, max_words + 1):
-            packed = polynomials[length:][starts] - polynomials[starts]
-            packed *= inverse_powers[starts]
-            packed &= np.uint64(2**64 - 2 ** (64 - bits))
-            packed |= starts.view(np.uint64)
+            n_found = 0
+            for first, stop in _slices(n_own, SLICE_WORDS):
+                starts = np.arange(first, stop)
+                for skip in range(length - 1):
+                    starts = starts[self._is_joined_to_next[skip:][starts]]
+                found = _rabin_karp(hashes[codes[first : stop + length]], starts - first, length)
+                found &= np.uint64(2**64 - 2 ** (64 - bits))
+                room[n_found : n_found + len(found)] = found | starts.view(np.uint64)
+                n_found += len(found)
+            packed = room[:n_found]
             packed.sort()
-            yield _merge_equal(packed, codes, length)
-            if length < max_words:
-                starts = starts[self._is_joined_to_next[length - 1 :][starts]]
+            # No cut divides the occurrences of a fingerprint.
+            cuts = np.unique(np.searchsorted(packed, packed[::SLICE_WORDS] & ~POINTER_MASK))
+            for first, stop in pairwise([*cuts, n_found]):
+                yield _merge_equal(packed[first:stop], codes, length)
 
     def phrases(self, pointers: np.ndarray, length: int) -> pa.Array:
         """The text of the n-grams at some positions."""
@@ -111,9 +122,9 @@ def normalize(texts: pa.Array) -> np.ndarray:
 
 def cut_blocks(data: np.ndarray, block_words: int, overlap: int) -> Iterator[tuple[int, bytes]]:
     """Blocks as the number of their own words, and their bytes with ``overlap`` further words."""
-    offsets = np.append(0, np.flatnonzero((data == SPACE) | (data == NEWLINE)) + 1)
+    offsets = _word_offsets(data)
     n_words = len(offsets) - 1
-    for first, stop in pairwise([*range(0, n_words, block_words), n_words]):
+    for first, stop in _slices(n_words, block_words):
         yield stop - first, data[offsets[first] : offsets[min(stop + overlap, n_words)]].tobytes()
 
 
@@ -154,7 +165,32 @@ def _merge_equal(packed: np.ndarray, codes: np.ndarray, length: int) -> Entries:
     """Neighbours are merged if their words are equal, so a collision only leaves more entries."""
     pointers = (packed & POINTER_MASK).view(np.int64)
     bounds = run_bounds(*(codes[skip:][pointers] for skip in range(length)))
-    return Entries(packed[bounds[:-1]], np.diff(bounds))
+    return Entries(length, packed[bounds[:-1]], np.diff(bounds))
+
+
+def _rabin_karp(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the ``length`` words from each of some starts, wherever they stand.
+
+    With ``P[i]`` the polynomial of the first ``i`` word hashes in the base ``B``, modulo 2**64, the
+    n-gram at ``i`` has the hash ``(P[i + n] - P[i]) / B**i``.
+    """
+    polynomials = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _powers(int(MIXER), len(hashes)), out=polynomials[1:])
+    inverse_powers = _powers(pow(int(MIXER), -1, 2**64), len(hashes))
+    return (polynomials[length:][starts] - polynomials[starts]) * inverse_powers[starts]
+
+
+def _word_offsets(data: np.ndarray) -> np.ndarray:
+    """Where each word of a block starts, and where the last one ends."""
+    offsets = [np.zeros(1, np.int32)]
+    for first, stop in _slices(len(data), SLICE_BYTES):
+        gaps = np.flatnonzero((data[first:stop] == SPACE) | (data[first:stop] == NEWLINE))
+        offsets.append((gaps + first + 1).astype(np.int32))
+    return np.concatenate(offsets)
+
+
+def _slices(size: int, step: int) -> Iterator[tuple[int, int]]:
+    return pairwise([*range(0, size, step), size])
 
 
 def _powers(base: int, n: int) -> np.ndarray:

@@ -85,6 +85,21 @@ def test_a_phrase_leaves_a_block_as_one_entry_with_the_same_fingerprint_anywhere
     assert set(there) == {"d d", "d a", "a b"}
 
 
+@pytest.mark.parametrize("slice_words, slice_bytes", [(1, 3), (2, 1), (97, 50)])
+def test_the_entries_of_a_block_do_not_depend_on_its_slices(monkeypatch, slice_words, slice_bytes):
+    data = ngrams.normalize(strings([text for _, text in made_up_docs()[:30]] + ["la " * 300]))
+
+    def entries():
+        [(n_words, text)] = ngrams.cut_blocks(data, ngrams.BLOCK_WORDS, 2)
+        found = ngrams.Block(pa.py_buffer(text)).entries("en", n_words, 3, ngrams.FINGERPRINT_BITS)
+        return [(each.length, *entry) for each in found for entry in zip(each.packed, each.counts)]
+
+    in_one_slice = entries()
+    monkeypatch.setattr(ngrams, "SLICE_WORDS", slice_words)
+    monkeypatch.setattr(ngrams, "SLICE_BYTES", slice_bytes)
+    assert entries() == in_one_slice
+
+
 @pytest.mark.parametrize("block_words, bits", [(2**21, 43), (2**21, 2), (7, 43), (50, 6)])
 def test_counts_are_exact_across_blocks_and_despite_collisions(table, block_words, bits):
     docs = made_up_docs()
