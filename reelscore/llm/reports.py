@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelscore.llm import tables
 from reelscore.llm.chat import format_conversations
 from reelscore.llm.collocations import top_collocations
-from reelscore.llm.decontamination import find_contamination
+from reelscore.llm.decontamination import cut_contaminated_spans, find_contamination
 from reelscore.llm.kernels.compression import CompressionClassifier
 from reelscore.llm.kernels.minmax import Likeness
 from reelscore.llm.lm_scoring import load_piece_model, score_documents
@@ -15,7 +15,7 @@ from reelscore.llm.packing import pack_documents
 from reelscore.llm.prefix_trie import build_prefix_trie, with_ending_digests
 from reelscore.llm.quality import with_measures, with_verdicts
 from reelscore.llm.retrieval_packing import pack_by_retrieval
-from reelscore.llm.sharding import assign_shards, shard_of
+from reelscore.llm.sharding import assign_shards, shard_of, write_shards
 from reelscore.llm.tables import in_fold, read_corpus, tokenizer_path
 from reelscore.llm.token_counts import with_token_counts
 from reelscore.llm.token_store import ids_crc32, read_token_store, write_token_store
@@ -134,6 +134,23 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def decontaminated_shards(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_shards: int = N_SHARDS
+) -> DataFrame:
+    """Cut benchmark passages out of the documents, write them in shards, and size each shard.
+
+    Every row is written, with its other columns as they were. ``shards`` must be a new folder.
+    """
+    docs, benchmark = (read_corpus(spark, data_dir, name) for name in ("documents", "benchmark"))
+    assigned = assign_shards(cut_contaminated_spans(docs, benchmark), [1] * n_shards)
+    folder = output_folder(spark, output_dir) / "shards"
+    write_shards(assigned, folder)
+    stored = spark.read.schema(assigned.schema).parquet(folder.path)
+    return stored.groupBy("shard").agg(
+        F.count("*").alias("n_docs"), F.zeroifnull(F.sum(F.octet_length("text"))).alias("n_bytes")
+    )
+
+
 def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the trie of the turns that conversations begin with, and what sharing them saves."""
     return with_ending_digests(build_prefix_trie(read_corpus(spark, data_dir, "conversations")))

@@ -78,5 +78,5 @@ def test_a_stage_copes_with_null_rows_and_with_none(spark, table, corpus_dir, na
 def test_every_report_is_a_documented_job():
     readme = Path(reports.__file__).with_name("README.md").read_text()
     jobs, usage = cli.jobs([reports]), cli.build_parser([reports]).format_help()
-    assert len(jobs) == 14
+    assert len(jobs) == 15
     assert all(name in usage and f"`{name}`" in readme for name in jobs)

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 import xxhash
 
-from reelscore.llm.reports import shard_assignment
+from reelscore.llm.reports import decontaminated_shards, shard_assignment
 from reelscore.llm.sharding import assign_shards, shard_of, write_shards
 from tests.llm.support import DOCS, ODD_TEXTS, prose, runs_python, with_clashing_columns
 from tests.support import multiset, read_pandas
@@ -68,6 +68,20 @@ def test_hot_keys_and_odd_rows_all_get_a_slot_and_are_written(spark, table, fold
     assert_gapless(stored)
 
 
+def test_exported_shards_hold_every_document_without_its_leaks(spark, table, tmp_path, folder):
+    leak = prose(2, 12)
+    clean = {1: "Before: after.", 2: None, 3: "", None: "é"}
+    docs = table([*(clean | {1: f"Before: {leak.upper()}, after.", 3: leak}).items()], DOCS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    table([(7, leak)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    sizes = decontaminated_shards(spark, str(tmp_path), folder.path, n_shards=3).collect()
+    stored = spark.read.parquet((folder / "shards").path)
+    assert multiset(stored.select("doc_id", "text")) == multiset(clean.items())
+    assert {row.shard: row.n_docs for row in sizes} == Counter(winner(n, [1] * 3) for n in clean)
+    assert sum(row.n_bytes for row in sizes) == 16
+
+
 def test_no_records_give_no_rows(table):
     assert assign_shards(table([], DOCS), [1, 1]).collect() == []
 
