@@ -9,7 +9,8 @@ keeps one residual sum per shrinkage value, so one pass per factor serves a whol
 and the training rows are never repeated per value. Consecutive coarse factors share a single pass.
 
 User effects soon outgrow a broadcast. The training rows are then shuffled by user once and stored
-in buckets, and so are the effects, which lets every later pass join the two where they lie.
+in buckets, and so are the effects, which lets every later pass join the two where they lie. The
+number of buckets follows the bytes of the training rows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -30,8 +31,8 @@ from reelscore.operators.skew import (
     HotKeys,
     aggregate_after_shuffle,
     broadcast_threshold,
+    buckets_for,
     fits_broadcast,
-    shuffle_partitions,
 )
 from reelscore.session import run_concurrently
 from reelscore.sources.scratch import materialize, materialize_with_totals
@@ -210,7 +211,7 @@ def _choose_routing(
             n_levels = rows.agg(F.approx_count_distinct(key, rsd=0.2)).first()[0]
             if 8 * (n_slots + 2) * n_levels > broadcast_threshold(rows):
                 is_hot = hot_keys.for_keys([key], rows).test([key])
-                return Routing(key, shuffle_partitions(rows), is_hot)
+                return Routing(key, buckets_for(rows), is_hot)
     return None
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.operators.routing import ROUTABLE_TYPES, Routing, bucket_count, row_hash
+from reelscore.sources.buckets import MOST_BUCKETS
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +28,7 @@ TINY_TABLE_BYTES = 2**20
 # Filtering a table by the keys that are wanted pays off when it is this many times larger.
 NARROWING_RATIO = 16
 SIEVE_BITS = 2**27
-# Rows are brought to a table's buckets unless each would get more input than this.
+# The most stored input that a bucket should get, since Spark cannot split its one task.
 BUCKET_TASK_BYTES = 512 * 2**20
 
 
@@ -81,6 +82,12 @@ def task_count(rows: DataFrame, task_bytes: int | None = None) -> int:
     return max(wanted, rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def buckets_for(rows: DataFrame) -> int:
+    """So many buckets that none gets too much of the stored input, and no fewer than a shuffle."""
+    wanted = math.ceil((scanned_bytes(rows) or 0) / BUCKET_TASK_BYTES)
+    return min(max(wanted, shuffle_partitions(rows)), MOST_BUCKETS)
+
+
 def broadcast_threshold(rows: DataFrame) -> int:
     """The most bytes that the session lets a join broadcast; -1 if it allows none."""
     return _settings(rows).autoBroadcastJoinThreshold()
@@ -148,7 +155,7 @@ class HotKeys:
         sample = self._rows.select(*keys).sample(SAMPLE_SHARE, seed=0)
         counts = sample.groupBy(F.xxhash64(*keys).alias("key")).count()
         # Hot means more than a quarter of a task's fair share, which bounds how many there are.
-        fair_share = F.sum("count") / shuffle_partitions(sample)
+        fair_share = F.sum("count") / buckets_for(self._rows)
         least = counts.agg(F.greatest(fair_share / 4, F.lit(LEAST_SIGHTINGS))).scalar()
         hot = [row.key for row in counts.where(F.col("count") > least).collect()]
         logger.info("%d hot values of %s", len(hot), ", ".join(keys))
@@ -238,7 +245,7 @@ def _lookup_in_buckets(
     counts = [bucket_count(table, key) or 0 for table in tables]
     n_buckets, size = max(counts), scanned_bytes(rows)
     if size is None or size >= n_buckets * BUCKET_TASK_BYTES:
-        n_buckets = max(n_buckets, shuffle_partitions(rows))
+        n_buckets = max(n_buckets, buckets_for(rows))
 
     routing = Routing(key, n_buckets, _hot_in_join(rows, [key], hot_keys))
     joined = routing.with_route(rows)
