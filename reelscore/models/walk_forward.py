@@ -1,8 +1,12 @@
 """Errors of the item and user model on each period, after training on all periods before it.
 
-Item effects come from running totals per item and period. A rating is carried forward only to the
-later periods in which its user rates again, so the work does not grow with the number of periods
-that the table spans.
+Item effects come from running totals per item and period. A user's effect needs the residuals of
+all their earlier ratings under the item effects of the day, and a rating can supply its own in two
+ways. It can be carried to each later period in which its user rates again. Or it can follow its
+item: each period that moves the item's effect then corrects a running total of the user's.
+
+A rating with a long way to go takes the shorter of the two. So the work grows neither with the
+periods that the table spans, nor with those of an account that is active in nearly all of them.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,26 +15,25 @@ from pyspark.sql import functions as F
 from reelscore.functions.numbers import is_present
 from reelscore.functions.sql_text import double_sql
 from reelscore.operators.skew import HotKeys, lookup
-from reelscore.sources.scratch import materialize
+from reelscore.sources.scratch import materialize, materialize_with_totals
+
+RATING = ["user_id", "item_id", "rating", "period"]
+# Carrying a rating to this many later periods costs less than looking for a shorter way.
+FEW_PERIODS = 16
 
 
-def walk_forward(rows: DataFrame, shrinkage: float) -> DataFrame:
+def walk_forward(rows: DataFrame, shrinkage: float, few_periods: int = FEW_PERIODS) -> DataFrame:
     """Per ``period`` but the first: ``n_train``, ``n_test``, ``n_cold``, ``rmse``, ``naive_rmse``.
 
     Unseen items and users have effect 0, and ``n_cold`` counts the test rows that have either.
     ``naive_rmse`` is the error of the training mean alone. Rows without a period are left out.
+    ``few_periods`` does not change the result.
     """
-    rows = rows.where(is_present("rating") & F.isnotnull("period"))
-    rows, lam = rows.select("user_id", "item_id", "rating", "period"), double_sql(shrinkage)
-    active = materialize(rows.groupBy("user_id").agg(F.collect_set("period").alias("active")))
-    uses = (
-        lookup(rows, active, "user_id", hot_keys=HotKeys(rows))
-        .selectExpr("*", "explode(filter(active, later -> later >= period)) AS scored")
-        .withColumn("is_test", F.expr("scored = period"))
-        .selectExpr("user_id", "item_id", "rating", "scored AS period", "is_test")
-    )
+    rows = rows.where(is_present("rating") & F.isnotnull("period")).select(RATING)
+    lam = double_sql(shrinkage)
+    uses, corrections = _carry_or_follow(rows, lam, few_periods)
     periods = materialize(
-        _with_earlier_totals(rows.withColumn("is_test", F.lit(True)))
+        _with_earlier_totals(_as_tests(rows))
         .where("n_train > 0")
         .selectExpr("period", "n_train", "n_test", "train_total / n_train AS mu")
     )
@@ -39,11 +42,12 @@ def walk_forward(rows: DataFrame, shrinkage: float) -> DataFrame:
         lookup(_with_earlier_totals(uses, "item_id"), periods["period", "mu"], "period", "inner")
         .selectExpr("item_id", "period", "mu", item_effect, "n_train = 0 AS is_new_item")
     )
-    errors = (
+    users = (
         lookup(uses, items, ["item_id", "period"], "inner")
         .withColumn("error", F.expr("rating - mu - effect"))
         .groupBy("user_id", "period")
         .agg(
+            F.expr("max(mu) AS mu"),
             F.expr("count_if(NOT is_test) AS n"),
             F.expr("count_if(is_test) AS m"),
             F.expr("count_if(is_test AND is_new_item) AS n_new_items"),
@@ -52,7 +56,11 @@ def walk_forward(rows: DataFrame, shrinkage: float) -> DataFrame:
             F.expr("sum(IF(is_test, error * error, 0)) AS squares"),
             F.expr("sum(IF(is_test, pow(rating - mu, 2), 0)) AS naive_squares"),
         )
-        .withColumn("effect", F.expr(f"train_sum / (greatest(n, 1) + {lam})"))
+    )
+    if corrections is not None:
+        users = _corrected(users, corrections)
+    errors = (
+        users.withColumn("effect", F.expr(f"train_sum / (greatest(n, 1) + {lam})"))
         .withColumn("squares", F.expr("squares - effect * (2 * test_sum - m * effect)"))
         .groupBy("period")
         .agg(
@@ -64,6 +72,90 @@ def walk_forward(rows: DataFrame, shrinkage: float) -> DataFrame:
     return periods.drop("mu").join(errors, "period")
 
 
+def _carry_or_follow(
+    rows: DataFrame, lam: str, few_periods: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """Each rating in its own period and those it is carried to; and the followers' corrections."""
+    hot_keys = HotKeys(rows)
+    active, totals = materialize_with_totals(
+        rows.groupBy("user_id").agg(F.sort_array(F.collect_set("period"), False).alias("active")),
+        most_later=F.max(F.size("active") - 1),
+    )
+
+    def with_later(ratings: DataFrame) -> DataFrame:
+        n_later = F.expr("int(array_position(active, period)) - 1")
+        return lookup(ratings, active, "user_id", hot_keys=hot_keys).withColumn("n_later", n_later)
+
+    placed, is_near = with_later(rows), F.col("n_later") <= few_periods
+    if (totals["most_later"] or 0) <= few_periods:
+        return _carried(placed), None
+
+    moves, level = materialize(_item_moves(rows, lam)), ["item_id", "period"]
+    far = lookup(placed.where(~is_near), moves[*level, "n_moves"], level, hot_keys=hot_keys)
+    far = materialize(far.selectExpr(*RATING, "n_moves < n_later AS follows"))
+    followers, others = (far.where(side).select(RATING) for side in ("follows", "NOT follows"))
+    uses = _carried(placed.where(is_near)).union(_carried(with_later(others)))
+    return uses.union(_as_tests(followers)), _corrections(followers, moves)
+
+
+def _carried(placed: DataFrame) -> DataFrame:
+    """A row for a rating's own period, and for the ``n_later`` that lead its user's ``active``."""
+    return placed.selectExpr("*", "explode(slice(active, 1, n_later + 1)) AS scored").selectExpr(
+        "user_id", "item_id", "rating", "scored AS period", "scored = period AS is_test"
+    )
+
+
+def _item_moves(rows: DataFrame, lam: str) -> DataFrame:
+    """An item's effect before and after each period it is rated in, and ``n_moves`` from then on.
+
+    The effect is ``base - weight * mu``. In that form it stands still while only the mean moves.
+    """
+    before, after = f"(greatest(n_train, 1) + {lam})", f"(n_train + n_test + {lam})"
+    return _with_earlier_totals(_as_tests(rows), "item_id").selectExpr(
+        "item_id",
+        "period",
+        "row_number() OVER (PARTITION BY item_id ORDER BY period DESC) AS n_moves",
+        f"train_total / {before} AS base_before",
+        f"n_train / {before} AS weight_before",
+        f"(train_total + total) / {after} AS base",
+        f"(n_train + n_test) / {after} AS weight",
+    )
+
+
+def _corrections(followers: DataFrame, moves: DataFrame) -> DataFrame:
+    """What a period adds to a user's training rows, and to both parts of their residual sum."""
+    return (
+        lookup(followers.withColumnRenamed("period", "rated_in"), moves, "item_id", "inner")
+        .where("period >= rated_in")
+        .groupBy("user_id", "period")
+        .agg(
+            F.expr("count_if(period = rated_in) AS added_rows"),
+            F.expr("sum(IF(period = rated_in, rating, base_before) - base) AS added_base"),
+            F.expr("sum(IF(period = rated_in, 1, weight_before) - weight) AS added_weight"),
+        )
+    )
+
+
+def _corrected(users: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Add the corrections of all earlier periods to each user's ``n`` and ``train_sum``."""
+    is_correction = F.isnotnull("added_rows")
+    so_far = Window.partitionBy("user_id").orderBy("period", is_correction)
+    n_rows, base, weight = (
+        F.zeroifnull(F.sum(f"added_{name}").over(so_far)) for name in ("rows", "base", "weight")
+    )
+    train_sum = F.col("train_sum") + base - weight * F.col("mu")
+    return (
+        users.unionByName(corrections, allowMissingColumns=True)
+        .withColumns({"n": F.col("n") + n_rows, "train_sum": train_sum})
+        .where(~is_correction)
+        .select(users.columns)
+    )
+
+
+def _as_tests(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("is_test", F.lit(True))
+
+
 def _with_earlier_totals(uses: DataFrame, *keys: str) -> DataFrame:
     """Per key and period its ``n_test`` rows, and the ``n_train`` and ``train_total`` before."""
     earlier = Window.partitionBy(*keys).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
