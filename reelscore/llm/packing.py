@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscore.llm.batches import BATCH_BYTES
+from reelscore.llm.batches import BATCH_BYTES, release_memory
 from reelscore.llm.columns import whole_text
 from reelscore.llm.kernels.best_fit import fill_bins
 from reelscore.llm.kernels.encoding import append_to_each
@@ -112,6 +112,7 @@ def pack_token_ids(
     def encoded_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[pa.Array, ...]]]:
         encoder, group = None, []
         for batch in batches:
+            release_memory()
             encoder = encoder or make_encoder()
             for rows in balanced_slices(pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
                 ids = append_to_each(encoder.ids(batch["text"][rows].cast(pa.string())), end_id)
@@ -126,9 +127,12 @@ def pack_token_ids(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_bin = TaskContext.get().partitionId() << 32
         for group in encoded_groups(batches):
+            release_memory()
             bins = _fill_sequences(*map(pa.concat_arrays, zip(*group)), costs)
             yield bins.add_column(0, "bin_id", pa.array(first_bin + np.arange(len(bins))))
             first_bin += len(bins)
+            # These would otherwise be held all the while that the next group is encoded.
+            del group, bins
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     return texts.mapInArrow(pack, SEQUENCES)
