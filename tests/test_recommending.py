@@ -152,3 +152,21 @@ def test_hit_rates_by_hand(spark, tmp_path):
         ("effects", 2, 1, 0.5, 0.5, 0.25, 0.4),
         ("popular", 2, 0, 0.0, 0.0, 0.0, 0.6),
     ]
+
+
+def test_a_tile_gets_a_row_per_cohort_and_block_and_a_few_bytes_per_rating(spark):
+    entries = spark.range(30_000).selectExpr(
+        "id div 30 AS user_id", "id % 10 AS item_id", "7Y AS rating", "int(id % 3) AS block"
+    )
+    tiles = similarity._tiles(entries, similarity._Layout(3, 0, 1), min_common=20)
+    assert tiles.selectExpr("count(*)", "sum(size(ratings))").first() == (9, 90_000)
+    assert tiles.toArrow().nbytes < 3 * 90_000
+
+
+def test_ratings_off_the_half_steps_are_correlated_as_they_are(spark, tmp_path):
+    stars = np.random.default_rng(3).random((30, 25)) * 300
+    rows = [(user, item - 2**40, value, 1) for (user, item), value in np.ndenumerate(stars)]
+    data_dir = write_tables(tmp_path, ratings=rows)
+    found = nearest_items(read_table(spark, data_dir, "ratings"), 10, 20).toArrow()
+    assert len(found) == 250
+    assert_same_table(found, run_sql(SIMILAR_ITEMS, data_dir))
