@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from reelscore.functions.catalog import genre_labels
 from reelscore.functions.numbers import is_present
 from reelscore.functions.sql_text import array_sql
-from reelscore.operators.skew import HotKeys, lookup
+from reelscore.operators.skew import HotKeys, aggregate_after_shuffle, buckets_for, lookup
+from reelscore.sources.buckets import Bucketing
 from reelscore.sources.scratch import materialize, materialize_with_totals
 
 MOST_PASSES = 100
@@ -39,23 +40,30 @@ def taste_vectors(
     """Per user with enough ratings and ``genre``, the ``liking``: how far above their mean it lies.
 
     Every user also has the empty genre, whose liking is 0, so that nobody is without a row.
+    Ratings are repeated per genre only after they have been shuffled to their user.
     """
     rated = ratings.where(is_present("rating")).select("user_id", "item_id", "rating")
-    listed = movies.select("item_id", genre_labels().alias("labels"))
+    labels = F.array_join(F.array_append(genre_labels(), ""), "|")
+    listed = movies.select("item_id", labels.alias("labels"))
 
     def overall(name: str) -> Column:
         return F.max(F.when(F.col("genre") == "", F.col(name))).over(Window.partitionBy("user_id"))
 
     liking = F.col("n") * (F.col("mean") - overall("mean")) / (F.col("n") + shrinkage)
-    return (
-        lookup(rated, listed, "item_id")
-        .withColumn("genre", F.expr("explode(array_append(coalesce(labels, array()), ''))"))
-        .groupBy("user_id", "genre")
-        .agg(F.count("*").alias("n"), F.avg("rating").alias("mean"))
-        .select("user_id", "genre", liking.alias("liking"), overall("n").alias("n_rated"))
-        .where(F.col("n_rated") >= min_ratings)
-        .drop("n_rated")
-    )
+
+    def per_genre(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("genre", F.explode(F.split(F.coalesce("labels", F.lit("")), r"\|")))
+            .groupBy("user_id", "genre")
+            .agg(F.count("*").alias("n"), F.avg("rating").alias("mean"))
+            .select("user_id", "genre", liking.alias("liking"), overall("n").alias("n_rated"))
+            .where(F.col("n_rated") >= min_ratings)
+            .drop("n_rated")
+        )
+
+    hot_keys = HotKeys(rated)
+    labelled = lookup(rated, listed, "item_id", hot_keys=hot_keys)
+    return aggregate_after_shuffle(labelled, ["user_id"], per_genre, hot_keys)
 
 
 def find_segments(vectors: DataFrame, k: int, seed: int) -> Segments:
@@ -63,7 +71,7 @@ def find_segments(vectors: DataFrame, k: int, seed: int) -> Segments:
 
     MLlib searches on a projection of fixed width. The passes that follow work on the full vectors:
     they make each centre the exact mean of its members, and start a missing segment from the user
-    who is served worst.
+    who is served worst. The vectors lie in buckets of users for that, and no pass shuffles them.
     """
     vectors, totals = materialize_with_totals(vectors, n=F.count("*"))
     if not totals["n"]:
@@ -71,6 +79,8 @@ def find_segments(vectors: DataFrame, k: int, seed: int) -> Segments:
         return Segments(nobody, vectors.selectExpr("0 AS segment", "genre", "liking"))
 
     members, hot_keys = _search(vectors, k, seed), HotKeys(vectors)
+    buckets = Bucketing("user_id", buckets_for(vectors))
+    vectors = materialize(buckets.arrange(vectors), bucketing=buckets)
     nearest = F.expr("int(array_position(squared, array_min(squared))) - 1")
     for _ in range(MOST_PASSES):
         sizes = dict(sorted(members.groupBy("segment").count().collect()))

@@ -16,6 +16,7 @@ from reelscore.sources.tables import read_table, read_tables
 from tests.awkward import DAY, START
 from tests.support import (
     assert_same_table,
+    executed_plans,
     item_and_user_errors,
     multiset,
     read_pandas,
@@ -130,3 +131,12 @@ def test_rare_vectors_get_segments_of_their_own(table, n_different):
     members, centres = find_segments(vectors, 5, 1)
     assert {row.segment for row in members.collect()} == set(range(n_different))
     assert centres.count() == 2 * n_different
+
+
+def test_segments_shuffle_neither_genre_copies_nor_vectors(spark, awkward_dir, no_broadcast):
+    with executed_plans(spark) as plans:
+        user_taste_segments(spark, awkward_dir)
+    (expansion,) = (plan for plan in plans if "labels" in plan)
+    assert expansion.index("Generate explode") < expansion.index("Exchange hash")
+    passes = [plan for plan in plans if "liking" in plan and "Join" in plan and "segment" in plan]
+    assert passes and all("Bucketed: true" in plan for plan in passes)
