@@ -35,41 +35,48 @@ def walk_forward(rows: DataFrame, shrinkage: float, few_periods: int = FEW_PERIO
     periods = materialize(
         _with_earlier_totals(_as_tests(rows))
         .where("n_train > 0")
-        .selectExpr("period", "n_train", "n_test", "train_total / n_train AS mu")
+        .withColumn("mu", F.expr("train_total / n_train"))
+        .withColumn("squares", F.expr("n_test * (variance + pow(total / n_test - mu, 2))"))
+        .select("period", "n_train", "n_test", "mu", "squares")
     )
     item_effect = f"(train_total - n_train * mu) / (greatest(n_train, 1) + {lam}) AS effect"
+    means = periods["period", "mu"]
     items = materialize(
-        lookup(_with_earlier_totals(uses, "item_id"), periods["period", "mu"], "period", "inner")
-        .selectExpr("item_id", "period", "mu", item_effect, "n_train = 0 AS is_new_item")
+        lookup(_with_earlier_totals(uses, "item_id"), means, "period", "inner")
+        .selectExpr("*", item_effect, "n_train = 0 AS is_new_item")
+        .drop("n_train", "train_total")
+    )
+    # Squared errors follow from these totals, so the far more numerous sums of users need none.
+    item_gains = items.groupBy("period").agg(
+        F.expr("sum(effect * (2 * (total - n_test * mu) - n_test * effect)) AS item_gain")
     )
     users = (
-        lookup(uses, items, ["item_id", "period"], "inner")
+        lookup(uses, items.drop("n_test", "total"), ["item_id", "period"], "inner")
         .withColumn("error", F.expr("rating - mu - effect"))
         .groupBy("user_id", "period")
         .agg(
-            F.expr("max(mu) AS mu"),
             F.expr("count_if(NOT is_test) AS n"),
             F.expr("count_if(is_test) AS m"),
             F.expr("count_if(is_test AND is_new_item) AS n_new_items"),
             F.expr("sum(IF(is_test, 0, error)) AS train_sum"),
             F.expr("sum(IF(is_test, error, 0)) AS test_sum"),
-            F.expr("sum(IF(is_test, error * error, 0)) AS squares"),
-            F.expr("sum(IF(is_test, pow(rating - mu, 2), 0)) AS naive_squares"),
         )
     )
     if corrections is not None:
-        users = _corrected(users, corrections)
-    errors = (
+        users = _corrected(lookup(users, means, "period", tiny=True), corrections)
+    user_gains = (
         users.withColumn("effect", F.expr(f"train_sum / (greatest(n, 1) + {lam})"))
-        .withColumn("squares", F.expr("squares - effect * (2 * test_sum - m * effect)"))
         .groupBy("period")
         .agg(
             F.expr("sum(IF(n = 0, m, n_new_items)) AS n_cold"),
-            F.expr("sqrt(greatest(sum(squares), 0) / sum(m)) AS rmse"),
-            F.expr("sqrt(sum(naive_squares) / sum(m)) AS naive_rmse"),
+            F.expr("sum(effect * (2 * test_sum - m * effect)) AS user_gain"),
         )
     )
-    return periods.drop("mu").join(errors, "period")
+    return periods.join(user_gains.join(item_gains, "period"), "period").selectExpr(
+        *("period", "n_train", "n_test", "n_cold"),
+        "sqrt(greatest(squares - item_gain - user_gain, 0) / n_test) AS rmse",
+        "sqrt(squares / n_test) AS naive_rmse",
+    )
 
 
 def _carry_or_follow(
@@ -88,7 +95,7 @@ def _carry_or_follow(
 
     placed, is_near = with_later(rows), F.col("n_later") <= few_periods
     if (totals["most_later"] or 0) <= few_periods:
-        return _carried(placed), None
+        return _carried(materialize(placed)), None
 
     moves, level = materialize(_item_moves(rows, lam)), ["item_id", "period"]
     far = lookup(placed.where(~is_near), moves[*level, "n_moves"], level, hot_keys=hot_keys)
@@ -161,7 +168,11 @@ def _with_earlier_totals(uses: DataFrame, *keys: str) -> DataFrame:
     earlier = Window.partitionBy(*keys).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
     return (
         uses.groupBy(*keys, "period")
-        .agg(F.expr("count_if(is_test) AS n_test"), F.expr("sum(IF(is_test, rating, 0)) AS total"))
+        .agg(
+            F.expr("count_if(is_test) AS n_test"),
+            F.expr("sum(IF(is_test, rating, 0)) AS total"),
+            F.expr("var_pop(IF(is_test, rating, NULL)) AS variance"),
+        )
         .withColumn("n_train", F.coalesce(F.sum("n_test").over(earlier), F.lit(0)))
         .withColumn("train_total", F.coalesce(F.sum("total").over(earlier), F.lit(0)))
     )

@@ -6,7 +6,7 @@ import pytest
 
 from reelscore.models import walk_forward as walking
 from reelscore.models.walk_forward import FEW_PERIODS, RATING, walk_forward
-from tests.support import item_and_user_errors, root_mean_square
+from tests.support import executed_plans, item_and_user_errors, root_mean_square
 
 SCHEMA = "user_id bigint, item_id bigint, rating double, period int"
 N_PERIODS = 60
@@ -55,3 +55,12 @@ def test_an_account_and_a_movie_of_every_period_multiply_no_rows(spark):
     uses, corrections = walking._carry_or_follow(rows, "1D", FEW_PERIODS)
     assert uses.count() == 4000 + sum(range(FEW_PERIODS + 1))
     assert corrections.count() == 2000 - (FEW_PERIODS + 1)
+
+
+def test_ratings_meet_their_users_periods_once(spark, no_broadcast):
+    rows = spark.range(300).selectExpr(
+        "id % 11 AS user_id", "id % 7 AS item_id", "id % 9 / 2 AS rating", "int(id % 4) AS period"
+    )
+    with executed_plans(spark) as plans:
+        assert len(walk_forward(rows, 4.25).collect()) == 3
+    assert "".join(plans).count("Join [user_id") == 1
