@@ -62,7 +62,7 @@ def taste_vectors(
         )
 
     hot_keys = HotKeys(rated)
-    labelled = lookup(rated, listed, "item_id", hot_keys=hot_keys)
+    labelled = lookup(rated, listed, "item_id", hot_keys=hot_keys, unsorted=True)
     return aggregate_after_shuffle(labelled, ["user_id"], per_genre, hot_keys)
 
 

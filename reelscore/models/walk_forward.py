@@ -51,7 +51,7 @@ def walk_forward(rows: DataFrame, shrinkage: float, few_periods: int = FEW_PERIO
         F.expr("sum(effect * (2 * (total - n_test * mu) - n_test * effect)) AS item_gain")
     )
     users = (
-        lookup(uses, items.drop("n_test", "total"), ["item_id", "period"], "inner")
+        lookup(uses, items.drop("n_test", "total"), ["item_id", "period"], "inner", unsorted=True)
         .withColumn("error", F.expr("rating - mu - effect"))
         .groupBy("user_id", "period")
         .agg(
@@ -91,7 +91,8 @@ def _carry_or_follow(
 
     def with_later(ratings: DataFrame) -> DataFrame:
         n_later = F.expr("int(array_position(active, period)) - 1")
-        return lookup(ratings, active, "user_id", hot_keys=hot_keys).withColumn("n_later", n_later)
+        joined = lookup(ratings, active, "user_id", hot_keys=hot_keys, unsorted=True)
+        return joined.withColumn("n_later", n_later)
 
     placed, is_near = with_later(rows), F.col("n_later") <= few_periods
     if (totals["most_later"] or 0) <= few_periods:

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from reelscore.operators import skew
 from reelscore.operators.skew import HotKeys, aggregate_after_shuffle, lookup, narrow, sieve
 from reelscore.sources.scratch import materialize
 from tests.support import multiset, physical_plan, session_settings
@@ -74,3 +75,14 @@ def test_a_sieve_keeps_every_match_and_little_else(spark):
     passed = sieve(large, small, ["key", "other"])
     assert small.exceptAll(passed).isEmpty()
     assert passed.count() < 10_100
+
+
+def test_rows_are_not_sorted_unless_the_table_is_too_large_to_hash(
+    rows, labels, no_broadcast, monkeypatch
+):
+    hashed = lookup(rows, labels, "key", unsorted=True)
+    assert "ShuffledHashJoin" in physical_plan(hashed) and "Sort" not in physical_plan(hashed)
+    monkeypatch.setattr(skew, "HASHED_TASK_BYTES", 1)
+    merged = lookup(rows, labels, "key", unsorted=True)
+    assert "SortMergeJoin" in physical_plan(merged)
+    assert multiset(hashed) == multiset(merged)
