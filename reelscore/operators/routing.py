@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelscore.sources.buckets import Bucketing
-from reelscore.sources.scratch import materialize
+from reelscore.sources.scratch import COMPACT, materialize
 
 ROUTABLE_TYPES = ("int", "bigint", "string")
 
@@ -61,10 +61,10 @@ class Routing:
         """Shuffle rows by their route, for the last time, and return the stored result."""
         buckets = Bucketing(self.route, self.n_buckets)
         if self.is_hot is None:
-            return materialize(buckets.arrange(rows), bucketing=buckets)
+            return materialize(buckets.arrange(rows), bucketing=buckets, parquet_options=COMPACT)
         # An ordinary key equals its route, and need not be stored a second time.
         lean = self.with_route(rows).withColumn(self.key, F.when(self.is_hot, F.col(self.key)))
-        stored = materialize(buckets.arrange(lean), bucketing=buckets)
+        stored = materialize(buckets.arrange(lean), bucketing=buckets, parquet_options=COMPACT)
         return stored.withColumn(self.key, F.coalesce(self.key, self.route))
 
     def aggregate(

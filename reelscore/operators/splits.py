@@ -32,7 +32,7 @@ from reelscore.operators.quantiles import (
 from reelscore.operators.ranking import count_up
 from reelscore.operators.skew import HotKeys, fits_broadcast, lookup, scanned_bytes, widen
 from reelscore.settings import RATING_SCALE, RATING_STEPS
-from reelscore.sources.scratch import materialize, materialize_with_totals
+from reelscore.sources.scratch import COMPACT, materialize, materialize_with_totals
 
 logger = logging.getLogger(__name__)
 
@@ -102,7 +102,7 @@ def stratified_sample(
     wait_list = _likely_cut(share, SMALL_STRATUM * (expected_rows or _guess_rows(rows)))
     drawn = _triage(widen(rows).where(is_present(label)), digest, wait_list)
     counts = {f"n_{n}": F.count_if(F.col(label) == step) for n, step in enumerate(RATING_STEPS)}
-    drawn, totals = materialize_with_totals(drawn, n_rows=F.count("*"), **counts)
+    drawn, totals = materialize_with_totals(drawn, COMPACT, n_rows=F.count("*"), **counts)
     stratum, sizes = _strata(drawn, label, totals["n_rows"], [totals[name] for name in counts])
     draw = F.coalesce("_draw", F.when(F.col("_accepted"), ACCEPTED).otherwise(REJECTED))
     drawn = drawn.select(*rows.columns, draw.alias("_draw"), stratum.alias("stratum"))

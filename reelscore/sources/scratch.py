@@ -21,6 +21,8 @@ from reelscore.sources.folders import Folder
 
 # Small enough that Parquet gives up early on a dictionary for ids and sums, which speeds up writes.
 DICTIONARY_BYTES = 2**16
+# For tables with a row per rating, whose ids Zstandard packs far tighter than the default does.
+COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[str, str] = {}
@@ -131,11 +133,13 @@ def materialize(
     return table
 
 
-def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_with_totals(
+    rows: DataFrame, parquet_options: Mapping[str, object] | None = None, **totals: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate whole-table aggregates during the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
-    return materialize(observed), observation.get
+    return materialize(observed, parquet_options=parquet_options), observation.get
 
 
 def release(*tables: DataFrame) -> None:
