@@ -63,3 +63,10 @@ def test_results_outlive_everything_the_executors_hold(spark, sample_dir, job):
 
 def test_approximate_quartiles_keep_the_parallelism_of_the_scan(spark, sample_dir):
     assert "Coalesce " not in physical_plan(profiling.approx_column_quartiles(spark, sample_dir))
+
+
+@pytest.mark.parametrize("job", [modelling.user_effects, assessment.error_by_support])
+def test_no_task_sorts_ratings_to_look_their_effects_up(spark, awkward_dir, no_broadcast, job):
+    fits = [line for line in all_plans(spark, job, awkward_dir).splitlines() if "_table_" in line]
+    assert any("ShuffledHashJoin" in line for line in fits)
+    assert not any("SortMergeJoin" in line for line in fits)
