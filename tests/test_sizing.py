@@ -2,7 +2,7 @@
 
 import pytest
 
-from reelscore.plans import reuse, sizing
+from reelscore.plans import reuse, sizing, study
 from reelscore.sources.folders import Folder
 from tests.support import assert_same_table, executed_plans
 
@@ -43,3 +43,10 @@ def test_a_large_input_gets_more_tasks_for_the_length_of_a_job(spark, awkward_di
     assert len(job(spark, awkward_dir).inputFiles()) > 0
     assert seen == [before, [str(n_tasks), *[str(sizing.TASK_BYTES)] * 2]]
     assert settings() == before
+
+
+def test_promotion_fits_the_train_rows_once(spark, awkward_dir, monkeypatch):
+    fits, fit_grid = [], study.fit_grid
+    monkeypatch.setattr(study, "fit_grid", lambda *a, **k: fits.append(a) or fit_grid(*a, **k))
+    found = reuse.promote_stored_model(spark, awkward_dir).where("model_name = 'final'").first()
+    assert len(fits) == 1 and found.lam == 3.75
