@@ -11,7 +11,7 @@ from reelscore.functions.times import rating_date
 from reelscore.models.effects import ITEM, STANDARD_FACTORS, USER
 from reelscore.models.evaluation import (
     bootstrap_rmse,
-    error_summary,
+    errors_by_overlap,
     grid_errors,
     ndcg,
     paired_gains,
@@ -19,7 +19,8 @@ from reelscore.models.evaluation import (
 from reelscore.models.fitting import fit, fit_grid
 from reelscore.models.walk_forward import walk_forward
 from reelscore.operators.enrich import expand_by_genre
-from reelscore.operators.skew import HotKeys, lookup, sieve
+from reelscore.operators.skew import HotKeys, sieve
+from reelscore.plans.sizing import sized_to_input
 from reelscore.plans.study import METHODS, Study, fit_history, load_model, results_table
 from reelscore.sources.scratch import releases_scratch
 from reelscore.sources.snapshots import output_folder, publish
@@ -57,6 +58,7 @@ def validation_rmse(
     return study.validate(model).withColumn("target_met", F.col("rmse") < settings.TARGET_RMSE)
 
 
+@sized_to_input
 def split_leakage_audit(
     spark: SparkSession,
     data_dir: str,
@@ -69,10 +71,8 @@ def split_leakage_audit(
     study = Study.load(spark, data_dir, seed, splits_dir)
     train, test = study.tuning
     rating = study.ratings.columns
-    trained_on = sieve(train, test, rating).selectExpr(*rating, "true AS leaked").distinct()
     predicted = study.fit_final(shrinkage).predict(test, hot_keys=study.hot_keys)
-    marked = lookup(predicted, trained_on, rating, match_nulls=True, hot_keys=study.hot_keys)
-    return error_summary(marked.fillna({"leaked": False}), "leaked").drop("strict_rmse")
+    return errors_by_overlap(predicted, sieve(train, test, rating), rating, "leaked")
 
 
 def probe_rmse(

@@ -2,9 +2,9 @@
 
 import pytest
 
-from reelscore.plans import reuse, sizing, study
+from reelscore.plans import assessment, assessment_sql, reuse, sizing, study
 from reelscore.sources.folders import Folder
-from tests.support import assert_same_table, executed_plans
+from tests.support import assert_same_table, executed_plans, physical_plan, run_sql
 
 N_TASKS = 11
 
@@ -50,3 +50,10 @@ def test_promotion_fits_the_train_rows_once(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(study, "fit_grid", lambda *a, **k: fits.append(a) or fit_grid(*a, **k))
     found = reuse.promote_stored_model(spark, awkward_dir).where("model_name = 'final'").first()
     assert len(fits) == 1 and found.lam == 3.75
+
+
+def test_the_leakage_audit_shuffles_by_whole_rating_once(spark, awkward_dir, no_broadcast):
+    audit = assessment.split_leakage_audit(spark, awkward_dir)
+    shuffles = [line for line in physical_plan(audit).splitlines() if "Exchange hash" in line]
+    assert sum("rated_at" in line for line in shuffles) == 1
+    assert_same_table(audit.toArrow(), run_sql(assessment_sql.SPLIT_LEAKAGE_AUDIT, awkward_dir))
