@@ -1,8 +1,10 @@
 """Jobs on an input that is large for their session."""
 
+import re
+
 import pytest
 
-from reelscore.plans import assessment, assessment_sql, reuse, sizing, study
+from reelscore.plans import assessment, assessment_sql, reuse, sizing, study, tuning, tuning_sql
 from reelscore.sources.folders import Folder
 from tests.support import assert_same_table, executed_plans, physical_plan, run_sql
 
@@ -57,3 +59,20 @@ def test_the_leakage_audit_shuffles_by_whole_rating_once(spark, awkward_dir, no_
     shuffles = [line for line in physical_plan(audit).splitlines() if "Exchange hash" in line]
     assert sum("rated_at" in line for line in shuffles) == 1
     assert_same_table(audit.toArrow(), run_sql(assessment_sql.SPLIT_LEAKAGE_AUDIT, awkward_dir))
+
+
+def assert_sized(spark, data_dir, monkeypatch, job, statement):
+    """On a large input, a job shuffles into more tasks than the session has, and stays right."""
+    n_tasks = max(N_TASKS, spark.sparkContext.defaultParallelism + 1)
+    size = Folder(spark, f"{data_dir}/ratings.parquet").size()
+    monkeypatch.setattr(sizing, "TASK_BYTES", size // n_tasks + 1)
+    monkeypatch.setattr(sizing, "TASK_SIZES", ())
+    with executed_plans(spark) as plans:
+        found = job(spark, data_dir).toArrow()
+    counts = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", "".join(plans))
+    assert set(counts) == {str(n_tasks)}
+    assert_same_table(found, run_sql(statement, data_dir))
+
+
+def test_the_tasks_of_a_sweep_follow_its_input(spark, awkward_dir, monkeypatch, no_broadcast):
+    assert_sized(spark, awkward_dir, monkeypatch, tuning.lambda_sweep, tuning_sql.LAMBDA_SWEEP)
