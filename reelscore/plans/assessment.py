@@ -27,6 +27,7 @@ from reelscore.sources.snapshots import output_folder, publish
 from reelscore.sources.tables import read_rated, read_table, read_tables
 
 
+@sized_to_input
 @releases_scratch
 def leaderboard(
     spark: SparkSession,

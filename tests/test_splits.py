@@ -116,3 +116,13 @@ def test_held_rows_with_an_unseen_key_go_back_or_are_dropped(
     split = separate(sample, return_unseen=return_unseen)
     assert multiset(split.kept) == multiset(kept + unseen * return_unseen)
     assert multiset(split.held) == multiset(seen)
+
+
+def test_reading_the_sides_shuffles_no_row(spark, no_broadcast):
+    sample = spark.range(3000).selectExpr(
+        "nullif(id DIV 2, 0) AS user_id", "id % 7 AS item_id", "id < 10 OR id % 4 = 1 AS held"
+    )
+    split = separate(sample, return_unseen=True)
+    lines = [line for side in split for line in physical_plan(side).splitlines()]
+    assert all("_word" in line or "_grouping" in line for line in lines if "Exchange h" in line)
+    assert (split.kept.count(), split.held.count()) == (2253, 747)
