@@ -44,6 +44,7 @@ def leaderboard(
     return publish(folder, {"results": results_table(errors)})["results"]
 
 
+@sized_to_input
 def validation_rmse(
     spark: SparkSession,
     data_dir: str,

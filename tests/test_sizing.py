@@ -76,3 +76,8 @@ def assert_sized(spark, data_dir, monkeypatch, job, statement):
 
 def test_the_tasks_of_a_sweep_follow_its_input(spark, awkward_dir, monkeypatch, no_broadcast):
     assert_sized(spark, awkward_dir, monkeypatch, tuning.lambda_sweep, tuning_sql.LAMBDA_SWEEP)
+
+
+def test_the_tasks_of_a_validation_follow_its_input(spark, awkward_dir, monkeypatch):
+    job, statement = assessment.validation_rmse, assessment_sql.VALIDATION_RMSE
+    assert_sized(spark, awkward_dir, monkeypatch, job, statement)
