@@ -6,6 +6,7 @@ import pytest
 
 from reelscore.plans import assessment, assessment_sql, reuse, sizing, study, tuning, tuning_sql
 from reelscore.sources.folders import Folder
+from reelscore.sources.tables import read_tables
 from tests.support import assert_same_table, executed_plans, physical_plan, run_sql
 
 N_TASKS = 11
@@ -81,3 +82,11 @@ def test_the_tasks_of_a_sweep_follow_its_input(spark, awkward_dir, monkeypatch,
 def test_the_tasks_of_a_validation_follow_its_input(spark, awkward_dir, monkeypatch):
     job, statement = assessment.validation_rmse, assessment_sql.VALIDATION_RMSE
     assert_sized(spark, awkward_dir, monkeypatch, job, statement)
+
+
+def test_the_tuning_sides_are_written_without_a_join_to_the_titles(
+    spark, awkward_dir, no_broadcast
+):
+    ratings, movies = read_tables(spark, awkward_dir, "ratings", "movies")
+    for side in study.split_for_tuning(ratings, movies, 1):
+        assert "title" in side.columns and "SortMergeJoin" not in physical_plan(side)
