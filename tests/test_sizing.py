@@ -90,3 +90,8 @@ def test_the_tuning_sides_are_written_without_a_join_to_the_titles(
     ratings, movies = read_tables(spark, awkward_dir, "ratings", "movies")
     for side in study.split_for_tuning(ratings, movies, 1):
         assert "title" in side.columns and "SortMergeJoin" not in physical_plan(side)
+
+
+def test_the_tasks_of_a_leak_free_sweep_follow_its_input(spark, awkward_dir, monkeypatch):
+    job, statement = tuning.leak_free_sweep, tuning_sql.LEAK_FREE_SWEEP
+    assert_sized(spark, awkward_dir, monkeypatch, job, statement)
