@@ -130,6 +130,7 @@ def temporal_backtest(
     return walk_forward(rows, shrinkage).withColumnRenamed("period", "test_year")
 
 
+@sized_to_input
 def error_by_support(
     spark: SparkSession, data_dir: str, *, shrinkage: float = settings.USER_SHRINKAGE
 ) -> DataFrame:
@@ -152,6 +153,7 @@ def error_by_support(
     )
 
 
+@sized_to_input
 def prediction_calibration(
     spark: SparkSession, data_dir: str, *, shrinkage: float = settings.USER_SHRINKAGE
 ) -> DataFrame:
@@ -168,6 +170,7 @@ def prediction_calibration(
     )
 
 
+@sized_to_input
 def rmse_bootstrap(
     spark: SparkSession,
     data_dir: str,

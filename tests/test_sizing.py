@@ -95,3 +95,8 @@ def test_the_tuning_sides_are_written_without_a_join_to_the_titles(
 def test_the_tasks_of_a_leak_free_sweep_follow_its_input(spark, awkward_dir, monkeypatch):
     job, statement = tuning.leak_free_sweep, tuning_sql.LEAK_FREE_SWEEP
     assert_sized(spark, awkward_dir, monkeypatch, job, statement)
+
+
+def test_the_tasks_of_an_error_breakdown_follow_its_input(spark, awkward_dir, monkeypatch):
+    job, statement = assessment.error_by_support, assessment_sql.ERROR_BY_SUPPORT
+    assert_sized(spark, awkward_dir, monkeypatch, job, statement)
